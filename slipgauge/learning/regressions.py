@@ -81,7 +81,7 @@ def _outcomes_overlap(ranges: Sequence[Row]) -> bool:
     other. So both temperatures need both outcomes, and neither more nor less rain may tell the
     outcomes apart at both temperatures.
     """
-    if len(ranges) < 2 or any(None in row for row in ranges):
+    if len(ranges) < 2 or any(bound is None for row in ranges for bound in row):
         return False
     worked_in_more_rain = any(row.wettest_work > row.driest_stop for row in ranges)
     stopped_in_more_rain = any(row.wettest_stop > row.driest_work for row in ranges)

@@ -204,5 +204,5 @@ def _sloppy_csv(random: Random, table: Table, rows: list[dict]) -> str:
     for row in rows:
         fields = [spelled(row.get(name)) for name in header]
         lines.append(line(random.choice([fields] * 14 + [fields[:-1], [*fields, ""]])))
-    text = random.choice(["", "", "﻿", ending]) + "".join(lines)
+    text = random.choice(["", "", "\N{BYTE ORDER MARK}", ending]) + "".join(lines)
     return text.removesuffix(ending) if random.random() < 0.3 else text

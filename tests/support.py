@@ -48,11 +48,15 @@ def frame(spark: SparkSession, table: Table, columns: str, *rows: tuple) -> Data
     return spark.createDataFrame(arrow_table(table, records(columns, *rows)))
 
 
+def write_table(data_dir: Path | str, table: Table, rows: list[dict]) -> None:
+    pq.write_table(arrow_table(table, rows), f"{data_dir}/{table.name}.parquet")
+
+
 def write_folder(folder: Path, **rows: list[dict]) -> str:
     """A data folder with all source tables, empty unless rows are given under their name."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in SOURCES:
-        pq.write_table(arrow_table(table, rows.get(table.name, [])), folder / f"{table.name}.parquet")
+        write_table(folder, table, rows.get(table.name, []))
     return str(folder)
 
 
