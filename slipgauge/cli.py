@@ -55,7 +55,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     for name, job in _COMMANDS.items():
         purpose = inspect.getdoc(job)
-        _add_options(commands.add_parser(name, help=purpose.split("\n")[0], description=purpose), job)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        _add_options(command, job)
     return parser
 
 

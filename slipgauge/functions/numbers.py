@@ -11,7 +11,7 @@ _TOTAL = DecimalType(22, 2)
 
 
 def exact_mean(values: Column | str) -> Column:
-    """Aggregate: the decimal mean of the non-null values, null without any.
+    """Aggregate: the decimal mean of values with up to two places, null without any.
 
     ``avg`` is not used because it returns a double, or a decimal that is already rounded.
     """
@@ -46,7 +46,14 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def varies(values: Column) -> Column:
+    """Aggregate: whether the values differ. A variance cannot tell, as merging leaves it noise."""
+    return F.min(values) < F.max(values)
+
+
 def correlation(x: str, y: str) -> Column:
     """Aggregate: Pearson's correlation over complete pairs, null if either side is constant."""
+    complete = F.col(x).isNotNull() & F.col(y).isNotNull()
+    defined = varies(F.when(complete, F.col(x))) & varies(F.when(complete, F.col(y)))
     spread = F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))
-    return clamp(F.try_divide(F.regr_sxy(y, x), spread), -1.0, 1.0)
+    return F.when(defined, clamp(F.try_divide(F.regr_sxy(y, x), spread), -1.0, 1.0))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slipgauge.graph import walks
+from slipgauge.operators.skew import broadcast_if_few
 from slipgauge.session import checkpoint
 from slipgauge.sources.files import working_table
 
@@ -26,9 +27,6 @@ cloudpickle.register_pickle_by_value(walks)
 BLOCK_LINKS = "spark.slipgauge.blockLinks"
 _DEFAULT_BLOCK_LINKS = "65536"
 
-# A list of up to this many blocks is broadcast; a longer one is joined through a shuffle.
-_MOST_BROADCAST_BLOCKS = 200_000
-
 
 def block_links(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_LINKS, _DEFAULT_BLOCK_LINKS))
@@ -43,10 +41,8 @@ def in_blocks(links: DataFrame) -> Iterator[DataFrame]:
     """
     # Sorting on every column makes positions repeatable, should a lost task run again.
     ordered = links.orderBy("region", "dst", *links.columns)
-    size = block_links(links.sparkSession)
-    first_of_partition = "shiftleft(bigint(spark_partition_id()), 33)"
-    block = f"{first_of_partition} + (monotonically_increasing_id() - {first_of_partition}) div {size}"
-    with working_table(links.sparkSession, ordered.withColumn("block", F.expr(block))) as stored:
+    block = F.expr(f"monotonically_increasing_id() div {block_links(links.sparkSession)}")
+    with working_table(links.sparkSession, ordered.withColumn("block", block)) as stored:
         yield stored
 
 
@@ -86,12 +82,7 @@ def visit(
     return checkpoint(links.groupBy(*by).cogroup(inbox.groupBy(*by)).applyInArrow(walk, schema))
 
 
-def as_join_side(blocks: DataFrame, at_most: int) -> DataFrame:
-    """A frame with a row per block, of which there are ``at_most``, broadcast if that is few."""
-    return F.broadcast(blocks) if at_most <= _MOST_BROADCAST_BLOCKS else blocks
-
-
 def only_blocks(rows: DataFrame, news: DataFrame, news_count: int) -> DataFrame:
     """The rows of those blocks that have any of the ``news_count`` rows of ``news``."""
-    woken = as_join_side(news.select("block").distinct(), news_count)
+    woken = broadcast_if_few(news.select("block").distinct(), at_most=news_count)
     return rows.join(woken, "block", "left_semi")

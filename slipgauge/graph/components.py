@@ -50,7 +50,7 @@ def strong_components(links: DataFrame) -> DataFrame:
 
     While the graph is larger than a block, each node is labelled with the first-ranked node
     upstream of it and the first-ranked one downstream. If these are the same node, it is the root.
-    A link whose ends are labelled differently is on no cycle, which rules out most of a plan at once.
+    A link whose ends are labelled differently is on no cycle, which rules out most links at once.
     """
     links, found = checkpoint(links), []
     while links.count() > block_links(links.sparkSession):
@@ -82,4 +82,5 @@ def _first_ranked_neighbours(links: DataFrame, attempt: int) -> DataFrame:
 
     with in_blocks(links) as blocks:
         along, against = map_concurrently(links.sparkSession, spread, [blocks, reverse(blocks)])
-    return checkpoint(along.toDF("node", "upstream").join(against.toDF("node", "downstream"), "node"))
+    labels = along.toDF("node", "upstream").join(against.toDF("node", "downstream"), "node")
+    return checkpoint(labels)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slipgauge.graph import walks
-from slipgauge.graph.blocks import as_join_side, block_links, borders, only_blocks, visit
+from slipgauge.graph.blocks import block_links, borders, only_blocks, visit
+from slipgauge.operators.skew import broadcast_if_few
 from slipgauge.operators.tables import stack
 from slipgauge.session import checkpoint
 
@@ -42,9 +43,10 @@ def least_labels(links: DataFrame, seeds: DataFrame) -> DataFrame:
 
 
 def longest_distances(links: DataFrame) -> DataFrame:
-    """For each node with incoming links, the greatest of 0 and each predecessor's distance plus
-    the link's ``length``. Nodes without incoming links are at 0; ``distance`` is null for a node
-    on a cycle or behind one.
+    """The longest ``distance`` to each node that has incoming links; all others are at 0.
+
+    It is the greatest of 0 and each predecessor's distance plus the link's ``length``, and null for
+    a node on a cycle or behind one.
     """
     columns = ("node", "distance")
     of_node = Window.partitionBy("node")
@@ -128,7 +130,7 @@ def _explore(links: DataFrame, inbox: DataFrame, most_blocks: int) -> DataFrame:
     """Walk from each origin's entries. A block that very many origins enter is shared by lanes."""
     size = block_links(links.sparkSession)
     lanes = inbox.groupBy("block").agg(F.ceil(F.count("*") / size).alias("lanes"))
-    lanes = as_join_side(lanes, most_blocks)
+    lanes = broadcast_if_few(lanes, at_most=most_blocks)
     return visit(
         links.join(lanes, "block").withColumn("lane", F.expr("explode(sequence(0, lanes - 1))")),
         inbox.join(lanes, "block").withColumn("lane", F.expr("pmod(hash(origin), lanes)")),

@@ -12,7 +12,7 @@ from slipgauge.graph.components import connected_components, strong_components
 from slipgauge.graph.paths import least_labels, longest_distances, reach_counts
 from slipgauge.operators.rollups import has_status, latest_reports
 from slipgauge.operators.skew import salted_join
-from slipgauge.operators.tables import stack
+from slipgauge.operators.tables import clean_dates, stack
 from slipgauge.session import checkpoint
 
 # The bits of a task's kind, by which ``blocker_impact`` counts the tasks downstream.
@@ -20,7 +20,7 @@ _CRITICAL, _UNFINISHED = 1, 2
 
 
 def task_links(tasks: DataFrame, dependencies: DataFrame, *columns: Column | str) -> DataFrame:
-    """One link from ``src`` to ``dst`` per pair of different, known tasks, with its longest ``lag``.
+    """One link from ``src`` to ``dst`` per linked pair of known tasks, with its longest ``lag``.
 
     The structs ``before`` and ``after`` hold ``project_id`` and the given columns of the two tasks.
     """
@@ -84,6 +84,38 @@ def critical_path_schedule(tasks: DataFrame, dependencies: DataFrame) -> DataFra
     return stack([scheduled, timed.where("project_id IS NULL").drop("duration")])
 
 
+def critical_flag_audit(schedule: DataFrame) -> DataFrame:
+    """Per project, how the planners' critical flags compare with the computed critical path."""
+    flagged, on_path = F.col("critical_flag").eqNullSafe(codes.YES), F.col("on_critical_path")
+    return schedule.groupBy("project_id").agg(
+        F.count_if(flagged & on_path).alias("confirmed_tasks"),
+        F.count_if(flagged & ~on_path).alias("needlessly_flagged_tasks"),
+        F.count_if(~flagged & on_path).alias("missed_tasks"),
+        F.count_if(on_path.isNull()).alias("unscheduled_tasks"),
+    )
+
+
+def out_of_sequence_starts(
+    tasks: DataFrame, updates: DataFrame, dependencies: DataFrame
+) -> DataFrame:
+    """The links whose successor started before its predecessor's finish and the lag allowed it.
+
+    Both dates come from the tasks' latest reports, so links that lack either are not judged.
+    """
+    dates = ("actual_start_date", "actual_finish_date")
+    latest = clean_dates(latest_reports(updates, *dates), ["actual_finish_date"])
+    reported = checkpoint(tasks.join(latest, "task_id").select("task_id", "project_id", *dates))
+    links = task_links(reported, dependencies, *dates).selectExpr(
+        "src AS predecessor_task_id",
+        "dst AS successor_task_id",
+        "after.project_id",
+        "before.actual_finish_date AS predecessor_finish",
+        "after.actual_start_date AS successor_start",
+        "datediff(before.actual_finish_date, after.actual_start_date) + bigint(lag) AS days_early",
+    )
+    return links.where("days_early > 0")
+
+
 def blocked_downstream_tasks(
     tasks: DataFrame, updates: DataFrame, dependencies: DataFrame
 ) -> DataFrame:

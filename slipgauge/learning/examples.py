@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from slipgauge import codes
 from slipgauge.functions.conditions import flag
 from slipgauge.learning.predictor import Predictor
+from slipgauge.operators.facts import site_measures
 from slipgauge.operators.ordered import following, previous, total_before
 from slipgauge.operators.progress import scan_reports
 from slipgauge.operators.rollups import has_status, latest_reports
 from slipgauge.operators.tables import clean_dates
+from slipgauge.sources.portfolio import Portfolio
 
 # A project is late if its end has moved by at least this many days.
 LATE_FROM_DAYS = 66
@@ -28,13 +30,15 @@ _PROJECT_INPUTS = {
     "client_kind": "client_type",
     "region": "state",
     "contractor": "contractor_name",
-    "pace": "tanh(5 * (nullif(avg_progress_velocity, 0) - 1))",
-    "blocked_share": "tanh(10 * try_divide(blocked_tasks_count, total_tasks) - 1)",
-    "delay_reports_per_task": """ln(0.25 + try_divide(material_delay_count + labour_shortage_count
-        + weather_impact_count + approval_pending_count, 4 * total_tasks))""",
-    "issues_per_task": "ln(0.25 + try_divide(total_issues, total_tasks))",
-    "approval_wait": "tanh(nullif(avg_approval_delay_days, 0) / 14 - 1)",
-    "stoppages": "tanh(nullif(work_stop_days, 0) / 60 - 1)",
+    "pace": "tanh(5 * (double(avg_velocity) - 1))",
+    "blocked_share": "tanh(10 * blocked_count / total_tasks - 1)",
+    "delay_reports_per_task": (
+        "ln(0.25 + (material_delays + labour_delays + weather_delays + approval_delays)"
+        " / total_tasks / 4)"
+    ),
+    "issues_per_task": "ln(0.25 + total_issues / total_tasks)",
+    "approval_wait": "tanh(double(avg_approval_delay) / 14 - 1)",
+    "stoppages": "tanh(work_stop_days / 60 - 1)",
 }
 
 _TASK_INPUTS = {
@@ -89,11 +93,9 @@ def _held_out(day: str, first_day: date) -> Column:
     return F.coalesce(F.col(day) >= first_day, F.lit(False)).alias("held_out")
 
 
-def project_delay_examples(
-    projects: DataFrame, project_fact: DataFrame, held_out_from: date
-) -> DataFrame:
+def project_delay_examples(portfolio: Portfolio, held_out_from: date) -> DataFrame:
     """One example per project: is it late? Projects that started recently are held out."""
-    return project_fact.join(projects.select("project_id", "start_date"), "project_id").select(
+    return site_measures(portfolio).select(
         "project_id",
         _held_out("start_date", held_out_from),
         (F.col("actual_delay_days") >= LATE_FROM_DAYS).cast("tinyint").alias("is_late"),
@@ -101,18 +103,15 @@ def project_delay_examples(
     )
 
 
-def task_overrun_examples(
-    projects: DataFrame, tasks: DataFrame, updates: DataFrame, held_out_from: date
-) -> DataFrame:
+def task_overrun_examples(portfolio: Portfolio, held_out_from: date) -> DataFrame:
     """One example per task: how many days after its planned end did it finish?
 
     The progress log gives only the label, so the model can be applied to a plan on its own.
     """
-    finishes = clean_dates(latest_reports(updates, "actual_finish_date"), ["actual_finish_date"])
-    setting = projects.select("project_id", "project_type", "client_type", "state", "contractor_name")
+    latest = latest_reports(portfolio.updates, "actual_finish_date")
     return (
-        tasks.join(setting, "project_id", "left")
-        .join(finishes, "task_id", "left")
+        portfolio.tasks.join(portfolio.projects.drop("planned_end_date"), "project_id", "left")
+        .join(clean_dates(latest, ["actual_finish_date"]), "task_id", "left")
         .select(
             "task_id",
             _held_out("planned_start_date", held_out_from),
@@ -122,7 +121,7 @@ def task_overrun_examples(
     )
 
 
-def next_report_examples(tasks: DataFrame, updates: DataFrame, held_out_from: date) -> DataFrame:
+def next_report_examples(portfolio: Portfolio, held_out_from: date) -> DataFrame:
     """One example per dated report of a task: is the task blocked at its next report?"""
     blocked = flag(has_status(codes.BLOCKED))
     looks = {
@@ -133,8 +132,8 @@ def next_report_examples(tasks: DataFrame, updates: DataFrame, held_out_from: da
     }
     columns = ("status_flag", "delay_reason_code", "actual_pct_complete", "planned_pct_complete")
     return (
-        scan_reports(updates, columns, looks)
-        .join(tasks.select("task_id", "critical_flag"), "task_id", "left")
+        scan_reports(portfolio.updates, columns, looks)
+        .join(portfolio.tasks.select("task_id", "critical_flag"), "task_id", "left")
         .select(
             "update_id",
             "task_id",

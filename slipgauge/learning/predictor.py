@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from slipgauge.operators.tables import stack
 from slipgauge.session import checkpoint
 
-# Inputs are hashed into this many slots. No vocabulary is collected, and unseen values are harmless.
-_FEATURE_SLOTS = 4096
+# Inputs are hashed into this many slots. No vocabulary is collected, and new values need none.
+_FEATURE_SLOTS = 1024
 
 # For the area under the ROC curve, probabilities that agree in this many places count as tied.
 _RANKED_PLACES = 4
@@ -41,76 +41,74 @@ class Predictor:
     binary: bool
     ridge: float
 
-    def fit(self, examples: DataFrame) -> PipelineModel:
-        """Learn from the labelled examples that are not held out."""
-        training = examples.where(~F.col("held_out") & F.col(self.label).isNotNull())
-        # Equal examples become one weighted row, so the optimiser iterates over far fewer rows.
-        cells = training.groupBy(*self.inputs, self.label).agg(F.count("*").alias("weight"))
+    def pool(self, examples: DataFrame) -> DataFrame:
+        """The labelled examples, with equal ones merged into one row of that ``weight``."""
+        labelled = examples.dropna(subset=self.label)
+        groups = labelled.groupBy("held_out", *self.inputs, F.col(self.label).alias("label"))
+        return checkpoint(groups.agg(F.count("*").cast("double").alias("weight")))
+
+    def fit(self, pooled: DataFrame) -> PipelineModel:
+        """Learn from the pooled examples that are not held out."""
         # Half an example of either outcome, without inputs, keeps the fit defined on any data.
-        prior = examples.sparkSession.range(0, 2, numPartitions=1).toDF(self.label)
-        cells = checkpoint(stack([cells, prior.withColumn("weight", F.lit(0.5))]))
+        outcomes = pooled.sparkSession.range(0, 2, numPartitions=1)
+        prior = outcomes.selectExpr("id AS label", "0.5D AS weight")
+        training = stack([pooled.where("NOT held_out"), prior])
         regression = (LogisticRegression if self.binary else LinearRegression)(
-            labelCol=self.label,
             weightCol="weight",
-            regParam=self.ridge / cells.agg(F.sum("weight")).first()[0],
+            regParam=self.ridge / training.agg(F.sum("weight")).first()[0],
             standardization=False,
             tol=1e-4,
         )
-        if not self.binary:
-            regression.setSolver("l-bfgs")
         hasher = FeatureHasher(
             inputCols=list(self.inputs), outputCol="features", numFeatures=_FEATURE_SLOTS
         )
-        return Pipeline(stages=[hasher, regression]).fit(cells)
+        return Pipeline(stages=[hasher, regression]).fit(training)
 
     def predict(self, model: PipelineModel, examples: DataFrame) -> DataFrame:
         """Add the ``output`` column: the probability of a 1, or the predicted value."""
         estimate = vector_to_array(F.col("probability"))[1] if self.binary else F.col("prediction")
         return model.transform(examples).select(*examples.columns, estimate.alias(self.output))
 
-    def assess(self, predictions: DataFrame) -> DataFrame:
-        """The quality on the labelled examples, in one row per value of ``held_out``."""
-        labelled = predictions.dropna(subset=self.label).select(
-            "held_out", F.col(self.label).alias("label"), F.col(self.output).alias("estimate")
-        )
-        return _ranking_quality(labelled) if self.binary else _error_quality(labelled)
+    def assess(self, model: PipelineModel, pooled: DataFrame) -> DataFrame:
+        """The model's quality on the pooled examples, in one row per value of ``held_out``."""
+        judged = self.predict(model, pooled).withColumnRenamed(self.output, "estimate")
+        return _ranking_quality(judged) if self.binary else _error_quality(judged)
+
+
+def _weighted_mean(expression: str) -> Column:
+    return F.expr(f"sum(weight * ({expression})) / sum(weight)")
+
+
+def _summary(judged: DataFrame, *figures: Column) -> DataFrame:
+    return judged.groupBy("held_out").agg(
+        F.sum("weight").cast("bigint").alias("examples"),
+        _weighted_mean("label").alias("mean_label"),
+        _weighted_mean("estimate").alias("mean_estimate"),
+        *figures,
+    )
 
 
-def _ranking_quality(labelled: DataFrame) -> DataFrame:
+def _ranking_quality(judged: DataFrame) -> DataFrame:
     """The area under the ROC curve, from a histogram of the probabilities of fixed size."""
-    up_to = Window.partitionBy("held_out").orderBy("level")
-    outranked = F.sum("negatives").over(up_to) - F.col("negatives") / 2
-    positives, examples = F.sum("positives"), F.sum("examples")
-    return (
-        labelled.groupBy("held_out", F.floor(F.col("estimate") * 10**_RANKED_PLACES).alias("level"))
-        .agg(
-            F.count("*").alias("examples"),
-            F.sum("label").cast("double").alias("positives"),
-            F.sum("estimate").alias("estimates"),
-        )
-        .withColumn("negatives", F.col("examples") - F.col("positives"))
-        .withColumn("wins", F.col("positives") * outranked)
-        .groupBy("held_out")
-        .agg(
-            examples.alias("examples"),
-            (positives / examples).alias("mean_label"),
-            (F.sum("estimates") / examples).alias("mean_estimate"),
-            F.try_divide(F.sum("wins"), positives * F.sum("negatives")).alias("area_under_roc"),
-        )
+    level = F.floor(F.col("estimate") * 10**_RANKED_PLACES).alias("level")
+    histogram = judged.groupBy("held_out", level).agg(
+        _weighted_mean("label").alias("label"),
+        _weighted_mean("estimate").alias("estimate"),
+        F.sum("weight").alias("weight"),
     )
+    positives, negatives = F.expr("weight * label"), F.expr("weight * (1 - label)")
+    up_to_level = Window.partitionBy("held_out").orderBy("level")
+    outranked = F.sum(negatives).over(up_to_level) - negatives / 2
+    area = F.try_divide(F.sum("wins"), F.sum(positives) * F.sum(negatives))
+    ranked = histogram.withColumn("wins", positives * outranked)
+    return _summary(ranked, area.alias("area_under_roc"))
 
 
-def _error_quality(labelled: DataFrame) -> DataFrame:
+def _error_quality(judged: DataFrame) -> DataFrame:
     """The root mean squared error, beside that of always predicting the training mean."""
-    training_mean = labelled.where("NOT held_out").select(F.avg("label")).scalar()
-    return (
-        labelled.withColumn("baseline", training_mean)
-        .groupBy("held_out")
-        .agg(
-            F.count("*").alias("examples"),
-            F.avg("label").alias("mean_label"),
-            F.avg("estimate").alias("mean_estimate"),
-            F.expr("sqrt(avg(pow(estimate - label, 2)))").alias("rmse"),
-            F.expr("sqrt(avg(pow(baseline - label, 2)))").alias("baseline_rmse"),
-        )
+    training_mean = judged.where("NOT held_out").select(_weighted_mean("label")).scalar()
+    return _summary(
+        judged.withColumn("baseline", training_mean),
+        F.sqrt(_weighted_mean("pow(estimate - label, 2)")).alias("rmse"),
+        F.sqrt(_weighted_mean("pow(baseline - label, 2)")).alias("baseline_rmse"),
     )

@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +16,10 @@ from slipgauge.operators.tables import without_copies
 from slipgauge.risk_model import MODEL_V2, RiskModel
 from slipgauge.session import checkpoint
 
+# Newton's method ends once a full step would raise the log likelihood by less than this.
+_NEGLIGIBLE_GAIN = 1e-10
+_MOST_NEWTON_STEPS = 200
+
 
 def _coefficient_table(
     spark: SparkSession, inputs: Sequence[str], coefficients: Sequence[float] | None
@@ -57,18 +60,18 @@ def work_stop_model(weather: DataFrame) -> DataFrame:
             F.max(stopped).alias("wettest_stop"),
             F.min(worked).alias("driest_work"),
             F.max(worked).alias("wettest_work"),
+            F.percentile_approx("rainfall_mm", 0.5).alias("usual_rain"),
         )
         .collect()
     )
 
     coefficients = None
     if _outcomes_overlap(ranges):
-        examples = VectorAssembler(inputCols=inputs, outputCol="features").transform(cells)
-        regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="readings", maxIter=100, tol=1e-9
-        )
-        model = regression.fit(examples.withColumn("label", F.col("stops") / F.col("readings")))
-        coefficients = [model.intercept, *model.coefficients]
+        # Measuring rain from its usual amount keeps the equations well conditioned.
+        usual = ranges[0].usual_rain
+        centred = cells.withColumn("rainfall_mm", F.col("rainfall_mm") - usual)
+        coefficients = _fit_logistic(centred, inputs)
+        coefficients[0] -= coefficients[1] * float(usual)
     readings = F.lit(sum(row.readings for row in ranges)).cast("bigint")
     table = _coefficient_table(weather.sparkSession, inputs, coefficients)
     return table.withColumn("training_rows", readings)
@@ -88,6 +91,46 @@ def _outcomes_overlap(ranges: Sequence[Row]) -> bool:
     return worked_in_more_rain and stopped_in_more_rain
 
 
+def _fit_logistic(cells: DataFrame, inputs: Sequence[str]) -> np.ndarray:
+    """The intercept and coefficients that best explain ``stops`` out of ``readings``.
+
+    Each step of Newton's method is one Spark aggregate. A step that lowers the likelihood is
+    halved; Spark ML's generalised linear model lacks that, and diverges on one faulty reading.
+    """
+    x = ["1D", *(f"double({name})" for name in inputs)]
+    gradient = ", ".join(f"sum((stops * exp(-if_work) - works * exp(-if_stop)) * {a})" for a in x)
+    curvature = ", ".join(
+        f"sum(readings * exp(-if_stop - if_work) * {a} * {b})" for a in x for b in x
+    )
+
+    def evaluate(coefficients: np.ndarray) -> Row:
+        odds = " + ".join(f"{value:.17e} * {name}" for value, name in zip(coefficients, x))
+        # The losses of either outcome, in a form that does not overflow.
+        losses = cells.selectExpr(
+            "*",
+            "readings - stops AS works",
+            f"greatest(-({odds}), 0) + log1p(exp(-abs({odds}))) AS if_stop",
+            f"greatest({odds}, 0) + log1p(exp(-abs({odds}))) AS if_work",
+        )
+        return losses.selectExpr(
+            "sum(stops * if_stop + works * if_work) AS loss",
+            f"array({gradient}) AS gradient",
+            f"array({curvature}) AS curvature",
+        ).first()
+
+    best, step, least_loss = np.zeros(len(x)), np.zeros(len(x)), np.inf
+    for _ in range(_MOST_NEWTON_STEPS):
+        tried = evaluate(best + step)
+        if tried.loss > least_loss * (1 + _NEGLIGIBLE_GAIN):
+            step /= 2
+            continue
+        best, least_loss = best + step, tried.loss
+        step = np.linalg.solve(np.reshape(tried.curvature, (len(x), -1)), tried.gradient)
+        if step @ tried.gradient < _NEGLIGIBLE_GAIN:
+            return best + step
+    raise ArithmeticError(f"The logistic fit did not settle in {_MOST_NEWTON_STEPS} steps.")
+
+
 def delay_weights(metrics: DataFrame, model: RiskModel = MODEL_V2) -> DataFrame:
     """Least squares of the delay in days on the points of the model's other components.
 

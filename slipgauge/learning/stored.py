@@ -13,13 +13,13 @@ from slipgauge.sources.warehouse import Version, Warehouse
 def train_and_publish(predictor: Predictor, examples: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Fit and store a model with its quality, and return the examples with its predictions."""
     examples = checkpoint(examples)
-    model = predictor.fit(examples)
-    predictions = predictor.predict(model, examples).drop(*predictor.inputs)
+    pooled = predictor.pool(examples)
+    model = predictor.fit(pooled)
     folder = warehouse.draft(predictor.name)
     model.save(warehouse.path(predictor.name, folder))
-    warehouse.write(f"{predictor.name}Quality", predictor.assess(predictions), label=folder)
+    warehouse.write(f"{predictor.name}Quality", predictor.assess(model, pooled), label=folder)
     warehouse.publish(predictor.name, Version(folder))
-    return predictions
+    return predictor.predict(model, examples).drop(*predictor.inputs)
 
 
 def predict_stored(predictor: Predictor, examples: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -8,7 +8,8 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slipgauge.functions.numbers import percent, rounded
+from slipgauge.functions.conditions import flag
+from slipgauge.functions.numbers import percent, rounded, varies
 from slipgauge.operators.quantiles import estimated_quantiles, exact_quantiles, quantile_name
 from slipgauge.operators.scoring import score
 from slipgauge.operators.tables import stack
@@ -43,15 +44,16 @@ def metric_variability(metrics: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Range, mean, sample standard deviation and coefficient of variation of each column."""
 
     def spread(values: Column) -> list[Column]:
-        return [
-            F.count(values).alias("value_count"),
-            F.min(values).alias("min_value"),
-            F.max(values).alias("max_value"),
-            F.avg(values).alias("mean_value"),
-            F.stddev_samp(values).alias("stddev_value"),
-        ]
-
-    spreads = {name: spread(F.col(name).cast("double")) for name in columns}
+        figures = {
+            "min_value": F.min(values),
+            "max_value": F.max(values),
+            "mean_value": F.try_divide(F.sum(values).cast("double"), F.count(values)),
+            "stddev_value": F.stddev_samp(values) * flag(varies(values)),
+        }
+        doubles = (figure.cast("double").alias(name) for name, figure in figures.items())
+        return [F.count(values).alias("value_count"), *doubles]
+
+    spreads = {name: spread(F.col(name)) for name in columns}
     return metrics.select(_row_per_metric(spreads)).withColumn(
         "cv_pct", percent(F.col("stddev_value"), F.col("mean_value"))
     )

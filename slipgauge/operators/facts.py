@@ -6,16 +6,21 @@ corrections. The ``fact_*`` functions first drop the copies in a log.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slipgauge import codes, schemas
 from slipgauge.functions.conditions import flag, lookup
+from slipgauge.functions.dates import month_number
 from slipgauge.functions.numbers import rounded
 from slipgauge.operators import rollups, scoring
 from slipgauge.operators.dimensions import dim_projects
+from slipgauge.operators.skew import heavy_keys, shuffle_partitions
 from slipgauge.operators.tables import clean_dates, conform_schema
 from slipgauge.risk_model import MODEL_V2, RiskModel
+from slipgauge.schemas import Table
 from slipgauge.sources.portfolio import Portfolio
 
 # Rollup columns that the project fact publishes under a longer name.
@@ -33,6 +38,10 @@ _PUBLISHED_NAMES = {
     "avg_approval_delay": "avg_approval_delay_days",
 }
 
+# A month has one lane per four shuffle partitions; runs of 2 ** 10 ids stay in the same lane.
+_PARTITIONS_PER_LANE = 4
+_ID_RUN_BITS = 10
+
 
 def is_heavy_rain() -> Column:
     return F.col("rainfall_mm") > codes.HEAVY_RAIN_MM
@@ -79,14 +88,38 @@ def describe_weather(weather: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_by_month(log: DataFrame, fact: Table) -> DataFrame:
+    """Drop copies and group the rows by month for storing, both in the same shuffle.
+
+    A month is spread over lanes, so a busy one cannot swamp a task. Rows that are repeated very
+    often are collapsed beforehand.
+    """
+    if (heavy := heavy_keys(log, fact.key)) is not None:
+        log = log.where(~heavy).union(log.where(heavy).distinct())
+    partitions = shuffle_partitions(log.sparkSession)
+    lanes = math.ceil(partitions / _PARTITIONS_PER_LANE)
+    places = {
+        "_month": month_number(fact.month_column),
+        "_lane": F.pmod(F.hash(F.shiftright(fact.key, _ID_RUN_BITS)), lanes),
+    }
+    copies = Window.partitionBy(fact.key, *places).orderBy(fact.key)
+    return (
+        log.withColumns(places)
+        .repartition(partitions, *places)
+        .withColumn("_copy", F.row_number().over(copies))
+        .where("_copy = 1")
+        .select(*log.columns)
+    )
+
+
 def fact_task_progress(updates: DataFrame) -> DataFrame:
     """One described row per progress report."""
-    return describe_progress(updates.distinct())
+    return describe_progress(_distinct_by_month(updates, schemas.FACT_TASK_PROGRESS))
 
 
 def fact_issues(issues: DataFrame) -> DataFrame:
     """One described row per issue."""
-    return describe_issues(issues.distinct())
+    return describe_issues(_distinct_by_month(issues, schemas.FACT_ISSUES))
 
 
 def fact_weather_impact(weather: DataFrame) -> DataFrame:
@@ -94,10 +127,10 @@ def fact_weather_impact(weather: DataFrame) -> DataFrame:
     return describe_weather(weather.distinct())
 
 
-def fact_project_metrics(portfolio: Portfolio, model: RiskModel = MODEL_V2) -> DataFrame:
-    """One row per project with its 22 measures, 0 where nothing was recorded, and its score.
+def site_measures(portfolio: Portfolio) -> DataFrame:
+    """The project dimension with the unrounded rollups of tasks, progress, issues and weather.
 
-    The six rollups are all partitioned by project, so joining them shuffles none of them again.
+    The rollups are all partitioned by project, so joining them shuffles none of them again.
     """
     joined = dim_projects(portfolio.projects)
     for rollup in (
@@ -106,18 +139,23 @@ def fact_project_metrics(portfolio: Portfolio, model: RiskModel = MODEL_V2) -> D
         rollups.delay_reason_counts(portfolio.updates),
         rollups.issue_counts(portfolio.issues),
         rollups.weather_counts(portfolio.weather),
-        rollups.dependency_counts(portfolio.dependencies),
     ):
         joined = joined.join(rollup, "project_id", "left")
+    return joined
 
-    measures = {
+
+def fact_project_metrics(portfolio: Portfolio, model: RiskModel = MODEL_V2) -> DataFrame:
+    """One row per project with its 22 measures, 0 where nothing was recorded, and its score."""
+    as_published = {
         name: F.expr(f"try_cast(coalesce({name}, 0) AS {kind.simpleString()})")
         for name, kind in schemas.PROJECT_MEASURES.items()
     }
     measured = (
-        joined.withColumn("velocity", scoring.velocity())
+        site_measures(portfolio)
+        .join(rollups.dependency_counts(portfolio.dependencies), "project_id", "left")
+        .withColumn("velocity", scoring.velocity())
         .withColumnsRenamed(_PUBLISHED_NAMES)
-        .withColumns(measures)
+        .withColumns(as_published)
     )
     scored = scoring.score(scoring.with_derived_metrics(measured), model)
     return conform_schema(scored, schemas.FACT_PROJECT_METRICS)

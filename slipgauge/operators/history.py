@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from slipgauge import codes
 from slipgauge.functions.dates import Period
-from slipgauge.functions.numbers import clamp
+from slipgauge.functions.numbers import clamp, mean, percent
 from slipgauge.operators import rollups
 from slipgauge.operators.progress import HORIZONS
 from slipgauge.operators.rollups import REPORT_ORDER, RISK_COUNTS, has_status
@@ -148,6 +148,24 @@ def risk_score_forecast(history: DataFrame, horizons: Sequence[int] = HORIZONS)
     )
 
 
+def risk_score_backtest(history: DataFrame, months_ahead: int = 3) -> DataFrame:
+    """Per risk category, how much further projects slipped in the months after being put in it.
+
+    A month end counts if the project's delay is known both then and ``months_ahead`` later.
+    """
+    later = F.lead("actual_delay_days", months_ahead).over(_project_months())
+    return (
+        history.withColumn("slip", later - F.col("actual_delay_days"))
+        .where("slip IS NOT NULL")
+        .groupBy("risk_category")
+        .agg(
+            F.count("*").alias("project_months"),
+            mean("slip").alias("avg_further_slip_days"),
+            percent(F.count_if(F.col("slip") > 0), F.count("*")).alias("slipped_pct"),
+        )
+    )
+
+
 def project_progress_curve(
     tasks: DataFrame, updates: DataFrame, period: Period = Period()
 ) -> DataFrame:

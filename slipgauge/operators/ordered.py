@@ -114,10 +114,13 @@ def scan(
     """Drop copies and add a column per look, following each key's rows in ``order``.
 
     ``order`` begins with a date and ends with a row id. ``heavy`` comes from ``heavy_keys``.
-    Ordinary keys take one shuffle; heavy ones are cut into blocks by day and by range of ids.
+    Ordinary keys take one sort; heavy ones are cut into blocks by day and by range of ids.
     """
+    place = F.struct(*order)
+    is_copy = place.eqNullSafe(F.lag(place).over(Window.partitionBy(key).orderBy(*order)))
     ordinary = rows if heavy is None else rows.where(~heavy)
-    scanned = scan_blocks(ordinary.repartition(key).distinct(), key, order, [], looks)
+    ordinary = ordinary.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
+    scanned = scan_blocks(ordinary, key, order, [], looks)
     if heavy is None:
         return scanned
     *days, row_id = order

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from slipgauge import codes
 from slipgauge.functions.conditions import lookup
+from slipgauge.functions.parsing import parse
 from slipgauge.operators.tables import key_violations, stack
 from slipgauge.schemas import (
+    DATE,
     DEPENDENCIES,
     INPUTS,
     ISSUES,
@@ -150,3 +152,10 @@ def unknown_code_audit(portfolio: Portfolio) -> DataFrame:
         unknown_codes(portfolio[table], column, known).select(*_place(table, column), "*")
         for (table, column), known in KNOWN_CODES.items()
     )
+
+
+def unreadable_dates(rows: DataFrame, column: str) -> DataFrame:
+    """The non-empty texts in a column that ``clean_dates`` turns into null, with their rows."""
+    texts = rows.groupBy(F.col(column).alias("found_value")).agg(F.count("*").alias("row_count"))
+    found = F.col("found_value")
+    return texts.where((found != "") & parse(found, DATE).isNull())

@@ -8,19 +8,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slipgauge.operators.rollups import REPORT_ORDER, RISK_COUNTS, risk_counts
+from slipgauge.operators.scoring import measure_projects, score
+from slipgauge.operators.skew import broadcast_if_few
 from slipgauge.operators.tables import join_null_safe, stack, upsert
-from slipgauge.schemas import ISSUES, TASKS, UPDATES, WEATHER, Table
+from slipgauge.schemas import ISSUES, PROJECTS, TASKS, UPDATES, WEATHER, Table
 from slipgauge.session import checkpoint
 from slipgauge.sources.portfolio import Portfolio
 
 
-def add_counts(*counts: DataFrame) -> DataFrame:
-    """The sum per project of several frames of risk counts."""
+def scores_from(projects: DataFrame, counts: DataFrame) -> DataFrame:
+    """The score and category of each project, given its risk counts."""
+    scored = score(measure_projects(projects, counts))
+    return scored.select("project_id", "risk_score", "risk_category")
+
+
+def rescore_affected(
+    portfolio: Portfolio, delivered: Mapping[Table, DataFrame], counts: DataFrame
+) -> DataFrame:
+    """New scores for the projects that were delivered, or whose counts the deliveries may move.
+
+    ``delivered`` has one row per key of each input, and ``counts`` are those before any delivery.
+    """
+    delivered = {table: rows.select(*table.columns) for table, rows in delivered.items()}
+    changes = checkpoint(_count_changes(portfolio, delivered))
+    recounted = portfolio.projects.join(changes, "project_id", "left_semi")
+    affected = upsert(recounted, delivered[PROJECTS], ["project_id"])
+    return scores_from(affected, _add_counts(counts, changes))
+
+
+def _add_counts(*counts: DataFrame) -> DataFrame:
     totals = (F.sum(name).alias(name) for name in RISK_COUNTS)
     return stack(counts).groupBy("project_id").agg(*totals)
 
 
-def count_changes(portfolio: Portfolio, delivered: Mapping[Table, DataFrame]) -> DataFrame:
+def _count_changes(portfolio: Portfolio, delivered: Mapping[Table, DataFrame]) -> DataFrame:
     """Per project, what to add to its risk counts once the delivered rows replace their keys.
 
     The replaced rows are counted negatively and the delivered ones positively, so a record that
@@ -29,11 +50,13 @@ def count_changes(portfolio: Portfolio, delivered: Mapping[Table, DataFrame]) ->
     """
 
     def replaced(table: Table) -> DataFrame:
-        return portfolio[table].join(delivered[table].select(table.key), table.key, "left_semi")
+        keys = broadcast_if_few(delivered[table].select(table.key))
+        return portfolio[table].join(keys, table.key, "left_semi")
 
     report = ("task_id", *REPORT_ORDER, "project_id", "status_flag")
     new_reports = delivered[UPDATES].select(*report)
-    touched = replaced(UPDATES).select("task_id").union(new_reports.select("task_id")).distinct()
+    touched = stack([replaced(UPDATES), new_reports]).select("task_id").distinct()
+    touched = broadcast_if_few(touched, at_most=2 * new_reports.count())
     reports_before = checkpoint(
         join_null_safe(portfolio.updates.select(*report), touched, ["task_id"], "left_semi")
     )
@@ -41,17 +64,12 @@ def count_changes(portfolio: Portfolio, delivered: Mapping[Table, DataFrame]) ->
 
     before = risk_counts(replaced(TASKS), reports_before, replaced(ISSUES), replaced(WEATHER))
     after = risk_counts(delivered[TASKS], reports_after, delivered[ISSUES], delivered[WEATHER])
-    return add_counts(after, before.withColumns({name: -F.col(name) for name in RISK_COUNTS}))
-
-
-def affected_projects(projects: DataFrame, delivered: DataFrame, changes: DataFrame) -> DataFrame:
-    """The current master rows of the projects that were delivered or whose counts may have moved."""
-    return upsert(projects.join(changes, "project_id", "left_semi"), delivered, ["project_id"])
+    return _add_counts(after, before.withColumns({name: -F.col(name) for name in RISK_COUNTS}))
 
 
 def monthly_load_summary(merged: DataFrame, delivered: DataFrame, updates: DataFrame) -> DataFrame:
     """Per month of the merged progress fact: its rows, and how many were inserted and replaced."""
-    ids = delivered.select("update_id")
+    ids = broadcast_if_few(delivered.select("update_id"))
     logged = updates.join(ids, "update_id", "left_semi").selectExpr("update_id", "true AS logged")
     arrivals = delivered.join(logged.distinct(), "update_id", "left").selectExpr(
         "update_date", "int(logged IS NULL) AS inserted_rows", "int(logged) AS replaced_rows"

@@ -21,7 +21,7 @@ def newest_revisions(revisions: DataFrame) -> DataFrame:
 
 
 def merge_actions(projects: DataFrame, newest: DataFrame) -> DataFrame:
-    """Per revised project: whether its newest revision inserts it, updates it or changes nothing."""
+    """Per revised project: whether its newest revision inserts, updates or leaves it."""
     image = F.struct(*PROJECTS.columns)
     before, after = F.col("before"), F.col("after")
     action = first_match([(before.isNull(), "inserted"), (before == after, "unchanged")], "updated")

@@ -1,27 +1,39 @@
-"""Finding keys with too many rows for one Spark task, and joining on them."""
+"""Size checks that choose between plans: which keys are heavy, and what may be broadcast."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Session setting: a key with more rows than this is split over several Spark tasks.
 HEAVY_KEY_ROWS = "spark.slipgauge.heavyKeyRows"
 _DEFAULT_HEAVY_KEY_ROWS = "100000"
 
+# Key sizes are estimated from so many rows that a key at the limit is seen about this often.
+_SIGHTINGS_AT_LIMIT = 200
+
 # With more heavy keys than this, they are not listed and every key is treated as heavy.
 _MOST_LISTED_KEYS = 1000
 
+# The greatest number of rows, of a few numbers each, that is broadcast.
+_MOST_BROADCAST_ROWS = 1_000_000
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
 
 def heavy_keys(rows: DataFrame, key: str) -> Column | None:
-    """A never-null condition that holds for all heavy values of ``key``; None if there are none.
+    """A never-null condition that holds for the heavy values of ``key``; None if there are none.
 
-    Runs one pre-aggregated count of the key column. The answer only chooses between plans that
-    give the same rows, so ``rows`` may be any cheap stand-in for the data to be processed.
+    The answer only chooses between plans that give the same, complete result. It is therefore
+    estimated, as Spark estimates range bounds, and ``rows`` may be a cheap stand-in for the data.
     """
     limit = int(rows.sparkSession.conf.get(HEAVY_KEY_ROWS, _DEFAULT_HEAVY_KEY_ROWS))
-    counts = rows.groupBy(key).count().where(F.col("count") > limit)
-    values = [row[key] for row in counts.take(_MOST_LISTED_KEYS + 1)]
+    share = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
+    sightings = rows.select(key).sample(share, seed=0).groupBy(key).count()
+    heavy = sightings.where(F.col("count") > limit * share).orderBy(key)
+    values = [row[key] for row in heavy.take(_MOST_LISTED_KEYS + 1)]
     if not values:
         return None
     if len(values) > _MOST_LISTED_KEYS:
@@ -39,8 +51,16 @@ def salted_join(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) ->
     heavy = heavy_keys(rows, key)
     if heavy is None:
         return rows.join(groups, key)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(heavy, 4 * partitions).otherwise(1)
+    salts = F.when(heavy, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     repeated = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [key, "_salt"]).drop("_salt")
+
+
+def broadcast_if_few(ids: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Mark a narrow frame for broadcast if it has few rows; otherwise it joins through a shuffle.
+
+    The rows are counted, unless the caller knows that there are ``at_most`` so many.
+    """
+    size = ids.count() if at_most is None else at_most
+    return F.broadcast(ids) if size <= _MOST_BROADCAST_ROWS else ids

@@ -63,6 +63,18 @@ def key_violations(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def is_unique_id(rows: DataFrame, key: str) -> bool:
+    """Whether a column of whole numbers is never null or repeated.
+
+    Neighbouring ids are packed into 64-bit masks, so dense ids shuffle at a fraction of their size.
+    """
+    masks = rows.groupBy(F.shiftright(key, 6)).agg(
+        F.count("*").alias("row_count"),
+        F.expr(f"bit_count(bit_or(shiftleft(1L, int({key} & 63))))").alias("id_count"),
+    )
+    return not masks.selectExpr("count_if(row_count IS DISTINCT FROM id_count)").first()[0]
+
+
 def without_copies(log: DataFrame, key: str, *columns: str) -> DataFrame:
     """One row per id of a log, with the given columns.
 

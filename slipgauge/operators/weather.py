@@ -108,6 +108,23 @@ def weather_claim_check(updates: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
+def weather_log_gaps(weather: DataFrame) -> DataFrame:
+    """One row per run of days without a reading, between a project's first and last reading."""
+    logged_before = F.lag("day").over(Window.partitionBy("project_id").orderBy("day"))
+    return (
+        _located(weather)
+        .select("project_id", "day")
+        .distinct()
+        .select(
+            "project_id",
+            F.date_add(logged_before, 1).alias("first_missing"),
+            F.date_sub("day", 1).alias("last_missing"),
+            (F.datediff("day", logged_before) - 1).alias("missing_days"),
+        )
+        .where("missing_days > 0")
+    )
+
+
 def stop_days(weather: DataFrame) -> DataFrame:
     """Each reading on which a project stopped work, as a spell of one day."""
     stops = _located(weather).where(F.col("work_stop_flag") == codes.YES)

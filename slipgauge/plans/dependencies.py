@@ -14,6 +14,17 @@ def critical_path_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.critical_path_schedule(portfolio.tasks, portfolio.dependencies)
 
 
+def critical_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per project the critical flags that the computed path confirms, refutes and adds."""
+    return schedule.critical_flag_audit(critical_path_schedule(spark, data_dir))
+
+
+def out_of_sequence_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find tasks that started before a dependency allowed, a sign of rework or a wrong plan."""
+    inputs = Portfolio.from_parquet(spark, data_dir)
+    return schedule.out_of_sequence_starts(inputs.tasks, inputs.updates, inputs.dependencies)
+
+
 def blocked_downstream_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every task that waits on a blocked task, and name its nearest blocker."""
     inputs = Portfolio.from_parquet(spark, data_dir)

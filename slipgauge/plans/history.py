@@ -35,6 +35,13 @@ def risk_score_forecast(
     return history.risk_score_forecast(recent)
 
 
+def risk_score_backtest(
+    spark: SparkSession, data_dir: str, since: date = HISTORY_START, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Test whether the score warns early: did riskier projects slip more in the next quarter?"""
+    return history.risk_score_backtest(monthly_risk_history(spark, data_dir, since, as_of))
+
+
 def project_progress_curve(
     spark: SparkSession, data_dir: str, since: date = HISTORY_START, as_of: date = REPORT_DATE
 ) -> DataFrame:

@@ -9,9 +9,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from slipgauge.operators import dimensions, facts, refresh, revisions, rollups, scoring
+from slipgauge.operators import dimensions, facts, refresh, revisions, rollups
 from slipgauge.operators.tables import upsert
 from slipgauge.publishing import stored_table
 from slipgauge.schemas import (
@@ -20,7 +19,6 @@ from slipgauge.schemas import (
     FACT_TASK_PROGRESS,
     ISSUES,
     KEYED_INPUTS,
-    PROJECTS,
     UPDATES,
     Table,
 )
@@ -31,6 +29,9 @@ from slipgauge.sources.merging import merge_by_month
 from slipgauge.sources.portfolio import Portfolio, parquet_path
 from slipgauge.sources.warehouse import Warehouse
 
+EXTRACT_COUNTS = "ExtractRiskCounts"
+RISK_SCORES = "RiskScores"
+
 
 def _corrections(
     portfolio: Portfolio, warehouse: Warehouse, tables: Sequence[Table], quarantine: str
@@ -88,9 +89,10 @@ def merge_issue_deliveries(
 def incremental_progress_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Upsert delivered reports into the months of the progress fact that they touch; sum up each month.
+    """Upsert delivered reports into the progress fact, rewriting only the months that they touch.
 
-    A delivered report counts as replaced if the progress log has its id, and as inserted if not.
+    Returns a summary of each month. A delivered report counts as replaced if the progress log has
+    its id, and as inserted if not.
     """
     portfolio, warehouse = Portfolio.from_parquet(spark, data_dir), Warehouse(spark, output_dir)
     stored_table(portfolio, warehouse, FACT_TASK_PROGRESS)
@@ -109,25 +111,17 @@ def refresh_risk_scores(
     """
     portfolio, warehouse = Portfolio.from_parquet(spark, data_dir), Warehouse(spark, output_dir)
     extract = fingerprint(spark, [parquet_path(data_dir, table) for table in KEYED_INPUTS])
-
-    def scores(projects: DataFrame, counts: DataFrame) -> DataFrame:
-        scored = scoring.score(scoring.measure_projects(projects, counts))
-        return scored.select("project_id", "risk_score", "risk_category")
-
-    if not warehouse.is_labelled("ExtractRiskCounts", extract):
+    if not warehouse.is_labelled(EXTRACT_COUNTS, extract):
         logs = (portfolio.tasks, portfolio.updates, portfolio.issues, portfolio.weather)
-        warehouse.write("ExtractRiskCounts", rollups.risk_counts(*logs), label=extract)
-    counts = warehouse.read("ExtractRiskCounts")
-    original = scores(portfolio.projects, counts)
-    if not warehouse.is_labelled("RiskScores", extract):
-        warehouse.write("RiskScores", original, label=extract)
+        warehouse.write(EXTRACT_COUNTS, rollups.risk_counts(*logs), label=extract)
+    counts = warehouse.read(EXTRACT_COUNTS)
+    original = refresh.scores_from(portfolio.projects, counts)
+    if not warehouse.is_labelled(RISK_SCORES, extract):
+        warehouse.write(RISK_SCORES, original, label=extract)
 
     corrections = _corrections(portfolio, warehouse, KEYED_INPUTS, "RefreshQuarantine")
-    delivered = {table: rows.select(*table.columns) for table, rows in zip(KEYED_INPUTS, corrections)}
-    changes = checkpoint(refresh.count_changes(portfolio, delivered))
-    affected = refresh.affected_projects(portfolio.projects, delivered[PROJECTS], changes)
-    rescored = checkpoint(scores(affected, refresh.add_counts(counts, changes)))
-    merged = upsert(warehouse.read("RiskScores"), rescored, ["project_id"])
-    refreshed = warehouse.write("RiskScores", merged, key="project_id", label=extract)
+    rescored = refresh.rescore_affected(portfolio, dict(zip(KEYED_INPUTS, corrections)), counts)
+    merged = upsert(warehouse.read(RISK_SCORES), checkpoint(rescored), ["project_id"])
+    refreshed = warehouse.write(RISK_SCORES, merged, key="project_id", label=extract)
     old = original.toDF("project_id", "old_score", "old_category")
     return old.join(refreshed, "project_id", "right")

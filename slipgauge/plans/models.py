@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slipgauge.learning import examples, regressions, segments
 from slipgauge.learning.stored import train_and_publish
-from slipgauge.operators import facts
 from slipgauge.operators.scoring import risk_metrics
 from slipgauge.sources.portfolio import Portfolio
 from slipgauge.sources.warehouse import Warehouse
@@ -24,9 +23,7 @@ def project_delay_model(
     held_out_from: date = date(2023, 10, 1),
 ) -> DataFrame:
     """Learn which projects slip by 66 days or more, as an alternative to the hand-set rules."""
-    portfolio = Portfolio.from_parquet(spark, data_dir)
-    project_fact = facts.fact_project_metrics(portfolio)
-    cases = examples.project_delay_examples(portfolio.projects, project_fact, held_out_from)
+    cases = examples.project_delay_examples(Portfolio.from_parquet(spark, data_dir), held_out_from)
     return train_and_publish(examples.PROJECT_DELAY, cases, Warehouse(spark, output_dir))
 
 
@@ -37,10 +34,7 @@ def task_overrun_model(
     held_out_from: date = date(2024, 4, 1),
 ) -> DataFrame:
     """Predict from the plan alone how many days after its planned end each task will finish."""
-    portfolio = Portfolio.from_parquet(spark, data_dir)
-    cases = examples.task_overrun_examples(
-        portfolio.projects, portfolio.tasks, portfolio.updates, held_out_from
-    )
+    cases = examples.task_overrun_examples(Portfolio.from_parquet(spark, data_dir), held_out_from)
     return train_and_publish(examples.TASK_OVERRUN, cases, Warehouse(spark, output_dir))
 
 
@@ -51,8 +45,7 @@ def next_report_block_model(
     held_out_from: date = date(2024, 7, 1),
 ) -> DataFrame:
     """Predict at every progress report whether the task will be blocked at its next one."""
-    portfolio = Portfolio.from_parquet(spark, data_dir)
-    cases = examples.next_report_examples(portfolio.tasks, portfolio.updates, held_out_from)
+    cases = examples.next_report_examples(Portfolio.from_parquet(spark, data_dir), held_out_from)
     return train_and_publish(examples.NEXT_REPORT_BLOCK, cases, Warehouse(spark, output_dir))
 
 

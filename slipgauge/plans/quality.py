@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slipgauge.operators import progress, quality
+from slipgauge.operators import progress, quality, weather
 from slipgauge.operators.tables import table_row_counts
 from slipgauge.schemas import INPUTS
 from slipgauge.sources.portfolio import Portfolio
@@ -39,3 +39,14 @@ def unknown_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def progress_log_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the reports that contradict themselves or their task's report before."""
     return progress.progress_log_anomalies(Portfolio.from_parquet(spark, data_dir).updates)
+
+
+def finish_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the finish dates that are not real dates, which the progress fact stores as null."""
+    updates = Portfolio.from_parquet(spark, data_dir).updates
+    return quality.unreadable_dates(updates, "actual_finish_date")
+
+
+def weather_log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days missing from each site's weather log, in which stoppages go uncounted."""
+    return weather.weather_log_gaps(Portfolio.from_parquet(spark, data_dir).weather)

@@ -4,11 +4,9 @@ WITH awards AS (
 ), calibrated AS (
     SELECT
         project_id,
-        sum(
-            weight * rising[
-                1 + len([cut FOR cut IN [p10, p25, p50, p75] IF round(metric_value, 6) >= round(cut, 6)])
-            ]
-        )::DECIMAL(10, 2) AS calibrated_score
+        sum(weight * rising[1 + len(
+            [cut FOR cut IN [p10, p25, p50, p75] IF round(metric_value, 6) >= round(cut, 6)]
+        )])::DECIMAL(10, 2) AS calibrated_score
     FROM risk_breakdown
     JOIN awards USING (component)
     JOIN percentile_thresholds ON metric = component

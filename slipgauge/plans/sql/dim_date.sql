@@ -5,7 +5,8 @@ WITH seen AS (
     UNION ALL SELECT reported_date FROM issues_ncr_rfi
     UNION ALL SELECT weather_date FROM weather_log
 ), calendar AS (
-    SELECT unnest(generate_series(min(seen_on), max(seen_on), INTERVAL 1 DAY))::DATE AS calendar_date
+    SELECT
+        unnest(generate_series(min(seen_on), max(seen_on), INTERVAL 1 DAY))::DATE AS calendar_date
     FROM seen
 )
 SELECT

@@ -2,6 +2,7 @@ SELECT
     row_number() OVER (ORDER BY delay_reason_code) AS reason_id,
     delay_reason_code AS reason_code,
     delay_reason_code AS reason_description,
+    -- The category of each delay reason.
     CASE delay_reason_code
         WHEN 'Material Delay' THEN 'Supply Chain'
         WHEN 'Labour Shortage' THEN 'Resource'

@@ -1,3 +1,4 @@
+-- The list holds the issue severities in the order of their scores.
 SELECT DISTINCT
     * EXCLUDE (resolved_date),
     coalesce(issue_status = 'Open', false)::TINYINT AS is_open,

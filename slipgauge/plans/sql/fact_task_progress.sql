@@ -10,8 +10,8 @@ SELECT
     status_flag, delay_reason_code, remarks,
     TRY_CAST((actual - planned) * 0.01 AS DECIMAL(10, 2)) AS progress_variance,
     TRY_CAST(
-        sign(actual) * ((2000 * abs(actual) + planned) // if(planned > 0, 2 * planned, NULL)) * 0.001
-        AS DECIMAL(10, 3)
+        sign(actual) * ((2000 * abs(actual) + planned) // if(planned > 0, 2 * planned, NULL))
+        * 0.001 AS DECIMAL(10, 3)
     ) AS progress_velocity,
     (update_date - actual_start_date)::INTEGER AS days_since_start,
     coalesce(actual >= 10000, false)::TINYINT AS is_completed,

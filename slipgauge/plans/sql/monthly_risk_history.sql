@@ -21,7 +21,8 @@ WITH blocked AS (
     WHERE issue_status = 'Open'
     GROUP BY ALL
 ), revised AS (
-    SELECT project_id, month_end, (revised_end_date - planned_end_date)::INTEGER AS actual_delay_days
+    SELECT
+        project_id, month_end, (revised_end_date - planned_end_date)::INTEGER AS actual_delay_days
     FROM project_revisions JOIN month_ends ON revision_date <= month_end
     QUALIFY row_number() OVER (
         PARTITION BY project_id, month_end ORDER BY revision_date DESC, revision_id DESC

@@ -15,5 +15,7 @@ FROM (
     FROM dated_reports AS this
     LEFT JOIN dated_reports AS prior
         ON prior.task_id = this.task_id AND prior.report_no = this.report_no - 1
-) UNPIVOT (applies FOR anomaly IN (progress_fell, reopened, same_day, out_of_range, status_mismatch))
+) UNPIVOT (
+    applies FOR anomaly IN (progress_fell, reopened, same_day, out_of_range, status_mismatch)
+)
 WHERE applies

@@ -5,7 +5,8 @@ WITH daily AS (
 ), openings AS (
     SELECT *
     FROM daily
-    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY project_id ORDER BY revision_date)
+    QUALIFY tracked IS DISTINCT FROM
+        lag(tracked) OVER (PARTITION BY project_id ORDER BY revision_date)
 )
 SELECT
     project_id,

@@ -65,14 +65,14 @@ def fact_issues(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def fact_weather_impact(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store every weather reading once, with flags for stoppage, heavy rain and extreme heat or cold."""
+    """Store every weather reading once, with flags for stopped work and for extreme weather."""
     return _build(schemas.FACT_WEATHER_IMPACT, spark, data_dir, output_dir)
 
 
 def fact_project_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each project with its 22 measures and its score, so that reports need not scan the logs."""
+    """Store each project's 22 measures and its score, so that reports need not scan the logs."""
     return _build(schemas.FACT_PROJECT_METRICS, spark, data_dir, output_dir)
 
 
@@ -105,10 +105,11 @@ def export_star_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
 def rescore_project_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Move the stored project fact from the first formula to the final one, and show both scores."""
+    """Move the stored project fact from the first formula to the final one; show both scores."""
     warehouse = Warehouse(spark, output_dir)
     first = facts.fact_project_metrics(Portfolio.from_parquet(spark, data_dir), MODEL_V1)
     before = warehouse.store(schemas.FACT_PROJECT_METRICS, first)
     after = publishing.rescore_stored(warehouse, MODEL_V2)
-    old = before.selectExpr("project_id", "risk_score AS old_score", "risk_category AS old_category")
-    return old.join(after.select("project_id", "risk_score", "risk_category"), "project_id")
+    verdict = ("project_id", "risk_score", "risk_category")
+    old = before.select(*verdict).toDF("project_id", "old_score", "old_category")
+    return old.join(after.select(*verdict), "project_id")

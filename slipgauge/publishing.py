@@ -135,7 +135,8 @@ def run_from_csv(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """
     warehouse = Warehouse(spark, output_dir)
     # The inputs are stored as they come, copies included, so no key is checked on them.
-    paths = {replace(table, key=None): find_csv(spark, input_dir, table) for table in schemas.INPUTS}
+    unkeyed = (replace(table, key=None) for table in schemas.INPUTS)
+    paths = {table: find_csv(spark, input_dir, table) for table in unkeyed}
     opened = map_concurrently(spark, lambda table: csv_ingest(spark, paths[table], table), paths)
     label = fingerprint(spark, list(paths.values()))
 

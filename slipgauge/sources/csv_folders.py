@@ -39,14 +39,22 @@ def csv_ingest(spark: SparkSession, path: str, table: Table) -> DataFrame:
     Extra columns are ignored. A missing column raises ``InputError`` at once. A bad value, a record
     of the wrong length or files with different headers fail the read instead of losing data.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    text = reader.csv(path)
+    reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
+    text = reader.csv(path, multiLine=not _is_splittable_file(spark, path))
     renamed = {old: new for old, new in table.aliases.items() if new not in text.columns}
     text = text.withColumnsRenamed(renamed)
     require_columns(text.columns, table)
     return text.select(*(_typed(table, name).alias(name) for name in table.columns))
 
 
+def _is_splittable_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is one file without quoted line breaks, which many tasks can then share."""
+    if not Files(spark, path).is_file(path):
+        return False
+    quotes = F.regexp_count("value", F.lit('"'))
+    return spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def _typed(table: Table, name: str) -> Column:
     field, kind = F.col(name), table.columns[name]
     if kind == TEXT:

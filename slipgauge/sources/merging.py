@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 
 from slipgauge.functions.dates import month_number
-from slipgauge.operators.tables import conform_schema, upsert
+from slipgauge.operators.skew import broadcast_if_few
+from slipgauge.operators.tables import conform_schema
 from slipgauge.schemas import Table
-from slipgauge.session import checkpoint
 from slipgauge.sources.warehouse import Warehouse
 
 
@@ -16,6 +16,11 @@ def parts_of(rows: DataFrame, part: Column) -> list[int]:
     return [number for (number,) in rows.select(part).distinct().collect()]
 
 
+def grouped_by_part(rows: DataFrame, part: Column) -> DataFrame:
+    """Bring each part's rows together for writing. Spark splits a part too large for one task."""
+    return rows.withColumn("_part", part).hint("rebalance", "_part").drop("_part")
+
+
 def merge_by_month(warehouse: Warehouse, table: Table, changes: DataFrame) -> DataFrame:
     """Upsert one row per key into a table stored by month, and return the merged table.
 
@@ -24,7 +29,7 @@ def merge_by_month(warehouse: Warehouse, table: Table, changes: DataFrame) -> Da
     """
     month = month_number(table.month_column)
     changes = conform_schema(changes, table)
-    keys = changes.select(table.key)
+    keys = broadcast_if_few(changes.select(table.key))
 
     # Only the key and date columns are scanned to find the months that hold the old rows.
     homes = parts_of(warehouse.read(table.name).join(keys, table.key, "left_semi"), month)
@@ -34,6 +39,8 @@ def merge_by_month(warehouse: Warehouse, table: Table, changes: DataFrame) -> Da
     if not touched:
         return warehouse.read(table.name)
 
-    arriving = checkpoint(changes.where(month.isin(touched)))
-    merged = upsert(warehouse.read(table.name, touched), arriving, [table.key])
-    return warehouse.write(table.name, merged, key=table.key, part=month, replacing=touched)
+    staying = warehouse.read(table.name, touched).join(keys, table.key, "left_anti")
+    merged = staying.unionByName(grouped_by_part(changes.where(month.isin(touched)), month))
+    return warehouse.write(
+        table.name, merged.select(*table.columns), key=table.key, part=month, replacing=touched
+    )

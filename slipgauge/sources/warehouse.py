@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from slipgauge.errors import AuditError, InputError
 from slipgauge.functions.dates import month_number
-from slipgauge.operators.tables import conform_schema, key_violations
+from slipgauge.operators.tables import conform_schema, is_unique_id, key_violations
 from slipgauge.schemas import Table
 from slipgauge.session import new_shared_path
 from slipgauge.sources.files import Files
@@ -93,8 +93,9 @@ class Warehouse:
         """Publish ``rows`` as the table and return it as stored.
 
         ``part`` is the number of the part that the rows go to, or an expression that gives it per
-        row. With ``replacing``, only those parts are replaced and the others stay. With ``key``,
-        nothing is published if that column is null or repeated anywhere in the table.
+        row; such rows should come grouped by part, or they make many small files. With
+        ``replacing``, only those parts are replaced and the others stay. With ``key``, nothing is
+        published if that column is null or repeated anywhere in the table.
         """
         before = self.current(name) if replacing is not None else None
         dropped = {str(number) for number in replacing or ()}
@@ -103,11 +104,9 @@ class Warehouse:
         written = self._write_parts(name, folder, rows, part)
         version = Version(folder, label, rows.schema.jsonValue(), kept | written)
         stored = self._rows(name, version)
-        if key and (violation := key_violations(stored, key).first()):
-            raise AuditError(
-                f"{name} was not published: {violation.row_count} row(s) have "
-                f"{key} = {violation.key_value}."
-            )
+        if key and not is_unique_id(stored, key):
+            value, count = key_violations(stored, key).first()
+            raise AuditError(f"{name} was not published: {count} row(s) have {key} = {value}.")
         self.publish(name, version)
         return stored
 
@@ -139,9 +138,7 @@ class Warehouse:
         if isinstance(part, int):
             rows.write.parquet(target)
             return {str(part): folder}
-        # Rebalancing gives each part few, full files, and splits a part too large for one task.
-        balanced = rows.withColumn(_PART, part).hint("rebalance", _PART)
-        balanced.write.partitionBy(_PART).parquet(target)
+        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(target)
         children = (child for child in self._files.names(target) if child.startswith(f"{_PART}="))
         return {child.split("=")[1]: f"{folder}/{child}" for child in children}
 

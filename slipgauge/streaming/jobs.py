@@ -1,57 +1,58 @@
 """The streaming jobs over a data folder. Each returns its stored table when the run ends.
 
-Pass the same ``output_dir`` again to resume, and ``every`` (such as ``"1 minute"``) to keep running.
+Pass the same ``output_dir`` again to resume, and ``every``, such as ``"1 minute"``, to keep going.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slipgauge.schemas import ISSUES, UPDATES, WEATHER
+from slipgauge.schemas import ISSUES, UPDATES, WEATHER, Table
+from slipgauge.session import map_concurrently
 from slipgauge.sources.portfolio import Portfolio
 from slipgauge.sources.warehouse import Warehouse
 from slipgauge.streaming import live
-from slipgauge.streaming.runtime import LiveTable, read_log
+from slipgauge.streaming.live_scores import keep_risk_scores
+from slipgauge.streaming.runtime import LiveTable
+
+
+def _open_logs(table: LiveTable, data_dir: str, *logs: Table) -> list[DataFrame]:
+    return map_concurrently(table.warehouse.spark, lambda log: table.open_log(data_dir, log), logs)
 
 
 def stream_progress_fact(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Append arriving progress reports to the progress fact, each exactly once."""
-    warehouse = Warehouse(spark, output_dir)
-    updates = read_log(warehouse, data_dir, UPDATES)
-    return live.keep_progress_fact(updates, LiveTable(warehouse, "LiveTaskProgress", every))
+    table = LiveTable(Warehouse(spark, output_dir), "LiveTaskProgress", every)
+    return live.keep_progress_fact(table.open_log(data_dir, UPDATES), table)
 
 
 def stream_critical_path_risk(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the board of critical tasks current as progress reports arrive."""
-    warehouse = Warehouse(spark, output_dir)
-    return live.keep_critical_path_risk(
-        Portfolio.from_parquet(spark, data_dir).tasks,
-        read_log(warehouse, data_dir, UPDATES),
-        LiveTable(warehouse, "LiveCriticalPathRisk", every),
-    )
+    table = LiveTable(Warehouse(spark, output_dir), "LiveCriticalPathRisk", every)
+    tasks = Portfolio.from_parquet(spark, data_dir).tasks
+    return live.keep_critical_path_risk(tasks, table.open_log(data_dir, UPDATES), table)
 
 
 def stream_weekly_delay_reasons(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Count delay reports per project, week and reason; late ones correct their own week."""
-    warehouse = Warehouse(spark, output_dir)
-    updates = read_log(warehouse, data_dir, UPDATES)
-    return live.keep_weekly_delay_reasons(updates, LiveTable(warehouse, "LiveWeeklyDelays", every))
+    table = LiveTable(Warehouse(spark, output_dir), "LiveWeeklyDelays", every)
+    return live.keep_weekly_delay_reasons(table.open_log(data_dir, UPDATES), table)
 
 
 def stream_risk_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep every project's score current as progress reports, issues and weather arrive."""
-    warehouse, portfolio = Warehouse(spark, output_dir), Portfolio.from_parquet(spark, data_dir)
-    logs = (read_log(warehouse, data_dir, log) for log in (UPDATES, ISSUES, WEATHER))
-    table = LiveTable(warehouse, "LiveRiskScores", every)
-    return live.keep_risk_scores(portfolio.projects, portfolio.tasks, *logs, table).selectExpr(
+    table = LiveTable(Warehouse(spark, output_dir), "LiveRiskScores", every)
+    portfolio = Portfolio.from_parquet(spark, data_dir)
+    logs = _open_logs(table, data_dir, UPDATES, ISSUES, WEATHER)
+    return keep_risk_scores(portfolio.projects, portfolio.tasks, *logs, table).selectExpr(
         "project_id",
         "blocked_tasks_count AS blocked_tasks",
         "work_stop_days",
@@ -65,16 +66,13 @@ def stream_issue_blockages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Alert when a task is reported blocked within two weeks of a high-severity issue on it."""
-    warehouse = Warehouse(spark, output_dir)
-    issues, updates = (read_log(warehouse, data_dir, log) for log in (ISSUES, UPDATES))
-    table = LiveTable(warehouse, "LiveIssueBlockages", every)
-    return live.keep_issue_blockages(issues, updates, table)
+    table = LiveTable(Warehouse(spark, output_dir), "LiveIssueBlockages", every)
+    return live.keep_issue_blockages(*_open_logs(table, data_dir, ISSUES, UPDATES), table)
 
 
 def stream_work_stop_spells(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Track each project's unbroken runs of stop days as weather readings arrive."""
-    warehouse = Warehouse(spark, output_dir)
-    weather = read_log(warehouse, data_dir, WEATHER)
-    return live.keep_work_stop_spells(weather, LiveTable(warehouse, "LiveWorkStopSpells", every))
+    table = LiveTable(Warehouse(spark, output_dir), "LiveWorkStopSpells", every)
+    return live.keep_work_stop_spells(table.open_log(data_dir, WEATHER), table)

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from slipgauge import codes
 from slipgauge.functions.dates import week_start
-from slipgauge.operators import facts, reports, rollups, scoring
-from slipgauge.operators.rollups import RISK_COUNTS, has_status
-from slipgauge.operators.tables import join_null_safe, stack, upsert
+from slipgauge.operators import facts, reports, rollups
+from slipgauge.operators.rollups import has_status
+from slipgauge.operators.tables import stack, upsert
 from slipgauge.operators.weather import merge_spells, stop_days
-from slipgauge.sources.merging import parts_of
 from slipgauge.streaming.runtime import LiveTable, id_part
 
 
@@ -42,8 +41,8 @@ def keep_weekly_delay_reasons(updates: DataFrame, table: LiveTable) -> DataFrame
     keys = ["project_id", "week_start", "delay_reason_code"]
     counts = (
         updates.where(rollups.gives_delay_reason() & F.col("update_date").isNotNull())
-        .withColumns({"week_start": week_start("update_date"), "blocked": has_status(codes.BLOCKED)})
-        .select("update_id", *keys, "blocked")
+        .withColumn("week_start", week_start("update_date"))
+        .select("update_id", *keys, has_status(codes.BLOCKED).alias("blocked"))
         .dropDuplicates(["update_id"])
         .groupBy(*keys)
         .agg(F.count("*").alias("update_count"), F.count_if("blocked").alias("blocked_count"))
@@ -109,74 +108,3 @@ def keep_work_stop_spells(weather: DataFrame, table: LiveTable) -> DataFrame:
 
     table.begin_empty(like=merge_spells(days))
     return table.follow(days, apply)
-
-
-def keep_risk_scores(
-    projects: DataFrame,
-    tasks: DataFrame,
-    updates: DataFrame,
-    issues: DataFrame,
-    weather: DataFrame,
-    table: LiveTable,
-) -> DataFrame:
-    """Rescore the projects whose blocked tasks, work stops or open issues changed in a batch.
-
-    The stream's state has each task's latest report and each project's stop and issue totals. A
-    second table lists the tasks now counted as blocked, so that a task which is freed, or moves to
-    another project, can be taken off the count again.
-    """
-    totals = ("work_stop_days", "open_issues")
-    by_project, by_task = id_part("project_id"), id_part("task_id")
-    counted = LiveTable(table.warehouse, f"{table.name}BlockedTasks")
-
-    stops = weather.where(F.col("work_stop_flag") == codes.YES)
-    still_open = issues.where(F.col("issue_status") == codes.OPEN)
-    project_totals = (
-        stops.selectExpr("weather_id AS id", "project_id", "true AS is_stop")
-        .union(still_open.selectExpr("issue_id AS id", "project_id", "false AS is_stop"))
-        .dropDuplicates(["id", "is_stop"])
-        .groupBy("project_id")
-        .agg(F.count_if("is_stop").alias(totals[0]), F.count_if(~F.col("is_stop")).alias(totals[1]))
-    )
-    is_blocked = has_status(codes.BLOCKED).alias("blocked")
-    task_states = rollups.latest_reports(updates, "project_id", is_blocked)
-
-    def apply(batch: DataFrame, number: int) -> None:
-        states = batch.where("blocked IS NOT NULL")
-        reporting = states.select("task_id")
-        now_blocked = states.where("blocked").select("task_id", "project_id")
-        listed = table.warehouse.read(counted.name, parts_of(states, by_task))
-        was_blocked = join_null_safe(listed, reporting, ["task_id"], "left_semi")
-        changes = stack(
-            [
-                was_blocked.selectExpr("project_id", "-1 AS moved"),
-                now_blocked.selectExpr("project_id", "1 AS moved"),
-                batch.where("blocked IS NULL").select("project_id", F.struct(*totals).alias("new")),
-            ]
-        )
-        changes = changes.groupBy("project_id").agg(
-            F.sum("moved").alias("moved"), F.max("new").alias("new")
-        )
-        recounted = {name: F.coalesce(f"new.{name}", name) for name in totals}
-        recounted["blocked_tasks_count"] = F.expr("blocked_tasks_count + coalesce(moved, 0)")
-
-        def rescored(scores: DataFrame) -> DataFrame:
-            changed = scores.join(changes, "project_id", "left").withColumns(recounted)
-            return scoring.rescore(changed.drop("moved", "new"))
-
-        def relisted(stored: DataFrame) -> DataFrame:
-            return join_null_safe(stored, reporting, ["task_id"], "left_anti").union(now_blocked)
-
-        # The scores move by differences, so their label keeps a repeated batch from counting twice.
-        label = f"batch {number}"
-        if not table.warehouse.is_labelled(table.name, label):
-            table.revise(changes, by_project, rescored, label)
-        counted.revise(states, by_task, relisted)
-
-    planned = rollups.count_per_project(total_tasks=tasks)
-    nothing_yet = {name: F.lit(0).cast("bigint") for name in RISK_COUNTS if name != "total_tasks"}
-    opening = scoring.score(scoring.measure_projects(projects, planned.withColumns(nothing_yet)))
-    kept = ("project_id", "actual_delay_days", *RISK_COUNTS, "risk_score", "risk_category")
-    table.begin_with(opening.select(*kept), by_project)
-    counted.begin_empty(like=task_states.select("task_id", "project_id"))
-    return table.follow(stack([task_states, project_totals]), apply)

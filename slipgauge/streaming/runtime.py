@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from slipgauge.operators.skew import shuffle_partitions
 from slipgauge.schemas import Table
-from slipgauge.sources.files import Files, working_table
-from slipgauge.sources.merging import parts_of
+from slipgauge.sources.files import Files, fingerprint, working_table
+from slipgauge.sources.merging import grouped_by_part, parts_of
 from slipgauge.sources.portfolio import parquet_path
 from slipgauge.sources.warehouse import Version, Warehouse
 
@@ -22,10 +24,15 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A single file is cut into this many per batch, so that a batch is read in parallel.
-_FILES_PER_BATCH = 4
+# A run that ends spreads its backlog over about this many batches, to have points to resume from.
+_BACKLOG_BATCHES = 3
+_MOST_FILES_PER_BATCH = 10_000
+
+# A log that is a single file is cut into about this many, so that each batch is read in parallel.
+_BACKLOG_FILES = 12
 
 # Versions of a live table that are kept for readers who are still busy with them.
 _KEPT_VERSIONS = 10
@@ -35,36 +42,31 @@ _ID_PARTS = 1024
 _ID_RUN_BITS = 16
 
 
-def read_log(warehouse: Warehouse, data_dir: str, table: Table, batches: int = 3) -> DataFrame:
-    """A Parquet log as a stream, with its present backlog spread over about ``batches`` batches.
-
-    A folder is streamed where it lies, and files added to it later are picked up. Spark cannot
-    split one file between batches, so a log that is a single file is copied, once, to smaller ones.
-    """
-    spark, source = warehouse.spark, parquet_path(data_dir, table)
-    reader = spark.read.schema(table.schema)
-    if Files(spark, source).is_file(source):
-        source = _cut_up(warehouse, table, reader.parquet(source), batches * _FILES_PER_BATCH)
-    per_batch = math.ceil(len(reader.parquet(source).inputFiles()) / batches)
-    stream = spark.readStream.schema(table.schema)
-    return stream.option("maxFilesPerTrigger", max(per_batch, 1)).parquet(source)
-
-
-def _cut_up(warehouse: Warehouse, table: Table, log: DataFrame, files: int) -> str:
-    name = f"backlog/{table.name}"
-    if not warehouse.current(name):
-        folder = warehouse.draft(name)
-        writer = log.write.option("maxRecordsPerFile", math.ceil(log.count() / files))
-        writer.parquet(warehouse.path(name, folder))
-        warehouse.publish(name, Version(folder))
-    return warehouse.location(name)
-
-
 def id_part(column: str) -> Column:
     """The part for an id. Neighbouring ids share one, so a batch of recent ids touches few."""
     return F.coalesce(F.pmod(F.shiftright(column, _ID_RUN_BITS), _ID_PARTS), F.lit(0))
 
 
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the state store settings for the moment in which a starting query copies them."""
+    chosen = spark.conf.getAll
+    settings = {name: value for name, value in _STATE_SETTINGS.items() if name not in chosen}
+    if spark.sparkContext.master.startswith("local"):
+        # Each shuffle partition gets a database, and one machine gains nothing from hundreds.
+        stores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = str(stores)
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+            if name in chosen:
+                spark.conf.set(name, chosen[name])
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A warehouse table that a stream keeps current.
@@ -77,13 +79,29 @@ class LiveTable:
     name: str
     every: str | None = None
 
-    def read(self) -> DataFrame:
-        return self.warehouse.read(self.name)
+    def read(self, parts: list[int] | None = None) -> DataFrame:
+        return self.warehouse.read(self.name, parts)
+
+    def open_log(self, data_dir: str, log: Table) -> DataFrame:
+        """A Parquet log as a stream to feed this table with.
+
+        A folder is streamed where it lies, and files added to it later are picked up. Spark cannot
+        split a file between batches, so a log that is a single file is copied to smaller ones.
+        """
+        spark, source = self.warehouse.spark, parquet_path(data_dir, log)
+        if Files(spark, source).is_file(source):
+            source = self._cut_up(source, log)
+        per_batch = _MOST_FILES_PER_BATCH
+        if not self.every:
+            backlog = len(spark.read.schema(log.schema).parquet(source).inputFiles())
+            per_batch = min(per_batch, math.ceil(backlog / _BACKLOG_BATCHES) or 1)
+        reader = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", per_batch)
+        return reader.parquet(source)
 
     def begin_with(self, rows: DataFrame, part: Column) -> None:
         """Store the rows that the table has before any record arrives, unless it exists."""
         if not self.warehouse.current(self.name):
-            self.warehouse.write(self.name, rows, part=part)
+            self.warehouse.write(self.name, grouped_by_part(rows, part), part=part)
 
     def begin_empty(self, like: DataFrame) -> None:
         """Publish the table without rows and with the columns of ``like``, unless it exists."""
@@ -121,23 +139,27 @@ class LiveTable:
     ) -> None:
         """Replace the parts that ``changes`` fall into by ``merge`` of their stored rows."""
         if touched := parts_of(changes, part):
-            merged = merge(self.warehouse.read(self.name, touched))
+            merged = grouped_by_part(merge(self.read(touched)), part)
             self.warehouse.write(self.name, merged, part=part, replacing=touched, label=label)
             self.warehouse.discard_own_versions(self.name, _KEPT_VERSIONS)
 
+    def _cut_up(self, file: str, log: Table) -> str:
+        """Copy a new or replaced file. Rows that the stream has seen before count as copies."""
+        spark, name = self.warehouse.spark, f"backlog/{log.name}"
+        extract = fingerprint(spark, [file])
+        if not self.warehouse.is_labelled(name, extract):
+            rows, folder = spark.read.schema(log.schema).parquet(file), self.warehouse.draft(name)
+            per_file = math.ceil(rows.count() / _BACKLOG_FILES)
+            writer = rows.write.option("maxRecordsPerFile", per_file)
+            writer.parquet(self.warehouse.path(name, folder))
+            self.warehouse.publish(name, Version(folder, extract))
+        return self.warehouse.path(name, "v*")
+
     def _run(self, writer: DataStreamWriter) -> DataFrame:
-        settings = self.warehouse.spark.conf
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.warehouse.path(self.name, "_stream"))
-        # The query copies the session's settings when it starts; the user's own choices are kept.
-        lent = [name for name in _STATE_SETTINGS if settings.get(name, None) is None]
-        try:
-            for name in lent:
-                settings.set(name, _STATE_SETTINGS[name])
+        with _state_settings(self.warehouse.spark):
             query = writer.trigger(**trigger).start()
-        finally:
-            for name in lent:
-                settings.unset(name)
         try:
             query.awaitTermination()
         finally:

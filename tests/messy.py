@@ -63,7 +63,15 @@ _CHOICES = {
     "planned_pct_complete": [-5, 0, 3, 16, 30, 48, 100],
     "actual_pct_complete": [-1, 0, 1, 21, 49.99, 50, 99.99, 100, 120],
     "actual_finish_date": ["", "TBC", "2024-07", "2023-02-30", "2024-03-01", "2024-03-01\n"],
-    "status_flag": ["In Progress", "Blocked", "Blocked", "Completed", " blocked ", "Bloc\u212aed", ""],
+    "status_flag": [
+        "In Progress",
+        "Blocked",
+        "Blocked",
+        "Completed",
+        " blocked ",
+        "Bloc\N{KELVIN SIGN}ed",
+        "",
+    ],
     "delay_reason_code": [
         "None",
         "none",
@@ -139,8 +147,10 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     tasks = [row(schemas.TASKS, task_id=key) for key in task_ids]
 
     def revision() -> dict:
-        image = random.choice(projects[1:]) if random.random() < 0.5 else project(pointer(project_ids))
-        return image | {"revision_date": random.choice(_BUSY_DAYS) + timedelta(random.randint(0, 1))}
+        unchanged = random.random() < 0.5
+        image = random.choice(projects[1:]) if unchanged else project(pointer(project_ids))
+        day = random.choice(_BUSY_DAYS) + timedelta(random.randint(0, 1))
+        return image | {"revision_date": day}
 
     def link() -> dict:
         before = random.choice(tasks)

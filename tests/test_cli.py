@@ -25,10 +25,11 @@ def test_options_reach_the_job(spark, messy_dir, tmp_path):
 
 def test_rescoring_with_a_model_file(spark, messy_dir, warehouse, tmp_path, capsys):
     points = {"comparison": ">", "cuts": [0], "outcomes": [100], "otherwise": 0}
+    actions = {"comparison": ">=", "cuts": [50], "outcomes": ["Visit"], "otherwise": "Skip"}
     model = {
         "name": "safety_first",
         "components": [{"metric": "safety_count", "weight": 0.5, "bands": points}],
-        "categories": {"comparison": ">=", "cuts": [50], "outcomes": ["Visit"], "otherwise": "Skip"},
+        "categories": actions,
     }
     file = tmp_path / "model.json"
     file.write_text(json.dumps(model))

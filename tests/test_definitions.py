@@ -8,6 +8,8 @@ from tests.support import assert_as_defined
 
 # The jobs that take another route when a key is heavy or a graph spans several blocks.
 SIZE_DEPENDENT = [
+    "fact_task_progress",
+    "fact_issues",
     "progress_log_anomalies",
     "blocked_spells",
     "overdue_tasks",

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from hashlib import sha1
 
 import pytest
 
@@ -88,7 +89,9 @@ def test_very_long_fields_stay_whole(spark):
 
 
 def test_one_large_file_is_spread_over_partitions(spark):
-    text = "weather_id,weather_date\n" + "".join(f"{n},2025-01-01\n" for n in range(200_000))
+    # The checksums do not compress, so the file stays above the size that Spark keeps together.
+    lines = (f"{n},{sha1(str(n).encode()).hexdigest()}\n" for n in range(200_000))
+    text = "weather_id,checksum\n" + "".join(lines)
     rows = deliveries.accepted_rows(parsed(spark, WEATHER, text), WEATHER)
     assert rows.where("weather_id + 1 = record_no").count() == 200_000
     assert rows.selectExpr("spark_partition_id()").distinct().count() > 1
@@ -110,7 +113,8 @@ def test_an_inch_mark_does_not_swallow_the_records_after_it(spark):
 )
 def test_quarantine_keeps_the_record_as_sent(spark, record, reason, column):
     records = parsed(spark, WEATHER, f"rainfall_mm,weather_date,weather_id\n{record}\n")
-    assert_rows(deliveries.rejected_records(records), [(0, 1, WEATHER.name, reason, column, record)])
+    rejected = deliveries.rejected_records(records)
+    assert_rows(rejected, [(0, 1, WEATHER.name, reason, column, record)])
 
 
 def test_later_receipt_beats_greater_file_id(spark):

@@ -1,5 +1,6 @@
 """Schedules, cycles, networks and reach, within one block and across many."""
 
+from collections import Counter
 from random import Random
 
 import pytest
@@ -20,7 +21,7 @@ def plan(folder, links, blocked):
     tasks = sorted({task for link in links for task in link})
     return write_folder(
         folder,
-        tasks=records("task_id project_id planned_duration_days", *((task, 1, 2) for task in tasks)),
+        tasks=records("task_id project_id planned_duration_days", *((n, 1, 2) for n in tasks)),
         task_dependencies=records(LINK, *((src, dst, (src + dst) % 7 - 3) for src, dst in links)),
         task_progress_updates=records(
             "update_id task_id status_flag", *((task, task, "Blocked") for task in blocked)
@@ -61,6 +62,22 @@ def test_hubs_and_rings_across_blocks(spark, tangle_dir, name):
     assert_as_defined(JOBS[name](spark, tangle_dir), tangle_dir, name)
 
 
+def test_flags_are_compared_with_the_path(spark, data_dir):
+    schedule = critical_path(read_rows(data_dir, TASKS), read_rows(data_dir, DEPENDENCIES))
+    seen = Counter((project, flag == "Y", on_path) for _, project, flag, *_, on_path in schedule)
+    expected = [
+        (
+            project,
+            seen[project, True, True],
+            seen[project, True, False],
+            seen[project, False, True],
+            seen[project, True, None] + seen[project, False, None],
+        )
+        for project in {row[1] for row in schedule}
+    ]
+    assert_rows(dependencies.critical_flag_audit(spark, data_dir), expected)
+
+
 def test_schedule_worked_out_by_hand(spark, tmp_path):
     durations = {1: 5, 2: 10, 3: 2, 4: None, 5: 1, 6: 1, 7: 99}
     data_dir = write_folder(
@@ -93,7 +110,8 @@ def test_a_chain_longer_than_a_block_takes_few_passes(spark, tmp_path):
     def summary(job, *aggregates):
         return tuple(job(spark, data_dir).selectExpr(*aggregates).first())
 
-    assert summary(dependencies.blocked_downstream_tasks, "count(*)", "max(hops)") == (last + 1, last)
+    waiting = summary(dependencies.blocked_downstream_tasks, "count(*)", "max(hops)")
+    assert waiting == (last + 1, last)
     assert summary(dependencies.blocker_impact, "sum(downstream_tasks)") == (last,)
     assert summary(dependencies.dependency_cycles, "count(*)", "max(cycle_id)") == (last - 9, 10)
     assert summary(dependencies.dependency_networks, "min(network_tasks)") == (last + 1,)

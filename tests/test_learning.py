@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from slipgauge import Portfolio
 from slipgauge.learning import examples, regressions, segments
 from slipgauge.learning.stored import predict_stored, train_and_publish
-from slipgauge.operators import facts
 from slipgauge.plans import models
 from slipgauge.schemas import INPUTS, WEATHER
 from tests.support import assert_rows, defined, frame, query
@@ -102,22 +101,23 @@ def test_next_report_quality(spark, large_dir, warehouse):
     assert quality.area_under_roc == pytest.approx(area, 1e-3)
 
 
-def test_held_out_outcomes_move_no_estimate_and_the_stored_model_agrees(spark, sample_dir, warehouse):
+def with_table(portfolio, name, rows):
+    return Portfolio.from_frames({table.name: portfolio[table] for table in INPUTS} | {name: rows})
+
+
+def test_held_out_labels_move_nothing_and_the_stored_model_agrees(spark, sample_dir, warehouse):
     first_day = date(2023, 10, 1)
     portfolio = Portfolio.from_parquet(spark, sample_dir)
     later = F.when(F.col("start_date") >= first_day, F.date_add("planned_end_date", 999))
-    rewritten = portfolio.projects.withColumn("revised_end_date", F.coalesce(later, "revised_end_date"))
-    frames = {table.name: portfolio[table] for table in INPUTS} | {"projects": rewritten}
-    cases, other_cases = (
-        examples.project_delay_examples(p.projects, facts.fact_project_metrics(p), first_day)
-        for p in (portfolio, Portfolio.from_frames(frames))
-    )
+    moved = portfolio.projects.withColumn("revised_end_date", F.coalesce(later, "revised_end_date"))
+    cases = examples.project_delay_examples(portfolio, first_day)
+    altered = examples.project_delay_examples(with_table(portfolio, "projects", moved), first_day)
 
     def estimates(predictions):
         return dict(predictions.select("project_id", "probability").collect())
 
     expected = estimates(train_and_publish(examples.PROJECT_DELAY, cases, warehouse))
-    refitted = train_and_publish(examples.PROJECT_DELAY, other_cases, warehouse)
+    refitted = train_and_publish(examples.PROJECT_DELAY, altered, warehouse)
     reloaded = predict_stored(examples.PROJECT_DELAY, cases.drop("is_late"), warehouse)
     assert estimates(refitted) == pytest.approx(expected)
     assert estimates(reloaded) == pytest.approx(expected)
@@ -125,9 +125,10 @@ def test_held_out_outcomes_move_no_estimate_and_the_stored_model_agrees(spark, s
 
 def test_a_report_never_learns_from_later_ones(spark, messy_dir):
     portfolio, day = Portfolio.from_parquet(spark, messy_dir), date(2024, 11, 30)
+    earlier = portfolio.updates.where(F.col("update_date") < day)
     full, until_then = (
-        examples.next_report_examples(portfolio.tasks, log, day).drop("next_blocked")
-        for log in (portfolio.updates, portfolio.updates.where(F.col("update_date") < day))
+        examples.next_report_examples(inputs, day).drop("next_blocked")
+        for inputs in (portfolio, with_table(portfolio, "task_progress_updates", earlier))
     )
     assert_rows(full.where("NOT held_out"), until_then.collect())
 
@@ -149,6 +150,16 @@ def test_work_stop_coefficients_maximise_the_likelihood(spark, request, folder):
     assert_rows(models.work_stop_model(spark, data_dir), expected)
 
 
+def test_a_stop_in_absurd_rain_does_not_disturb_the_fit(spark, sample_dir):
+    weather = Portfolio.from_parquet(spark, sample_dir).weather
+    # A faulty gauge, made up for the test.
+    columns = "weather_id rainfall_mm temperature_c work_stop_flag"
+    faulty = frame(spark, WEATHER, columns, (-1, 99_999_999.99, 20, "Y"))
+    sound = regressions.work_stop_model(weather).collect()
+    expected = [(term, coefficient, readings + 1) for term, coefficient, readings in sound]
+    assert_rows(regressions.work_stop_model(weather.union(faulty)), expected)
+
+
 @pytest.mark.parametrize(
     "mild, extreme, has_fit",
     [

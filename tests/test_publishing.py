@@ -1,4 +1,4 @@
-"""From CSV inputs to stored tables, views and exports. Bad inputs here are made up for the tests."""
+"""From CSV inputs to stored tables, views and exports. Bad inputs are made up for the tests."""
 
 import csv
 from datetime import date
@@ -139,7 +139,9 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
 
 def test_a_spreadsheet_export_is_read_by_column_name(spark, tmp_path):
     file = tmp_path / "weather.csv"
-    header = "work_stop_flag,date,note,weather_id,project_id,rainfall_mm,temperature_c,weather_severity"
+    header = (
+        "work_stop_flag,date,note,weather_id,project_id,rainfall_mm,temperature_c,weather_severity"
+    )
     file.write_text(f"{header}\nY,2024-02-29,x,1,NULL,7,,\n", "utf-8-sig", newline="\r\n")
     rows = csv_ingest(spark, str(file), WEATHER)
     assert_rows(rows, [(1, None, date(2024, 2, 29), Decimal("7.00"), None, "", "Y")])
@@ -152,6 +154,16 @@ def test_awkward_and_long_texts_survive_a_round_trip(spark, tmp_path):
     assert_rows(csv_ingest(spark, str(tmp_path / "out"), UPDATES), updates.collect())
 
 
+@pytest.mark.parametrize("remark, is_split", [("plain, quoted", True), ("two\nlines", False)])
+def test_a_single_large_file_is_split_when_that_is_safe(spark, tmp_path, remark, is_split):
+    file = tmp_path / "updates.csv"
+    lines = (f'{number},,,,,,,,,,"{remark}"\n' for number in range(300_000))
+    file.write_text(",".join(UPDATES.columns) + "\n" + "".join(lines))
+    rows = csv_ingest(spark, str(file), UPDATES)
+    assert rows.where(rows.remarks == remark).count() == 300_000
+    assert (rows.selectExpr("spark_partition_id()").distinct().count() > 1) == is_split
+
+
 def test_an_incomplete_export_is_noticed(spark, tmp_path):
     csv_export(spark.range(2), str(tmp_path / "out"))
     with pytest.raises(AuditError, match="2 records instead of 3"):

@@ -27,8 +27,10 @@ def stored(spark, *measures):
 @pytest.mark.parametrize(
     "model, metric, points_by_value",
     [
-        (MODEL_V2, "actual_delay_days", {None: 10, 19: 10, 20: 25, 39: 25, 40: 50, 66: 75, 96: 100}),
-        (MODEL_V2, "blocked_pct", {None: 5, 8.99: 5, 9: 20, 11.8: 40, 12.6: 70, 14.39: 70, 14.4: 100}),
+        (MODEL_V2, "actual_delay_days", {None: 10, 19: 10, 20: 25, 39: 25, 40: 50}),
+        (MODEL_V2, "actual_delay_days", {65: 50, 66: 75, 95: 75, 96: 100}),
+        (MODEL_V2, "blocked_pct", {None: 5, 8.99: 5, 9: 20, 11.79: 20, 11.8: 40}),
+        (MODEL_V2, "blocked_pct", {12.59: 40, 12.6: 70, 14.39: 70, 14.4: 100}),
         (MODEL_V2, "work_stop_days", {53: 5, 54: 20, 61: 20, 62: 40, 74: 70, 79: 70, 80: 100}),
         (MODEL_V2, "open_issues", {22: 5, 23: 20, 26: 20, 27: 40, 30: 70, 32: 70, 33: 100}),
         (MODEL_V1, "actual_delay_days", {0: 0, 1: 10, 30: 10, 31: 15, 61: 20, 90: 20, 91: 25}),
@@ -131,10 +133,22 @@ def test_calibrated_scores_ignore_a_delay_common_to_all(spark, sample_dir):
     assert_rows(after, before.collect())
 
 
-def test_reports_come_riskiest_first(spark, sample_dir):
-    ranked = sorted(
-        defined(sample_dir, "risk_score_v2"), key=lambda row: (-row["risk_score"], row["project_id"])
+def test_constant_metrics_have_no_spread_however_they_are_partitioned(spark):
+    metrics = spark.range(0, 175, numPartitions=7).selectExpr(
+        "id AS project_id",
+        "7 AS actual_delay_days",
+        "100 / 7 AS blocked_pct",
+        "57 AS work_stop_days",
+        "29 AS open_issues",
     )
+    assert set(calibration.variance_weights(metrics, MODEL_V2.metrics).values()) == {0.25}
+    scored = metrics.withColumn("risk_score", metrics.project_id)
+    assert_rows(dashboard.risk_delay_correlation(scored), [(175, None)])
+
+
+def test_reports_come_riskiest_first(spark, sample_dir):
+    ranked = defined(sample_dir, "risk_score_v2")
+    ranked.sort(key=lambda row: (-row["risk_score"], row["project_id"]))
     top = top_risk_projects(spark, sample_dir, k=30).collect()
     assert [row.project_id for row in top] == [row["project_id"] for row in ranked[:30]]
     for report in (contractor_performance, location_risk):

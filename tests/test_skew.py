@@ -62,7 +62,8 @@ def test_a_scan_sees_across_blocks(timeline, heavy):
 @pytest.mark.usefixtures("split_everything")
 def test_a_salted_join_equals_a_plain_one(timeline):
     sizes = timeline.groupBy("key").count()
-    assert_rows(salted_join(timeline, sizes, "key", "row_id"), timeline.join(sizes, "key").collect())
+    plain = timeline.join(sizes, "key").collect()
+    assert_rows(salted_join(timeline, sizes, "key", "row_id"), plain)
 
 
 def test_surrogate_keys_run_on_across_partitions(spark):

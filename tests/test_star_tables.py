@@ -24,7 +24,8 @@ def test_delay_columns(spark):
         (4, "2024-01-01", "2024-01-02", None, 10),
         (5, None, "2024-01-01", "9999-12-31", 1),
     )
-    assert [row[-3:] for row in dimensions.dim_projects(projects).orderBy("project_id").collect()] == [
+    dimension = dimensions.dim_projects(projects).orderBy("project_id")
+    assert [row[-3:] for row in dimension.collect()] == [
         (12, 845, Decimal("1.44")),
         (-1, 1, Decimal("-0.13")),
         (1, 2, None),
@@ -86,7 +87,8 @@ def test_means_round_half_away_from_zero_and_overflow_to_null(spark, tmp_path):
 
 def test_only_real_iso_dates_survive_cleaning(spark):
     # Spoiled dates, made up for the test.
-    texts = ["2024-02-29", "", "2023-02-29", "2024-07", "2024-7-1", "2024-02-29 ", "0000-01-01", None]
+    spoiled = ["", "2023-02-29", "2024-07", "2024-7-1", "2024-02-29 ", "0000-01-01"]
+    texts = ["2024-02-29", *spoiled, None]
     updates = frame(spark, UPDATES, "update_id actual_finish_date", *enumerate(texts))
     cleaned = clean_dates(updates, ["actual_finish_date"]).select("update_id", "actual_finish_date")
     assert_rows(cleaned.dropna(), [(0, date(2024, 2, 29))])

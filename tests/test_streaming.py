@@ -1,5 +1,7 @@
 """Streams end with the same table however records arrive and wherever a run is stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from random import Random
@@ -30,10 +32,12 @@ TABLES = {
 
 
 def arrive(data_dir: Path, table, rows) -> None:
-    """Add one file to a log that is a folder."""
+    """Add one file to a log that is a folder. It stays hidden from Spark until it is whole."""
     folder = data_dir / f"{table.name}.parquet"
     folder.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    name = f"{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(table, rows), folder / f"_{name}")
+    (folder / f"_{name}").rename(folder / name)
 
 
 def commits(warehouse, table: str) -> list[Path]:
@@ -77,7 +81,8 @@ def test_scores_survive_a_stop_in_the_middle_of_a_batch(spark, messy_dir, wareho
 def test_a_late_reading_joins_two_spells(spark, warehouse, tmp_path):
     def after(*days):
         stops = ((day, 1, date(2022, 3, day), "Y") for day in days)
-        arrive(tmp_path, WEATHER, records("weather_id project_id weather_date work_stop_flag", *stops))
+        readings = records("weather_id project_id weather_date work_stop_flag", *stops)
+        arrive(tmp_path, WEATHER, readings)
         spells = jobs.stream_work_stop_spells(spark, str(tmp_path), warehouse.root)
         return spells.selectExpr("day(first_date)", "day(last_date)", "stop_days")
 
@@ -85,6 +90,38 @@ def test_a_late_reading_joins_two_spells(spark, warehouse, tmp_path):
     assert_rows(after(5, 3), [(1, 6, 6), (9, 9, 1)])
 
 
+def test_a_replaced_single_file_is_taken_up(spark, messy_dir, warehouse, tmp_path):
+    reports = read_rows(messy_dir, UPDATES)
+    for extract in (reports[:400], reports):
+        write_table(tmp_path, UPDATES, extract)
+        counts = jobs.stream_weekly_delay_reasons(spark, str(tmp_path), warehouse.root)
+    assert_as_defined(counts, messy_dir, "stream_weekly_delay_reasons")
+
+
+def test_a_run_with_an_interval_goes_on_until_stopped(spark, warehouse, tmp_path):
+    def stop_on(day):
+        columns = "weather_id project_id weather_date work_stop_flag"
+        arrive(tmp_path, WEATHER, records(columns, (day, 1, date(2022, 3, day), "Y")))
+
+    def wait_for(batches):
+        deadline = time.monotonic() + 120
+        while len(commits(warehouse, "LiveWorkStopSpells")) < batches:
+            assert time.monotonic() < deadline and not run.done()
+            time.sleep(0.1)
+
+    stop_on(1)
+    with ThreadPoolExecutor() as pool:
+        run = pool.submit(jobs.stream_work_stop_spells, spark, tmp_path, warehouse.root, "1 second")
+        try:
+            wait_for(1)
+            stop_on(2)
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_rows(run.result().select("stop_days"), [(2,)])
+
+
 def test_a_run_leaves_the_session_as_it_found_it(spark, empty_dir):
     before = spark.conf.getAll
     jobs.stream_progress_fact(spark, empty_dir)
