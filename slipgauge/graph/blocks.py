@@ -1,9 +1,9 @@
 """A graph cut into blocks of links of bounded size.
 
 Following one link per Spark job would take as many jobs as the longest chain has links. Instead
-the links are sorted so that those of a project lie together, and cut into blocks. One pass walks
-each block to its end; only what crosses between blocks goes through a shuffle to the next pass.
-Blocks are cut by position, so a huge project or a task with very many links just spans more blocks.
+the links are packed into blocks, project by project. One pass walks each block to its end, and only
+what crosses between blocks goes through a shuffle to the next pass. A project too large for a block
+is cut by position, so it, or a task with very many links, just spans more blocks.
 """
 
 from __future__ import annotations
@@ -16,16 +16,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slipgauge.graph import walks
-from slipgauge.operators.skew import broadcast_if_few
+from slipgauge.operators.skew import broadcast_if_few, heavy_keys
 from slipgauge.session import checkpoint
 from slipgauge.sources.files import working_table
 
 # The walks travel with the Spark tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(walks)
 
-# Session setting: the greatest number of links in a block.
+# Session setting: the usual number of links in a block. Keeping a project whole may double it.
 BLOCK_LINKS = "spark.slipgauge.blockLinks"
-_DEFAULT_BLOCK_LINKS = "65536"
+_DEFAULT_BLOCK_LINKS = "100000"
 
 
 def block_links(spark: SparkSession) -> int:
@@ -39,10 +39,18 @@ def in_blocks(links: DataFrame) -> Iterator[DataFrame]:
     The result is stored only while the context is open, so what is derived from it must be
     checkpointed before leaving.
     """
-    # Sorting on every column makes positions repeatable, should a lost task run again.
-    ordered = links.orderBy("region", "dst", *links.columns)
-    block = F.expr(f"monotonically_increasing_id() div {block_links(links.sparkSession)}")
-    with working_table(links.sparkSession, ordered.withColumn("block", block)) as stored:
+    links, size = checkpoint(links), block_links(links.sparkSession)
+    too_large = heavy_keys(links, "region", size)
+    # What stays together is a whole region or, in one that is too large, a single link.
+    piece = F.lit(0) if too_large is None else F.when(too_large, F.struct("dst", "src"))
+    blocks = (
+        links.withColumn("piece", piece)
+        .orderBy("region", "piece")
+        .withColumn("place", F.monotonically_increasing_id())
+        .withColumn("first_place", F.min("place").over(Window.partitionBy("region", "piece")))
+        .selectExpr(*links.columns, f"first_place div {size} AS block")
+    )
+    with working_table(links.sparkSession, blocks.drop("region")) as stored:
         yield stored
 
 

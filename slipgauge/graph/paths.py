@@ -6,6 +6,8 @@ the border nodes found. State is kept for border nodes only, and chains may have
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from slipgauge.graph.blocks import block_links, borders, only_blocks, visit
 from slipgauge.operators.skew import broadcast_if_few
 from slipgauge.operators.tables import stack
 from slipgauge.session import checkpoint
+from slipgauge.sources.files import working_table
 
 
 def least_labels(links: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -98,25 +101,28 @@ def reach_counts(links: DataFrame, origins: DataFrame) -> DataFrame:
     links = checkpoint(links.join(checkpoint(marks), "dst", "left"))
     outlets = border.where("leaves").selectExpr("node", "block AS next_block")
     starts = links.selectExpr("block", "src AS origin", "src AS node", "true AS fresh")
-    entries = checkpoint(starts.distinct().join(origins, "origin", "left_semi"))
-    found = []
-    while True:
-        news = entries.where("fresh")
-        if not (count := news.count()) and found:
-            break
-        # An origin is walked again from all its entries, so its last counts in a block are whole.
-        found.append(_explore(links, entries.join(news, ["block", "origin"], "left_semi"), count))
-        crossings = (
-            found[-1]
-            .join(outlets, "node")
-            .where("next_block != block")
-            .selectExpr("next_block AS block", "origin", "node", "true AS fresh")
-        )
-        entries = checkpoint(
-            stack([entries.withColumn("fresh", F.lit(False)), crossings])
-            .groupBy("block", "origin", "node")
-            .agg(F.min("fresh").alias("fresh"))
-        )
+    arrivals, found = starts.distinct().join(origins, "origin", "left_semi"), []
+    with ExitStack() as tables:
+        while True:
+            # A checkpoint would keep Spark's estimate of the size, which each pass here squares.
+            entries = tables.enter_context(working_table(links.sparkSession, arrivals))
+            news = entries.where("fresh")
+            if not (count := news.count()) and found:
+                break
+            # An origin is walked from all its entries, so its last counts in a block are whole.
+            inbox = entries.join(news, ["block", "origin"], "left_semi")
+            found.append(_explore(links, inbox, count))
+            crossings = (
+                found[-1]
+                .join(outlets, "node")
+                .where("next_block != block")
+                .selectExpr("next_block AS block", "origin", "node", "true AS fresh")
+            )
+            arrivals = (
+                stack([entries.withColumn("fresh", F.lit(False)), crossings])
+                .groupBy("block", "origin", "node")
+                .agg(F.min("fresh").alias("fresh"))
+            )
     return (
         stack(found)
         .groupBy("origin", "kind", "node", F.when(F.col("node").isNull(), F.col("block")))

@@ -1,6 +1,6 @@
 """The three prediction problems: their inputs, labels and splits in time.
 
-Every split is by date, so that a model is judged on cases that came after those it learned from.
+Every split is by date, so that a model is measured on cases that came after those it learned from.
 No input depends on a project's revised end date or status, which would give the answer away.
 """
 

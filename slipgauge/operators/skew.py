@@ -23,13 +23,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def heavy_keys(rows: DataFrame, key: str) -> Column | None:
+def heavy_keys(rows: DataFrame, key: str, limit: int | None = None) -> Column | None:
     """A never-null condition that holds for the heavy values of ``key``; None if there are none.
 
     The answer only chooses between plans that give the same, complete result. It is therefore
     estimated, as Spark estimates range bounds, and ``rows`` may be a cheap stand-in for the data.
     """
-    limit = int(rows.sparkSession.conf.get(HEAVY_KEY_ROWS, _DEFAULT_HEAVY_KEY_ROWS))
+    limit = limit or int(rows.sparkSession.conf.get(HEAVY_KEY_ROWS, _DEFAULT_HEAVY_KEY_ROWS))
     share = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
     sightings = rows.select(key).sample(share, seed=0).groupBy(key).count()
     heavy = sightings.where(F.col("count") > limit * share).orderBy(key)

@@ -7,11 +7,13 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from slipgauge.operators.skew import shuffle_partitions
+from slipgauge.operators.skew import heavy_keys, shuffle_partitions
 from slipgauge.schemas import Table
 from slipgauge.sources.files import Files, fingerprint, working_table
 from slipgauge.sources.merging import grouped_by_part, parts_of
@@ -47,6 +49,20 @@ def id_part(column: str) -> Column:
     return F.coalesce(F.pmod(F.shiftright(column, _ID_RUN_BITS), _ID_PARTS), F.lit(0))
 
 
+def thin_out_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Collapse the copies within each Arrow batch, before any shuffle.
+
+    Dropping duplicates from a stream has no partial step, so without this all copies of a row that
+    was sent very often would reach the same Spark task.
+    """
+
+    def first_of_each_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(first_of_each_id, stream.schema)
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the state store settings for the moment in which a starting query copies them."""
@@ -91,12 +107,13 @@ class LiveTable:
         spark, source = self.warehouse.spark, parquet_path(data_dir, log)
         if Files(spark, source).is_file(source):
             source = self._cut_up(source, log)
-        per_batch = _MOST_FILES_PER_BATCH
+        backlog, per_batch = spark.read.schema(log.schema).parquet(source), _MOST_FILES_PER_BATCH
         if not self.every:
-            backlog = len(spark.read.schema(log.schema).parquet(source).inputFiles())
-            per_batch = min(per_batch, math.ceil(backlog / _BACKLOG_BATCHES) or 1)
+            per_batch = min(per_batch, math.ceil(len(backlog.inputFiles()) / _BACKLOG_BATCHES) or 1)
         reader = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", per_batch)
-        return reader.parquet(source)
+        if heavy_keys(backlog, log.key) is None:
+            return reader.parquet(source)
+        return thin_out_copies(reader.parquet(source), log.key)
 
     def begin_with(self, rows: DataFrame, part: Column) -> None:
         """Store the rows that the table has before any record arrives, unless it exists."""

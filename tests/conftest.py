@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
@@ -36,7 +38,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """A portfolio of a thousand projects, enough to judge a model on."""
+    """A portfolio of a thousand projects, enough to measure the quality of a model."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

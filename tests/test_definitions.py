@@ -19,6 +19,8 @@ SIZE_DEPENDENT = [
     "blocker_impact",
     "dependency_cycles",
     "dependency_networks",
+    "stream_progress_fact",
+    "stream_issue_blockages",
 ]
 
 

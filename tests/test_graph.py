@@ -125,6 +125,13 @@ def test_a_badly_numbered_chain_is_one_network(spark, tmp_path):
     assert_rows(networks, [(task, 0, 3000, 1) for task in ids])
 
 
+@pytest.mark.usefixtures("split_everything")
+def test_dozens_of_passes_do_not_bog_down_the_planner(spark, tmp_path):
+    spark.conf.set(BLOCK_LINKS, "1")
+    data_dir = plan(tmp_path, [(n, n + 1) for n in range(26)], blocked=[0])
+    assert_rows(dependencies.blocker_impact(spark, data_dir), [(0, 1, 26, 0, 26)])
+
+
 @pytest.mark.usefixtures("split_everything")
 def test_a_hub_does_not_make_a_large_block(spark):
     hub = spark.range(1000).selectExpr("id AS src", "0L AS dst", "1L AS region")
