@@ -24,15 +24,14 @@ def task_links(tasks: DataFrame, dependencies: DataFrame, *columns: Column | str
 
     The structs ``before`` and ``after`` hold ``project_id`` and the given columns of the two tasks.
     """
-    details = F.struct("project_id", *columns)
-    return (
-        dependencies.where("predecessor_task_id != successor_task_id")
-        .groupBy(F.col("predecessor_task_id").alias("src"), F.col("successor_task_id").alias("dst"))
-        .agg(F.max(F.coalesce("lag_days", F.lit(0))).alias("lag"))
-        .join(tasks.select(F.col("task_id").alias("src"), details.alias("before")), "src")
-        .join(tasks.select(F.col("task_id").alias("dst"), details.alias("after")), "dst")
-        .withColumn("region", F.col("after.project_id"))
-    )
+    named = dependencies.selectExpr(
+        "predecessor_task_id AS src", "successor_task_id AS dst", "coalesce(lag_days, 0) AS lag"
+    ).where("src != dst")
+    links = named.groupBy("src", "dst").agg(F.max("lag").alias("lag"))
+    for end, other_end, name in [("src", "dst", "before"), ("dst", "src", "after")]:
+        details = tasks.select("task_id", F.struct("project_id", *columns)).toDF(end, name)
+        links = salted_join(links, details, end, spread_by=other_end, like=named)
+    return links.withColumn("region", F.col("after.project_id"))
 
 
 def critical_path_schedule(tasks: DataFrame, dependencies: DataFrame) -> DataFrame:

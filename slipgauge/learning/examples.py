@@ -18,6 +18,7 @@ from slipgauge.operators.facts import site_measures
 from slipgauge.operators.ordered import following, previous, total_before
 from slipgauge.operators.progress import scan_reports
 from slipgauge.operators.rollups import has_status, latest_reports
+from slipgauge.operators.skew import salted_join
 from slipgauge.operators.tables import clean_dates
 from slipgauge.sources.portfolio import Portfolio
 
@@ -108,16 +109,14 @@ def task_overrun_examples(portfolio: Portfolio, held_out_from: date) -> DataFram
 
     The progress log gives only the label, so the model can be applied to a plan on its own.
     """
+    projects = portfolio.projects.drop("planned_end_date")
+    planned = salted_join(portfolio.tasks, projects, "project_id", "task_id", "left")
     latest = latest_reports(portfolio.updates, "actual_finish_date")
-    return (
-        portfolio.tasks.join(portfolio.projects.drop("planned_end_date"), "project_id", "left")
-        .join(clean_dates(latest, ["actual_finish_date"]), "task_id", "left")
-        .select(
-            "task_id",
-            _held_out("planned_start_date", held_out_from),
-            F.datediff("actual_finish_date", "planned_end_date").alias("overrun_days"),
-            *_inputs(_TASK_INPUTS),
-        )
+    return planned.join(clean_dates(latest, ["actual_finish_date"]), "task_id", "left").select(
+        "task_id",
+        _held_out("planned_start_date", held_out_from),
+        F.datediff("actual_finish_date", "planned_end_date").alias("overrun_days"),
+        *_inputs(_TASK_INPUTS),
     )
 
 
@@ -131,14 +130,13 @@ def next_report_examples(portfolio: Portfolio, held_out_from: date) -> DataFrame
         "blocked_before": total_before(blocked),
     }
     columns = ("status_flag", "delay_reason_code", "actual_pct_complete", "planned_pct_complete")
-    return (
-        scan_reports(portfolio.updates, columns, looks)
-        .join(portfolio.tasks.select("task_id", "critical_flag"), "task_id", "left")
-        .select(
-            "update_id",
-            "task_id",
-            _held_out("update_date", held_out_from),
-            "next_blocked",
-            *_inputs(_REPORT_INPUTS),
-        )
+    reports = scan_reports(portfolio.updates, columns, looks)
+    flags = portfolio.tasks.select("task_id", "critical_flag")
+    flagged = salted_join(reports, flags, "task_id", "update_id", "left", like=portfolio.updates)
+    return flagged.select(
+        "update_id",
+        "task_id",
+        _held_out("update_date", held_out_from),
+        "next_blocked",
+        *_inputs(_REPORT_INPUTS),
     )

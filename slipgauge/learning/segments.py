@@ -14,6 +14,7 @@ from slipgauge.session import checkpoint
 PROFILE = ("delay_points", "blocked_points", "stop_points", "issue_points")
 
 _RESTARTS = 30
+_MOST_ITERATIONS = 1000
 
 
 def project_risk_segments(metrics: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
@@ -57,18 +58,14 @@ def _best_split(
 def _k_means(
     places: np.ndarray, weights: np.ndarray, means: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's iteration to the end. An emptied segment restarts at the worst-served place."""
-    while True:
+    """Lloyd's iteration. A segment that empties starts again at the worst-served place."""
+    for _ in range(_MOST_ITERATIONS):
         distances = np.linalg.norm(places[:, None] - means, axis=2)
         members, nearest = distances.argmin(axis=1), distances.min(axis=1)
-        moved = np.array(
-            [
-                np.average(places[inside], axis=0, weights=weights[inside])
-                if inside.any()
-                else places[nearest.argmax()]
-                for inside in (members == segment for segment in range(len(means)))
-            ]
-        )
+        moved = np.tile(places[nearest.argmax()], (len(means), 1))
+        for segment in np.unique(members):
+            moved[segment] = np.average(places, axis=0, weights=weights * (members == segment))
         if np.array_equal(moved, means):
-            return members, nearest
+            break
         means = moved
+    return members, nearest

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slipgauge.functions.conditions import first_match
+
 # Session setting: a key with more rows than this is split over several Spark tasks.
 HEAVY_KEY_ROWS = "spark.slipgauge.heavyKeyRows"
 _DEFAULT_HEAVY_KEY_ROWS = "100000"
@@ -12,7 +17,7 @@ _DEFAULT_HEAVY_KEY_ROWS = "100000"
 # Key sizes are estimated from so many rows that a key at the limit is seen about this often.
 _SIGHTINGS_AT_LIMIT = 200
 
-# With more heavy keys than this, they are not listed and every key is treated as heavy.
+# The greatest number of heavy keys that is listed in a plan.
 _MOST_LISTED_KEYS = 1000
 
 # The greatest number of rows, of a few numbers each, that is broadcast.
@@ -23,8 +28,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def heavy_keys(rows: DataFrame, key: str, limit: int | None = None) -> Column | None:
-    """A never-null condition that holds for the heavy values of ``key``; None if there are none.
+def _heaviest(rows: DataFrame, key: str, limit: int | None = None) -> dict[object, int]:
+    """The heaviest values of ``key`` above the limit, each with its size in multiples of that.
 
     The answer only chooses between plans that give the same, complete result. It is therefore
     estimated, as Spark estimates range bounds, and ``rows`` may be a cheap stand-in for the data.
@@ -32,29 +37,48 @@ def heavy_keys(rows: DataFrame, key: str, limit: int | None = None) -> Column |
     limit = limit or int(rows.sparkSession.conf.get(HEAVY_KEY_ROWS, _DEFAULT_HEAVY_KEY_ROWS))
     share = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
     sightings = rows.select(key).sample(share, seed=0).groupBy(key).count()
-    heavy = sightings.where(F.col("count") > limit * share).orderBy(key)
-    values = [row[key] for row in heavy.take(_MOST_LISTED_KEYS + 1)]
-    if not values:
-        return None
-    if len(values) > _MOST_LISTED_KEYS:
-        return F.lit(True)
+    heavy = sightings.where(F.col("count") > limit * share).orderBy(F.desc("count"))
+    return {value: math.ceil(n / share / limit) for value, n in heavy.take(_MOST_LISTED_KEYS)}
+
+
+def _is_among(key: str, values: Collection) -> Column:
     listed = F.col(key).isin([value for value in values if value is not None])
     return F.when(F.col(key).isNull(), None in values).otherwise(listed)
 
 
-def salted_join(rows: DataFrame, groups: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Attach to each row the single row that ``groups`` has for its key.
+def heavy_keys(rows: DataFrame, key: str, limit: int | None = None) -> Column | None:
+    """A never-null condition that holds for the heavy values of ``key``; None if there are none.
+
+    If there are too many to list, it holds for every value.
+    """
+    values = _heaviest(rows, key, limit)
+    if not values:
+        return None
+    return F.lit(True) if len(values) == _MOST_LISTED_KEYS else _is_among(key, values)
+
+
+def salted_join(
+    rows: DataFrame,
+    details: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "inner",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Attach to each row the single row that ``details`` has for its key; an inner or left join.
 
-    Adaptive execution cannot split a skewed join whose other side is an aggregate on the join key.
-    Here the rows of heavy keys are spread by a hash of ``spread_by`` and their group is repeated.
+    The rows of the heaviest keys are spread by a hash of ``spread_by`` and their details are
+    repeated; all others join as usual. Heavy keys are sought in ``like``, if that is given.
     """
-    heavy = heavy_keys(rows, key)
-    if heavy is None:
-        return rows.join(groups, key)
-    salts = F.when(heavy, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
+    sizes = _heaviest(rows if like is None else like, key)
+    if not sizes:
+        return rows.join(details, key, how)
+    most = 4 * shuffle_partitions(rows.sparkSession)
+    by_size = ((F.col(key).eqNullSafe(value), min(size, most)) for value, size in sizes.items())
+    salts = F.when(_is_among(key, sizes), first_match(by_size, 1)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    repeated = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [key, "_salt"]).drop("_salt")
+    repeated = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
 def broadcast_if_few(ids: DataFrame, at_most: int | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ SIZE_DEPENDENT = [
     "blocker_impact",
     "dependency_cycles",
     "dependency_networks",
+    "out_of_sequence_starts",
     "stream_progress_fact",
     "stream_issue_blockages",
 ]

@@ -123,6 +123,14 @@ def test_held_out_labels_move_nothing_and_the_stored_model_agrees(spark, sample_
     assert estimates(reloaded) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("build", [examples.task_overrun_examples, examples.next_report_examples])
+def test_examples_are_the_same_when_heavy_keys_are_split(spark, messy_dir, request, build):
+    portfolio, day = Portfolio.from_parquet(spark, messy_dir), date(2024, 11, 30)
+    unsplit = build(portfolio, day).collect()
+    request.getfixturevalue("split_everything")
+    assert_rows(build(portfolio, day), unsplit)
+
+
 def test_a_report_never_learns_from_later_ones(spark, messy_dir):
     portfolio, day = Portfolio.from_parquet(spark, messy_dir), date(2024, 11, 30)
     earlier = portfolio.updates.where(F.col("update_date") < day)

@@ -66,6 +66,14 @@ def test_a_salted_join_equals_a_plain_one(timeline):
     assert_rows(salted_join(timeline, sizes, "key", "row_id"), plain)
 
 
+@pytest.mark.usefixtures("split_everything")
+def test_a_salted_left_join_keeps_the_heavy_keys_that_it_cannot_list(spark):
+    rows = spark.range(30_000).selectExpr("id div 20 AS key", "id")
+    details = spark.range(0, 1500, 2).selectExpr("id AS key", "-id AS detail")
+    plain = rows.join(details, "key", "left").collect()
+    assert_rows(salted_join(rows, details, "key", "id", "left"), plain)
+
+
 def test_surrogate_keys_run_on_across_partitions(spark):
     codes = spark.range(200_000).selectExpr("md5(string(id)) AS code")
     numbered = ordered.surrogate_keys(codes, ["code"], "number")
