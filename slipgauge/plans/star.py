@@ -14,9 +14,13 @@ from slipgauge.sources.portfolio import Portfolio
 from slipgauge.sources.warehouse import Warehouse
 
 
+def _inputs(spark: SparkSession, data_dir: str) -> Portfolio:
+    """Inputs whose columns are checked, so that a missing one is never published as nulls."""
+    return Portfolio.from_parquet(spark, data_dir, strict=True)
+
+
 def _build(table: Table, spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    portfolio = Portfolio.from_parquet(spark, data_dir)
-    return publishing.build_table(portfolio, Warehouse(spark, output_dir), table)
+    return publishing.build_table(_inputs(spark, data_dir), Warehouse(spark, output_dir), table)
 
 
 def dim_projects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -80,8 +84,8 @@ def build_star_schema(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the three dimensions and four facts, and report the size of each."""
-    portfolio = Portfolio.from_parquet(spark, data_dir)
-    return table_row_counts(publishing.build_star(portfolio, Warehouse(spark, output_dir)))
+    star = publishing.build_star(_inputs(spark, data_dir), Warehouse(spark, output_dir))
+    return table_row_counts(star)
 
 
 def publish_report_views(
@@ -89,14 +93,14 @@ def publish_report_views(
 ) -> DataFrame:
     """Make the star tables and the four reports queryable in SQL, and count each report's rows."""
     warehouse = Warehouse(spark, output_dir)
-    publishing.build_star(Portfolio.from_parquet(spark, data_dir), warehouse)
+    publishing.build_star(_inputs(spark, data_dir), warehouse)
     return table_row_counts(publishing.publish_views(warehouse)).toDF("view_name", "row_count")
 
 
 def export_star_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the star tables and reports as CSV, and return the largest export as read back."""
     warehouse = Warehouse(spark, output_dir)
-    star = publishing.build_star(Portfolio.from_parquet(spark, data_dir), warehouse)
+    star = publishing.build_star(_inputs(spark, data_dir), warehouse)
     folder = publishing.export_all(warehouse, star | publishing.publish_views(warehouse))
     largest = schemas.FACT_TASK_PROGRESS
     return csv_ingest(spark, f"{folder}/{largest.name.lower()}", largest)
@@ -107,7 +111,7 @@ def rescore_project_metrics(
 ) -> DataFrame:
     """Move the stored project fact from the first formula to the final one; show both scores."""
     warehouse = Warehouse(spark, output_dir)
-    first = facts.fact_project_metrics(Portfolio.from_parquet(spark, data_dir), MODEL_V1)
+    first = facts.fact_project_metrics(_inputs(spark, data_dir), MODEL_V1)
     before = warehouse.store(schemas.FACT_PROJECT_METRICS, first)
     after = publishing.rescore_stored(warehouse, MODEL_V2)
     verdict = ("project_id", "risk_score", "risk_category")

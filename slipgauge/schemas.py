@@ -30,7 +30,8 @@ class Table:
     """A table's name and its columns, in order.
 
     ``key`` identifies a row. ``month_column`` is the date by whose month the table is stored, if
-    any. ``aliases`` maps other names that a CSV header may use to the declared ones.
+    any. ``aliases`` maps other names that a CSV header may use to the declared ones, and
+    ``optional`` names the columns that it may lack, since the star schema does not need them.
     """
 
     name: str
@@ -38,6 +39,7 @@ class Table:
     key: str | None = None
     month_column: str | None = None
     aliases: dict[str, str] = field(default_factory=dict)
+    optional: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:
@@ -119,6 +121,7 @@ ISSUES = Table(
         "issue_status": TEXT,
     },
     key="issue_id",
+    optional=("resolved_date",),
 )
 
 WEATHER = Table(
@@ -145,6 +148,7 @@ DEPENDENCIES = Table(
         "lag_days": INT,
         "critical_dependency_flag": TEXT,
     },
+    optional=("predecessor_task_id", "successor_task_id", "lag_days"),
 )
 
 INPUTS = (PROJECTS, TASKS, UPDATES, ISSUES, WEATHER, DEPENDENCIES)

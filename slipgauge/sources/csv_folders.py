@@ -42,7 +42,8 @@ def csv_ingest(spark: SparkSession, path: str, table: Table) -> DataFrame:
     reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
     text = reader.csv(path, multiLine=not _is_splittable_file(spark, path))
     renamed = {old: new for old, new in table.aliases.items() if new not in text.columns}
-    text = text.withColumnsRenamed(renamed)
+    absent = {name: F.lit(NULL_TEXT) for name in table.optional if name not in text.columns}
+    text = text.withColumnsRenamed(renamed).withColumns(absent)
     require_columns(text.columns, table)
     return text.select(*(_typed(table, name).alias(name) for name in table.columns))
 

@@ -8,7 +8,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from slipgauge import schemas
-from slipgauge.operators.tables import conform_schema
+from slipgauge.operators.tables import conform_schema, require_columns
 from slipgauge.schemas import Table
 
 
@@ -24,11 +24,19 @@ class Portfolio:
         self._open = cache(open_table)
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, data_dir: str) -> Portfolio:
-        """Tables stored as ``<data_dir>/<table name>.parquet``; columns bind by name."""
-        return cls(
-            lambda table: spark.read.schema(table.schema).parquet(parquet_path(data_dir, table))
-        )
+    def from_parquet(cls, spark: SparkSession, data_dir: str, strict: bool = False) -> Portfolio:
+        """Tables stored as ``<data_dir>/<table name>.parquet``.
+
+        Columns bind by name. One that the files lack is null or, if ``strict``, an ``InputError``.
+        """
+
+        def open_table(table: Table) -> DataFrame:
+            path = parquet_path(data_dir, table)
+            if strict:
+                require_columns(spark.read.parquet(path).columns, table)
+            return spark.read.schema(table.schema).parquet(path)
+
+        return cls(open_table)
 
     @classmethod
     def from_frames(cls, frames: Mapping[str, DataFrame]) -> Portfolio:

@@ -118,6 +118,19 @@ def test_a_missing_column_is_named_before_anything_is_written(spark, warehouse,
     assert not Path(warehouse.root).exists()
 
 
+def test_columns_that_the_star_schema_does_not_need_may_be_missing(spark, tmp_path):
+    file = tmp_path / "links.csv"
+    file.write_text("link_id,project_id,critical_dependency_flag\n9,1,Y\n")
+    assert_rows(csv_ingest(spark, str(file), DEPENDENCIES), [(1, None, None, None, "Y")])
+
+
+def test_a_column_missing_from_parquet_is_not_published_as_nulls(spark, tmp_path):
+    tasks = frame(spark, schemas.TASKS, "task_id", (1,))
+    tasks.drop("critical_flag").write.parquet(str(tmp_path / "tasks.parquet"))
+    with pytest.raises(InputError, match="tasks lacks .* critical_flag"):
+        star.dim_tasks(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize(
     "record, complaint",
     [("1,2,3,soon,Y", "task_dependencies.lag_days .* soon"), ("1,2,3", "MALFORMED")],
