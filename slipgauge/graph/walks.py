@@ -6,6 +6,7 @@ import heapq
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 
 
@@ -20,20 +21,27 @@ def _result(links: pa.Table, columns: tuple[str, ...], rows: list[tuple]) -> pa.
     return pa.table({name: pa.array(column, pa.int64()) for name, column in values.items()})
 
 
-def join_neighbours(links: pa.Table) -> pa.Table:
-    """Give each node the smallest node that it is connected to, in either direction."""
-    parent: dict[int, int] = {}
+def join_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each node's smallest connected node, after adding links to a forest given by its ``roots``.
 
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
+    Roots hook onto their smallest neighbour all at once, and pointer jumping flattens the trees.
+    """
+    roots = roots.copy()
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+    return roots
 
-    for src, dst in _rows(links, "src", "dst"):
-        smaller, larger = sorted((root(src), root(dst)))
-        parent[larger] = smaller
-    return _result(links, ("node", "root"), [(node, root(node)) for node in parent])
+
+def join_neighbours(links: pa.Table) -> pa.Table:
+    """Give each node the smallest node that it is connected to, in either direction."""
+    ends = np.concatenate([links["src"].to_numpy(), links["dst"].to_numpy()])
+    nodes, numbers = np.unique(ends, return_inverse=True)
+    roots = join_roots(np.arange(len(nodes)), *numbers.reshape(2, -1))
+    block = pa.repeat(links["block"][0], len(nodes))
+    return pa.table({"block": block, "node": nodes, "root": nodes[roots]})
 
 
 def join_cycles(links: pa.Table) -> pa.Table:
