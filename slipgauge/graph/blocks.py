@@ -3,7 +3,8 @@
 Following one link per Spark job would take as many jobs as the longest chain has links. Instead
 the links are packed into blocks, project by project. One pass walks each block to its end, and only
 what crosses between blocks goes through a shuffle to the next pass. A project too large for a block
-is cut by position, so it, or a task with very many links, just spans more blocks.
+is first laid out along its links and then cut, so that a chain crosses between blocks only a few
+times per block, however its tasks are numbered.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slipgauge.graph import walks
-from slipgauge.operators.skew import broadcast_if_few, heavy_keys
+from slipgauge.operators.skew import broadcast_if_few, heavy_keys, salted_join
+from slipgauge.operators.tables import stack
 from slipgauge.session import checkpoint
 from slipgauge.sources.files import working_table
 
@@ -33,19 +35,24 @@ def block_links(spark: SparkSession) -> int:
 
 
 @contextmanager
-def in_blocks(links: DataFrame) -> Iterator[DataFrame]:
+def in_blocks(links: DataFrame, along_links: bool = True) -> Iterator[DataFrame]:
     """Give links (``src``, ``dst``, ``region``) a ``block``, keeping each region together.
 
-    The result is stored only while the context is open, so what is derived from it must be
-    checkpointed before leaving.
+    A region that is too large is cut ``along_links`` or, more cheaply, by id. The result is stored
+    only while the context is open, so what is derived from it must be checkpointed before leaving.
     """
     links, size = checkpoint(links), block_links(links.sparkSession)
-    too_large = heavy_keys(links, "region", size)
     # What stays together is a whole region or, in one that is too large, a single link.
-    piece = F.lit(0) if too_large is None else F.when(too_large, F.struct("dst", "src"))
+    pieces = links.withColumn("piece", F.lit(0))
+    if too_large := heavy_keys(links, "region", size):
+        whole, cut = too_large.split(links)
+        order = ["dst", "src"]
+        if along_links:
+            cut = checkpoint(salted_join(cut, _layout(cut).toDF("dst", "path"), "dst", "src"))
+            order.insert(0, "path")
+        pieces = stack([whole, cut.withColumn("piece", F.struct(*order))])
     blocks = (
-        links.withColumn("piece", piece)
-        .orderBy("region", "piece")
+        pieces.orderBy("region", "piece")
         .withColumn("place", F.monotonically_increasing_id())
         .withColumn("first_place", F.min("place").over(Window.partitionBy("region", "piece")))
         .selectExpr(*links.columns, f"first_place div {size} AS block")
@@ -54,6 +61,46 @@ def in_blocks(links: DataFrame) -> Iterator[DataFrame]:
         yield stored
 
 
+def contraction(links: DataFrame, walk: Callable, *columns: str) -> list[DataFrame]:
+    """Shrink each connected part of a graph to one node, and give the levels of that, last first.
+
+    A level has each ``node`` with the ``parent`` that it became and the further ``columns`` of the
+    walk that joined it. A pass shrinks whatever is connected within a block. The nodes that were in
+    several blocks leave links between the parents, which form the smaller graph of the next pass.
+    Choosing parents by a hash makes even a badly numbered chain shrink by a constant factor.
+    """
+    schema = ", ".join(f"{name} BIGINT" for name in ("block", "node", "root", *columns))
+    levels = []
+    while not levels or not links.isEmpty():
+        choice = F.struct(F.xxhash64("root", F.lit(len(levels))), "root", "block")
+        with in_blocks(links, along_links=False) as blocks:
+            members = checkpoint(
+                blocks.groupBy("block")
+                .applyInArrow(walk, schema)
+                .withColumn("chosen", F.min(choice).over(Window.partitionBy("node")))
+                .withColumn("parent", F.col("chosen.root"))
+                .withColumn("anchor", F.min("chosen").over(Window.partitionBy("block", "root")))
+            )
+        levels.insert(0, members.where("block = chosen.block").select("node", "parent", *columns))
+        crossing = members.where("parent != anchor.root")
+        links = crossing.selectExpr("anchor.root AS src", "parent AS dst", "0 AS region").distinct()
+    return levels
+
+
+def _layout(links: DataFrame) -> DataFrame:
+    """Each ``node`` with a ``path`` that sorts it close to the nodes that it is linked with.
+
+    The path names the node's connected part and then, level by level, its place in its parent.
+    """
+    top, *lower = contraction(links, walks.rank_neighbours, "rank")
+    paths = top.select("node", F.array("parent", "rank").alias("path"))
+    for level in lower:
+        placed = salted_join(level, paths.toDF("parent", "path"), "parent", "node", "left")
+        path = F.array_append(F.coalesce("path", F.array("parent")), F.col("rank"))
+        paths = placed.select("node", path.alias("path"))
+    return paths
+
+
 def reverse(links: DataFrame) -> DataFrame:
     return links.withColumns({"src": F.col("dst"), "dst": F.col("src")})
 

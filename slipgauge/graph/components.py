@@ -2,43 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slipgauge.graph import walks
-from slipgauge.graph.blocks import block_links, in_blocks, reverse
+from slipgauge.graph.blocks import borders, contraction, in_blocks, reverse, visit
 from slipgauge.graph.paths import least_labels
+from slipgauge.operators.skew import salted_join
 from slipgauge.operators.tables import stack
 from slipgauge.session import checkpoint, map_concurrently
 
-_ROOTS = "block BIGINT, node BIGINT, root BIGINT"
-
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each linked ``node`` with a ``root`` that it shares with exactly the nodes connected to it.
-
-    A pass shrinks whatever is connected within a block to one node. The nodes that were in several
-    blocks leave links between these, which form the much smaller graph of the next pass. Choosing
-    among roots by a hash makes even a badly numbered chain shrink by a constant factor per pass.
-    """
-    passes = []
-    while not passes or not links.isEmpty():
-        chosen = F.min(F.struct(F.xxhash64("root", F.lit(len(passes))), "root"))
-        with in_blocks(links) as blocks:
-            members = checkpoint(
-                blocks.groupBy("block")
-                .applyInArrow(walks.join_neighbours, _ROOTS)
-                .withColumn("parent", chosen.over(Window.partitionBy("node"))["root"])
-                .withColumn("first_block", F.min("block").over(Window.partitionBy("node")))
-                .withColumn("anchor", F.min("parent").over(Window.partitionBy("block", "root")))
-            )
-        passes.append(members.where("block = first_block").select("node", "parent"))
-        crossing = members.where("parent != anchor")
-        links = crossing.selectExpr("anchor AS src", "parent AS dst", "0 AS region").distinct()
-
-    roots = passes.pop().toDF("node", "root")
-    for parents in reversed(passes):
-        followed = parents.join(roots.toDF("parent", "root"), "parent", "left")
+    """Each linked ``node`` with a ``root`` that it shares with exactly the nodes connected to it."""
+    top, *lower = contraction(links, walks.join_neighbours)
+    roots = top.toDF("node", "root")
+    for level in lower:
+        followed = salted_join(level, roots.toDF("parent", "root"), "parent", "node", "left")
         roots = followed.select("node", F.coalesce("root", "parent").alias("root"))
     return roots
 
@@ -48,39 +28,41 @@ def strong_components(links: DataFrame) -> DataFrame:
 
     Every node on a cycle is listed. One that is on none is left out or has a root of its own.
 
-    While the graph is larger than a block, each node is labelled with the first-ranked node
-    upstream of it and the first-ranked one downstream. If these are the same node, it is the root.
-    A link whose ends are labelled differently is on no cycle, which rules out most links at once.
+    In a round, each block first settles the nodes that are on no way from one of its border nodes
+    to another. Each node left is then labelled with the first-ranked node upstream of it and the
+    first-ranked one downstream. If these are the same node, it is the root. A link whose ends are
+    labelled differently is on no cycle, and the others form the regions of the next round.
     """
-    links, found = checkpoint(links), []
-    while links.count() > block_links(links.sparkSession):
-        labels = _first_ranked_neighbours(links, attempt=len(found))
+    found = []
+    while True:
+        with in_blocks(links) as blocks:
+            walked = visit(blocks, borders(blocks), walks.settle_cycles, ("node", "root", "dst"))
+        found.append(walked.where("root IS NOT NULL").select("node", "root"))
+        passing = walked.where("root IS NULL").selectExpr("block", "node AS src", "dst")
+        if passing.isEmpty():
+            return stack(found)
+
+        labels = _first_ranked_neighbours(passing, seed=len(found))
         found.append(labels.where("upstream = downstream").selectExpr("node", "upstream AS root"))
         undecided = labels.where("upstream != downstream")
-        ends = ["upstream", "downstream"]
-        links = checkpoint(
-            links.join(undecided.withColumnRenamed("node", "src"), "src")
-            .join(undecided.withColumnRenamed("node", "dst"), ["dst", *ends], "left_semi")
-            .select("src", "dst", F.xxhash64(*ends).alias("region"))
-        )
-    rest = links.withColumn("block", F.lit(0)).groupBy("block")
-    return stack([*found, rest.applyInArrow(walks.join_cycles, _ROOTS).drop("block")])
+        regions = undecided.select("node", F.xxhash64("upstream", "downstream"))
+        links = salted_join(passing, regions.toDF("src", "region"), "src", "dst")
+        links = salted_join(links, regions.toDF("dst", "other"), "dst", "src", like=passing)
+        links = links.where("region = other").select("src", "dst", "region")
 
 
-def _first_ranked_neighbours(links: DataFrame, attempt: int) -> DataFrame:
+def _first_ranked_neighbours(blocks: DataFrame, seed: int) -> DataFrame:
     """Each node's first-ranked ``upstream`` and ``downstream`` node, the node itself included.
 
-    Plans are mostly numbered along their links, so ranking by id does best at first. Later
-    attempts rank by a hash, so that no numbering can keep the progress slow.
+    Nodes are ranked by a hash, so that no numbering can keep the progress slow.
     """
-    rank = F.xxhash64("node", F.lit(attempt)) if attempt else F.col("node")
+    ranked = {"cost": F.xxhash64("node", F.lit(seed)), "label": F.col("node")}
 
     def spread(direction: DataFrame) -> DataFrame:
         nodes = direction.select("block", F.explode(F.array("src", "dst")).alias("node"))
-        seeds = nodes.withColumns({"cost": rank, "label": F.col("node")})
-        return least_labels(direction.withColumn("length", F.lit(0)), seeds).drop("cost")
+        weightless = direction.withColumn("length", F.lit(0))
+        return least_labels(weightless, nodes.withColumns(ranked)).drop("cost")
 
-    with in_blocks(links) as blocks:
-        along, against = map_concurrently(links.sparkSession, spread, [blocks, reverse(blocks)])
+    along, against = map_concurrently(blocks.sparkSession, spread, [blocks, reverse(blocks)])
     labels = along.toDF("node", "upstream").join(against.toDF("node", "downstream"), "node")
     return checkpoint(labels)

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from slipgauge.graph import walks
 from slipgauge.graph.blocks import block_links, borders, only_blocks, visit
-from slipgauge.operators.skew import broadcast_if_few
+from slipgauge.operators.skew import broadcast_if_few, salted_join
 from slipgauge.operators.tables import stack
 from slipgauge.session import checkpoint
 from slipgauge.sources.files import working_table
 
+# One task reports about this many pairs of origin and border node for each link of a block.
+_PAIRS_PER_LINK = 10
+
 
 def least_labels(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """For each node that a seed leads to, the least (``cost``, ``label``) that arrives there.
@@ -97,31 +100,28 @@ def reach_counts(links: DataFrame, origins: DataFrame) -> DataFrame:
     border nodes are pairs of origin and node ever written.
     """
     border = borders(links)
-    marks = border.selectExpr("node AS dst", "true AS on_border").distinct()
-    links = checkpoint(links.join(checkpoint(marks), "dst", "left"))
+    marks = border.selectExpr("block", "node AS dst", "true AS on_border")
+    links = checkpoint(links.join(marks, ["block", "dst"], "left"))
     outlets = border.where("leaves").selectExpr("node", "block AS next_block")
-    starts = links.selectExpr("block", "src AS origin", "src AS node", "true AS fresh")
-    arrivals, found = starts.distinct().join(origins, "origin", "left_semi"), []
+    exits = border.groupBy("block").agg(F.count_if("enters").alias("exits"))
+    starts = links.selectExpr("block", "src AS origin", "src AS node")
+    arrivals, entries, found = starts.distinct().join(origins, "origin", "left_semi"), [], []
     with ExitStack() as tables:
         while True:
             # A checkpoint would keep Spark's estimate of the size, which each pass here squares.
-            entries = tables.enter_context(working_table(links.sparkSession, arrivals))
-            news = entries.where("fresh")
+            news = tables.enter_context(working_table(links.sparkSession, arrivals))
             if not (count := news.count()) and found:
                 break
+            entries.append(news)
             # An origin is walked from all its entries, so its last counts in a block are whole.
-            inbox = entries.join(news, ["block", "origin"], "left_semi")
-            found.append(_explore(links, inbox, count))
-            crossings = (
-                found[-1]
-                .join(outlets, "node")
-                .where("next_block != block")
-                .selectExpr("next_block AS block", "origin", "node", "true AS fresh")
-            )
+            inbox = stack(entries).join(news, ["block", "origin"], "left_semi")
+            found.append(_explore(links, inbox, exits, count))
             arrivals = (
-                stack([entries.withColumn("fresh", F.lit(False)), crossings])
-                .groupBy("block", "origin", "node")
-                .agg(F.min("fresh").alias("fresh"))
+                salted_join(found[-1].dropna(subset="node"), outlets, "node", spread_by="origin")
+                .where("next_block != block")
+                .selectExpr("next_block AS block", "origin", "node")
+                .distinct()
+                .join(stack(entries), ["block", "origin", "node"], "left_anti")
             )
     return (
         stack(found)
@@ -132,10 +132,12 @@ def reach_counts(links: DataFrame, origins: DataFrame) -> DataFrame:
     )
 
 
-def _explore(links: DataFrame, inbox: DataFrame, most_blocks: int) -> DataFrame:
-    """Walk from each origin's entries. A block that very many origins enter is shared by lanes."""
+def _explore(links: DataFrame, inbox: DataFrame, exits: DataFrame, most_blocks: int) -> DataFrame:
+    """Walk from each origin's entries. A block with many origins and exits is shared by lanes."""
     size = block_links(links.sparkSession)
-    lanes = inbox.groupBy("block").agg(F.ceil(F.count("*") / size).alias("lanes"))
+    load = F.col("count") * F.greatest(F.col("exits") / _PAIRS_PER_LINK, F.lit(1))
+    loads = inbox.groupBy("block").count().join(exits, "block", "left")
+    lanes = checkpoint(loads.select("block", F.ceil(load / size).alias("lanes")))
     lanes = broadcast_if_few(lanes, at_most=most_blocks)
     return visit(
         links.join(lanes, "block").withColumn("lane", F.expr("explode(sequence(0, lanes - 1))")),

@@ -99,18 +99,24 @@ def out_of_sequence_starts(
 ) -> DataFrame:
     """The links whose successor started before its predecessor's finish and the lag allowed it.
 
-    Both dates come from the tasks' latest reports, so links that lack either are not judged.
+    The dates come from the tasks' latest reports. A predecessor without a finish date that is still
+    in progress or blocked cannot have finished before that report: ``predecessor_unfinished`` is
+    then true, and ``days_early`` is the least that it can turn out to be.
     """
-    dates = ("actual_start_date", "actual_finish_date")
-    latest = clean_dates(latest_reports(updates, *dates), ["actual_finish_date"])
-    reported = checkpoint(tasks.join(latest, "task_id").select("task_id", "project_id", *dates))
-    links = task_links(reported, dependencies, *dates).selectExpr(
+    facts = ("update_date", "actual_start_date", "actual_finish_date", "running")
+    running = (has_status(codes.IN_PROGRESS) | has_status(codes.BLOCKED)).alias("running")
+    latest = latest_reports(updates, "actual_start_date", "actual_finish_date", running)
+    latest = clean_dates(latest, ["actual_finish_date"])
+    reported = checkpoint(tasks.join(latest, "task_id").select("task_id", "project_id", *facts))
+    finish = "coalesce(before.actual_finish_date, if(before.running, before.update_date, NULL))"
+    links = task_links(reported, dependencies, *facts).selectExpr(
         "src AS predecessor_task_id",
         "dst AS successor_task_id",
         "after.project_id",
         "before.actual_finish_date AS predecessor_finish",
         "after.actual_start_date AS successor_start",
-        "datediff(before.actual_finish_date, after.actual_start_date) + bigint(lag) AS days_early",
+        f"datediff({finish}, after.actual_start_date) + bigint(lag) AS days_early",
+        "before.actual_finish_date IS NULL AS predecessor_unfinished",
     )
     return links.where("days_early > 0")
 

@@ -44,12 +44,51 @@ def join_neighbours(links: pa.Table) -> pa.Table:
     return pa.table({"block": block, "node": nodes, "root": nodes[roots]})
 
 
-def join_cycles(links: pa.Table) -> pa.Table:
-    """Give the nodes that can all reach each other one of them as their root (Kosaraju)."""
+def rank_neighbours(links: pa.Table) -> pa.Table:
+    """Like ``join_neighbours``, and number the nodes breadth first from their root."""
+    joined = join_neighbours(links)
+    onward, backward = _adjacency(links)
+    visited = joined["root"].unique().to_pylist()
+    ranks = dict.fromkeys(visited, 0)
+    for node in visited:
+        for other in onward[node] + backward[node]:
+            if other not in ranks:
+                ranks[other] = len(visited)
+                visited.append(other)
+    in_order = [ranks[node] for node in joined["node"].to_pylist()]
+    return joined.append_column("rank", pa.array(in_order, pa.int64()))
+
+
+def settle_cycles(links: pa.Table, border: pa.Table) -> pa.Table:
+    """A ``root`` for each node that no cycle through another block can pass, and the links left."""
+    onward, backward = _adjacency(links)
+    gates = set(border["node"].to_pylist())
+    passable = _reachable(gates, onward) & _reachable(gates, backward)
+    roots = _strong_roots(onward, backward)
+    sizes = Counter(roots.values())
+    found = [(n, root, None) for n, root in roots.items() if sizes[root] > 1 and n not in passable]
+    found += [(src, None, dst) for src in passable for dst in onward[src] if dst in passable]
+    return _result(links, ("node", "root", "dst"), found)
+
+
+def _adjacency(links: pa.Table) -> tuple[dict[int, list], dict[int, list]]:
     onward, backward = defaultdict(list), defaultdict(list)
     for src, dst in _rows(links, "src", "dst"):
         onward[src].append(dst)
         backward[dst].append(src)
+    return onward, backward
+
+
+def _reachable(starts: set[int], neighbours: dict[int, list]) -> set[int]:
+    reached, frontier = set(), starts
+    while frontier:
+        reached |= frontier
+        frontier = {other for node in frontier for other in neighbours[node]} - reached
+    return reached
+
+
+def _strong_roots(onward: dict[int, list], backward: dict[int, list]) -> dict[int, int]:
+    """Give the nodes that can all reach each other one of them as their root (Kosaraju)."""
     seen, finished = set(), []
     pending = [(node, False) for node in onward]
     while pending:
@@ -66,7 +105,7 @@ def join_cycles(links: pa.Table) -> pa.Table:
         if node not in roots:
             roots[node] = root
             pending += [(src, root) for src in backward[node]]
-    return _result(links, ("node", "root"), list(roots.items()))
+    return roots
 
 
 def spread_labels(links: pa.Table, inbox: pa.Table) -> pa.Table:

@@ -12,6 +12,7 @@ from slipgauge.functions.conditions import flag
 from slipgauge.functions.numbers import percent, rounded, varies
 from slipgauge.operators.quantiles import estimated_quantiles, exact_quantiles, quantile_name
 from slipgauge.operators.scoring import score
+from slipgauge.operators.skew import spread_join
 from slipgauge.operators.tables import stack
 from slipgauge.risk_model import MODEL_V2, RiskModel
 from slipgauge.session import checkpoint
@@ -168,9 +169,9 @@ def candidate_model_scores(scored: DataFrame, bands: DataFrame) -> DataFrame:
     )
     value = F.coalesce("value", F.lit(float("-inf")))
     category = MODEL_V2.categories.classify(F.col("model_score"))
+    measured = scored.select("project_id", "risk_category", _metric_values(MODEL_V2.metrics))
     return (
-        scored.select("project_id", "risk_category", _metric_values(MODEL_V2.metrics))
-        .join(stack([_deciding_ranges(bands), presence]), "metric")
+        spread_join(measured, stack([_deciding_ranges(bands), presence]), "metric", "project_id")
         .where((F.col("low") <= value) & (value < F.col("high")))
         .groupBy("model_name", "project_id", "risk_category")
         .agg(F.sum("contribution").try_cast("decimal(20,2)").alias("model_score"))

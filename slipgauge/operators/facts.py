@@ -94,8 +94,9 @@ def _distinct_by_month(log: DataFrame, fact: Table) -> DataFrame:
     A month is spread over lanes, so a busy one cannot swamp a task. Rows that are repeated very
     often are collapsed beforehand.
     """
-    if (heavy := heavy_keys(log, fact.key)) is not None:
-        log = log.where(~heavy).union(log.where(heavy).distinct())
+    if heavy := heavy_keys(log, fact.key):
+        ordinary, flood = heavy.split(log)
+        log = ordinary.union(flood.distinct())
     partitions = shuffle_partitions(log.sparkSession)
     lanes = math.ceil(partitions / _PARTITIONS_PER_LANE)
     places = {

@@ -14,6 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from slipgauge.operators.skew import HeavyKeys
 from slipgauge.operators.tables import join_null_safe, stack
 from slipgauge.session import checkpoint
 
@@ -109,7 +110,7 @@ def scan(
     key: str,
     order: Sequence[str],
     looks: Mapping[str, Look],
-    heavy: Column | None,
+    heavy: HeavyKeys | None,
 ) -> DataFrame:
     """Drop copies and add a column per look, following each key's rows in ``order``.
 
@@ -118,19 +119,21 @@ def scan(
     """
     place = F.struct(*order)
     is_copy = place.eqNullSafe(F.lag(place).over(Window.partitionBy(key).orderBy(*order)))
-    ordinary = rows if heavy is None else rows.where(~heavy)
+    ordinary, crowded = heavy.split(rows) if heavy else (rows, None)
     ordinary = ordinary.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
     scanned = scan_blocks(ordinary, key, order, [], looks)
     if heavy is None:
         return scanned
     *days, row_id = order
-    split = checkpoint(rows.where(heavy).distinct())
+    split = checkpoint(crowded.distinct())
     split = split.withColumn("_id_range", F.shiftright(row_id, _BLOCK_ID_BITS))
     split = scan_blocks(split, key, order, [*days, "_id_range"], looks)
     return scanned.unionByName(split.drop("_id_range"))
 
 
-def as_of_join(probes: DataFrame, states: DataFrame, key: str, heavy: Column | None) -> DataFrame:
+def as_of_join(
+    probes: DataFrame, states: DataFrame, key: str, heavy: HeavyKeys | None
+) -> DataFrame:
     """Give each probe the ``state`` that its key was in on the probe's ``day``.
 
     Both sides have ``key``, ``day`` and ``row_id``. The state is that of the last row of

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slipgauge.operators.ordered import scan_blocks, total_before
+from slipgauge.operators.skew import spread_join
 from slipgauge.session import checkpoint
 
 # Values within about a thousandth of each other share a block, at any magnitude.
@@ -45,7 +46,8 @@ def exact_quantiles(rows: DataFrame, key: str, value: str, percents: Sequence[in
         fraction = F.expr(f"{hundredths} % 100 / 100")
         return (below + (above - below) * fraction).alias(quantile_name(percent))
 
-    return ranked.join(sizes, key).groupBy(key, "value_count").agg(*map(quantile, percents))
+    sized = spread_join(ranked, sizes, key, spread_by="value")
+    return sized.groupBy(key, "value_count").agg(*map(quantile, percents))
 
 
 def estimated_quantiles(value: str, percents: Sequence[int]) -> list[Column]:

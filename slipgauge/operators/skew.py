@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slipgauge.functions.conditions import first_match
+from slipgauge.session import checkpoint
 
 # Session setting: a key with more rows than this is split over several Spark tasks.
 HEAVY_KEY_ROWS = "spark.slipgauge.heavyKeyRows"
@@ -17,9 +16,6 @@ _DEFAULT_HEAVY_KEY_ROWS = "100000"
 # Key sizes are estimated from so many rows that a key at the limit is seen about this often.
 _SIGHTINGS_AT_LIMIT = 200
 
-# The greatest number of heavy keys that is listed in a plan.
-_MOST_LISTED_KEYS = 1000
-
 # The greatest number of rows, of a few numbers each, that is broadcast.
 _MOST_BROADCAST_ROWS = 1_000_000
 
@@ -28,33 +24,43 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _heaviest(rows: DataFrame, key: str, limit: int | None = None) -> dict[object, int]:
-    """The heaviest values of ``key`` above the limit, each with its size in multiples of that.
+@dataclass(frozen=True)
+class HeavyKeys:
+    """The heavy values of ``key``: a row for the hash of each, with the pieces that it needs."""
 
-    The answer only chooses between plans that give the same, complete result. It is therefore
-    estimated, as Spark estimates range bounds, and ``rows`` may be a cheap stand-in for the data.
-    """
-    limit = limit or int(rows.sparkSession.conf.get(HEAVY_KEY_ROWS, _DEFAULT_HEAVY_KEY_ROWS))
-    share = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
-    sightings = rows.select(key).sample(share, seed=0).groupBy(key).count()
-    heavy = sightings.where(F.col("count") > limit * share).orderBy(F.desc("count"))
-    return {value: math.ceil(n / share / limit) for value, n in heavy.take(_MOST_LISTED_KEYS)}
+    key: str
+    pieces: DataFrame
 
+    def with_pieces(self, rows: DataFrame) -> DataFrame:
+        """Add ``_pieces``, which is 1 for a light key. The rows are not shuffled."""
+        hashed = rows.withColumn("_key_hash", F.xxhash64(self.key))
+        joined = hashed.join(F.broadcast(self.pieces), "_key_hash", "left")
+        return joined.select(*rows.columns, F.coalesce("_pieces", F.lit(1)).alias("_pieces"))
 
-def _is_among(key: str, values: Collection) -> Column:
-    listed = F.col(key).isin([value for value in values if value is not None])
-    return F.when(F.col(key).isNull(), None in values).otherwise(listed)
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the light keys, and those of the heavy ones."""
+        sized = self.with_pieces(rows)
+        return sized.where("_pieces = 1").drop("_pieces"), sized.where("_pieces > 1").drop("_pieces")
 
 
-def heavy_keys(rows: DataFrame, key: str, limit: int | None = None) -> Column | None:
-    """A never-null condition that holds for the heavy values of ``key``; None if there are none.
+def heavy_keys(rows: DataFrame, key: str, limit: int | None = None) -> HeavyKeys | None:
+    """All values of ``key``, null included, with more rows than the limit; None if there are none.
 
-    If there are too many to list, it holds for every value.
+    The answer only chooses between plans that give the same, complete result. It is therefore
+    estimated, as Spark estimates range bounds, and ``rows`` may be a cheap stand-in for the data.
+    A piece is at least a millionth of all heavy rows, as a smaller key unbalances no cluster. So
+    there are never too many heavy keys to broadcast.
     """
-    values = _heaviest(rows, key, limit)
-    if not values:
+    limit = limit or int(rows.sparkSession.conf.get(HEAVY_KEY_ROWS, _DEFAULT_HEAVY_KEY_ROWS))
+    share = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
+    sample = rows.select(key).sample(share, seed=0)
+    sightings = sample.groupBy(F.xxhash64(key).alias("_key_hash")).count()
+    seen = sightings.where(F.col("count") > limit * share).agg(F.sum("count")).first()[0]
+    if not seen:
         return None
-    return F.lit(True) if len(values) == _MOST_LISTED_KEYS else _is_among(key, values)
+    pieces = F.ceil(F.col("count") / max(limit * share, seen / _MOST_BROADCAST_ROWS))
+    sized = sightings.select("_key_hash", pieces.alias("_pieces"))
+    return HeavyKeys(key, checkpoint(sized.where("_pieces > 1")))
 
 
 def salted_join(
@@ -65,20 +71,31 @@ def salted_join(
     how: str = "inner",
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Attach to each row the single row that ``details`` has for its key; an inner or left join.
+    """Attach to each row the few rows that ``details`` has for its key; an inner or left join.
 
-    The rows of the heaviest keys are spread by a hash of ``spread_by`` and their details are
+    The rows of every heavy key are spread by a hash of ``spread_by`` and their details are
     repeated; all others join as usual. Heavy keys are sought in ``like``, if that is given.
     """
-    sizes = _heaviest(rows if like is None else like, key)
-    if not sizes:
+    heavy = heavy_keys(rows if like is None else like, key)
+    if heavy is None:
         return rows.join(details, key, how)
-    most = 4 * shuffle_partitions(rows.sparkSession)
-    by_size = ((F.col(key).eqNullSafe(value), min(size, most)) for value, size in sizes.items())
-    salts = F.when(_is_among(key, sizes), first_match(by_size, 1)).otherwise(1)
+    salts = F.least("_pieces", F.lit(4 * shuffle_partitions(rows.sparkSession)))
+    details = details.withColumn(key, F.col(key).try_cast(rows.schema[key].dataType.simpleString()))
+    return _join_on_salt(*map(heavy.with_pieces, (rows, details)), key, spread_by, salts, how)
+
+
+def spread_join(rows: DataFrame, details: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """An inner join on a key with only a few values, each spread over all shuffle partitions."""
+    salts = F.lit(shuffle_partitions(rows.sparkSession))
+    return _join_on_salt(rows, details, key, spread_by, salts, "inner")
+
+
+def _join_on_salt(
+    rows: DataFrame, details: DataFrame, key: str, spread_by: str, salts: Column, how: str
+) -> DataFrame:
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     repeated = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt", "_pieces")
 
 
 def broadcast_if_few(ids: DataFrame, at_most: int | None = None) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from collections import Counter
 from random import Random
+from unittest import mock
 
 import pytest
 
+from slipgauge.graph import paths
 from slipgauge.graph.blocks import BLOCK_LINKS, in_blocks
 from slipgauge.jobs import JOBS
 from slipgauge.plans import dependencies
@@ -13,6 +15,8 @@ from tests.brute_force import critical_path
 from tests.support import assert_as_defined, assert_rows, read_rows, records, write_folder
 
 DEFINED = ["blocked_downstream_tasks", "blocker_impact", "dependency_cycles", "dependency_networks"]
+# Eight partitions make at most nine blocks here, and a chain may cross each cut about four times.
+PASSES_PER_SWEEP = 32
 LINK = "predecessor_task_id successor_task_id lag_days"
 
 
@@ -103,19 +107,43 @@ def test_schedule_worked_out_by_hand(spark, tmp_path):
     )
 
 
-def test_a_chain_longer_than_a_block_takes_few_passes(spark, tmp_path):
-    last = 100_000
-    data_dir = plan(tmp_path, [(n, n + 1) for n in range(last)] + [(last, 10)], blocked=[0])
+def summary_in_few_passes(spark, job, data_dir, sweeps, *aggregates):
+    with mock.patch.object(paths, "visit", wraps=paths.visit) as passes:
+        summary = tuple(job(spark, data_dir).selectExpr(*aggregates).first())
+    assert passes.call_count <= sweeps * PASSES_PER_SWEEP
+    return summary
 
-    def summary(job, *aggregates):
-        return tuple(job(spark, data_dir).selectExpr(*aggregates).first())
 
-    waiting = summary(dependencies.blocked_downstream_tasks, "count(*)", "max(hops)")
-    assert waiting == (last + 1, last)
-    assert summary(dependencies.blocker_impact, "sum(downstream_tasks)") == (last,)
-    assert summary(dependencies.dependency_cycles, "count(*)", "max(cycle_id)") == (last - 9, 10)
-    assert summary(dependencies.dependency_networks, "min(network_tasks)") == (last + 1,)
-    assert summary(dependencies.critical_path_schedule, "count(early_start)") == (10,)
+@pytest.fixture(scope="module")
+def long_chain():
+    """Task ids in no order, more than fit in a block."""
+    return Random(1).sample(range(150_000), 150_000)
+
+
+@pytest.mark.parametrize(
+    "job, sweeps, aggregate, expected",
+    [
+        (dependencies.blocked_downstream_tasks, 1, "max(hops)", 149_999),
+        (dependencies.blocker_impact, 1, "sum(downstream_tasks)", 149_999),
+        (dependencies.critical_path_schedule, 2, "count(total_float)", 150_000),
+        (dependencies.critical_flag_audit, 2, "sum(unscheduled_tasks)", 0),
+        (dependencies.dependency_cycles, 2, "count(*)", 0),
+        (dependencies.dependency_networks, 0, "min(network_tasks)", 150_000),
+    ],
+)
+def test_a_long_shuffled_chain_takes_few_passes(
+    spark, tmp_path, long_chain, job, sweeps, aggregate, expected
+):
+    data_dir = plan(tmp_path, list(zip(long_chain, long_chain[1:])), blocked=long_chain[:1])
+    assert summary_in_few_passes(spark, job, data_dir, sweeps, aggregate) == (expected,)
+
+
+def test_a_long_shuffled_ring_with_shortcuts_takes_few_passes(spark, tmp_path, long_chain):
+    ring = long_chain[10:]
+    links = [*zip(long_chain, long_chain[1:]), *zip(ring[::3], ring[2::3]), (ring[-1], ring[0])]
+    job, data_dir = dependencies.dependency_cycles, plan(tmp_path, links, [])
+    found = summary_in_few_passes(spark, job, data_dir, 2, "count(*)", "max(cycle_id)")
+    assert found == (len(ring), min(ring))
 
 
 @pytest.mark.usefixtures("split_everything")

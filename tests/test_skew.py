@@ -27,19 +27,20 @@ def test_no_key_is_heavy_in_small_data(timeline):
 
 @pytest.mark.usefixtures("split_everything")
 def test_heavy_keys_include_null(timeline):
-    heavy = heavy_keys(timeline, "key")
-    assert_rows(timeline.where(heavy).select("key").distinct(), [(None,), (1,)])
-    assert timeline.where(~heavy).count() == 200
+    light, heavy = heavy_keys(timeline, "key").split(timeline)
+    assert_rows(heavy.select("key").distinct(), [(None,), (1,)])
+    assert light.count() == 200
 
 
 @pytest.mark.usefixtures("split_everything")
-def test_too_many_heavy_keys_to_list_makes_all_heavy(spark):
-    rows = spark.range(30_001).selectExpr("id div 20 AS key")
-    assert rows.where(heavy_keys(rows, "key")).count() == 30_001
+def test_thousands_of_heavy_keys_are_all_split_and_no_light_one_is(spark):
+    rows = spark.range(80_000).selectExpr("if(id < 75000, id div 30, id) AS key")
+    pieces = heavy_keys(rows, "key").with_pieces(rows).distinct()
+    assert_rows(pieces, [(key, 3) for key in range(2500)] + [(n, 1) for n in range(75_000, 80_000)])
 
 
-@pytest.mark.parametrize("heavy", [None, "key IS NULL", "true"])
-def test_a_scan_sees_across_blocks(timeline, heavy):
+@pytest.mark.parametrize("limit", [1000, 200, 1])
+def test_a_scan_sees_across_blocks(timeline, limit):
     looks = {
         "before": ordered.previous(F.col("rare")),
         "after": ordered.following(F.col("row_id")),
@@ -55,8 +56,8 @@ def test_a_scan_sees_across_blocks(timeline, heavy):
             expected.append((*row, seen[-1] if seen else None, after, sum(seen)))
 
     with_copies = timeline.union(timeline.where("day = 2"))
-    scanned = ordered.scan(with_copies, "key", ["day", "row_id"], looks, heavy and F.expr(heavy))
-    assert_rows(scanned, expected)
+    heavy = heavy_keys(timeline, "key", limit)
+    assert_rows(ordered.scan(with_copies, "key", ["day", "row_id"], looks, heavy), expected)
 
 
 @pytest.mark.usefixtures("split_everything")
@@ -67,7 +68,7 @@ def test_a_salted_join_equals_a_plain_one(timeline):
 
 
 @pytest.mark.usefixtures("split_everything")
-def test_a_salted_left_join_keeps_the_heavy_keys_that_it_cannot_list(spark):
+def test_a_salted_left_join_keeps_heavy_keys_without_details(spark):
     rows = spark.range(30_000).selectExpr("id div 20 AS key", "id")
     details = spark.range(0, 1500, 2).selectExpr("id AS key", "-id AS detail")
     plain = rows.join(details, "key", "left").collect()
