@@ -27,7 +27,8 @@ def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> Data
     """
     vocabulary = load_vocabulary(tokenizer_file)
     encoder = TextEncoder(vocabulary, Speculator(vocabulary))
-    return derive(docs, text_of(text_col), lambda text: [encoder(text).to_lists()], "ids array<int>")
+    texts = text_of(text_col)
+    return derive(docs, texts, lambda batch: [encoder(batch).to_lists()], "ids array<int>")
 
 
 def decode(rows: DataFrame, tokenizer_file: str, ids_col: str = "ids") -> DataFrame:
@@ -93,7 +94,7 @@ class Speculator:
         return Ragged(tokens, words.offsets).where(chosen)
 
     def _longest_matches(self, words: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """The longest token from every place and where it ends, in one step per level of the trie."""
+        """The longest token from every place and where it ends, in one step per trie level."""
         symbols, is_boundary = words.values, np.append(words.firsts, True)
         begins = np.arange(len(symbols))
         tokens, ends = symbols.copy(), begins + 1

@@ -67,7 +67,8 @@ def compare_members(
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """Each ``id`` at an end of a link (``src``, ``dst``) with its smallest connected id."""
-    roots = checkpoint(connected_components(links.withColumn("region", F.lit(0))).toDF("id", "root"))
+    joined = connected_components(links.withColumn("region", F.lit(0)))
+    roots = checkpoint(joined.toDF("id", "root"))
     smallest = checkpoint(roots.groupBy("root").agg(F.min("id").alias("component_id")))
     return salted_join(roots, smallest, "root", spread_by="id").drop("root")
 

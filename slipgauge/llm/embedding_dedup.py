@@ -90,7 +90,7 @@ def _fit(points: DataFrame, threshold: float, recall: float, sample_rows: int) -
 def _neighbours(
     points: DataFrame, quantiser: Quantiser, threshold: float, block_rows: int
 ) -> DataFrame:
-    """Rows of an ``id``, a part of its number of ``links``, and a ``root`` that it is connected to."""
+    """Rows of an ``id``, a part of its number of ``links``, and a ``root`` connected to it."""
 
     def encode(vectors: pa.Array) -> list[pa.Array]:
         keys = quantiser.keys(_matrix(vectors)).view(np.int32)
@@ -134,7 +134,7 @@ def _rerank(
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
-    """Doubles, padded with zeros. Each row is scaled by a power of two so that squares stay finite."""
+    """Doubles padded with zeros, each row scaled by a power of two so that squares stay finite."""
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(vectors), lengths.max()))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()

@@ -137,7 +137,7 @@ def find_live_copies(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The ``doc_id`` of each arrival whose text is live in the indexed corpus, with its ``copy_of``.
+    """The ``doc_id`` of each arrival whose text is live in the indexed corpus, and ``copy_of``.
 
     That is the largest id there with an equal text. If no arrival hits, the corpus is not read.
     """
@@ -200,5 +200,5 @@ def _with_equal_content(contents: DataFrame, groups: DataFrame) -> DataFrame:
     groups = groups.withColumnRenamed("content", "stored")
     bucketed = salted_join(contents, groups, "text_sha256", spread_by="doc_id")
     # Unlike an equality, this test does not make the whole text part of the shuffle key.
-    same = F.col("content").startswith(F.col("stored")) & F.col("stored").startswith(F.col("content"))
+    same = "startswith(content, stored) AND startswith(stored, content)"
     return bucketed.where(same).drop("content", "stored")

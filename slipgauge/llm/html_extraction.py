@@ -101,7 +101,7 @@ def _is_sequel(home: Element, zone: Element) -> bool:
 
 
 def _heading(before: Stretch, home: Element) -> list[Line]:
-    """The lines from a headline on, if it stands just above the text and not in a box of the site."""
+    """The lines from a headline on, if it is just above the text and not in a box of the site."""
     frame = home.parent or home
     if before.zone is frame or (frame.holds(before.zone) and frame.name != "body"):
         for place, line in enumerate(before.lines):

@@ -146,7 +146,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share 80% of their four-word shingles, and keep the first of each."""
+    """Group documents that share 80% of their four-word shingles, and keep the first of each."""
     return find_near_copies(read_table(spark, data_dir, "documents"), shingle_words=4)
 
 
@@ -169,7 +169,7 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
     docs = read_table(spark, data_dir, "documents")
     docs = docs.withColumn("text_crc32", F.crc32(text_of("text")))
     return assign_shards(docs, shards, carry=["text_crc32"]).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id", "size", "text_crc32", "'bytes' law", "shard", "slot", "int(NULL) grown_shard"
     )
 
 

@@ -134,7 +134,7 @@ def _gram_slots(words: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
 
 
 def _model(languages: list[str], totals: pa.Table) -> LanguageModel:
-    """Smooth each language towards the mean of all, so that a small one gains nothing by its size."""
+    """Smooth each language towards the mean of all, so that none gains by having little text."""
     counts = np.zeros((1 << _SLOT_BITS, len(languages)), np.float32)
     columns = pc.index_in(totals["lang"], pa.array(languages, pa.string())).to_numpy()
     counts[totals["slot"].to_numpy(), columns] = totals["n"].to_numpy()
@@ -171,7 +171,7 @@ def _infer(model: LanguageModel, words: Words, penalty: float) -> tuple[np.ndarr
 def _select(
     odds: np.ndarray, lengths: np.ndarray, single: np.ndarray, penalties: np.ndarray
 ) -> np.ndarray:
-    """The proportions under each text's best set of languages, starting from its ``single`` best."""
+    """The proportions under each text's best set of languages, given its ``single`` best."""
     languages, begins = len(odds), offsets_of(lengths)[:-1]
     best_shares = np.eye(languages, dtype=np.float32)[:, single]
     best = _log_likelihoods(odds, lengths, best_shares)

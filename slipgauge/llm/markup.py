@@ -80,7 +80,7 @@ class Element:
 
 @dataclass(slots=True)
 class Line:
-    """The text of one block, its ``length`` without links, and the box of the layout that it is in."""
+    """The text of one block, its ``length`` without links, and its box in the layout."""
 
     text: str
     length: int

@@ -97,7 +97,7 @@ def pack_documents(
 
 
 def training_sequences(pieces: DataFrame) -> DataFrame:
-    """Join the pieces into a row per ``sequence_id``: its ``ids`` and the ``lengths`` of its pieces."""
+    """A row per ``sequence_id``, with its ``ids`` and the ``lengths`` of its pieces."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "length", "ids")))
     return (
         pieces.groupBy("sequence_id")

@@ -57,7 +57,7 @@ def remove_repeated_passages(
 
     Returns per row ``doc_id``, ``n_bytes``, the removed ``spans`` (``start``, ``end``), the
     ``remainder`` as bytes, and the ``carry`` columns in the struct ``carried``. Matches are judged
-    on the input and never cross documents. With ``whole_characters`` a character that is only partly
+    on the input and never cross documents. With ``whole_characters`` a character that is partly
     covered stays, so that the remainder is valid UTF-8. ``chunk_bytes`` does not affect the result.
 
     A null text is empty, and a long one is read whole. Repeats inside a document stay, as do those
@@ -80,9 +80,9 @@ def remove_repeated_passages(
     result = ", ".join([_RESULT, texts.select("carried").schema.toDDL()]) if carry else _RESULT
     texts = texts.withColumn("task", F.pmod(F.xxhash64("doc_id", "text"), F.lit(steps.chunks)))
     anchors = step(steps.count_anchors, f"{_ADDRESS}, tags binary, counts binary", texts)
-    shared = step(steps.find_shared, f"{_ADDRESS}, tags binary, crowded binary", anchors)
-    snippets = step(steps.cut_snippets, f"{_ADDRESS}, snippets binary, echoes binary", texts, shared)
-    verdicts = step(steps.judge_snippets, f"{_ADDRESS}, verdicts binary", snippets)
+    common = step(steps.find_shared, f"{_ADDRESS}, tags binary, crowded binary", anchors)
+    parts = step(steps.cut_snippets, f"{_ADDRESS}, snippets binary, echoes binary", texts, common)
+    verdicts = step(steps.judge_snippets, f"{_ADDRESS}, verdicts binary", parts)
     spans = F.arrays_zip(F.col("starts").alias("start"), F.col("ends").alias("end"))
     cleaned = step(steps.cut_repeats, result, texts, verdicts)
     return cleaned.withColumn("spans", spans).drop("starts", "ends")
@@ -211,7 +211,8 @@ class _Steps:
         runs = np.repeat(np.arange(len(hashes)), pieces)
         starts = bounds[runs] + ranges(np.zeros_like(pieces), pieces) * self.longest_run
         anchors = mix(hashes[runs]) % (-(-self.chunks // 2) << 32)
-        return starts, np.minimum(bounds[runs + 1] - starts, self.longest_run), anchors.view(np.int64)
+        windows = np.minimum(bounds[runs + 1] - starts, self.longest_run)
+        return starts, windows, anchors.view(np.int64)
 
     def _least_hashes(self, data: np.ndarray) -> np.ndarray:
         """For each window of the bytes, the least hash of a q-gram in it."""

@@ -1,6 +1,6 @@
 """Binary codes for vectors by iterative quantisation (Gong and Lazebnik, 2011).
 
-A code is cut into disjoint keys, one for each table of a multi-index. Two codes that differ in fewer
+A code is cut into disjoint keys, one per table of a multi-index. Two codes that differ in fewer
 bits than there are tables must agree in a whole key, and most that differ in more still do.
 """
 
@@ -20,7 +20,7 @@ _RADIUS_DEVIATIONS = 6
 
 @dataclass(frozen=True)
 class Quantiser:
-    """``planes`` has a column for each bit. Codes further apart than ``radius`` are not compared."""
+    """``planes`` has a column per bit. Codes further apart than ``radius`` are not compared."""
 
     centre: np.ndarray
     planes: np.ndarray

@@ -32,7 +32,7 @@ def sketch(sets: Ragged) -> np.ndarray:
     """A row of registers for each set of 64-bit elements; all zeros for an empty set.
 
     An element emits points at exponential spacings, each to a random register. It stops once it has
-    passed the largest minimum of its set, so a large set costs little more than a point per element.
+    passed the largest minimum of its set, so a large set costs about one point per element.
     """
     minima = np.full((len(sets), REGISTERS), np.iinfo(np.int64).max)
     elements, owners = sets.values, sets.owners
@@ -79,7 +79,7 @@ class JointLikelihood:
         return estimate
 
     def may_reach(self, threshold: float) -> np.ndarray:
-        """False where the sizes forbid the threshold, or the registers speak decisively against it."""
+        """False where the sizes forbid the threshold, or the registers decisively reject it."""
         estimate = self.estimate()
         doubt = self._log_likelihood(estimate) - self._log_likelihood(threshold)
         return (self._most >= threshold) & ((estimate >= threshold) | (doubt < _DECISIVE_LOG_RATIO))

@@ -104,7 +104,7 @@ class Outline:
         return bisect_left(range(self._total + 1), True, key=suffices)
 
     def plan(self, shards: int) -> tuple[list[int], set[Range]]:
-        """The first row of each shard, and the ranges that must be opened before that can be trusted.
+        """The first row of each shard, and the ranges to open before that can be trusted.
 
         Where the least capacity leaves a choice, each cut comes closest to an even share of the
         rest. A purely greedy fill would leave the last shards empty beside a huge group.

@@ -54,7 +54,9 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     return order
 
 
-def least_owners(data: np.ndarray, starts: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
+def least_owners(
+    data: np.ndarray, starts: np.ndarray, owners: np.ndarray, length: int
+) -> np.ndarray:
     """For the string of ``length`` bytes at each start, the least owner of an equal one."""
     if not len(starts):
         return owners

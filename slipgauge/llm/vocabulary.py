@@ -64,7 +64,7 @@ def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _byte_characters() -> list[str]:
-    """The character that stands for each byte in a token: itself if printable, else one from 256."""
+    """The character for each byte in a token: itself if printable, else the next from 256 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     substitutes = iter(range(256, 512))
     return [chr(byte if byte in printable else next(substitutes)) for byte in range(256)]

@@ -51,7 +51,9 @@ def test_a_page_without_an_article_is_empty(page):
     assert article_text(page) == ""
 
 
-@pytest.mark.parametrize("noise", ["<div>", "</p>", "<b><", "<a x='", "<!--", "<p =", "&#1", "&#" + "1" * 5000])
+@pytest.mark.parametrize(
+    "noise", ["<div>", "</p>", "<b><", "<a x='", "<!--", "<p =", "&#1", "&#" + "1" * 5000]
+)
 def test_broken_markup_of_any_length_is_survived(noise):
     page = "<article><h1>Title</h1></article>" + noise * (250_000 // len(noise))
     assert article_text(page) == "Title"

@@ -41,8 +41,9 @@ def test_mixtures_get_their_proportions_and_a_loan_word_is_ignored(spark, sample
     words = defaultdict(list)
     for row in sample.where(jobs.is_held_out()).where("n_chars > 2000").sort("doc_id").collect():
         words[row.lang] += [word for word in row.text.split() if word.isalpha()][50:100]
-    recipes = [{"en": 200}, {"en": 199, "de": 1}, {"fr": 140, "es": 60}, {"de": 100, "en": 60, "es": 40}]
-    texts = [" ".join(w for lang, n in recipe.items() for w in words[lang][:n]) for recipe in recipes]
+    recipes = [{"en": 200}, {"en": 199, "de": 1}]
+    recipes += [{"fr": 140, "es": 60}, {"de": 100, "en": 60, "es": 40}]
+    texts = [" ".join(w for lang, n in mix.items() for w in words[lang][:n]) for mix in recipes]
     found = identify_languages(documents(spark, enumerate(texts)), model).sort("doc_id").collect()
     for row, recipe in zip(found, recipes):
         shares = {lang: n / 200 for lang, n in recipe.items() if n > 1}

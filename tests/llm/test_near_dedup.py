@@ -35,7 +35,7 @@ def by_all_pairs(rows: list[tuple], width: int) -> list[tuple]:
     ]
     components = smallest_connected(sets, links)
     return in_order(
-        (doc_id, len(shingles(text, width)), components.get(doc_id), components.get(doc_id) == doc_id)
+        (doc_id, len(shingles(text, width)), first := components.get(doc_id), first == doc_id)
         for doc_id, text in rows
     )
 
@@ -62,7 +62,7 @@ def test_joint_estimates_centre_on_the_similarity(left, right, common):
 
 @pytest.mark.parametrize("width", [1, 4])
 def test_shingles_are_distinct_and_end_with_their_text(width):
-    texts = ["", " a", "A b\x0bc\x1cd ", "a a a a a a a", "b a", "é É\xa0x y z w", "\n", "a b c d e"]
+    texts = ["", " a", "A b\x0bc\x1cd ", "a " * 7, "b a", "é É\xa0x y z w", "\n", "a b c d e"]
     sets = shingle_sets(pa.array(texts), width)
     for a, b in [*combinations(range(len(texts)), 2), *enumerate(range(len(texts)))]:
         expected = shingles(texts[a], width) & shingles(texts[b], width)
@@ -78,9 +78,12 @@ def test_the_sample_matches_its_sql(spark, sample_dir):
 
 def test_odd_rows_a_noisy_family_a_chain_and_the_exact_threshold(spark, split_everything):
     chance, base, long = random.Random(0), prose(1, 90).split(), prose(2, 400).split()
-    family = [" ".join(w if chance.random() > 0.02 else f"{w}{n}" for w in base) for n in range(150)]
+    family = [
+        " ".join(word if chance.random() > 0.02 else f"{word}{n}" for word in base)
+        for n in range(150)
+    ]
     chain = [" ".join(long[n : n + 100]) for n in range(0, 300, 8)]
-    edge = [" ".join(prose(seed, 104).split()[:n]) for seed, m in [(3, 84), (4, 83)] for n in (m, 104)]
+    edge = [prose(3, 84), prose(3, 104), prose(4, 83), prose(4, 104)]
     texts = family + chain + edge
     rows = [*ODD_ROWS, *zip(chance.sample(range(10, 999), len(texts)), texts)]
     assert in_order(find_near_copies(documents(spark, rows), block_rows=8)) == by_all_pairs(rows, 5)

@@ -54,15 +54,16 @@ def test_odd_rows_come_back_whole_from_the_sequences(spark, tokenizer):
 def test_neighbours_share_their_topic(spark, word_tokenizer):
     rows = [(n, f"{prose(n % 30, 12)} {prose(1000 + n, 20)}") for n in range(300)]
     pieces = pack_documents(documents(spark, rows), word_tokenizer, end_id=2, window=400)
-    order = [row.doc_id for row in pieces.where("start = 0").sort("sequence_id", "offset").collect()]
+    openings = pieces.where("start = 0").sort("sequence_id", "offset")
+    order = [row.doc_id for row in openings.collect()]
     assert sum(a % 30 == b % 30 for a, b in zip(order, order[1:])) > 0.7 * len(order)
 
 
 def test_a_flood_of_copies_is_spread_alike_for_any_partitioning(spark, word_tokenizer):
     rows = [(n, prose(n if n % 3 == 0 else 1, 100)) for n in range(300)]
     one, many = (
-        pack_documents(documents(spark, rows, n), word_tokenizer, 2, 512, shard_tokens=8000).collect()
-        for n in (1, 7)
+        pack_documents(docs, word_tokenizer, end_id=2, window=512, shard_tokens=8000).collect()
+        for docs in (documents(spark, rows, 1), documents(spark, rows, 7))
     )
     assert in_order(one) == in_order(many)
     shards = Counter()

@@ -41,7 +41,9 @@ def cleaned(spark, rows, **options) -> list[tuple]:
 
 
 @settings(deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"ab", b"\xff", b"a" * 23]), min_size=1).map(b"".join))
+@given(
+    st.lists(st.sampled_from([b"\0", b"a", b"ab", b"\xff", b"a" * 23]), min_size=1).map(b"".join)
+)
 def test_suffixes_come_out_sorted(data):
     order = suffix_array(np.frombuffer(data, np.uint8), len(data))
     assert order.tolist() == sorted(range(len(data)), key=lambda start: data[start:])

@@ -45,9 +45,9 @@ def test_planted_cases_go_at_their_stage(spark, sample_texts, tmp_path, shipped,
 
     pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()
     stages = [Warehouse(spark, f"{tmp_path}/out").read(name) for name, _ in corpus_pipeline.STAGES]
+    kept = [1, 2, 3, 3, 4, 5, 6, 7, None], [2, 3, 4, 5, 6, 7], [2, 3, 5, 6, 7], [2, 3, 5, 6]
     assert [in_order(stage.select("doc_id")) for stage in stages[:-1]] == [
-        [(doc_id,) for doc_id in kept]
-        for kept in ([1, 2, 3, 3, 4, 5, 6, 7, None], [2, 3, 4, 5, 6, 7], [2, 3, 5, 6, 7], [2, 3, 5, 6])
+        [(doc_id,) for doc_id in ids] for ids in kept
     ]
     given = spark.read.parquet(f"{tmp_path}/documents.parquet")
     assert all(stage.dtypes == given.dtypes for stage in stages[:-1])
