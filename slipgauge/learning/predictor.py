@@ -9,18 +9,15 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from slipgauge.operators.tables import stack
 from slipgauge.session import checkpoint
 
-# Inputs are hashed into this many slots. No vocabulary is collected, and new values need none.
-_FEATURE_SLOTS = 1024
-
 # For the area under the ROC curve, probabilities that agree in this many places count as tied.
 _RANKED_PLACES = 4
 
@@ -32,6 +29,10 @@ class Predictor:
     Text inputs are categories. Numeric inputs should be of about unit size, because one ``ridge``
     penalty applies to all coefficients; it counts for that many examples, and so fades as the
     data grow while still keeping rare categories in check. Null inputs contribute nothing.
+
+    Categories are hashed, so no vocabulary is collected and new values need none. There are
+    ``slots_per_category`` slots for each one seen in training, so whatever their number, only
+    about one in that many shares its slot. Each numeric input has a coefficient of its own.
     """
 
     name: str
@@ -40,6 +41,7 @@ class Predictor:
     output: str
     binary: bool
     ridge: float
+    slots_per_category: int = 64
 
     def pool(self, examples: DataFrame) -> DataFrame:
         """The labelled examples, with equal ones merged into one row of that ``weight``."""
@@ -48,26 +50,42 @@ class Predictor:
         return checkpoint(groups.agg(F.count("*").cast("double").alias("weight")))
 
     def fit(self, pooled: DataFrame) -> PipelineModel:
-        """Learn from the pooled examples that are not held out."""
-        # Half an example of either outcome, without inputs, keeps the fit defined on any data.
-        outcomes = pooled.sparkSession.range(0, 2, numPartitions=1)
-        prior = outcomes.selectExpr("id AS label", "0.5D AS weight")
-        training = stack([pooled.where("NOT held_out"), prior])
-        regression = (LogisticRegression if self.binary else LinearRegression)(
-            weightCol="weight",
-            regParam=self.ridge / training.agg(F.sum("weight")).first()[0],
-            standardization=False,
-            tol=1e-4,
-        )
-        hasher = FeatureHasher(
-            inputCols=list(self.inputs), outputCol="features", numFeatures=_FEATURE_SLOTS
-        )
-        return Pipeline(stages=[hasher, regression]).fit(training)
+        """Learn from the pooled examples that are not held out.
+
+        With no examples, or only one outcome among them, the model is a constant: that outcome or,
+        for a probability, its share after allowing half a case either way.
+        """
+        training = pooled.where("NOT held_out").fillna(0, self.inputs)
+        numbers = [n for n in self.inputs if isinstance(pooled.schema[n].dataType, NumericType)]
+        categories = [name for name in self.inputs if name not in numbers]
+        examples, lowest, highest, *distinct = training.agg(
+            F.sum("weight"),
+            F.min("label"),
+            F.max("label"),
+            *map(F.approx_count_distinct, categories),
+        ).first()
+        if lowest == highest:
+            examples, outcome = examples or 0, float(lowest or 0)
+            constant = (examples * outcome + 0.5) / (examples + 1) if self.binary else outcome
+            statement = f"SELECT *, double({constant}) AS prediction FROM __THIS__"
+            return PipelineModel([SQLTransformer(statement=statement)])
+
+        slots = self.slots_per_category * max(sum(distinct), 1)
+        settings = {"regParam": self.ridge / examples, "standardization": False, "tol": 1e-4}
+        regression = LogisticRegression() if self.binary else LinearRegression(solver="l-bfgs")
+        stages = [
+            FeatureHasher(inputCols=categories, outputCol="hashed", numFeatures=slots),
+            VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features"),
+            regression.setParams(weightCol="weight", **settings),
+        ]
+        return Pipeline(stages=stages).fit(training)
 
     def predict(self, model: PipelineModel, examples: DataFrame) -> DataFrame:
         """Add the ``output`` column: the probability of a 1, or the predicted value."""
-        estimate = vector_to_array(F.col("probability"))[1] if self.binary else F.col("prediction")
-        return model.transform(examples).select(*examples.columns, estimate.alias(self.output))
+        judged = model.transform(examples.fillna(0, self.inputs))
+        has_odds = "probability" in judged.columns
+        estimate = vector_to_array(F.col("probability"))[1] if has_odds else F.col("prediction")
+        return judged.select(*examples.columns, estimate.alias(self.output))
 
     def assess(self, model: PipelineModel, pooled: DataFrame) -> DataFrame:
         """The model's quality on the pooled examples, in one row per value of ``held_out``."""

@@ -66,6 +66,6 @@ def _k_means(
         for segment in np.unique(members):
             moved[segment] = np.average(places, axis=0, weights=weights * (members == segment))
         if np.array_equal(moved, means):
-            break
+            return members, nearest
         means = moved
-    return members, nearest
+    raise ArithmeticError(f"The segments did not settle in {_MOST_ITERATIONS} iterations.")

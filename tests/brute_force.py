@@ -5,10 +5,12 @@ from __future__ import annotations
 import csv
 import io
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
+from fractions import Fraction
 
 from slipgauge import schemas
 from slipgauge.schemas import Table
@@ -78,8 +80,10 @@ def winners(data_dir: str, table: Table) -> dict[int, Record]:
 
 
 def corrected_inputs(data_dir: str) -> dict[str, list[dict]]:
-    """The keyed inputs with all deliveries applied."""
-    corrected = {}
+    """The six inputs with all deliveries applied."""
+    links = schemas.DEPENDENCIES
+    added = [r.row for r in delivered_records(data_dir) if r.table is links and r.row]
+    corrected = {links.name: read_rows(data_dir, links) + added}
     for table in schemas.KEYED_INPUTS:
         rows = {row[table.key]: row for row in read_rows(data_dir, table)}
         rows |= {key: record.row for key, record in winners(data_dir, table).items()}
@@ -87,6 +91,44 @@ def corrected_inputs(data_dir: str) -> dict[str, list[dict]]:
     return corrected
 
 
+# The cuts of the final formula, highest first, and the points from each of them and below all.
+_BANDS = {
+    "actual_delay_days": ("96 66 40 20", (100, 75, 50, 25, 10)),
+    "blocked_pct": ("14.4 12.6 11.8 9", (100, 70, 40, 20, 5)),
+    "work_stop_days": ("80 74 62 54", (100, 70, 40, 20, 5)),
+    "open_issues": ("33 30 27 23", (100, 70, 40, 20, 5)),
+}
+
+
+def points_and_delays(data_dir: str) -> dict[int, dict]:
+    """Per project, the points of each component and, under ``days``, the delay."""
+
+    def count(table: Table, column: str, code: str) -> Counter:
+        rows = read_rows(data_dir, table, table.key, "project_id", column)
+        return Counter({r[table.key]: r["project_id"] for r in rows if r[column] == code}.values())
+
+    def points(value, cuts: str, outcomes: tuple) -> int:
+        return outcomes[sum(value is None or value < Fraction(cut) for cut in cuts.split())]
+
+    columns = ("update_id", "update_date", "task_id", "project_id", "status_flag")
+    reports = read_rows(data_dir, schemas.UPDATES, *columns)
+    reports.sort(key=lambda report: (report["update_date"] or date.min, report["update_id"]))
+    latest = {report["task_id"]: report for report in reports}.values()
+    blocked = Counter(row["project_id"] for row in latest if row["status_flag"] == "Blocked")
+    tasks = Counter(task["project_id"] for task in read_rows(data_dir, schemas.TASKS, "project_id"))
+    stops = count(schemas.WEATHER, "work_stop_flag", "Y")
+    issues = count(schemas.ISSUES, "issue_status", "Open")
+    found = {}
+    for project in read_rows(data_dir, schemas.PROJECTS):
+        key = project["project_id"]
+        ends = project["revised_end_date"], project["planned_end_date"]
+        days = (ends[0] - ends[1]).days if all(ends) else None
+        share = Fraction(100 * blocked[key], tasks[key]) if tasks[key] else None
+        values = dict(zip(_BANDS, (days, share, stops[key], issues[key])))
+        found[key] = {name: points(values[name], *_BANDS[name]) for name in _BANDS} | {"days": days}
+    return found
+
+
 def critical_path(tasks: list[dict], dependencies: list[dict]) -> list[tuple]:
     """The textbook forward and backward passes, a layer of tasks at a time."""
     project = {task["task_id"]: task["project_id"] for task in tasks}

@@ -60,8 +60,9 @@ def write_folder(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
-def read_rows(data_dir: str, table: Table) -> list[dict]:
-    return pq.read_table(f"{data_dir}/{table.name}.parquet").to_pylist()
+def read_rows(data_dir: str, table: Table, *columns: str) -> list[dict]:
+    path = f"{data_dir}/{table.name}.parquet"
+    return pq.read_table(path, columns=list(columns) or None).to_pylist()
 
 
 def query(data_dir: str, sql: str) -> pa.Table:

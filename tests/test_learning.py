@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from slipgauge import Portfolio
 from slipgauge.learning import examples, regressions, segments
+from slipgauge.learning.predictor import Predictor
 from slipgauge.learning.stored import predict_stored, train_and_publish
 from slipgauge.plans import models
 from slipgauge.schemas import INPUTS, WEATHER
+from tests.brute_force import points_and_delays
 from tests.support import assert_rows, defined, frame, query
 
 LABELS = {
@@ -50,17 +52,6 @@ def recorded(warehouse, predictor):
     return warehouse.read(f"{predictor.name}Quality").where("held_out").first()
 
 
-def points_and_delays(data_dir):
-    """Per project, the points of each component and, under ``days``, the delay."""
-    projects = {}
-    for line in defined(data_dir, "risk_breakdown"):
-        project = projects.setdefault(line["project_id"], {})
-        project[line["component"]] = line["points"]
-        if line["component"] == "actual_delay_days":
-            project["days"] = line["metric_value"]
-    return projects
-
-
 @pytest.mark.parametrize("folder", ["messy_dir", "empty_dir"])
 @pytest.mark.parametrize("job", LABELS)
 def test_every_case_gets_its_label_and_a_finite_estimate(spark, request, job, folder):
@@ -75,6 +66,34 @@ def test_without_training_cases_the_odds_are_even(spark, messy_dir):
     assert all(0.2 < row.probability < 0.8 for row in predictions.collect())
 
 
+def fitted(cases, ridge):
+    predictor = Predictor("Days", ("firm", "size"), "days", "estimate", binary=False, ridge=ridge)
+    return predictor.predict(predictor.fit(predictor.pool(cases)), cases).toPandas()
+
+
+@pytest.mark.parametrize("days", ["100", "99 + 2 * id"])
+def test_a_fit_sees_nothing_but_its_examples(spark, days):
+    cases = spark.range(2).selectExpr("false held_out", "'a' firm", "0D size", f"{days} days")
+    assert list(fitted(cases, ridge=10).estimate) == pytest.approx([100, 100])
+
+
+def test_thousands_of_categories_stay_apart(spark):
+    cases = spark.range(8000).selectExpr(
+        "false AS held_out",
+        "string(id div 2) AS firm",
+        "double(id % 2) AS size",
+        "pmod(hash(id div 2), 100) + 7 * (id % 2) AS days",
+    )
+    found = fitted(cases, ridge=1e-3)
+    assert ((found.estimate - found.days).abs() < 1).mean() > 0.97
+
+
+def test_segments_that_do_not_settle_are_an_error(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(segments, "_MOST_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        models.project_risk_segments(spark, messy_dir)
+
+
 def test_project_delay_quality(spark, large_dir, warehouse):
     labels, estimates = labelled(models.project_delay_model(spark, large_dir, warehouse.root), True)
     area = area_under_roc(labels, estimates)
