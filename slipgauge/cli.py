@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, go from CSV inputs to exports, or rescore."""
+"""The command line: list the jobs, run one, go from CSV inputs to exports, rescore or query."""
 
 from __future__ import annotations
 
@@ -30,7 +30,13 @@ def rescore(spark: SparkSession, output_dir: str, model_file: str) -> DataFrame:
     return project_risk_summary(publishing.rescore_stored(Warehouse(spark, output_dir), model))
 
 
-_COMMANDS = {"run_from_csv": publishing.run_from_csv, "rescore": rescore, **JOBS}
+def query(spark: SparkSession, warehouse_dir: str, sql: str) -> DataFrame:
+    """Answer a SQL query on the tables and views of a stored build, without its inputs."""
+    publishing.publish_views(Warehouse(spark, warehouse_dir))
+    return spark.sql(sql)
+
+
+_COMMANDS = {"run_from_csv": publishing.run_from_csv, "rescore": rescore, "query": query, **JOBS}
 
 
 def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:

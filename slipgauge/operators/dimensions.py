@@ -14,6 +14,7 @@ from slipgauge.operators.ordered import surrogate_keys
 from slipgauge.operators.rollups import gives_delay_reason
 from slipgauge.operators.scoring import delay_days
 from slipgauge.operators.tables import conform_schema, stack
+from slipgauge.sources.portfolio import Portfolio
 
 
 def dim_projects(projects: DataFrame) -> DataFrame:
@@ -72,3 +73,16 @@ def dim_date(dated: Iterable[DataFrame]) -> DataFrame:
             (F.weekday(day) + 1).alias("iso_weekday"),
         )
     )
+
+
+def portfolio_calendar(portfolio: Portfolio) -> DataFrame:
+    """The days that the dates of the plans and the logs span."""
+    return dim_date(
+        [
+            portfolio.projects.select("start_date", "planned_end_date", "revised_end_date"),
+            portfolio.tasks.select("planned_start_date", "planned_end_date"),
+            portfolio.updates.select("update_date", "actual_start_date"),
+            portfolio.issues.select("reported_date"),
+            portfolio.weather.select("weather_date"),
+        ]
+    )

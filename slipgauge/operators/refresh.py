@@ -67,23 +67,51 @@ def _count_changes(portfolio: Portfolio, delivered: Mapping[Table, DataFrame]) -
     return _add_counts(after, before.withColumns({name: -F.col(name) for name in RISK_COUNTS}))
 
 
-def monthly_load_summary(merged: DataFrame, delivered: DataFrame, updates: DataFrame) -> DataFrame:
-    """Per month of the merged progress fact: its rows, and how many were inserted and replaced."""
-    ids = broadcast_if_few(delivered.select("update_id"))
-    logged = updates.join(ids, "update_id", "left_semi").selectExpr("update_id", "true AS logged")
-    arrivals = delivered.join(logged.distinct(), "update_id", "left").selectExpr(
-        "update_date", "int(logged IS NULL) AS inserted_rows", "int(logged) AS replaced_rows"
+def reports_on_tasks(updates: DataFrame, named: DataFrame) -> DataFrame:
+    """All reports on the tasks that the rows of ``named`` name; no task counts as one task."""
+    tasks = broadcast_if_few(checkpoint(named.select("task_id").distinct()))
+    return join_null_safe(updates, tasks, ["task_id"], "left_semi")
+
+
+def only_projects(portfolio: Portfolio, projects: DataFrame) -> Portfolio:
+    """As much of a portfolio as it takes to measure the projects with these ids.
+
+    A task's state depends on all its reports, so those that name other projects come along.
+    """
+    projects = broadcast_if_few(projects)
+
+    def open_table(table: Table) -> DataFrame:
+        own = portfolio[table].join(projects, "project_id", "left_semi")
+        return reports_on_tasks(portfolio.updates, own) if table is UPDATES else own
+
+    return Portfolio(open_table)
+
+
+def progress_arrivals(delivered: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each delivered report's id and month, and whether it is ``logged`` in the original input."""
+    count, lowest = delivered.agg(F.count("*"), F.min("update_id")).first()
+    ids = broadcast_if_few(delivered.select("update_id"), at_most=count)
+    recent = updates.where(F.col("update_id") >= F.lit(lowest))
+    logged = recent.join(ids, "update_id", "left_semi").selectExpr("update_id", "true AS logged")
+    dated = delivered.select("update_id", F.trunc("update_date", "month").alias("month_start"))
+    return dated.join(logged.distinct(), "update_id", "left").fillna(False)
+
+
+def monthly_counts(progress: DataFrame) -> DataFrame:
+    """Per month of a progress fact, all its rows and those that are completed and delayed."""
+    return progress.groupBy(F.trunc("update_date", "month").alias("month_start")).agg(
+        F.count("*").alias("row_count"),
+        F.sum("is_completed").alias("completed_rows"),
+        F.sum("is_delayed").alias("delayed_rows"),
     )
-    stored = merged.selectExpr(
-        "update_date",
-        "1 AS row_count",
-        "is_completed AS completed_rows",
-        "is_delayed AS delayed_rows",
+
+
+def monthly_load_summary(months: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The ``monthly_counts``, with how many ``progress_arrivals`` were new or replacements."""
+    loaded = arrivals.groupBy("month_start").agg(
+        F.count_if(~F.col("logged")).alias("inserted_rows"),
+        F.count_if("logged").alias("replaced_rows"),
     )
     counts = ("row_count", "inserted_rows", "replaced_rows", "completed_rows", "delayed_rows")
-    return (
-        stack([stored, arrivals])
-        .groupBy(F.trunc("update_date", "month").alias("month_start"))
-        .agg(*(F.sum(name).alias(name) for name in counts))
-        .fillna(0)
-    )
+    joined = join_null_safe(months, loaded, ["month_start"], "left")
+    return joined.select("month_start", *counts).fillna(0)

@@ -64,10 +64,12 @@ def key_violations(rows: DataFrame, key: str) -> DataFrame:
 
 
 def is_unique_id(rows: DataFrame, key: str) -> bool:
-    """Whether a column of whole numbers is never null or repeated.
+    """Whether a column of whole numbers or dates is never null or repeated.
 
     Neighbouring ids are packed into 64-bit masks, so dense ids shuffle at a fraction of their size.
     """
+    if rows.schema[key].dataType == DATE:
+        rows = rows.withColumn(key, F.unix_date(key))
     masks = rows.groupBy(F.shiftright(key, 6)).agg(
         F.count("*").alias("row_count"),
         F.expr(f"bit_count(bit_or(shiftleft(1L, int({key} & 63))))").alias("id_count"),

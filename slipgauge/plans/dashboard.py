@@ -1,23 +1,26 @@
-"""Jobs that feed the dashboard pages."""
+"""Jobs that feed the dashboard pages.
+
+Those on projects alone also take a warehouse as ``data_dir``, and then read its project fact.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slipgauge.operators import dashboard, facts, measures
-from slipgauge.operators.scoring import risk_metrics, scored_projects
+from slipgauge.publishing import scored_projects_in
 from slipgauge.session import checkpoint
 from slipgauge.sources.portfolio import Portfolio
 
 
 def executive_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the portfolio's size, value, mean risk, mean delay and projects per category."""
-    return dashboard.executive_overview(scored_projects(Portfolio.from_parquet(spark, data_dir)))
+    return dashboard.executive_overview(scored_projects_in(spark, data_dir))
 
 
 def portfolio_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pre-aggregate risk for every combination of the state, project type and client filters."""
-    return dashboard.portfolio_drilldown(scored_projects(Portfolio.from_parquet(spark, data_dir)))
+    return dashboard.portfolio_drilldown(scored_projects_in(spark, data_dir))
 
 
 def delay_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,13 +36,13 @@ def contractor_delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_delay_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how closely the risk score follows the delay in days."""
-    scored = scored_projects(Portfolio.from_parquet(spark, data_dir))
+    scored = scored_projects_in(spark, data_dir)
     return dashboard.risk_delay_correlation(scored)
 
 
 def risk_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each project's score by what its four components contribute."""
-    return dashboard.risk_breakdown(risk_metrics(Portfolio.from_parquet(spark, data_dir)))
+    return dashboard.risk_breakdown(scored_projects_in(spark, data_dir))
 
 
 def task_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +63,7 @@ def weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
     """List high-risk projects with their main cause, flagging those reported as on track."""
-    return dashboard.early_warning(scored_projects(Portfolio.from_parquet(spark, data_dir)))
+    return dashboard.early_warning(scored_projects_in(spark, data_dir))
 
 
 def dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,39 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slipgauge.schemas import INPUTS, UPDATES
-from slipgauge.session import map_concurrently
 from slipgauge.sources import deliveries
+from slipgauge.sources.ledger import Ledger
 from slipgauge.sources.portfolio import Portfolio
 from slipgauge.sources.warehouse import Warehouse
 
-LEDGER = "ImportedFiles"
-QUARANTINE = "ImportQuarantine"
-
 
 def csv_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the files not loaded yet into ``delivered_<input>`` tables, and report on every file.
-
-    A load adds one numbered part to each table, and enters its files in the ledger last. After a
-    stop, the next load has the same number and replaces the part, so no file is loaded twice.
-    """
-    warehouse = Warehouse(spark, output_dir)
-    files = deliveries.files_for(Portfolio.from_parquet(spark, data_dir).deliveries)
-    load = 0
-    if ledger := warehouse.current(LEDGER):
-        load = len(ledger.parts)
-        files = files.join(warehouse.read(LEDGER), "file_id", "left_anti")
-        if files.isEmpty():
-            return warehouse.read(LEDGER)
-
-    records = deliveries.read_records(files)
-    outputs = {f"delivered_{t.name}": deliveries.accepted_rows(records, t) for t in INPUTS}
-    outputs[QUARANTINE] = deliveries.rejected_records(records)
-
-    def add(name: str, rows: DataFrame) -> DataFrame:
-        return warehouse.write(name, rows, part=load, replacing=[load])
-
-    map_concurrently(spark, lambda name: add(name, outputs[name]), outputs)
-    return add(LEDGER, deliveries.file_summary(files, records))
+    """Load the files not loaded yet into ``delivered_<input>`` tables, and report on every file."""
+    files = Portfolio.from_parquet(spark, data_dir).deliveries
+    return Ledger(Warehouse(spark, output_dir)).load(files, INPUTS)
 
 
 def csv_import_progress_rows(

@@ -1,60 +1,60 @@
 """Jobs that bring stored tables up to date with revisions and delivered corrections.
 
 Each can be stopped at any point and run again: a table changes in one step, and merging the same
-changes a second time leaves it as it is.
+changes a second time leaves it as it is. A delivered file is parsed only once, and its rejected
+records go to ``ImportQuarantine``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from slipgauge.operators import dimensions, facts, refresh, revisions, rollups
-from slipgauge.operators.tables import upsert
-from slipgauge.publishing import stored_table
+from slipgauge import codes, publishing, refreshing
+from slipgauge.functions.dates import month_number
+from slipgauge.operators import dimensions, refresh, revisions, rollups
+from slipgauge.operators.skew import salted_join
+from slipgauge.operators.tables import latest_per_key, upsert
 from slipgauge.schemas import (
     DIM_PROJECTS,
-    FACT_ISSUES,
+    FACT_PROJECT_METRICS,
     FACT_TASK_PROGRESS,
     ISSUES,
     KEYED_INPUTS,
+    REVISIONS,
     UPDATES,
-    Table,
 )
-from slipgauge.session import checkpoint, map_concurrently
-from slipgauge.sources import deliveries
-from slipgauge.sources.files import fingerprint
-from slipgauge.sources.merging import merge_by_month
-from slipgauge.sources.portfolio import Portfolio, parquet_path
+from slipgauge.session import checkpoint, map_concurrently, run_concurrently
+from slipgauge.sources.deliveries import DELIVERY_ORDER
+from slipgauge.sources.ledger import Ledger
+from slipgauge.sources.merging import merge_into
+from slipgauge.sources.portfolio import Portfolio
 from slipgauge.sources.warehouse import Warehouse
 
 EXTRACT_COUNTS = "ExtractRiskCounts"
 RISK_SCORES = "RiskScores"
+PROGRESS_MONTHS = "ProgressMonths"
+PROGRESS_ARRIVALS = "ProgressArrivals"
 
 
-def _corrections(
-    portfolio: Portfolio, warehouse: Warehouse, tables: Sequence[Table], quarantine: str
-) -> list[DataFrame]:
-    """For each table, its last delivered row per key. Bad records go to the quarantine table."""
-    records = deliveries.read_records(portfolio.deliveries, tables)
-    warehouse.write(quarantine, deliveries.rejected_records(records))
-    return map_concurrently(
-        warehouse.spark, lambda table: checkpoint(deliveries.winning_rows(records, table)), tables
-    )
+def _open(
+    spark: SparkSession, data_dir: str, output_dir: str | None
+) -> tuple[Portfolio, Warehouse]:
+    return Portfolio.from_parquet(spark, data_dir, strict=True), Warehouse(spark, output_dir)
 
 
 def merge_project_revisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Upsert each project's newest revision into the project dimension, and tell what it did."""
-    portfolio, warehouse = Portfolio.from_parquet(spark, data_dir), Warehouse(spark, output_dir)
+    portfolio, warehouse = _open(spark, data_dir, output_dir)
     newest = checkpoint(revisions.newest_revisions(portfolio.revisions))
-    stored = stored_table(portfolio, warehouse, DIM_PROJECTS)
-    merged = upsert(stored, dimensions.dim_projects(newest), ["project_id"])
+    merged = publishing.stored_table(portfolio, warehouse, DIM_PROJECTS)
+    if warehouse.basis(DIM_PROJECTS.name).get(REVISIONS.name) != portfolio.extract(REVISIONS):
+        basis = {REVISIONS.name: portfolio.extract(REVISIONS)}
+        merged = merge_into(warehouse, DIM_PROJECTS, dimensions.dim_projects(newest), basis)
     return (
-        warehouse.store(DIM_PROJECTS, merged)
-        .select(
+        merged.select(
             "project_id",
             "project_name",
             "contractor_name",
@@ -79,11 +79,11 @@ def merge_issue_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Upsert delivered issues into the issue fact, and return it with each row's source file."""
-    portfolio, warehouse = Portfolio.from_parquet(spark, data_dir), Warehouse(spark, output_dir)
-    stored_table(portfolio, warehouse, FACT_ISSUES)
-    (delivered,) = _corrections(portfolio, warehouse, [ISSUES], "IssueQuarantine")
-    merged = merge_by_month(warehouse, FACT_ISSUES, facts.describe_issues(delivered))
-    return merged.join(delivered.select("issue_id", "file_id"), "issue_id", "left")
+    portfolio, warehouse = _open(spark, data_dir, output_dir)
+    merged = refreshing.merge_deliveries(portfolio, warehouse, ISSUES)
+    origins = Ledger(warehouse).rows(ISSUES).select("issue_id", *DELIVERY_ORDER)
+    files = latest_per_key(origins, ["issue_id"], DELIVERY_ORDER).select("issue_id", "file_id")
+    return merged.join(files, "issue_id", "left")
 
 
 def incremental_progress_load(
@@ -94,11 +94,38 @@ def incremental_progress_load(
     Returns a summary of each month. A delivered report counts as replaced if the progress log has
     its id, and as inserted if not.
     """
-    portfolio, warehouse = Portfolio.from_parquet(spark, data_dir), Warehouse(spark, output_dir)
-    stored_table(portfolio, warehouse, FACT_TASK_PROGRESS)
-    (delivered,) = _corrections(portfolio, warehouse, [UPDATES], "ProgressQuarantine")
-    merged = merge_by_month(warehouse, FACT_TASK_PROGRESS, facts.describe_progress(delivered))
-    return refresh.monthly_load_summary(merged, delivered, portfolio.updates)
+    portfolio, warehouse = _open(spark, data_dir, output_dir)
+    refreshing.merge_deliveries(portfolio, warehouse, UPDATES)
+    summaries = [lambda: _progress_months(warehouse), lambda: _arrivals(portfolio, warehouse)]
+    return refresh.monthly_load_summary(*run_concurrently(spark, *summaries))
+
+
+def _progress_months(warehouse: Warehouse) -> DataFrame:
+    """The stored counts per month, after recounting the months that were rewritten since."""
+    parts = warehouse.current(FACT_TASK_PROGRESS.name).parts
+    counted = warehouse.basis(PROGRESS_MONTHS)
+    stale = [int(month) for month in parts | counted if parts.get(month) != counted.get(month)]
+    if counted and not stale:
+        return warehouse.read(PROGRESS_MONTHS)
+    months = refresh.monthly_counts(warehouse.read(FACT_TASK_PROGRESS.name, stale))
+    if counted:
+        sound = ~month_number("month_start").isin(stale)
+        months = months.union(warehouse.read(PROGRESS_MONTHS).where(sound))
+    return warehouse.write(PROGRESS_MONTHS, months, basis=parts)
+
+
+def _arrivals(portfolio: Portfolio, warehouse: Warehouse) -> DataFrame:
+    """The stored list of delivered reports, after entering the loads that it lacks."""
+    ledger, extract = Ledger(warehouse), portfolio.extract(UPDATES)
+    is_current = warehouse.is_labelled(PROGRESS_ARRIVALS, extract)
+    entered = warehouse.basis(PROGRESS_ARRIVALS)[UPDATES.name] if is_current else 0
+    if entered == ledger.loads(UPDATES):
+        return warehouse.read(PROGRESS_ARRIVALS)
+    arrivals = refresh.progress_arrivals(ledger.winners(UPDATES, entered), portfolio.updates)
+    if entered:
+        arrivals = upsert(warehouse.read(PROGRESS_ARRIVALS), checkpoint(arrivals), ["update_id"])
+    basis = {UPDATES.name: ledger.loads(UPDATES)}
+    return warehouse.write(PROGRESS_ARRIVALS, arrivals, label=extract, basis=basis)
 
 
 def refresh_risk_scores(
@@ -107,10 +134,11 @@ def refresh_risk_scores(
     """Rescore the projects that delivered files affect, and show each project's old and new score.
 
     The logs are counted in full only once per extract of the inputs. After that a refresh works
-    from the stored counts and from the rows that the deliveries touch.
+    from the stored counts and from the rows that the deliveries touch. If the warehouse holds a
+    project fact, its star schema is refreshed as well, so that the reports show the same scores.
     """
-    portfolio, warehouse = Portfolio.from_parquet(spark, data_dir), Warehouse(spark, output_dir)
-    extract = fingerprint(spark, [parquet_path(data_dir, table) for table in KEYED_INPUTS])
+    portfolio, warehouse = _open(spark, data_dir, output_dir)
+    ledger, extract = Ledger(warehouse), portfolio.extract(*KEYED_INPUTS)
     if not warehouse.is_labelled(EXTRACT_COUNTS, extract):
         logs = (portfolio.tasks, portfolio.updates, portfolio.issues, portfolio.weather)
         warehouse.write(EXTRACT_COUNTS, rollups.risk_counts(*logs), label=extract)
@@ -119,9 +147,49 @@ def refresh_risk_scores(
     if not warehouse.is_labelled(RISK_SCORES, extract):
         warehouse.write(RISK_SCORES, original, label=extract)
 
-    corrections = _corrections(portfolio, warehouse, KEYED_INPUTS, "RefreshQuarantine")
-    rescored = refresh.rescore_affected(portfolio, dict(zip(KEYED_INPUTS, corrections)), counts)
-    merged = upsert(warehouse.read(RISK_SCORES), checkpoint(rescored), ["project_id"])
-    refreshed = warehouse.write(RISK_SCORES, merged, key="project_id", label=extract)
+    ledger.load(portfolio.deliveries, KEYED_INPUTS)
+    loads = {table.name: ledger.loads(table) for table in KEYED_INPUTS}
+    if warehouse.basis(RISK_SCORES) != loads:
+        winners = dict(zip(KEYED_INPUTS, map_concurrently(spark, ledger.winners, KEYED_INPUTS)))
+        rescored = checkpoint(refresh.rescore_affected(portfolio, winners, counts))
+        # A project that only a superseded delivery touched returns to its original score.
+        merged = upsert(original, rescored, ["project_id"])
+        warehouse.write(RISK_SCORES, merged, key="project_id", label=extract, basis=loads)
+    if warehouse.current(FACT_PROJECT_METRICS.name):
+        refreshing.refresh_star(portfolio, warehouse)
+        publishing.publish_views(warehouse)
     old = original.toDF("project_id", "old_score", "old_category")
-    return old.join(refreshed, "project_id", "right")
+    return old.join(warehouse.read(RISK_SCORES), "project_id", "right")
+
+
+def refresh_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Carry the deliveries for all six inputs through the star schema to its views and exports.
+
+    Returns the project fact, each project with its traffic light, the mean risk of its contractor
+    and of its city, and its number of blocked critical tasks, all as the views now give them.
+    """
+    portfolio, warehouse = _open(spark, data_dir, output_dir)
+    star = refreshing.refresh_star(portfolio, warehouse)
+    views = publishing.publish_views(warehouse)
+    versions = " ".join(warehouse.current(name).folder for name in star)
+    publishing.export_all(warehouse, star | views, label=versions)
+
+    report = fact = star[FACT_PROJECT_METRICS.name]
+    peers = {
+        "contractor_avg_risk": ("vw_ContractorPerformance", F.array("contractor_name")),
+        "location_avg_risk": ("vw_LocationRisk", F.array("state", "city")),
+    }
+    for name, (view, group) in peers.items():
+        means = views[view].select(group, "avg_risk_score").toDF("peers", name)
+        report, sizes = report.withColumn("peers", group), fact.withColumn("peers", group)
+        report = salted_join(report, means, "peers", spread_by="project_id", like=sizes)
+    blocked = views["vw_CriticalPathRisk"].where(F.col("risk_level") == codes.CRITICAL_RISK)
+    lights = views["vw_ProjectRiskSummary"].select("project_id", "risk_indicator")
+    return (
+        report.join(lights, "project_id")
+        .join(rollups.count_per_project(critical_risk_tasks=blocked), "project_id", "left")
+        .fillna(0, "critical_risk_tasks")
+        .select(*fact.columns, "risk_indicator", *peers, "critical_risk_tasks")
+    )

@@ -1,38 +1,41 @@
-"""The management reports, computed straight from the inputs."""
+"""The management reports.
+
+Those on projects alone also take a warehouse as ``data_dir``, and then read its project fact.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slipgauge.operators import facts, reports
-from slipgauge.operators.scoring import scored_projects
 from slipgauge.operators.tables import preview, without_copies
+from slipgauge.publishing import scored_projects_in
 from slipgauge.sources.portfolio import Portfolio
 
 
 def project_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all projects by risk, each with a traffic light. This is the main report."""
-    return reports.project_risk_summary(scored_projects(Portfolio.from_parquet(spark, data_dir)))
+    return reports.project_risk_summary(scored_projects_in(spark, data_dir))
 
 
 def top_risk_projects(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """List the riskiest projects, ten by default."""
-    return reports.top_risk_projects(scored_projects(Portfolio.from_parquet(spark, data_dir)), k)
+    return reports.top_risk_projects(scored_projects_in(spark, data_dir), k)
 
 
 def risk_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each project's four metrics beside its score."""
-    return reports.risk_scorecard(scored_projects(Portfolio.from_parquet(spark, data_dir)))
+    return reports.risk_scorecard(scored_projects_in(spark, data_dir))
 
 
 def contractor_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare contractors by their mean delay, mean risk and delayed projects."""
-    return reports.contractor_performance(scored_projects(Portfolio.from_parquet(spark, data_dir)))
+    return reports.contractor_performance(scored_projects_in(spark, data_dir))
 
 
 def location_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare cities by their mean risk, mean delay and high-risk projects."""
-    return reports.location_risk(scored_projects(Portfolio.from_parquet(spark, data_dir)))
+    return reports.location_risk(scored_projects_in(spark, data_dir))
 
 
 def critical_path_risk(spark: SparkSession, data_dir: str) -> DataFrame:

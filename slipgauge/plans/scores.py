@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slipgauge.operators import reports
 from slipgauge.operators.scoring import candidate_metrics, score, scored_projects
+from slipgauge.publishing import scored_projects_in
 from slipgauge.risk_model import MODEL_V1, MODEL_V2
 from slipgauge.sources.portfolio import Portfolio
 
@@ -36,9 +37,9 @@ def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the size and the spread of scores of each risk category."""
-    return reports.risk_category_stats(scored_projects(Portfolio.from_parquet(spark, data_dir)))
+    return reports.risk_category_stats(scored_projects_in(spark, data_dir))
 
 
 def risk_score_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of the scale from 0 to 100 the scores use."""
-    return reports.risk_score_range(scored_projects(Portfolio.from_parquet(spark, data_dir)))
+    return reports.risk_score_range(scored_projects_in(spark, data_dir))

@@ -1,11 +1,16 @@
-"""Jobs that build, store, publish and export the star schema."""
+"""Jobs that build, store, publish and export the star schema.
+
+The jobs named after a table, and ``build_star_schema``, start afresh from the inputs. The others
+keep what is stored, with all corrections, unless the inputs themselves have been replaced.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slipgauge import publishing, schemas
+from slipgauge import publishing, refreshing, schemas
 from slipgauge.operators import dimensions, facts
+from slipgauge.operators.calendar import daily_activity
 from slipgauge.operators.tables import table_row_counts
 from slipgauge.risk_model import MODEL_V1, MODEL_V2
 from slipgauge.schemas import Table
@@ -13,6 +18,8 @@ from slipgauge.sources.csv_folders import csv_ingest
 from slipgauge.sources.portfolio import Portfolio
 from slipgauge.sources.warehouse import Warehouse
 
+FIRST_FORMULA_FACT = "FirstFormulaProjectMetrics"
+
 
 def _inputs(spark: SparkSession, data_dir: str) -> Portfolio:
     """Inputs whose columns are checked, so that a missing one is never published as nulls."""
@@ -42,16 +49,7 @@ def dim_delay_reasons(
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every calendar day that the model's dates span, for slicing reports by time."""
-    portfolio = Portfolio.from_parquet(spark, data_dir)
-    return dimensions.dim_date(
-        [
-            portfolio.projects.select("start_date", "planned_end_date", "revised_end_date"),
-            portfolio.tasks.select("planned_start_date", "planned_end_date"),
-            portfolio.updates.select("update_date", "actual_start_date"),
-            portfolio.issues.select("reported_date"),
-            portfolio.weather.select("weather_date"),
-        ]
-    )
+    return dimensions.portfolio_calendar(Portfolio.from_parquet(spark, data_dir))
 
 
 def fact_task_progress(
@@ -93,14 +91,36 @@ def publish_report_views(
 ) -> DataFrame:
     """Make the star tables and the four reports queryable in SQL, and count each report's rows."""
     warehouse = Warehouse(spark, output_dir)
-    publishing.build_star(_inputs(spark, data_dir), warehouse)
+    refreshing.current_star(_inputs(spark, data_dir), warehouse)
     return table_row_counts(publishing.publish_views(warehouse)).toDF("view_name", "row_count")
 
 
+def serve_stored_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer the four reports from the stored build. The inputs are read only if there is none."""
+    warehouse = Warehouse(spark, output_dir)
+    if not all(warehouse.current(table.name) for table in schemas.STAR_TABLES):
+        refreshing.current_star(_inputs(spark, data_dir), warehouse)
+    return publishing.serve_reports(spark, warehouse.root)
+
+
+def publish_calendar_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add the date dimension to the model, and show progress, issues and stoppages day by day."""
+    warehouse = Warehouse(spark, output_dir)
+    star = refreshing.current_star(_inputs(spark, data_dir), warehouse)
+    dated = (schemas.FACT_TASK_PROGRESS, schemas.FACT_ISSUES, schemas.FACT_WEATHER_IMPACT)
+    days = daily_activity(refreshing.store_calendar(warehouse), *(star[t.name] for t in dated))
+    publishing.publish_views(warehouse)
+    return days
+
+
 def export_star_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the star tables and reports as CSV, and return the largest export as read back."""
     warehouse = Warehouse(spark, output_dir)
-    star = publishing.build_star(_inputs(spark, data_dir), warehouse)
+    star = refreshing.current_star(_inputs(spark, data_dir), warehouse)
     folder = publishing.export_all(warehouse, star | publishing.publish_views(warehouse))
     largest = schemas.FACT_TASK_PROGRESS
     return csv_ingest(spark, f"{folder}/{largest.name.lower()}", largest)
@@ -109,11 +129,20 @@ def export_star_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
 def rescore_project_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Move the stored project fact from the first formula to the final one; show both scores."""
-    warehouse = Warehouse(spark, output_dir)
-    first = facts.fact_project_metrics(_inputs(spark, data_dir), MODEL_V1)
-    before = warehouse.store(schemas.FACT_PROJECT_METRICS, first)
+    """Move the stored project fact from the first formula to the final one; show both scores.
+
+    The fact under the first formula is computed once per extract and kept beside the live one, so
+    a rerun neither repeats a rollup nor shows readers the old scores again.
+    """
+    portfolio, warehouse = _inputs(spark, data_dir), Warehouse(spark, output_dir)
+    extract = portfolio.extract(*schemas.INPUTS)
+    if not warehouse.is_labelled(FIRST_FORMULA_FACT, extract):
+        first = facts.fact_project_metrics(portfolio, MODEL_V1)
+        warehouse.write(FIRST_FORMULA_FACT, first, label=extract)
+    before = warehouse.read(FIRST_FORMULA_FACT)
+    if not warehouse.is_labelled(schemas.FACT_PROJECT_METRICS.name, extract):
+        warehouse.store(schemas.FACT_PROJECT_METRICS, before, extract)
     after = publishing.rescore_stored(warehouse, MODEL_V2)
     verdict = ("project_id", "risk_score", "risk_category")
     old = before.select(*verdict).toDF("project_id", "old_score", "old_category")
-    return old.join(after.select(*verdict), "project_id")
+    return old.join(after.select(*verdict), "project_id", "right")

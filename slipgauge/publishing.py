@@ -1,19 +1,20 @@
 """The stages that turn the six inputs into stored tables, views and exports.
 
 A stage that is given a ``label`` skips whatever is already published under that label, which is
-how a stopped run resumes.
+how a stopped run resumes. A star table is labelled with the extract of the inputs behind it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slipgauge import schemas
 from slipgauge.operators import dimensions, facts, reports, scoring
-from slipgauge.operators.tables import table_row_counts
+from slipgauge.operators.tables import stack, table_row_counts
 from slipgauge.risk_model import RiskModel
 from slipgauge.schemas import FACT_PROJECT_METRICS, Table
 from slipgauge.session import map_concurrently
@@ -25,25 +26,34 @@ from slipgauge.sources.warehouse import Version, Warehouse
 EXPORTS = "exports"
 INPUT_ROW_COUNTS = "InputRowCounts"
 
-_BUILDERS: dict[Table, Callable[[Portfolio], DataFrame]] = {
-    schemas.DIM_PROJECTS: lambda inputs: dimensions.dim_projects(inputs.projects),
-    schemas.DIM_TASKS: lambda inputs: dimensions.dim_tasks(inputs.tasks),
-    schemas.DIM_DELAY_REASONS: lambda inputs: dimensions.dim_delay_reasons(inputs.updates),
-    schemas.FACT_PROJECT_METRICS: facts.fact_project_metrics,
-    schemas.FACT_TASK_PROGRESS: lambda inputs: facts.fact_task_progress(inputs.updates),
-    schemas.FACT_ISSUES: lambda inputs: facts.fact_issues(inputs.issues),
-    schemas.FACT_WEATHER_IMPACT: lambda inputs: facts.fact_weather_impact(inputs.weather),
+# The input behind each star table but the project fact, which draws on all six.
+_BUILDERS: dict[Table, tuple[Table, Callable[[DataFrame], DataFrame]]] = {
+    schemas.DIM_PROJECTS: (schemas.PROJECTS, dimensions.dim_projects),
+    schemas.DIM_TASKS: (schemas.TASKS, dimensions.dim_tasks),
+    schemas.DIM_DELAY_REASONS: (schemas.UPDATES, dimensions.dim_delay_reasons),
+    schemas.FACT_TASK_PROGRESS: (schemas.UPDATES, facts.fact_task_progress),
+    schemas.FACT_ISSUES: (schemas.ISSUES, facts.fact_issues),
+    schemas.FACT_WEATHER_IMPACT: (schemas.WEATHER, facts.fact_weather_impact),
 }
 
 
+def _extract_behind(portfolio: Portfolio, table: Table) -> str | None:
+    sources = schemas.INPUTS if table is FACT_PROJECT_METRICS else _BUILDERS[table][:1]
+    return portfolio.extract(*sources)
+
+
 def build_table(portfolio: Portfolio, warehouse: Warehouse, table: Table) -> DataFrame:
-    """Build one star table, check its key and publish it."""
-    return warehouse.store(table, _BUILDERS[table](portfolio))
+    """Build one star table from the inputs alone, check its key and publish it."""
+    label = _extract_behind(portfolio, table)
+    if table is FACT_PROJECT_METRICS:
+        return warehouse.store(table, facts.fact_project_metrics(portfolio), label)
+    source, build = _BUILDERS[table]
+    return warehouse.store(table, build(portfolio[source]), label)
 
 
 def stored_table(portfolio: Portfolio, warehouse: Warehouse, table: Table) -> DataFrame:
-    """A star table as the warehouse has it; it is built first if it is not there yet."""
-    if warehouse.current(table.name):
+    """A star table with all that was merged into it; built only if absent or of another extract."""
+    if warehouse.is_labelled(table.name, _extract_behind(portfolio, table)):
         return warehouse.read(table.name)
     return build_table(portfolio, warehouse, table)
 
@@ -65,12 +75,25 @@ def write_tables(
 
 
 def build_star(
-    portfolio: Portfolio, warehouse: Warehouse, label: str | None = None
+    portfolio: Portfolio, warehouse: Warehouse, keep_stored: bool = False
 ) -> dict[str, DataFrame]:
-    """Build and publish the three dimensions and four facts."""
-    return write_tables(
-        warehouse, schemas.STAR_TABLES, lambda table: _BUILDERS[table](portfolio), label
-    )
+    """Publish the three dimensions and four facts, or only those that ``stored_table`` would."""
+    build = partial(stored_table if keep_stored else build_table, portfolio, warehouse)
+    built = map_concurrently(warehouse.spark, build, schemas.STAR_TABLES)
+    return {table.name: rows for table, rows in zip(schemas.STAR_TABLES, built)}
+
+
+def read_star(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The seven stored tables by name. A missing one raises ``InputError``."""
+    return {table.name: warehouse.read(table.name) for table in schemas.STAR_TABLES}
+
+
+def scored_projects_in(spark: SparkSession, folder: str) -> DataFrame:
+    """The project fact as it stands, if the folder is a warehouse; else scores from its inputs."""
+    warehouse = Warehouse(spark, folder)
+    if warehouse.current(FACT_PROJECT_METRICS.name):
+        return scoring.with_derived_metrics(warehouse.read(FACT_PROJECT_METRICS.name))
+    return scoring.scored_projects(Portfolio.from_parquet(spark, folder))
 
 
 def project_reports(project_fact: DataFrame) -> dict[str, DataFrame]:
@@ -89,8 +112,13 @@ def register_views(frames: Mapping[str, DataFrame]) -> None:
 
 
 def publish_views(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Register the stored star tables and the four reports, and return the reports as queried."""
-    star = {table.name: warehouse.read(table.name) for table in schemas.STAR_TABLES}
+    """Register the stored star tables and the four reports, and return the reports as queried.
+
+    This needs nothing but the warehouse, so it opens a build in any session.
+    """
+    star = read_star(warehouse)
+    if warehouse.current(schemas.DIM_DATE.name):
+        star[schemas.DIM_DATE.name] = warehouse.read(schemas.DIM_DATE.name)
     views = project_reports(star[FACT_PROJECT_METRICS.name])
     views["vw_CriticalPathRisk"] = reports.critical_path_risk(
         star[schemas.DIM_TASKS.name], star[schemas.FACT_TASK_PROGRESS.name]
@@ -99,6 +127,12 @@ def publish_views(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {name: warehouse.spark.table(name) for name in views}
 
 
+def serve_reports(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Open a stored build without its inputs, and give every row of its four reports by name."""
+    views = publish_views(Warehouse(spark, warehouse_dir))
+    return stack(spark.sql(f"SELECT '{name}' AS view_name, * FROM {name}") for name in views)
+
+
 def export_all(
     warehouse: Warehouse, frames: Mapping[str, DataFrame], label: str | None = None
 ) -> str:
@@ -122,7 +156,8 @@ def export_all(
 def rescore_stored(warehouse: Warehouse, model: RiskModel) -> DataFrame:
     """Publish the project fact with another model's scores, and point its views at the result."""
     rescored = scoring.rescore(warehouse.read(FACT_PROJECT_METRICS.name), model)
-    stored = warehouse.store(FACT_PROJECT_METRICS, rescored)
+    before = warehouse.current(FACT_PROJECT_METRICS.name)
+    stored = warehouse.store(FACT_PROJECT_METRICS, rescored, before.label, before.basis)
     register_views({FACT_PROJECT_METRICS.name: stored, **project_reports(stored)})
     return stored
 
@@ -143,7 +178,7 @@ def run_from_csv(spark: SparkSession, input_dir: str, output_dir: str | None = N
     inputs = write_tables(warehouse, paths, dict(zip(paths, opened)).get, label)
     if not warehouse.is_labelled(INPUT_ROW_COUNTS, label):
         warehouse.write(INPUT_ROW_COUNTS, table_row_counts(inputs), label=label)
-    star = build_star(Portfolio.from_frames(inputs), warehouse, label)
+    star = build_star(Portfolio.from_frames(inputs, label), warehouse, keep_stored=True)
     views = publish_views(warehouse)
     export_all(warehouse, star | views, label)
     return views["vw_ProjectRiskSummary"]

@@ -221,6 +221,19 @@ DIM_DELAY_REASONS = Table(
     key="reason_id",
 )
 
+DIM_DATE = Table(
+    "DimDate",
+    {
+        "calendar_date": DATE,
+        "year": INT,
+        "quarter": INT,
+        "month": INT,
+        "day": INT,
+        "iso_weekday": INT,
+    },
+    key="calendar_date",
+)
+
 # What the project fact measures from tasks, progress reports, issues, weather and dependencies.
 PROJECT_MEASURES = {
     "total_tasks": LONG,

@@ -64,3 +64,8 @@ def map_concurrently(
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Like ``map_concurrently``, for actions of different kinds."""
+    return map_concurrently(spark, lambda action: action(), actions)

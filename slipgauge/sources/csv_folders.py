@@ -40,7 +40,7 @@ def csv_ingest(spark: SparkSession, path: str, table: Table) -> DataFrame:
     of the wrong length or files with different headers fail the read instead of losing data.
     """
     reader = spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
-    text = reader.csv(path, multiLine=not _is_splittable_file(spark, path))
+    text = reader.csv(path, multiLine=not _is_splittable(spark, path))
     renamed = {old: new for old, new in table.aliases.items() if new not in text.columns}
     absent = {name: F.lit(NULL_TEXT) for name in table.optional if name not in text.columns}
     text = text.withColumnsRenamed(renamed).withColumns(absent)
@@ -48,10 +48,8 @@ def csv_ingest(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return text.select(*(_typed(table, name).alias(name) for name in table.columns))
 
 
-def _is_splittable_file(spark: SparkSession, path: str) -> bool:
-    """Whether the path is one file without quoted line breaks, which many tasks can then share."""
-    if not Files(spark, path).is_file(path):
-        return False
+def _is_splittable(spark: SparkSession, path: str) -> bool:
+    """Whether no file at the path has quoted line breaks, so that many tasks can share each."""
     quotes = F.regexp_count("value", F.lit('"'))
     return spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from slipgauge.functions.conditions import first_match, lookup
 from slipgauge.functions.parsing import NULL_TEXT, is_blank, parse
-from slipgauge.operators.tables import latest_per_key
 from slipgauge.schemas import INPUTS, TEXT, Table
 from slipgauge.session import checkpoint
 
@@ -132,11 +131,6 @@ def accepted_rows(records: DataFrame, table: Table) -> DataFrame:
     return accepted.selectExpr(*DELIVERY_ORDER, *typed)
 
 
-def winning_rows(records: DataFrame, table: Table) -> DataFrame:
-    """Per key of the table, the accepted row that was delivered last."""
-    return latest_per_key(accepted_rows(records, table), [table.key], DELIVERY_ORDER)
-
-
 def rejected_records(records: DataFrame) -> DataFrame:
     """The records that cannot be loaded, with what a site office needs to correct them."""
     return records.where("reason IS NOT NULL").select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -16,9 +17,10 @@ class Files:
     """The file system that holds ``root``, as configured in the session."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._system = self._path(root).getFileSystem(settings)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._system = self._path(root).getFileSystem(self._settings)
         self._claimed: set[str] = set()
 
     def exists(self, path: str) -> bool:
@@ -27,6 +29,18 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def parquet_columns(self, table: DataFrame) -> list[str]:
+        """The columns that the first file of a Parquet table really has, without a Spark job."""
+        files = table._jdf.inputFiles()
+        if not len(files):
+            return table.columns
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        stored = reader.readFooter(self._settings, self._path(self._jvm.java.net.URI(files[0])))
+        fields = stored.getFileMetaData().getSchema()
+        names = [fields.getFieldName(place) for place in range(fields.getFieldCount())]
+        partitioned_by = re.findall("/([^/=]+)=", files[0])
+        return [name for name in table.columns if name in map(str.lower, names + partitioned_by)]
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from slipgauge.functions.dates import month_number
 from slipgauge.operators.skew import broadcast_if_few
@@ -21,26 +22,32 @@ def grouped_by_part(rows: DataFrame, part: Column) -> DataFrame:
     return rows.withColumn("_part", part).hint("rebalance", "_part").drop("_part")
 
 
-def merge_by_month(warehouse: Warehouse, table: Table, changes: DataFrame) -> DataFrame:
-    """Upsert one row per key into a table stored by month, and return the merged table.
+def merge_into(warehouse: Warehouse, table: Table, changes: DataFrame, basis: dict) -> DataFrame:
+    """Upsert one row per key into a stored table, add to its ``basis``, and return it as merged.
 
-    A month is rewritten only if one of its rows is added, altered or moved to another month, so
-    merging the same changes again writes nothing. All months are published together.
+    Of a table stored by month, a month is rewritten only if one of its rows is added, altered or
+    moved to another month. All months are published together, and the table keeps its label.
     """
+    stored, changes = warehouse.current(table.name), conform_schema(changes, table)
+    notes = {"label": stored.label, "basis": stored.basis | basis}
+    count, lowest, highest = changes.agg(F.count("*"), F.min(table.key), F.max(table.key)).first()
+    keys = broadcast_if_few(changes.select(table.key), at_most=count)
+    if not table.month_column:
+        staying = warehouse.read(table.name).join(keys, table.key, "left_anti")
+        return warehouse.store(table, staying.unionByName(changes), **notes)
+
+    def old_rows(months: list[int] | None = None) -> DataFrame:
+        rows = warehouse.read(table.name, months)
+        in_range = rows.where(F.col(table.key).between(lowest, highest))
+        return in_range.join(keys, table.key, "left_semi")
+
+    # Finding their months reads two columns, and only of the files whose keys are in that range.
     month = month_number(table.month_column)
-    changes = conform_schema(changes, table)
-    keys = broadcast_if_few(changes.select(table.key))
-
-    # Only the key and date columns are scanned to find the months that hold the old rows.
-    homes = parts_of(warehouse.read(table.name).join(keys, table.key, "left_semi"), month)
-    old_rows = warehouse.read(table.name, homes).join(keys, table.key, "left_semi")
-    both = old_rows.unionByName(changes).groupBy(*table.columns).count()
-    touched = parts_of(both.where("count = 1"), month)
-    if not touched:
-        return warehouse.read(table.name)
-
+    both = old_rows(parts_of(old_rows(), month)).unionByName(changes)
+    touched = parts_of(both.groupBy(*table.columns).count().where("count = 1"), month)
     staying = warehouse.read(table.name, touched).join(keys, table.key, "left_anti")
-    merged = staying.unionByName(grouped_by_part(changes.where(month.isin(touched)), month))
+    arriving = grouped_by_part(changes.where(month.isin(touched)), month)
+    merged = staying.unionByName(arriving).select(*table.columns)
     return warehouse.write(
-        table.name, merged.select(*table.columns), key=table.key, part=month, replacing=touched
+        table.name, merged, key=table.key, part=month, replacing=touched, check_kept=False, **notes
     )

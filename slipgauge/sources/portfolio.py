@@ -6,10 +6,12 @@ from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slipgauge import schemas
 from slipgauge.operators.tables import conform_schema, require_columns
 from slipgauge.schemas import Table
+from slipgauge.sources.files import Files, fingerprint
 
 
 def parquet_path(data_dir: str, table: Table) -> str:
@@ -20,28 +22,45 @@ def parquet_path(data_dir: str, table: Table) -> str:
 class Portfolio:
     """Gives jobs their input tables, wherever these come from."""
 
-    def __init__(self, open_table: Callable[[Table], DataFrame]):
-        self._open = cache(open_table)
+    def __init__(
+        self,
+        open_table: Callable[[Table], DataFrame],
+        identify: Callable[[Table], str] | None = None,
+    ):
+        self._open, self._identify = cache(open_table), identify and cache(identify)
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str, strict: bool = False) -> Portfolio:
         """Tables stored as ``<data_dir>/<table name>.parquet``.
 
-        Columns bind by name. One that the files lack is null or, if ``strict``, an ``InputError``.
+        Columns bind by name. One that the files lack fails any job that reads it or, if ``strict``,
+        raises ``InputError`` as soon as its table is opened.
         """
+        files = Files(spark, str(data_dir))
 
         def open_table(table: Table) -> DataFrame:
-            path = parquet_path(data_dir, table)
+            rows = spark.read.schema(table.schema).parquet(parquet_path(data_dir, table))
+            found = files.parquet_columns(rows)
             if strict:
-                require_columns(spark.read.parquet(path).columns, table)
-            return spark.read.schema(table.schema).parquet(path)
+                require_columns(found, table)
+            failing = {
+                name: F.raise_error(f"{table.name} lacks the column {name}.").cast(kind)
+                for name, kind in table.columns.items()
+                if name not in found
+            }
+            return rows.withColumns(failing) if failing else rows
 
-        return cls(open_table)
+        return cls(open_table, lambda table: fingerprint(spark, [parquet_path(data_dir, table)]))
 
     @classmethod
-    def from_frames(cls, frames: Mapping[str, DataFrame]) -> Portfolio:
-        """Tables given as DataFrames under their table names."""
-        return cls(lambda table: conform_schema(frames[table.name], table))
+    def from_frames(cls, frames: Mapping[str, DataFrame], label: str | None = None) -> Portfolio:
+        """Tables given as DataFrames under their names; ``label`` names this state of them."""
+        identify = (lambda table: label) if label else None
+        return cls(lambda table: conform_schema(frames[table.name], table), identify)
+
+    def extract(self, *tables: Table) -> str | None:
+        """A label that changes whenever one of these tables does; None if that cannot be told."""
+        return self._identify and ", ".join(map(self._identify, tables))
 
     def __getitem__(self, table: Table) -> DataFrame:
         return self._open(table)

@@ -33,12 +33,14 @@ class Version:
 
     ``parts`` maps each part to its folder, relative to the table's. ``label`` is the writer's note
     of what the version was made from, by which a restarted job recognises finished work.
+    ``basis`` notes how much of each feed of changes has been merged into it since.
     """
 
     folder: str
     label: str | None = None
     schema: dict | None = None
     parts: dict[str, str] = field(default_factory=dict)
+    basis: dict = field(default_factory=dict)
 
 
 class Warehouse:
@@ -61,6 +63,11 @@ class Warehouse:
         version = self.current(name) if label else None
         return version is not None and version.label == label
 
+    def basis(self, name: str) -> dict:
+        """The basis of the current version; empty if there is none."""
+        version = self.current(name)
+        return version.basis if version else {}
+
     def location(self, name: str) -> str:
         """The folder of the current version."""
         return self.path(name, self._require(name).folder)
@@ -89,32 +96,38 @@ class Warehouse:
         part: Column | int = 0,
         replacing: Collection[int] | None = None,
         label: str | None = None,
+        basis: dict | None = None,
+        check_kept: bool = True,
     ) -> DataFrame:
         """Publish ``rows`` as the table and return it as stored.
 
         ``part`` is the number of the part that the rows go to, or an expression that gives it per
         row; such rows should come grouped by part, or they make many small files. With
         ``replacing``, only those parts are replaced and the others stay. With ``key``, nothing is
-        published if that column is null or repeated anywhere in the table.
+        published if that column is null or repeated anywhere in the table. A caller who knows that
+        the kept parts hold none of these keys can turn off ``check_kept`` to leave them unread.
         """
         before = self.current(name) if replacing is not None else None
         dropped = {str(number) for number in replacing or ()}
         kept = {p: place for p, place in before.parts.items() if p not in dropped} if before else {}
         folder = self.draft(name)
         written = self._write_parts(name, folder, rows, part)
-        version = Version(folder, label, rows.schema.jsonValue(), kept | written)
+        version = Version(folder, label, rows.schema.jsonValue(), kept | written, basis or {})
         stored = self._rows(name, version)
-        if key and not is_unique_id(stored, key):
-            value, count = key_violations(stored, key).first()
+        checked = stored if check_kept else self._rows(name, version, list(map(int, written)))
+        if key and not is_unique_id(checked, key):
+            value, count = key_violations(checked, key).first()
             raise AuditError(f"{name} was not published: {count} row(s) have {key} = {value}.")
         self.publish(name, version)
         return stored
 
-    def store(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def store(
+        self, table: Table, rows: DataFrame, label: str | None = None, basis: dict | None = None
+    ) -> DataFrame:
         """Publish a declared table with its declared types, key and layout."""
         part = month_number(table.month_column) if table.month_column else 0
         conformed = conform_schema(rows, table)
-        return self.write(table.name, conformed, key=table.key, part=part, label=label)
+        return self.write(table.name, conformed, key=table.key, part=part, label=label, basis=basis)
 
     def superseded(self, name: str, keep: int = 1) -> list[str]:
         """The folders of older versions that none of the newest ``keep`` versions reads from."""

@@ -11,6 +11,7 @@ from slipgauge import schemas
 from slipgauge.plans import imports
 from slipgauge.schemas import DELIVERIES, UPDATES, WEATHER
 from slipgauge.sources import deliveries
+from slipgauge.sources.ledger import LEDGER, QUARANTINE, Ledger
 from tests.brute_force import delivered_records
 from tests.support import assert_rows, frame, read_rows, stopped_before_publishing, write_folder
 
@@ -36,7 +37,7 @@ def assert_loaded_once(warehouse, data_dir):
         accepted = [r for r in records if r.table is table and r.row]
         expected = [(r.received_date, r.file_id, r.record_no, *r.row.values()) for r in accepted]
         assert_rows(warehouse.read(f"delivered_{table.name}"), expected)
-    assert warehouse.read(imports.QUARANTINE).count() == sum(not r.row for r in records)
+    assert warehouse.read(QUARANTINE).count() == sum(not r.row for r in records)
 
 
 def test_import_agrees_with_a_plain_csv_reader(spark, data_dir, warehouse):
@@ -60,7 +61,7 @@ def test_no_file_is_loaded_twice_across_stops_and_reruns(spark, messy_dir, wareh
     files = read_rows(messy_dir, DELIVERIES)
     imports.csv_import(spark, write_folder(tmp_path / "a", import_files=files[:30]), warehouse.root)
     more = write_folder(tmp_path / "b", import_files=files[:60])
-    with stopped_before_publishing(imports.LEDGER):
+    with stopped_before_publishing(LEDGER):
         imports.csv_import(spark, more, warehouse.root)
 
     for _ in range(2):
@@ -117,7 +118,7 @@ def test_quarantine_keeps_the_record_as_sent(spark, record, reason, column):
     assert_rows(rejected, [(0, 1, WEATHER.name, reason, column, record)])
 
 
-def test_later_receipt_beats_greater_file_id(spark):
+def test_later_receipt_beats_greater_file_id(spark, warehouse):
     files = frame(
         spark,
         DELIVERIES,
@@ -125,5 +126,7 @@ def test_later_receipt_beats_greater_file_id(spark):
         (1, WEATHER.name, "2025-04-02", "weather_id,project_id\n5,10\n5,11\n5,bad\n"),
         (2, WEATHER.name, "2025-04-01", "weather_id,project_id\n5,12\n"),
     )
-    winner = deliveries.winning_rows(deliveries.read_records(files), WEATHER)
+    ledger = Ledger(warehouse)
+    ledger.load(files, [WEATHER])
+    winner = ledger.winners(WEATHER)
     assert_rows(winner.select("received_date", "project_id"), [(date(2025, 4, 2), 11)])

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from unittest import mock
 
 import pytest
 
@@ -14,6 +15,8 @@ from slipgauge.schemas import (
     ISSUES,
     UPDATES,
 )
+from slipgauge.sources import deliveries
+from slipgauge.sources.ledger import QUARANTINE
 from tests.brute_force import corrected_inputs, delivered_records, winners
 from tests.messy import messy_tables
 from tests.support import (
@@ -47,7 +50,7 @@ def test_issue_merge(spark, data_dir, warehouse, tmp_path):
     merged = merges.merge_issue_deliveries(spark, data_dir, warehouse.root)
     assert_rows(merged, [(*row.values(), files.get(row["issue_id"])) for row in rows])
     rejected = [r for r in delivered_records(data_dir) if r.table is ISSUES and not r.row]
-    assert warehouse.read("IssueQuarantine").count() == len(rejected)
+    assert warehouse.read(QUARANTINE).count() == len(rejected)
 
 
 def test_progress_load(spark, data_dir, warehouse, tmp_path):
@@ -127,6 +130,64 @@ def test_refresh_follows_a_report_that_moves_to_another_task_and_project(spark,
     assert_rows(scores, [(1, 7, 7), (2, 35.5, 7), (3, 7, 35.5), (4, None, 35.5)])
 
 
+def deliver(data_dir, *files):
+    """Have these files, each an input, a day of April and a text, and no others."""
+    numbered = ((n, table, date(2025, 4, day), text) for n, (table, day, text) in enumerate(files))
+    columns = "file_id source_table received_date csv_text"
+    write_table(data_dir, DELIVERIES, records(columns, *numbered))
+
+
+@pytest.mark.parametrize(
+    "table, header, record",
+    [
+        (UPDATES.name, "update_id,task_id,project_id,status_flag", "{n},{p}0,{p},Blocked"),
+        ("tasks", "task_id,project_id", "{n},{p}"),
+        ("issues_ncr_rfi", "issue_id,project_id,issue_status", "{n},{p},Open"),
+        ("weather_log", "weather_id,project_id,work_stop_flag", "{n},{p},Y"),
+    ],
+)
+def test_a_superseded_delivery_stops_counting(spark, warehouse, tmp_path, table, header, record):
+    data_dir = write_folder(
+        tmp_path / "data",
+        projects=records("project_id", (2,), (3,)),
+        tasks=records("task_id project_id", *((task, task // 10) for task in range(20, 40))),
+        task_progress_updates=records(
+            "update_id task_id project_id status_flag", (1, 21, 2, "Blocked")
+        ),
+    )
+    files, scores = [], []
+    for project in (2, 3):
+        lines = (record.format(n=number, p=project) for number in range(100, 200))
+        files.append((table, project, "\n".join([header, *lines])))
+        deliver(data_dir, *files)
+        refreshed = merges.refresh_risk_scores(spark, data_dir, warehouse.root)
+        assert_rows(refreshed, expected_refresh(data_dir, tmp_path))
+        scores.append(refreshed.where("project_id = 2").first())
+    assert scores[0].risk_score != scores[1].risk_score == scores[1].old_score
+
+
+def test_a_second_run_parses_only_new_files_and_a_late_old_one_loses(spark, warehouse, tmp_path):
+    data_dir, header = write_folder(tmp_path / "data"), "issue_id,issue_status\n"
+    files = [(ISSUES.name, 9, f"{header}1,Closed"), (ISSUES.name, 2, f"{header}1,Open\n2,Open")]
+    with mock.patch.object(deliveries, "read_records", wraps=deliveries.read_records) as parsing:
+        for count in (1, 2, 2):
+            deliver(data_dir, *files[:count])
+            merged = merges.merge_issue_deliveries(spark, data_dir, warehouse.root)
+    assert parsing.call_count == 2
+    assert_rows(parsing.call_args.args[0].select("file_id"), [(1,)])
+    verdicts = merged.select("issue_id", "issue_status", "file_id")
+    assert_rows(verdicts, [(1, "Closed", 0), (2, "Open", 1)])
+
+
+def test_loading_progress_in_steps_gives_the_same_summary(spark, messy_dir, warehouse, tmp_path):
+    data_dir = write_folder(tmp_path / "data", task_progress_updates=read_rows(messy_dir, UPDATES))
+    files = read_rows(messy_dir, DELIVERIES)
+    for arrived in (files[1::2], files):
+        write_table(data_dir, DELIVERIES, arrived)
+        summary = merges.incremental_progress_load(spark, data_dir, warehouse.root)
+    assert_rows(summary, merges.incremental_progress_load(spark, messy_dir).collect())
+
+
 def test_refresh_takes_up_new_deliveries_without_recounting(spark, warehouse, tmp_path):
     tables = messy_tables(seed=2)
     data_dir = write_folder(tmp_path / "data", **tables)

@@ -9,7 +9,8 @@ import pytest
 
 from slipgauge import Portfolio, publishing, schemas
 from slipgauge.errors import AuditError, InputError
-from slipgauge.plans import star
+from slipgauge.operators import facts
+from slipgauge.plans import merges, rollups, scores, star
 from slipgauge.schemas import DEPENDENCIES, UPDATES, WEATHER
 from slipgauge.sources.csv_folders import check_export, csv_export, csv_ingest
 from tests.messy import AWKWARD_TEXTS
@@ -131,6 +132,23 @@ def test_a_column_missing_from_parquet_is_not_published_as_nulls(spark, tmp_path
         star.dim_tasks(spark, str(tmp_path))
 
 
+def test_a_missing_column_fails_just_the_jobs_that_read_it(spark, messy_dir, tmp_path):
+    portfolio = Portfolio.from_parquet(spark, messy_dir)
+    for table in (*schemas.INPUTS, schemas.DELIVERIES):
+        writer = portfolio[table].drop("status_flag", "severity").write
+        folders = ["work_stop_flag"] if table is WEATHER else []
+        writer.partitionBy(folders).parquet(f"{tmp_path}/my data/{table.name}.parquet")
+    data_dir = f"{tmp_path}/my data"
+    assert_as_defined(rollups.task_counts(spark, data_dir), messy_dir, "task_counts")
+    reasons = rollups.delay_reason_counts(spark, data_dir)
+    assert_as_defined(reasons, messy_dir, "delay_reason_counts")
+    assert_as_defined(rollups.weather_counts(spark, data_dir), messy_dir, "weather_counts")
+    with pytest.raises(Exception, match="task_progress_updates lacks the column status_flag"):
+        scores.risk_score_v2(spark, data_dir).collect()
+    with pytest.raises(InputError, match="issues_ncr_rfi lacks .* severity"):
+        merges.merge_issue_deliveries(spark, data_dir)
+
+
 @pytest.mark.parametrize(
     "record, complaint",
     [("1,2,3,soon,Y", "task_dependencies.lag_days .* soon"), ("1,2,3", "MALFORMED")],
@@ -188,3 +206,13 @@ def test_rescoring_changes_only_the_scores_and_the_views_follow(spark, messy_dir
     assert_as_defined(warehouse.read("FactProjectMetrics"), messy_dir, "fact_project_metrics")
     for view in ("vw_ProjectRiskSummary", "vw_ContractorPerformance", "vw_LocationRisk"):
         assert_as_defined(spark.table(view), messy_dir, DEFINITIONS[view])
+
+
+def test_a_second_rescore_needs_no_rollup_and_shows_no_old_score(
+    spark, messy_dir, warehouse, monkeypatch
+):
+    star.rescore_project_metrics(spark, messy_dir, warehouse.root)
+    monkeypatch.delattr(facts, "fact_project_metrics")
+    again = star.rescore_project_metrics(spark, messy_dir, warehouse.root)
+    assert_as_defined(again, messy_dir, "rescore_project_metrics")
+    assert warehouse.current("FactProjectMetrics").folder == "v000003"
