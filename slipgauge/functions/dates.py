@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ REPORT_DATE = date(2025, 3, 31)
 
 @dataclass(frozen=True)
 class Period:
-    """The calendar months from that of ``first`` to that of ``last``."""
+    """The month ends from ``first`` to ``last``. A month that is still running then is left out."""
 
     first: date = HISTORY_START
     last: date = REPORT_DATE
@@ -26,24 +26,30 @@ class Period:
 
     @classmethod
     def ending(cls, last: date, months: int) -> Period:
-        """The given number of months up to that of ``last``."""
-        year, month = divmod(last.year * 12 + last.month - months, 12)
+        """The given number of month ends up to ``last``."""
+        end = _month_end_until(last)
+        year, month = divmod(end.year * 12 + end.month - months, 12)
         return cls(date(year, month + 1, 1), last)
 
     def month_ends(self) -> Column:
-        """An array of the last day of each month."""
+        """An array of the month ends."""
         first, last = F.lit(self.first.replace(day=1)), F.lit(self.last)
-        return F.transform(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")), F.last_day)
+        ends = F.transform(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")), F.last_day)
+        return F.filter(ends, lambda end: end <= last)
 
     def has_seen(self, day: str) -> Column:
-        """Whether a record has a date, and one that is not after the period."""
-        return F.col(day) <= F.last_day(F.lit(self.last))
+        """Whether a record has a date, and one that is not after the last month end."""
+        return F.col(day) <= _month_end_until(self.last)
 
     def first_month_end_from(self, day: str) -> Column:
         """The first month end of the period at which a record of that day is known."""
         return F.last_day(F.greatest(day, F.lit(self.first)))
 
 
+def _month_end_until(day: date) -> date:
+    return (day + timedelta(days=1)).replace(day=1) - timedelta(days=1)
+
+
 def week_start(day: str) -> Column:
     """The Monday on or before the day."""
     return F.date_sub(day, F.weekday(day))

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slipgauge import codes
-from slipgauge.functions.conditions import lookup
+from slipgauge.functions.conditions import first_match
 from slipgauge.functions.parsing import parse
-from slipgauge.operators.tables import key_violations, stack
+from slipgauge.operators.tables import key_violations, stack, without_copies
 from slipgauge.schemas import (
     DATE,
     DEPENDENCIES,
@@ -132,17 +132,20 @@ def missing_value_profile(portfolio: Portfolio) -> DataFrame:
     )
 
 
-def unknown_codes(rows: DataFrame, column: str, known: Iterable[str]) -> DataFrame:
-    """The values that are not known codes, each with the code it equals but for case and spaces."""
-    by_spelling = {code.lower(): code for code in known}
+def likely_code(column: str, known: Sequence[str]) -> Column:
+    """The known code that a value equals but for case and outer spaces; null if there is none."""
     # Unlike ``lower``, this does not fold other alphabets' letters into ASCII ones.
-    spelling = F.translate(F.trim("found_value"), string.ascii_uppercase, string.ascii_lowercase)
+    spelling = F.translate(F.trim(column), string.ascii_uppercase, string.ascii_lowercase)
+    return first_match(((spelling == code.lower(), code) for code in known), None)
+
+
+def unknown_codes(rows: DataFrame, column: str, known: Sequence[str]) -> DataFrame:
+    """The values that are not known codes, each with its likely code."""
     return (
-        rows.where(~F.col(column).isin(*by_spelling.values()))
+        rows.where(~F.col(column).isin(*known))
         .groupBy(F.col(column).alias("found_value"))
         .agg(F.count("*").alias("row_count"))
-        .withColumn("likely_code", spelling)
-        .withColumn("likely_code", lookup("likely_code", by_spelling, None))
+        .withColumn("likely_code", likely_code("found_value", known))
     )
 
 
@@ -154,8 +157,10 @@ def unknown_code_audit(portfolio: Portfolio) -> DataFrame:
     )
 
 
-def unreadable_dates(rows: DataFrame, column: str) -> DataFrame:
-    """The non-empty texts in a column that ``clean_dates`` turns into null, with their rows."""
-    texts = rows.groupBy(F.col(column).alias("found_value")).agg(F.count("*").alias("row_count"))
+def unreadable_finish_dates(updates: DataFrame) -> DataFrame:
+    """The reports, each once, whose finish date is neither empty nor a real date."""
     found = F.col("found_value")
-    return texts.where((found != "") & parse(found, DATE).isNull())
+    named = updates.withColumnRenamed("actual_finish_date", "found_value")
+    faulty = named.where((found != "") & parse(found, DATE).isNull())
+    whereabouts = ("task_id", "project_id", "update_date")
+    return without_copies(faulty, "update_id", *whereabouts, "found_value")

@@ -6,11 +6,14 @@ more rows than the calendar has days, however many readings the project has.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slipgauge import codes
 from slipgauge.functions.conditions import flag
+from slipgauge.functions.dates import REPORT_DATE
 from slipgauge.functions.numbers import percent
 from slipgauge.operators.ordered import as_of_join
 from slipgauge.operators.skew import heavy_keys
@@ -108,19 +111,29 @@ def weather_claim_check(updates: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
-def weather_log_gaps(weather: DataFrame) -> DataFrame:
-    """One row per run of days without a reading, between a project's first and last reading."""
-    logged_before = F.lag("day").over(Window.partitionBy("project_id").orderBy("day"))
+def weather_log_gaps(
+    projects: DataFrame, weather: DataFrame, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """One row per run of days without a reading, from a project's start to its end or ``as_of``.
+
+    The end is the revised one, or else the planned one. Without a start, the first reading counts.
+    """
+    last_due = F.least(F.coalesce("revised_end_date", "planned_end_date"), F.lit(as_of))
+    # A mark on the day after the last closes the gap of a log that stops early or does not exist.
+    marks = projects.select("project_id", "start_date", last_due.alias("last_due"))
+    marks = marks.withColumn("day", F.date_add("last_due", 1))
+    site = Window.partitionBy("project_id")
+    after_reading = F.date_add(F.lag("day").over(site.orderBy("day")), 1)
     return (
-        _located(weather)
-        .select("project_id", "day")
-        .distinct()
+        stack([_located(weather).select("project_id", "day").distinct(), marks])
+        .withColumns({name: F.max(name).over(site) for name in ("start_date", "last_due")})
+        .where("last_due IS NOT NULL")
         .select(
             "project_id",
-            F.date_add(logged_before, 1).alias("first_missing"),
-            F.date_sub("day", 1).alias("last_missing"),
-            (F.datediff("day", logged_before) - 1).alias("missing_days"),
+            F.greatest(after_reading, "start_date").alias("first_missing"),
+            F.least(F.date_sub("day", 1), "last_due").alias("last_missing"),
         )
+        .withColumn("missing_days", F.datediff("last_missing", "first_missing") + 1)
         .where("missing_days > 0")
     )
 

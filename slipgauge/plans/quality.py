@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from slipgauge.functions.dates import REPORT_DATE
 from slipgauge.operators import progress, quality, weather
 from slipgauge.operators.tables import table_row_counts
 from slipgauge.schemas import INPUTS
@@ -42,11 +45,11 @@ def progress_log_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def finish_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the finish dates that are not real dates, which the progress fact stores as null."""
-    updates = Portfolio.from_parquet(spark, data_dir).updates
-    return quality.unreadable_dates(updates, "actual_finish_date")
+    """List the reports whose finish date is no real date, so that their sites can correct them."""
+    return quality.unreadable_finish_dates(Portfolio.from_parquet(spark, data_dir).updates)
 
 
-def weather_log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_log_gaps(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Find the days missing from each site's weather log, in which stoppages go uncounted."""
-    return weather.weather_log_gaps(Portfolio.from_parquet(spark, data_dir).weather)
+    portfolio = Portfolio.from_parquet(spark, data_dir)
+    return weather.weather_log_gaps(portfolio.projects, portfolio.weather, as_of)

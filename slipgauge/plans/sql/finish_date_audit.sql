@@ -1,6 +1,7 @@
 -- uses: fact_task_progress
-SELECT logged.actual_finish_date AS found_value, count(*) AS row_count
+SELECT DISTINCT
+    update_id, logged.task_id, logged.project_id, logged.update_date,
+    logged.actual_finish_date AS found_value
 FROM task_progress_updates AS logged
 JOIN fact_task_progress AS cleaned USING (update_id)
 WHERE logged.actual_finish_date <> '' AND cleaned.actual_finish_date IS NULL
-GROUP BY ALL

@@ -20,7 +20,7 @@ def test_options_reach_the_job(spark, messy_dir, tmp_path):
     period = ["--since", "2024-01-15", "--as-of", "2024-03-01"]
     assert main(["monthly_risk_history", "--data-dir", messy_dir, *period, "--parquet", saved]) == 0
     months = {str(row.month_end) for row in spark.read.parquet(saved).collect()}
-    assert months == {"2024-01-31", "2024-02-29", "2024-03-31"}
+    assert months == {"2024-01-31", "2024-02-29"}
 
 
 def test_rescoring_with_a_model_file(spark, messy_dir, warehouse, tmp_path, capsys):
@@ -43,3 +43,10 @@ def test_rescoring_with_a_model_file(spark, messy_dir, warehouse, tmp_path, caps
 def test_a_missing_input_gives_a_message_and_a_failing_status(spark, tmp_path, capsys):
     assert main(["run_from_csv", "--input-dir", str(tmp_path)]) == 1
     assert "The input projects is missing" in capsys.readouterr().err
+
+
+def test_a_stored_build_answers_sql(spark, messy_dir, warehouse, capsys):
+    arguments = ["query", "--warehouse-dir", warehouse.root, "--sql", "FROM vw_LocationRisk"]
+    assert main(arguments) == 1 and "DimProjects has not been published" in capsys.readouterr().err
+    main(["build_star_schema", "--data-dir", messy_dir, "--output-dir", warehouse.root])
+    assert main(arguments) == 0 and "high_risk_projects" in capsys.readouterr().out
