@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from slipgauge.plans import (
     calibration,
+    cleaning,
     dashboard,
     dependencies,
     history,
@@ -28,6 +29,7 @@ from slipgauge.streaming import jobs as streams
 GROUPS = (
     imports,
     quality,
+    cleaning,
     star,
     rollups,
     scores,
