@@ -52,14 +52,7 @@ def stream_risk_scores(
     table = LiveTable(Warehouse(spark, output_dir), "LiveRiskScores", every)
     portfolio = Portfolio.from_parquet(spark, data_dir)
     logs = _open_logs(table, data_dir, UPDATES, ISSUES, WEATHER)
-    return keep_risk_scores(portfolio.projects, portfolio.tasks, *logs, table).selectExpr(
-        "project_id",
-        "blocked_tasks_count AS blocked_tasks",
-        "work_stop_days",
-        "open_issues",
-        "risk_score",
-        "risk_category",
-    )
+    return keep_risk_scores(portfolio.projects, portfolio.tasks, *logs, table)
 
 
 def stream_issue_blockages(

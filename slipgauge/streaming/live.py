@@ -14,9 +14,14 @@ from slipgauge import codes
 from slipgauge.functions.dates import week_start
 from slipgauge.operators import facts, reports, rollups
 from slipgauge.operators.rollups import has_status
+from slipgauge.operators.skew import broadcast_if_few
 from slipgauge.operators.tables import stack, upsert
 from slipgauge.operators.weather import merge_spells, stop_days
-from slipgauge.streaming.runtime import LiveTable, id_part
+from slipgauge.session import checkpoint
+from slipgauge.streaming.runtime import LiveTable
+
+# A task's blocked reports of one week are spread over this many state partitions.
+_REPORT_LANES = 4
 
 
 def keep_progress_fact(updates: DataFrame, table: LiveTable) -> DataFrame:
@@ -25,15 +30,19 @@ def keep_progress_fact(updates: DataFrame, table: LiveTable) -> DataFrame:
 
 
 def keep_critical_path_risk(tasks: DataFrame, updates: DataFrame, table: LiveTable) -> DataFrame:
-    """Hold each task's latest report as state, and regrade the critical tasks that reported."""
-    latest = rollups.latest_reports(updates, *reports.BOARD_REPORT_COLUMNS)
+    """Hold each critical task's latest report as state, and regrade the tasks that reported."""
+    critical = tasks.where(F.col("critical_flag") == codes.YES)
+    critical = checkpoint(critical.select(*reports.BOARD_TASK_COLUMNS))
+    relevant = updates.join(broadcast_if_few(critical.select("task_id")), "task_id", "left_semi")
+    latest = rollups.latest_reports(relevant, *reports.BOARD_REPORT_COLUMNS)
+    board = reports.grade_critical_tasks(critical, latest)
 
     def apply(batch: DataFrame, number: int) -> None:
-        graded = reports.grade_critical_tasks(tasks, batch)
-        table.revise(batch, id_part("task_id"), lambda board: upsert(board, graded, ["task_id"]))
+        part = table.part_by("project_id")
+        table.revise(batch, part, lambda stored: upsert(stored, batch, ["task_id"]))
 
-    table.begin_empty(like=reports.grade_critical_tasks(tasks, latest))
-    return table.follow(latest, apply)
+    table.begin_empty(like=board)
+    return table.follow(board, apply)
 
 
 def keep_weekly_delay_reasons(updates: DataFrame, table: LiveTable) -> DataFrame:
@@ -75,6 +84,7 @@ def keep_issue_blockages(
         .dropna()
         .dropDuplicates(["issue_id"])
         .withColumn("week", F.explode(F.sequence(week_of(raised), week_of(raised + within_days))))
+        .withColumn("lane", F.explode(F.lit(list(range(_REPORT_LANES)))))
     )
     blocked = (
         updates.where(has_status(codes.BLOCKED))
@@ -82,9 +92,10 @@ def keep_issue_blockages(
         .dropna(subset=["task_id", "update_date"])
         .dropDuplicates(["update_id"])
         .withColumn("week", week_of(F.col("update_date")))
+        .withColumn("lane", F.pmod(F.hash("update_id"), F.lit(_REPORT_LANES)))
     )
     alerts = (
-        severe.join(blocked, ["task_id", "week"])
+        severe.join(blocked, ["task_id", "week", "lane"])
         .withColumn("days_after", F.datediff("update_date", raised))
         .where(F.col("days_after").between(0, within_days))
     )
@@ -102,9 +113,12 @@ def keep_work_stop_spells(weather: DataFrame, table: LiveTable) -> DataFrame:
 
     def apply(batch: DataFrame, number: int) -> None:
         def merge(stored: DataFrame) -> DataFrame:
-            return merge_spells(stack([stored.drop("stop_days"), batch.distinct()]))
+            projects = batch.select("project_id").distinct()
+            affected = stored.join(projects, "project_id", "left_semi").drop("stop_days")
+            merged = merge_spells(stack([affected, batch.distinct()]))
+            return stored.join(projects, "project_id", "left_anti").unionByName(merged)
 
-        table.revise(batch, id_part("project_id"), merge)
+        table.revise(batch, table.part_by("project_id"), merge)
 
     table.begin_empty(like=merge_spells(days))
     return table.follow(days, apply)

@@ -18,7 +18,10 @@ from slipgauge.operators import rollups, scoring
 from slipgauge.operators.rollups import RISK_COUNTS, has_status
 from slipgauge.operators.tables import join_null_safe, stack
 from slipgauge.sources.merging import parts_of
-from slipgauge.streaming.runtime import LiveTable, id_part
+from slipgauge.streaming.runtime import LiveTable
+
+# Tasks whose ids differ only in these low bits share a part, as they tend to report together.
+_TASK_RUN_BITS = 10
 
 
 def keep_risk_scores(
@@ -34,10 +37,17 @@ def keep_risk_scores(
     task_states = rollups.latest_reports(updates, "project_id", is_blocked)
     blocked_tasks = LiveTable(table.warehouse, f"{table.name}BlockedTasks")
 
-    table.begin_with(_opening_scores(projects, tasks), id_part("project_id"))
+    table.begin_with(_opening_scores(projects, tasks), table.part_by("project_id"))
     blocked_tasks.begin_empty(like=task_states.select("task_id", "project_id"))
     changes = stack([task_states, _project_totals(issues, weather)])
-    return table.follow(changes, partial(_apply, table, blocked_tasks))
+    return table.follow(changes, partial(_apply, table, blocked_tasks)).selectExpr(
+        "project_id",
+        "blocked_tasks_count AS blocked_tasks",
+        "work_stop_days",
+        "open_issues",
+        "risk_score",
+        "risk_category",
+    )
 
 
 def _opening_scores(projects: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -64,7 +74,8 @@ def _project_totals(issues: DataFrame, weather: DataFrame) -> DataFrame:
 
 def _apply(scores: LiveTable, blocked_tasks: LiveTable, batch: DataFrame, number: int) -> None:
     states = batch.where("blocked IS NOT NULL")
-    reporting, by_task = states.select("task_id"), id_part("task_id")
+    reporting = states.select("task_id")
+    by_task = blocked_tasks.part_by(F.shiftright("task_id", _TASK_RUN_BITS))
     listed = blocked_tasks.read(parts_of(states, by_task))
     was_blocked = join_null_safe(listed, reporting, ["task_id"], "left_semi")
     now_blocked = states.where("blocked").select("task_id", "project_id")
@@ -79,7 +90,7 @@ def _apply(scores: LiveTable, blocked_tasks: LiveTable, batch: DataFrame, number
                 batch.where("totals IS NOT NULL").select("project_id", "totals"),
             ]
         )
-        scores.revise(changes, id_part("project_id"), partial(_rescored, changes), label)
+        scores.revise(changes, scores.part_by("project_id"), partial(_rescored, changes), label)
 
     def relisted(stored: DataFrame) -> DataFrame:
         return join_null_safe(stored, reporting, ["task_id"], "left_anti").union(now_blocked)

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from slipgauge.operators.skew import heavy_keys, shuffle_partitions
+from slipgauge.operators.skew import heavy_keys
+from slipgauge.operators.tables import require_columns
 from slipgauge.schemas import Table
-from slipgauge.sources.files import Files, fingerprint, working_table
+from slipgauge.sources.files import Files, working_table
 from slipgauge.sources.merging import grouped_by_part, parts_of
 from slipgauge.sources.portfolio import parquet_path
 from slipgauge.sources.warehouse import Version, Warehouse
@@ -33,20 +34,13 @@ _STATE_SETTINGS = {
 _BACKLOG_BATCHES = 3
 _MOST_FILES_PER_BATCH = 10_000
 
-# A log that is a single file is cut into about this many, so that each batch is read in parallel.
-_BACKLOG_FILES = 12
-
 # Versions of a live table that are kept for readers who are still busy with them.
 _KEPT_VERSIONS = 10
 
-# A table kept by id has up to this many parts, which take turns at runs of 2 ** 16 ids.
-_ID_PARTS = 1024
-_ID_RUN_BITS = 16
-
-
-def id_part(column: str) -> Column:
-    """The part for an id. Neighbouring ids share one, so a batch of recent ids touches few."""
-    return F.coalesce(F.pmod(F.shiftright(column, _ID_RUN_BITS), _ID_PARTS), F.lit(0))
+# Session setting: the number of parts of a live table kept by id. A batch rewrites only the parts
+# that it changes. A table keeps the number that it was created with.
+LIVE_PARTS = "spark.slipgauge.liveParts"
+_DEFAULT_LIVE_PARTS = "32"
 
 
 def thin_out_copies(stream: DataFrame, key: str) -> DataFrame:
@@ -68,10 +62,6 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the state store settings for the moment in which a starting query copies them."""
     chosen = spark.conf.getAll
     settings = {name: value for name, value in _STATE_SETTINGS.items() if name not in chosen}
-    if spark.sparkContext.master.startswith("local"):
-        # Each shuffle partition gets a database, and one machine gains nothing from hundreds.
-        stores = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        settings["spark.sql.shuffle.partitions"] = str(stores)
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
@@ -79,8 +69,6 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
     finally:
         for name in settings:
             spark.conf.unset(name)
-            if name in chosen:
-                spark.conf.set(name, chosen[name])
 
 
 @dataclass(frozen=True)
@@ -98,16 +86,22 @@ class LiveTable:
     def read(self, parts: list[int] | None = None) -> DataFrame:
         return self.warehouse.read(self.name, parts)
 
+    def part_by(self, key: Column | str) -> Column:
+        """The part of this table that the rows with a key belong to."""
+        return F.pmod(F.hash(key), F.lit(self._layout()["parts"]))
+
     def open_log(self, data_dir: str, log: Table) -> DataFrame:
         """A Parquet log as a stream to feed this table with.
 
-        A folder is streamed where it lies, and files added to it later are picked up. Spark cannot
-        split a file between batches, so a log that is a single file is copied to smaller ones.
+        Files added to a folder later are picked up. A log that is a single file is read once.
         """
         spark, source = self.warehouse.spark, parquet_path(data_dir, log)
-        if Files(spark, source).is_file(source):
-            source = self._cut_up(source, log)
         backlog, per_batch = spark.read.schema(log.schema).parquet(source), _MOST_FILES_PER_BATCH
+        files = Files(spark, source)
+        require_columns(files.parquet_columns(backlog), log)
+        if files.is_file(source):
+            # Spark streams a single file only if it is named by a pattern.
+            source = f"{source[:-1]}[{source[-1]}]"
         if not self.every:
             per_batch = min(per_batch, math.ceil(len(backlog.inputFiles()) / _BACKLOG_BATCHES) or 1)
         reader = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", per_batch)
@@ -118,13 +112,15 @@ class LiveTable:
     def begin_with(self, rows: DataFrame, part: Column) -> None:
         """Store the rows that the table has before any record arrives, unless it exists."""
         if not self.warehouse.current(self.name):
-            self.warehouse.write(self.name, grouped_by_part(rows, part), part=part)
+            grouped = grouped_by_part(rows, part)
+            self.warehouse.write(self.name, grouped, part=part, basis=self._layout())
 
     def begin_empty(self, like: DataFrame) -> None:
         """Publish the table without rows and with the columns of ``like``, unless it exists."""
         if not self.warehouse.current(self.name):
             folder = self.warehouse.draft(self.name)
-            self.warehouse.publish(self.name, Version(folder, schema=like.schema.jsonValue()))
+            empty = Version(folder, schema=like.schema.jsonValue(), basis=self._layout())
+            self.warehouse.publish(self.name, empty)
 
     def append(self, stream: DataFrame) -> DataFrame:
         """Append every row of the stream through Spark's file sink, and return the table."""
@@ -157,20 +153,13 @@ class LiveTable:
         """Replace the parts that ``changes`` fall into by ``merge`` of their stored rows."""
         if touched := parts_of(changes, part):
             merged = grouped_by_part(merge(self.read(touched)), part)
-            self.warehouse.write(self.name, merged, part=part, replacing=touched, label=label)
+            notes = {"label": label, "basis": self._layout()}
+            self.warehouse.write(self.name, merged, part=part, replacing=touched, **notes)
             self.warehouse.discard_own_versions(self.name, _KEPT_VERSIONS)
 
-    def _cut_up(self, file: str, log: Table) -> str:
-        """Copy a new or replaced file. Rows that the stream has seen before count as copies."""
-        spark, name = self.warehouse.spark, f"backlog/{log.name}"
-        extract = fingerprint(spark, [file])
-        if not self.warehouse.is_labelled(name, extract):
-            rows, folder = spark.read.schema(log.schema).parquet(file), self.warehouse.draft(name)
-            per_file = math.ceil(rows.count() / _BACKLOG_FILES)
-            writer = rows.write.option("maxRecordsPerFile", per_file)
-            writer.parquet(self.warehouse.path(name, folder))
-            self.warehouse.publish(name, Version(folder, extract))
-        return self.warehouse.path(name, "v*")
+    def _layout(self) -> dict:
+        parts = int(self.warehouse.spark.conf.get(LIVE_PARTS, _DEFAULT_LIVE_PARTS))
+        return self.warehouse.basis(self.name) or {"parts": parts}
 
     def _run(self, writer: DataStreamWriter) -> DataFrame:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}

@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -70,10 +71,16 @@ def test_shuffled_arrival_with_a_repeated_batch(spark, messy_dir, warehouse, tmp
 
 
 @pytest.mark.parametrize("table", ["LiveRiskScores", "LiveRiskScoresBlockedTasks"])
-def test_scores_survive_a_stop_in_the_middle_of_a_batch(spark, messy_dir, warehouse, table):
+def test_scores_survive_a_stop_in_the_middle_of_a_batch(
+    spark, messy_dir, warehouse, tmp_path, table
+):
+    for master in (PROJECTS, TASKS):
+        write_table(tmp_path, master, read_rows(messy_dir, master))
+    for log, third in product((UPDATES, ISSUES, WEATHER), range(3)):
+        arrive(tmp_path, log, read_rows(messy_dir, log)[third::3])
     with stopped_before_publishing(table, times_allowed=2):
-        jobs.stream_risk_scores(spark, messy_dir, warehouse.root)
-    scores = jobs.stream_risk_scores(spark, messy_dir, warehouse.root)
+        jobs.stream_risk_scores(spark, str(tmp_path), warehouse.root)
+    scores = jobs.stream_risk_scores(spark, str(tmp_path), warehouse.root)
     assert_as_defined(scores, messy_dir, "stream_risk_scores")
     assert len(commits(warehouse, "LiveRiskScores")) == 3
 
@@ -90,12 +97,28 @@ def test_a_late_reading_joins_two_spells(spark, warehouse, tmp_path):
     assert_rows(after(5, 3), [(1, 6, 6), (9, 9, 1)])
 
 
-def test_a_replaced_single_file_is_taken_up(spark, messy_dir, warehouse, tmp_path):
-    reports = read_rows(messy_dir, UPDATES)
-    for extract in (reports[:400], reports):
-        write_table(tmp_path, UPDATES, extract)
-        counts = jobs.stream_weekly_delay_reasons(spark, str(tmp_path), warehouse.root)
-    assert_as_defined(counts, messy_dir, "stream_weekly_delay_reasons")
+@pytest.mark.parametrize(
+    "job", [jobs.stream_critical_path_risk, jobs.stream_risk_scores, jobs.stream_work_stop_spells]
+)
+def test_a_batch_for_one_project_rewrites_one_part(spark, warehouse, tmp_path, job):
+    def run(projects, day):
+        reports = ((1000 * day + n, n, n, date(2024, 1, day), "Blocked") for n in projects)
+        stops = ((1000 * day + n, n, date(2024, 1, day), "Y") for n in projects)
+        columns = "update_id task_id project_id update_date status_flag"
+        arrive(tmp_path, UPDATES, records(columns, *reports))
+        columns = "weather_id project_id weather_date work_stop_flag"
+        arrive(tmp_path, WEATHER, records(columns, *stops))
+        return set(job(spark, str(tmp_path), warehouse.root).inputFiles())
+
+    plan = ((n, n, "YN"[n % 2]) for n in range(200))
+    write_table(tmp_path, PROJECTS, records("project_id", *((n,) for n in range(200))))
+    write_table(tmp_path, TASKS, records("task_id project_id critical_flag", *plan))
+    write_table(tmp_path, ISSUES, [])
+    before, after = run(range(200), day=1), run([8], day=2)
+    assert len(before) > 25 and len(before - after) == 1
+    if job is jobs.stream_critical_path_risk:
+        state = spark.read.format("statestore").load(warehouse.path(TABLES[job], "_stream"))
+        assert state.count() == 100
 
 
 def test_a_run_with_an_interval_goes_on_until_stopped(spark, warehouse, tmp_path):
