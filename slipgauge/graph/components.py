@@ -14,7 +14,7 @@ from slipgauge.session import checkpoint, map_concurrently
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each linked ``node`` with a ``root`` that it shares with exactly the nodes connected to it."""
+    """Each linked ``node`` with a ``root`` shared by exactly the nodes connected to it."""
     top, *lower = contraction(links, walks.join_neighbours)
     roots = top.toDF("node", "root")
     for level in lower:

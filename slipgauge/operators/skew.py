@@ -40,7 +40,8 @@ class HeavyKeys:
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the light keys, and those of the heavy ones."""
         sized = self.with_pieces(rows)
-        return sized.where("_pieces = 1").drop("_pieces"), sized.where("_pieces > 1").drop("_pieces")
+        light, heavy = sized.where("_pieces = 1"), sized.where("_pieces > 1")
+        return light.drop("_pieces"), heavy.drop("_pieces")
 
 
 def heavy_keys(rows: DataFrame, key: str, limit: int | None = None) -> HeavyKeys | None:
