@@ -6,6 +6,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import chain
 
 # A comment, an element whose content is not markup, a tag, or a declaration. Each may be cut off
 # by the end of the page, so no attempt to match is ever repeated.
@@ -56,6 +57,9 @@ _FURNITURE_WORDS = frozenset(
 )
 _STATE_WORDS = frozenset("category has is no tag with without".split())
 
+# A box needs at least this much text to be taken for the frame of the page in spite of its name.
+_LEAST_FRAME_CHARS = 300
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -155,13 +159,27 @@ class _Reader:
             self._blocks.append([])
 
     def _spare_wrappers(self) -> None:
-        """What wraps the main element or the first headlined article is not furniture after all."""
-        headlined = (e.article for e in self._elements if e.name == "h1" and e.article)
-        mains = (element for element in self._elements if element.in_main)
-        for element in (next(headlined, None), next(mains, None)):
+        """What wraps the main element, a headlined article or the frame is not furniture."""
+        headlines = [element for element in self._elements if element.name == "h1"]
+        article = next((headline.article for headline in headlines if headline.article), None)
+        main = next((element for element in self._elements if element.in_main), None)
+        for element in (article or main or self._frame(headlines), main):
             while element:
                 element.is_furniture, element = False, element.parent
 
+    def _frame(self, headlines: list[Element]) -> Element | None:
+        """The innermost element around the last headline that has most of the page's text."""
+        chars = Counter()
+        for text, element in chain.from_iterable(self._blocks):
+            chars[element] += 0 if element.is_link else len(text.strip())
+        for element in reversed(self._elements[1:]):
+            chars[element.parent] += chars[element]
+        needed = max(chars[self._elements[0]] / 2, _LEAST_FRAME_CHARS)
+        frame = headlines[-1] if headlines else None
+        while frame and chars[frame] < needed:
+            frame = frame.parent
+        return frame
+
 
 def _describe(element: Element, attributes: str) -> None:
     """Note what the name and the attributes of a new element say about its content."""

@@ -9,6 +9,7 @@ and the logarithm of the corpus, yet the capacity is exactly the optimum.
 
 from __future__ import annotations
 
+import sys
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
@@ -153,7 +154,8 @@ class Outline:
 
 def _first_rows(groups: DataFrame, shards: int) -> list[int]:
     """Refine the outline until every cut that the plan relies on lies between two groups."""
-    ranges, inside = set(), {Range("", 0, 0, groups.count())}
+    everything = Range(prefix="", size=0, rows=0, groups=sys.maxsize)
+    ranges, inside = set(), {everything}
     while inside:
         ranges = ranges - inside | _opened(groups, inside)
         firsts, inside = Outline(ranges).plan(shards)

@@ -21,6 +21,8 @@ LAYOUTS = {
     f"{BODY}<div class=shareButtons>Share</div></div><div id=comments><p>{LONG}</div>",
     "unnamed boxes": f"<div>{LINKS}</div><div>{ASIDE}</div><div><div>{BODY}</div>"
     f"<div><h3>More</h3><p>{ASIDE}</p></div><div><div><p>{LONG}</p></div></div></div>",
+    "misleading names": f"<form><div class=content-sidebar-wrap><div>{BODY}</div>"
+    f"<div class=sidebar><p>{LONG}</div></div></form>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td><p>{ASIDE}<tr><td>Small print</table>",
     "links around": f"<div>{LINKS}{BODY}{LINKS}</div>",
     "interrupted": f"<div><h1>Title</h1><p>{ONE}<div class=ad>{LONG}</div><div><p>Yes.</div>"
