@@ -68,7 +68,7 @@ def remove_repeated_passages(
     total = docs.agg(F.sum(F.octet_length(text_col)), F.count("*")).first()
     chunks = ((total[0] or 0) + min_bytes * total[1]) // chunk_bytes + 1
     partitions = shuffle_partitions(docs.sparkSession)
-    steps = _Steps(min_bytes, max(chunks, 2 * partitions), chunk_bytes // 512, whole_characters)
+    steps = _Steps(min_bytes, chunks, chunk_bytes // 512, whole_characters)
 
     def step(compute, schema: str, *sides: DataFrame) -> DataFrame:
         # A fixed number of partitions lets all steps read the one shuffle of the texts.
