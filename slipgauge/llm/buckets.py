@@ -1,12 +1,16 @@
 """Comparing the members of hash buckets, however large, and grouping what turns out to be linked.
 
-A bucket is cut into blocks, and each task gets tiles of two blocks. Pairs exist only as indexes
-inside a task, a slab at a time; they are never rows of a table.
+Each item is first tried against the most central one that it shares a bucket with. Those that pass
+form that centre's family, which settles a flood of near copies with one comparison each. Then all
+pairs of a bucket that are not of one family are tried, so no candidate is lost. For that, a bucket
+is cut into blocks and each task gets tiles of two blocks. These pairs exist only as indexes inside
+a task, a slab at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,29 +29,85 @@ _TILE = ("bucket", "low_block", "high_block")
 _PAIRS_PER_SLAB = 1 << 13
 
 
-def shared_buckets(entries: DataFrame) -> DataFrame:
-    """The entries (``id``, ``bucket``) that are not alone in their bucket, with its ``size``."""
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return salted_join(entries, checkpoint(sizes), "bucket", spread_by="id")
+@dataclass(frozen=True)
+class Buckets:
+    """The entries that share a bucket, and the items behind them with their ``company`` in all."""
+
+    members: DataFrame
+    candidates: DataFrame
+
+    @classmethod
+    def of(cls, items: DataFrame, entries: DataFrame) -> Buckets:
+        """``items`` has a row per ``id``, and ``entries`` its ``bucket`` in each ``table``."""
+        sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+        members = checkpoint(salted_join(entries, checkpoint(sizes), "bucket", spread_by="id"))
+        company = members.groupBy("id").agg(F.sum("size").alias("company"))
+        return cls(members, checkpoint(items.join(company, "id")))
+
+    def with_centres(self) -> DataFrame:
+        """Each item beside the one in its buckets with the most company, as ``centre_<column>``."""
+        ranked = self.members.join(self.candidates.select("id", "company"), "id")
+        leaders = ranked.groupBy("bucket").agg(F.max(F.struct("company", "id")).alias("leader"))
+        pairs = checkpoint(
+            salted_join(self.members, checkpoint(leaders), "bucket", spread_by="id")
+            .groupBy("id")
+            .agg(F.max("leader")["id"].alias("centre_id"))
+            .where("id != centre_id")
+        )
+        items = self.candidates.drop("company")
+        centres = items.toDF(*(f"centre_{name}" for name in items.columns))
+        return salted_join(pairs.join(items, "id"), centres, "centre_id", "id", like=pairs)
+
+    def compare_families(
+        self,
+        spokes: DataFrame,
+        block_rows: int,
+        compare: Callable[[pa.RecordBatch, Iterator[Pairs]], Sequence],
+        schema: str,
+    ) -> DataFrame:
+        """Give ``compare`` batches of members with their pairs, each pair of a bucket once.
+
+        ``spokes`` has the id of each item that joined a family, and that of its centre.
+        """
+        members = self._in_mixed_buckets(spokes).join(self.candidates.drop("company"), "id")
+
+        def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+            return (compare(tiles, _pairs(tiles)) for tiles in _whole_tiles(batches))
+
+        return map_partitions(_in_tiles(members, block_rows), compare_tiles, schema)
+
+    def _in_mixed_buckets(self, spokes: DataFrame) -> DataFrame:
+        """The members of buckets with several families; all but the largest are ``loose``."""
+        families = self.members.join(spokes.toDF("id", "family"), "id", "left")
+        families = checkpoint(families.withColumn("family", F.coalesce("family", "id")))
+        mixed = checkpoint(
+            families.groupBy("bucket", "family")
+            .count()
+            .groupBy("bucket")
+            .agg(F.max(F.struct("count", "family")).alias("main"), F.count("*").alias("families"))
+            .where("families > 1")
+        )
+        return salted_join(families, mixed, "bucket", spread_by="id").selectExpr(
+            *families.columns, "family != main.family AS loose", "size - main.count AS loose_size"
+        )
 
 
-def compare_members(
-    members: DataFrame,
-    block_rows: int,
-    compare: Callable[[pa.RecordBatch, Iterator[Pairs]], Iterator[Sequence]],
-    schema: str,
-) -> DataFrame:
-    """Give ``compare`` batches of members, with every pair of a bucket in exactly one of them.
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """Each ``id`` at an end of a link (``src``, ``dst``) with its smallest connected id."""
+    joined = connected_components(links.withColumn("region", F.lit(0)))
+    roots = checkpoint(joined.toDF("id", "root"))
+    smallest = checkpoint(roots.groupBy("root").agg(F.min("id").alias("component_id")))
+    return salted_join(roots, smallest, "root", spread_by="id").drop("root")
+
 
-    Members have ``id``, ``bucket``, its ``size``, and whether they are ``loose``, as ``loose_size``
-    of them are. Two members that are not loose are known to belong together and form no pair.
-    """
+def _in_tiles(members: DataFrame, block_rows: int) -> DataFrame:
+    """Repeat each member for every block that its own must meet. One of any two must be loose."""
     loose_blocks = F.ceil(F.col("loose_size") / block_rows)
     other_blocks = F.ceil((F.col("size") - F.col("loose_size")) / block_rows)
     lot = F.xxhash64("id")
     block = F.when(F.col("loose"), F.pmod(lot, loose_blocks))
     partners = loose_blocks + F.when(F.col("loose"), other_blocks).otherwise(0)
-    tiled = (
+    return (
         members.withColumn("block", block.otherwise(loose_blocks + F.pmod(lot, other_blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .where("partner != block OR loose_size > 1")
@@ -58,20 +118,6 @@ def compare_members(
         .sortWithinPartitions(*_TILE, "block", "id")
     )
 
-    def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for tiles in _whole_tiles(batches):
-            yield from compare(tiles, _pairs(tiles))
-
-    return map_partitions(tiled, compare_tiles, schema)
-
-
-def smallest_reachable(links: DataFrame) -> DataFrame:
-    """Each ``id`` at an end of a link (``src``, ``dst``) with its smallest connected id."""
-    joined = connected_components(links.withColumn("region", F.lit(0)))
-    roots = checkpoint(joined.toDF("id", "root"))
-    smallest = checkpoint(roots.groupBy("root").agg(F.min("id").alias("component_id")))
-    return salted_join(roots, smallest, "root", spread_by="id").drop("root")
-
 
 def _tile_starts(batch: pa.RecordBatch) -> np.ndarray:
     return changes(*(batch[name].to_numpy() for name in _TILE))
@@ -100,5 +146,8 @@ def _pairs(tiles: pa.RecordBatch) -> Iterator[Pairs]:
     one_block = tiles["low_block"].to_numpy() == tiles["high_block"].to_numpy()
     first = np.where(one_block, rows + 1, ends(starts | changes(tiles["block"].to_numpy())))
     counts = ends(starts) - first
+    family = tiles["family"].to_numpy()
     for slab in slabs(counts, _PAIRS_PER_SLAB):
-        yield np.repeat(rows[slab], counts[slab]), ranges(first[slab], counts[slab])
+        left, right = np.repeat(rows[slab], counts[slab]), ranges(first[slab], counts[slab])
+        unrelated = family[left] != family[right]
+        yield left[unrelated], right[unrelated]

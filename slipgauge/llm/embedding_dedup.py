@@ -1,8 +1,10 @@
 """Near copies by the cosine of their embeddings.
 
 Equal vectors are reduced to one. The others get learned binary codes, meet in the buckets of a
-multi-index of these, are screened by Hamming distance and are confirmed on the original vectors. A
-task reports only counts and a spanning forest, so a dense family never becomes a table of pairs.
+multi-index of these, are screened by Hamming distance and are confirmed on the original vectors.
+
+Vectors within half the linking angle of one centre are all linked with each other, so their links
+are counted without comparing them. For the rest, a task reports only counts and a spanning forest.
 """
 
 from __future__ import annotations
@@ -16,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slipgauge.graph.walks import join_roots
-from slipgauge.llm.batches import derive
-from slipgauge.llm.buckets import Pairs, compare_members, shared_buckets, smallest_reachable
-from slipgauge.llm.quantiser import Quantiser, fit_quantiser, resized
+from slipgauge.llm.batches import derive, map_batches
+from slipgauge.llm.buckets import Buckets, Pairs, smallest_reachable
+from slipgauge.llm.quantiser import Quantiser, fit_quantiser, resized, unit
 from slipgauge.llm.ragged import Ragged
 from slipgauge.operators.skew import salted_join
 from slipgauge.session import checkpoint
@@ -27,6 +29,8 @@ from slipgauge.session import checkpoint
 _SPARE_KEY_BITS = 3
 _MOST_KEY_BITS = 32
 
+_ROUNDING_MARGIN = 1e-9
+
 
 def find_similar_vectors(
     embeddings: DataFrame,
@@ -101,17 +105,31 @@ def _neighbours(
     entries = coded.select(
         "id", F.xxhash64("label", F.size("vector")).alias("scope"), F.posexplode("keys")
     ).select("id", F.col("pos").alias("table"), F.xxhash64("scope", "pos", "col").alias("bucket"))
-    members = shared_buckets(entries).selectExpr("*", "true AS loose", "size AS loose_size")
+    buckets = Buckets.of(coded.drop("label"), entries)
+    gather = partial(_close_to_centre, threshold=threshold)
+    spokes = checkpoint(map_batches(buckets.with_centres(), gather, "id long, root long"))
     rerank = partial(_rerank, radius=quantiser.radius, threshold=threshold)
-    schema = "id long, links long, root long"
-    return checkpoint(
-        compare_members(members.join(coded.drop("label"), "id"), block_rows, rerank, schema)
-    )
+    across = buckets.compare_families(spokes, block_rows, rerank, "id long, links long, root long")
+    return checkpoint(across.unionByName(_within_families(buckets.candidates, spokes)))
+
+
+def _close_to_centre(batch: pa.RecordBatch, threshold: float) -> list:
+    cosines = (unit(_matrix(batch["vector"])) * unit(_matrix(batch["centre_vector"]))).sum(axis=1)
+    close = cosines > np.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
+    return batch.select(["id", "centre_id"]).filter(close).columns
+
+
+def _within_families(candidates: DataFrame, spokes: DataFrame) -> DataFrame:
+    members = candidates.join(spokes, "id", "left")
+    members = members.select("id", "copies", F.coalesce("root", "id").alias("root"))
+    sizes = members.groupBy("root").agg(F.sum("copies").alias("vectors"))
+    sized = salted_join(members, checkpoint(sizes.where("vectors > 1")), "root", "id", like=spokes)
+    return sized.selectExpr("id", "vectors - copies AS links", "root")
 
 
 def _rerank(
     tiles: pa.RecordBatch, pairs: Iterator[Pairs], radius: float, threshold: float
-) -> Iterator[list]:
+) -> list:
     keys = tiles["keys"].flatten().to_numpy().view(np.uint32).reshape(tiles.num_rows, -1)
     table, copies = tiles["table"].to_numpy(), tiles["copies"].to_numpy()
     vectors = _matrix(tiles["vector"])
@@ -130,7 +148,7 @@ def _rerank(
         np.add.at(links, nodes[left], copies[right])
         np.add.at(links, nodes[right], copies[left])
         roots = join_roots(roots, nodes[left], nodes[right])
-    yield [column[links > 0] for column in (ids, links, ids[roots])]
+    return [column[links > 0] for column in (ids, links, ids[roots])]
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:

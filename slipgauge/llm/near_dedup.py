@@ -2,10 +2,6 @@
 
 Equal sets are reduced to one. The others become candidates when a band of their SetSketch registers
 agrees, are screened by the likelihood of their similarity, and are confirmed on their full sets.
-
-Each document is first tried against the most central one that it shares a bucket with, which
-settles a large family with one comparison per member. Then every pair in a bucket that this left
-apart is tried too, so no candidate is lost.
 """
 
 from __future__ import annotations
@@ -22,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slipgauge.llm.batches import id_and_text, map_batches, map_groups, map_partitions
-from slipgauge.llm.buckets import Pairs, compare_members, shared_buckets, smallest_reachable
+from slipgauge.llm.buckets import Buckets, Pairs, smallest_reachable
 from slipgauge.llm.ragged import Ragged, changes, offsets_of, run_offsets, slabs
 from slipgauge.llm.setsketch import REGISTERS, JointLikelihood, sketch
 from slipgauge.llm.shingles import jaccard, shingle_sets
@@ -93,10 +89,9 @@ def band_width(threshold: float) -> int:
 
 def _links(search: _Search, sets: DataFrame, texts: DataFrame, block_rows: int) -> DataFrame:
     """Enough confirmed links (``src``, ``dst``) to connect all that links would connect."""
-    members = checkpoint(shared_buckets(_band_entries(sets, search.width)))
-    company = members.groupBy("id").agg(F.sum("size").alias("company"))
-    candidates = checkpoint(sets.join(company, "id"))
-    texts = checkpoint(texts.join(broadcast_if_few(candidates.select("id")), "id", "left_semi"))
+    buckets = Buckets.of(sets, _band_entries(sets, search.width))
+    wanted = broadcast_if_few(buckets.candidates.select("id"))
+    texts = checkpoint(texts.join(wanted, "id", "left_semi"))
 
     def confirmed(jobs: DataFrame) -> DataFrame:
         """Send each job its texts, once each however many pairs they are in, and compare them."""
@@ -105,52 +100,16 @@ def _links(search: _Search, sets: DataFrame, texts: DataFrame, block_rows: int)
         sides = [jobs, needed.join(texts, "id")]
         return checkpoint(map_groups(sides, "job", search.confirm, "src long, dst long"))
 
-    spokes = confirmed(map_batches(_with_centres(members, candidates), search.screen_pairs, _JOBS))
-    unsettled = _in_mixed_buckets(members, spokes).join(candidates.drop("company"), "id")
-    rest = confirmed(compare_members(unsettled, block_rows, search.screen_tiles, _JOBS))
+    spokes = confirmed(map_batches(buckets.with_centres(), search.screen_centres, _JOBS))
+    rest = confirmed(buckets.compare_families(spokes, block_rows, search.screen_tiles, _JOBS))
     return spokes.unionByName(rest)
 
 
 def _band_entries(sets: DataFrame, width: int) -> DataFrame:
     bands = F.explode(F.sequence(F.lit(0), F.lit(REGISTERS // width - 1)))
-    values = F.substring("registers", F.col("band") * 2 * width + 1, 2 * width)
-    banded = sets.withColumn("band", bands)
-    return banded.select("id", "band", F.xxhash64("band", values).alias("bucket"))
-
-
-def _with_centres(members: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Pair each document with the one in its buckets that has the most company in its own."""
-    ranked = members.join(candidates.select("id", "company"), "id")
-    leaders = ranked.groupBy("bucket").agg(F.max(F.struct("company", "id")).alias("leader"))
-    pairs = checkpoint(
-        salted_join(members, checkpoint(leaders), "bucket", spread_by="id")
-        .groupBy(F.col("id").alias("src"))
-        .agg(F.max("leader")["id"].alias("dst"))
-        .where("src != dst")
-    )
-
-    def sketches(end: str) -> DataFrame:
-        own = candidates.select("id", "n_shingles", "registers")
-        return own.toDF(end, f"{end}_size", f"{end}_registers")
-
-    paired = pairs.join(sketches("src"), "src")
-    return salted_join(paired, sketches("dst"), "dst", spread_by="src", like=pairs)
-
-
-def _in_mixed_buckets(members: DataFrame, spokes: DataFrame) -> DataFrame:
-    """The members of buckets with several families; all but the largest family are ``loose``."""
-    families = members.join(spokes.toDF("id", "family"), "id", "left")
-    families = checkpoint(families.withColumn("family", F.coalesce("family", "id")))
-    mixed = checkpoint(
-        families.groupBy("bucket", "family")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "family")).alias("main"), F.count("*").alias("families"))
-        .where("families > 1")
-    )
-    return salted_join(families, mixed, "bucket", spread_by="id").selectExpr(
-        *families.columns, "family != main.family AS loose", "size - main.count AS loose_size"
-    )
+    values = F.substring("registers", F.col("table") * 2 * width + 1, 2 * width)
+    banded = sets.withColumn("table", bands)
+    return banded.select("id", "table", F.xxhash64("table", values).alias("bucket"))
 
 
 @dataclass(frozen=True)
@@ -174,17 +133,15 @@ class _Search:
                 ]
                 yield [ids, sets.lengths, digests, [row.tobytes() for row in sketch(sets)]]
 
-    def screen_pairs(self, batch: pa.RecordBatch) -> list:
-        ends = np.column_stack([batch["src"], batch["dst"]])
-        sizes = np.column_stack([batch["src_size"], batch["dst_size"]])
-        left, right = _registers(batch["src_registers"]), _registers(batch["dst_registers"])
+    def screen_centres(self, batch: pa.RecordBatch) -> list:
+        ends = np.column_stack([batch["id"], batch["centre_id"]])
+        sizes = np.column_stack([batch["n_shingles"], batch["centre_n_shingles"]])
+        left, right = _registers(batch["registers"]), _registers(batch["centre_registers"])
         likely = JointLikelihood(left, right, *sizes.T).may_reach(self.threshold)
         return _jobs(ends[likely], sizes[likely])
 
-    def screen_tiles(self, tiles: pa.RecordBatch, pairs: Iterator[Pairs]) -> Iterator[list]:
-        ids, sizes, family, band = (
-            tiles[name].to_numpy() for name in ("id", "n_shingles", "family", "band")
-        )
+    def screen_tiles(self, tiles: pa.RecordBatch, pairs: Iterator[Pairs]) -> list:
+        ids, sizes, band = (tiles[name].to_numpy() for name in ("id", "n_shingles", "table"))
         registers, bands = _registers(tiles["registers"]), REGISTERS // self.width
         banded = registers[:, : bands * self.width].reshape(-1, self.width)
         values = Ragged(banded.ravel(), np.arange(len(banded) + 1) * self.width).to_binary()
@@ -193,12 +150,11 @@ class _Search:
         for left, right in pairs:
             # A pair that agrees in several bands is handled in the first of them.
             here = (codes[left] == codes[right]).argmax(axis=1) == band[left]
-            here &= family[left] != family[right]
             left, right = left[here], right[here]
             joint = JointLikelihood(registers[left], registers[right], sizes[left], sizes[right])
             found.append(np.column_stack([left, right])[joint.may_reach(self.threshold)])
         rows = np.concatenate(found)
-        yield _jobs(ids[rows], sizes[rows])
+        return _jobs(ids[rows], sizes[rows])
 
     def confirm(self, job: int, pairs: pa.RecordBatch, docs: pa.RecordBatch) -> list:
         """The pairs that reach the threshold, but for those that others connect already."""

@@ -62,6 +62,14 @@ def test_links_match_all_pairs_with_a_dense_family(spark, split_everything):
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_a_third_of_all_rows_as_near_copies_is_counted_exactly(spark):
+    component = "if(id % 3 = 0, n, 0) + pmod(hash(id, n), 1000) / 500D - 1"
+    vectors = f"transform(sequence(1, 32), n -> {component}) AS embedding"
+    found = find_similar_vectors(spark.range(6000).selectExpr("id vec_id", vectors), label_col=None)
+    linked = found.where("n_links > 0").groupBy("n_links", "component_id").count()
+    assert in_order(linked) == [(1999, 0, 2000)]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(20 + n, vector, 0) for n, vector in enumerate(unusable * 2)]

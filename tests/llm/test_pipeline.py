@@ -8,11 +8,22 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 from pyspark.sql import udf
 
 import corpus_pipeline
 from slipgauge import Warehouse
-from tests.llm.corpus import CLASHING_NAMES, in_order
+from slipgauge.llm.jobs import read_table
+from tests.llm.corpus import CLASHING_NAMES, documents, in_order
+
+# Loads functions as an executor would that cannot import this package; broadcasts are left unread.
+LOAD_FUNCTIONS = """
+import pickle, sys, pyspark.core.broadcast
+pyspark.core.broadcast._from_id = str
+sys.modules["slipgauge"] = None
+for function in pickle.load(sys.stdin.buffer):
+    pickle.loads(function)
+"""
 
 
 def write_documents(folder, rows: list[tuple]) -> None:
@@ -57,8 +68,7 @@ def test_planted_cases_go_at_their_stage(spark, sample_texts, tmp_path, shipped,
     ]
     assert {piece.doc_id for piece in pieces} == set(left)
 
-    load_all = "import pickle, sys; [pickle.loads(f) for f in pickle.load(sys.stdin.buffer)]"
-    without_package = [sys.executable, "-I", "-c", load_all]
+    without_package = [sys.executable, "-I", "-c", LOAD_FUNCTIONS]
     assert shipped and not subprocess.run(without_package, input=pickle.dumps(shipped)).returncode
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, None) for n, _ in corpus_pipeline.STAGES])
@@ -66,6 +76,15 @@ def test_planted_cases_go_at_their_stage(spark, sample_texts, tmp_path, shipped,
     assert in_order(resumed) == in_order(pieces)
 
 
+def test_a_mixture_of_known_languages_stays_and_an_unknown_script_goes(spark, sample_dir):
+    sample = read_table(spark, sample_dir, "documents").select("doc_id", "text", "lang")
+    openings = sample.where("n_chars > 900").groupBy("lang").agg(F.max(F.substring("text", 1, 900)))
+    rows = [(-1, " ".join(text for _, text in openings.collect())), (-2, "Совсем другой язык")]
+    docs = sample.unionByName(documents(spark, rows), allowMissingColumns=True)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, sample_dir)
+    assert in_order(docs.exceptAll(kept).select("doc_id")) == [(-2,)]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     write_documents(tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
