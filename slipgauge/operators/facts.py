@@ -91,14 +91,13 @@ def describe_weather(weather: DataFrame) -> DataFrame:
 def _distinct_by_month(log: DataFrame, fact: Table) -> DataFrame:
     """Drop copies and group the rows by month for storing, both in the same shuffle.
 
-    A month is spread over lanes, so a busy one cannot swamp a task. Rows that are repeated very
-    often are collapsed beforehand.
+    A month is spread over lanes, so a busy one cannot swamp a task. Spark merges small partitions,
+    so the number of files follows the data. Rows repeated very often are collapsed beforehand.
     """
     if heavy := heavy_keys(log, fact.key):
         ordinary, flood = heavy.split(log)
         log = ordinary.union(flood.distinct())
-    partitions = shuffle_partitions(log.sparkSession)
-    lanes = math.ceil(partitions / _PARTITIONS_PER_LANE)
+    lanes = math.ceil(shuffle_partitions(log.sparkSession) / _PARTITIONS_PER_LANE)
     places = {
         "_month": month_number(fact.month_column),
         "_lane": F.pmod(F.hash(F.shiftright(fact.key, _ID_RUN_BITS)), lanes),
@@ -106,7 +105,7 @@ def _distinct_by_month(log: DataFrame, fact: Table) -> DataFrame:
     copies = Window.partitionBy(fact.key, *places).orderBy(fact.key)
     return (
         log.withColumns(places)
-        .repartition(partitions, *places)
+        .repartition(*places)
         .withColumn("_copy", F.row_number().over(copies))
         .where("_copy = 1")
         .select(*log.columns)
