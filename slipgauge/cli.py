@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
 
@@ -56,21 +56,23 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
     result.add_argument("--csv", metavar="FOLDER", help="save the result in a new folder")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("slipgauge", description="Schedule-risk analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
-    for name, job in _COMMANDS.items():
+    for name, job in jobs.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         _add_options(command, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = vars(_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = _COMMANDS
+) -> int:
+    options = vars(_parser(jobs).parse_args(arguments))
     command, show, parquet, csv = map(options.pop, ("command", "show", "parquet", "csv"))
     try:
-        result = _COMMANDS[command](SparkSession.getActiveSession() or get_session(), **options)
+        result = jobs[command](SparkSession.getActiveSession() or get_session(), **options)
     except (InputError, AuditError) as error:
         print(f"slipgauge: {error}", file=sys.stderr)
         return 1
