@@ -6,17 +6,22 @@ it, by which two runs can be compared.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slipgauge.errors import InputError
 from slipgauge.llm import bpe
 from slipgauge.llm.batches import text_of
 from slipgauge.llm.embedding_dedup import find_similar_vectors
 from slipgauge.llm.exact_dedup import find_copies
 from slipgauge.llm.html_extraction import extract_articles
+from slipgauge.llm.inputs import (
+    BYTE_TOKENIZER,
+    END_OF_DOCUMENT,
+    WORD_TOKENIZER,
+    is_held_out,
+    read_table,
+    tokenizer_file,
+)
 from slipgauge.llm.language_id import identify_languages, train_language_model
 from slipgauge.llm.near_dedup import find_near_copies
 from slipgauge.llm.packing import pack_documents
@@ -24,10 +29,6 @@ from slipgauge.llm.passage_dedup import remove_repeated_passages
 from slipgauge.llm.sharding import assign_shards
 from slipgauge.llm.token_counts import count_tokens
 
-BYTE_TOKENIZER = "byte_bpe_50k.json"
-WORD_TOKENIZER = "word_bpe_49k.json"
-END_OF_DOCUMENT = 2
-
 # What two of the jobs compute, in DuckDB's SQL. It is written for clarity, not for scale.
 EXACT_DUPLICATES_SQL = """
 WITH normalised AS (
@@ -86,18 +87,6 @@ GROUP BY doc_id, n_shingles
 """
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
-
-
-def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
-    """The path of a tokenizer in the given folder, or else in the one that TOKENIZER_DIR names."""
-    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        raise InputError(f"Give the folder that holds {name}, or set TOKENIZER_DIR to it.")
-    return os.path.join(folder, name)
-
-
 def token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 512
 ) -> DataFrame:
@@ -133,11 +122,6 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies(read_table(spark, data_dir, "documents"))
 
 
-def is_held_out() -> Column:
-    """The quarter of the documents on which the language model is judged and not trained."""
-    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-
-
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from three quarters of the documents, and predict them for all."""
     docs = read_table(spark, data_dir, "documents")

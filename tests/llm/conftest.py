@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
-from slipgauge.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
+from slipgauge.llm.inputs import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
 
 
 @pytest.fixture(scope="session")

@@ -7,19 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from slipgauge.errors import InputError
-from slipgauge.llm import jobs
+from slipgauge.llm import inputs, jobs
 from slipgauge.llm.language_id import identify_languages, train_language_model
 from tests.llm.corpus import ODD_ROWS, documents, in_order
 
 
 @pytest.fixture(scope="module")
 def sample(spark, sample_dir):
-    return jobs.read_table(spark, sample_dir, "documents")
+    return inputs.read_table(spark, sample_dir, "documents")
 
 
 @pytest.fixture(scope="module")
 def model(sample):
-    return train_language_model(sample.where(~jobs.is_held_out()))
+    return train_language_model(sample.where(~inputs.is_held_out()))
 
 
 def test_held_out_documents_get_their_language(spark, sample_dir, sample):
@@ -31,7 +31,7 @@ def test_held_out_documents_get_their_language(spark, sample_dir, sample):
 
 
 def test_held_out_labels_teach_nothing(spark, sample_dir, sample, tmp_path):
-    hidden = sample.withColumn("lang", F.when(jobs.is_held_out(), "xx").otherwise(F.col("lang")))
+    hidden = sample.withColumn("lang", F.when(inputs.is_held_out(), "xx").otherwise(F.col("lang")))
     pq.write_table(hidden.toArrow(), tmp_path / "documents.parquet")
     before, after = (jobs.document_languages(spark, folder) for folder in (sample_dir, tmp_path))
     assert in_order(before) == in_order(after)
@@ -39,7 +39,7 @@ def test_held_out_labels_teach_nothing(spark, sample_dir, sample, tmp_path):
 
 def test_mixtures_get_their_proportions_and_a_loan_word_is_ignored(spark, sample, model):
     words = defaultdict(list)
-    for row in sample.where(jobs.is_held_out()).where("n_chars > 2000").sort("doc_id").collect():
+    for row in sample.where(inputs.is_held_out()).where("n_chars > 2000").sort("doc_id").collect():
         words[row.lang] += [word for word in row.text.split() if word.isalpha()][50:100]
     recipes = [{"en": 200}, {"en": 199, "de": 1}]
     recipes += [{"fr": 140, "es": 60}, {"de": 100, "en": 60, "es": 40}]

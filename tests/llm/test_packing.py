@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from slipgauge.llm import bm25, jobs
+from slipgauge.llm import bm25, inputs, jobs
 from slipgauge.llm.packing import pack_documents, training_sequences
 from slipgauge.llm.ragged import Ragged, offsets_of
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
@@ -15,7 +15,7 @@ from tests.llm.test_tokenizing import library_ids
 
 @pytest.fixture
 def word_tokenizer() -> str:
-    return jobs.tokenizer_file(jobs.WORD_TOKENIZER)
+    return inputs.tokenizer_file(inputs.WORD_TOKENIZER)
 
 
 def sequence_lengths(pieces) -> list[int]:

@@ -13,7 +13,7 @@ from pyspark.sql import udf
 
 import corpus_pipeline
 from slipgauge import Warehouse
-from slipgauge.llm.jobs import read_table
+from slipgauge.llm.inputs import read_table
 from tests.llm.corpus import CLASHING_NAMES, documents, in_order
 
 # Loads functions as an executor would that cannot import this package; broadcasts are left unread.

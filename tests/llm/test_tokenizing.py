@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from slipgauge.errors import InputError
-from slipgauge.llm import bpe, jobs
+from slipgauge.llm import bpe, inputs, jobs
 from slipgauge.llm.ragged import Ragged
 from slipgauge.llm.token_counts import count_tokens, merge_by_rank, merging_encoder
 from slipgauge.llm.vocabulary import TextEncoder, load_vocabulary
@@ -116,7 +116,7 @@ def test_an_unsupported_tokenizer_is_refused(tokenizer, tmp_path):
 
 
 def test_the_token_counts_of_the_sample(spark, sample_dir, sample_texts):
-    ids = library_ids(jobs.tokenizer_file(jobs.BYTE_TOKENIZER), sample_texts.values())
+    ids = library_ids(inputs.tokenizer_file(inputs.BYTE_TOKENIZER), sample_texts.values())
     expected = [
         (doc_id, len(text.encode()), len(own), len(own) > 512)
         for (doc_id, text), own in zip(sample_texts.items(), ids)
@@ -128,7 +128,7 @@ def test_the_round_trip_of_the_sample(spark, sample_dir, sample_texts):
     def digest(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()
 
-    tokenizer = jobs.tokenizer_file(jobs.WORD_TOKENIZER)
+    tokenizer = inputs.tokenizer_file(inputs.WORD_TOKENIZER)
     expected = [
         (doc_id, len(ids), digest(" ".join(map(str, ids))), digest(library_text(tokenizer, ids)))
         for doc_id, ids in zip(sample_texts, library_ids(tokenizer, sample_texts.values()))
