@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slipgauge.llm.exact_dedup import find_copies
-from slipgauge.llm.jobs import END_OF_DOCUMENT, WORD_TOKENIZER, read_table, tokenizer_file
+from slipgauge.llm.inputs import END_OF_DOCUMENT, WORD_TOKENIZER, read_table, tokenizer_file
 from slipgauge.llm.language_id import identify_languages, train_language_model
 from slipgauge.llm.near_dedup import find_near_copies
 from slipgauge.llm.packing import pack_documents
