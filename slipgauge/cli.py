@@ -61,8 +61,8 @@ def _parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentPa
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     for name, job in jobs.items():
         purpose = inspect.getdoc(job)
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        _add_options(command, job)
+        summary = purpose.splitlines()[0].replace("%", "%%")
+        _add_options(commands.add_parser(name, help=summary, description=purpose), job)
     return parser
 
 
