@@ -81,10 +81,13 @@ def find_similar_vectors(
 
 
 def _fit(points: DataFrame, threshold: float, recall: float, sample_rows: int) -> Quantiser:
-    largest = points.groupBy("point.label").count().agg(F.max("count")).first()[0]
+    labels = points.groupBy("point.label").count()
+    largest, total = labels.agg(F.max("count"), F.sum("count")).first()
     if not largest:
         return fit_quantiser(np.ones((1, 1)), threshold, recall, key_bits=0)
-    chosen = points.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("point.vector")
+    # Thinning first keeps each partition from offering a whole sample of its own.
+    thinned = points.where(F.pmod(F.xxhash64("id"), F.lit(total)) < 2 * sample_rows + 100)
+    chosen = thinned.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("point.vector")
     vectors = chosen.toArrow()["vector"].combine_chunks()
     sample = resized(_matrix(vectors), int(np.median(vectors.value_lengths())))
     key_bits = min(largest.bit_length() + _SPARE_KEY_BITS, _MOST_KEY_BITS)

@@ -8,7 +8,7 @@ and compared in full, so neither a false hit nor a collision can join different
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from slipgauge.llm.batches import id_and_text, map_batches, map_groups, map_partitions
 from slipgauge.llm.cuckoo import CuckooFilter, LiveKeys
-from slipgauge.llm.ragged import Ragged
+from slipgauge.llm.ragged import Ragged, offsets_of, stable_order
 from slipgauge.operators.skew import broadcast_if_few, salted_join, shuffle_partitions
 from slipgauge.operators.tables import join_null_safe
 from slipgauge.session import checkpoint
@@ -85,7 +85,7 @@ class DigestIndex:
         """Each ``key`` that the last insertion may have met more than once."""
         return self.shards.select(F.explode("hits").alias("key"))
 
-    def _changed(self, digested: DataFrame, change) -> DigestIndex:
+    def _changed(self, digested: DataFrame, change: Callable) -> DigestIndex:
         shards = map_groups([self.shards, self._tallies(digested)], "shard", change, _SHARDS)
         return DigestIndex(checkpoint(shards), self.shard_count)
 
@@ -119,9 +119,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     suspects = _ids_with(digested, DigestIndex.empty(spark, shard_count).insert(digested).hits())
 
     contents = _contents(texts, suspects)
-    totals = F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
-    groups = checkpoint(contents.groupBy("text_sha256", "content").agg(*totals))
-    verified = _with_equal_content(contents, groups)
+    verified = _with_equal_content(contents, contents)
     unique = join_null_safe(digested, suspects, ["doc_id"], "left_anti").selectExpr(
         "doc_id", "text_sha256", "doc_id AS keep_id", "1L AS group_size"
     )
@@ -132,24 +130,23 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 def find_live_copies(
     arrivals: DataFrame,
-    corpus: DataFrame,
     index: DigestIndex,
+    corpus: DataFrame,
+    digests: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """The ``doc_id`` of each arrival whose text is live in the indexed corpus, and ``copy_of``.
 
-    That is the largest id there with an equal text. If no arrival hits, the corpus is not read.
+    That is the largest id there with an equal text. ``digests`` are the corpus's rows of
+    ``digest_texts``, by which the texts to compare the hits with are found.
     """
     arrivals, corpus = (id_and_text(docs, id_col, text_col) for docs in (arrivals, corpus))
     digested = digest_texts(arrivals)
     hits = checkpoint(index.probe(digested))
-    if hits.isEmpty():
-        corpus = corpus.limit(0)
-    stored = _contents(corpus, _ids_with(digest_texts(corpus), hits))
-    groups = stored.groupBy("text_sha256", "content").agg(F.max("doc_id").alias("copy_of"))
     asked = _contents(arrivals, _ids_with(digested, hits))
-    return _with_equal_content(asked, groups).select("doc_id", "copy_of")
+    stored = _contents(corpus, _ids_with(digests, hits))
+    return _with_equal_content(asked, stored).selectExpr("doc_id", "keep_id AS copy_of")
 
 
 def _sha256(texts: pa.Array) -> list[str]:
@@ -184,21 +181,26 @@ def _ids_with(digested: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _contents(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """The normalised ``content`` and the digest of the documents with these ids."""
+    """The normalised ``content`` of these documents, once per batch, with its holders' ``ids``."""
 
     def normalise(batch: pa.RecordBatch) -> list:
-        content = pc.ascii_lower(batch["text"])
-        return [batch["doc_id"], _sha256(content), content]
+        coded = pc.ascii_lower(batch["text"]).dictionary_encode()
+        kinds = coded.indices.to_numpy()
+        in_groups = batch["doc_id"].take(stable_order(kinds))
+        holders = pa.ListArray.from_arrays(offsets_of(np.bincount(kinds)), in_groups)
+        return [holders, _sha256(coded.dictionary), coded.dictionary]
 
     chosen = join_null_safe(texts, ids, ["doc_id"], "left_semi")
-    schema = "doc_id long, text_sha256 string, content string"
+    schema = "ids array<long>, text_sha256 string, content string"
     return checkpoint(map_batches(chosen, normalise, schema))
 
 
-def _with_equal_content(contents: DataFrame, groups: DataFrame) -> DataFrame:
-    """Give each row the columns of that group in its digest's bucket which has the same content."""
-    groups = groups.withColumnRenamed("content", "stored")
-    bucketed = salted_join(contents, groups, "text_sha256", spread_by="doc_id")
+def _with_equal_content(asked: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each asked document with the group in its digest's bucket that has the very same content."""
+    groups = stored.groupBy("text_sha256", F.col("content").alias("stored")).agg(
+        F.max(F.array_max("ids")).alias("keep_id"), F.sum(F.size("ids")).alias("group_size")
+    )
+    bucketed = salted_join(asked, checkpoint(groups), "text_sha256", spread_by="ids")
     # Unlike an equality, this test does not make the whole text part of the shuffle key.
-    same = "startswith(content, stored) AND startswith(stored, content)"
-    return bucketed.where(same).drop("content", "stored")
+    equal = bucketed.where("startswith(content, stored) AND startswith(stored, content)")
+    return equal.select(F.explode("ids").alias("doc_id"), "text_sha256", "keep_id", "group_size")

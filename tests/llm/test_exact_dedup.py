@@ -37,12 +37,13 @@ def test_keys_survive_resizing_and_the_deletion_of_others():
 def test_a_digest_stays_live_until_its_last_holder_is_deleted(spark, tmp_path):
     corpus = documents(spark, [(1, "One"), (2, "one"), (3, "two")])
     arrivals = documents(spark, [(10, "ONE"), (11, "Two"), (12, "three")])
-    DigestIndex.empty(spark, 2).insert(digest_texts(corpus)).shards.write.parquet(f"{tmp_path}/i")
-    index = DigestIndex(spark.read.parquet(f"{tmp_path}/i"), 2)
-    assert in_order(find_live_copies(arrivals, corpus, index)) == [(10, 2), (11, 3)]
-    index = index.delete(digest_texts(corpus.where("doc_id > 1")))
-    assert in_order(find_live_copies(arrivals, corpus.where("doc_id = 1"), index)) == [(10, 1)]
-    index = index.delete(digest_texts(corpus.where("doc_id = 1")))
+    digests = digest_texts(corpus)
+    DigestIndex.empty(spark, 2).insert(digests).shards.write.parquet(f"{tmp_path}/index")
+    index = DigestIndex(spark.read.parquet(f"{tmp_path}/index"), 2)
+    assert in_order(find_live_copies(arrivals, index, corpus, digests)) == [(10, 2), (11, 3)]
+    index, digests = index.delete(digests.where("doc_id > 1")), digests.where("doc_id = 1")
+    assert in_order(find_live_copies(arrivals, index, corpus, digests)) == [(10, 1)]
+    index = index.delete(digests)
     assert index.probe(digest_texts(arrivals)).isEmpty()
 
 

@@ -30,7 +30,7 @@ def write_documents(folder, rows: list[tuple]) -> None:
     """Rows of id, text and language, with the other columns of a corpus and some more."""
     columns = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string()}
     columns |= {"n_chars": pa.int64(), **dict.fromkeys(["source", *CLASHING_NAMES], pa.string())}
-    records = [dict(zip(columns, row)) for row in rows]
+    records = [dict(zip(columns, (*row, len(row[1] or "")))) for row in rows]
     pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / "documents.parquet")
 
 
@@ -85,6 +85,11 @@ def test_a_mixture_of_known_languages_stays_and_an_unknown_script_goes(spark, sa
     assert in_order(docs.exceptAll(kept).select("doc_id")) == [(-2,)]
 
 
+def test_documents_without_repeats_pass_unchanged(spark):
+    docs = documents(spark, [(1, None), (2, ""), (None, "text")]).withColumn("n_chars", F.lit(9))
+    assert in_order(corpus_pipeline.cut_repeated_passages(spark, docs, "")) == in_order(docs)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     write_documents(tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
