@@ -49,12 +49,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what an earlier document has for 50 bytes. A document goes if that leaves nothing."""
-    others = tuple(name for name in docs.columns if name != "text")
-    cleaned = remove_repeated_passages(docs, whole_characters=True, carry=others)
-    text = F.col("remainder").cast("string")
-    changed = {"text": text, "n_chars": F.length(text).cast("long")}
-    columns = (changed.get(name, F.col("carried")[name]).alias(name) for name in docs.columns)
-    return cleaned.where("octet_length(remainder) > 0 OR n_bytes = 0").select(*columns)
+    blanked = F.struct("*").withField("text", F.substring("text", 1, 0))
+    rows = docs.select("doc_id", "text", blanked.alias("document"))
+    cleaned = remove_repeated_passages(rows, whole_characters=True, carry=("document",))
+    # The blank is null where the text was, and such a text stays null.
+    text = F.concat("carried.document.text", F.col("remainder").cast("string"))
+    document, is_cut = F.col("carried.document").withField("text", text), F.size("spans") > 0
+    if "n_chars" in docs.columns:
+        length = F.when(is_cut, F.length(text)).otherwise(document["n_chars"])
+        document = document.withField("n_chars", length)
+    kept = cleaned.where(~is_cut | (F.octet_length("remainder") > 0))
+    return kept.select(document.alias("document")).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
