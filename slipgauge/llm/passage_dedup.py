@@ -16,12 +16,14 @@ steps, all that one task has for another travels as one row of packed arrays.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,7 +72,7 @@ def remove_repeated_passages(
     partitions = shuffle_partitions(docs.sparkSession)
     steps = _Steps(min_bytes, chunks, chunk_bytes // 512, whole_characters)
 
-    def step(compute, schema: str, *sides: DataFrame) -> DataFrame:
+    def step(compute: Callable, schema: str, *sides: DataFrame) -> DataFrame:
         # A fixed number of partitions lets all steps read the one shuffle of the texts.
         dealt = [side.repartition(partitions, "task") for side in sides]
         return map_groups(dealt, "task", compute, schema)
@@ -149,10 +151,12 @@ class _Steps:
         riders = [b""] * len(tasks)
         if riders:
             riders[chunk % len(riders)] = echoes.tobytes() + more_echoes.tobytes()
-        return [tasks, senders, packed, riders]
+        # Snippets overlap and are the bulk of the traffic; Spark's default codec leaves them large.
+        return [tasks, senders, _recoded(packed, zstandard.ZstdCompressor(1).compress), riders]
 
     def judge_snippets(self, bucket: int, parcels: pa.RecordBatch) -> list:
-        snippets, senders = _unpack(parcels, "snippets", self.snippet)
+        unpacked = _recoded(parcels["snippets"], zstandard.ZstdDecompressor().decompress)
+        snippets, senders = _unpack(parcels.append_column("plain", unpacked), "plain", self.snippet)
         kinds, firsts = _kinds(snippets)
         owners = np.full(len(firsts), _LAST_ID)
         np.minimum.at(owners, kinds, snippets["doc_id"])
@@ -276,6 +280,10 @@ def _unpack(parcels: pa.RecordBatch, column: str, dtype) -> tuple[np.ndarray, np
     return values.values, np.repeat(parcels["sender"].to_numpy(), values.lengths)
 
 
+def _recoded(column: pa.Array, recode: Callable[[bytes], bytes]) -> pa.Array:
+    return pa.array(map(recode, column.to_pylist()), pa.large_binary())
+
+
 def _kinds(snippets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the different contents as they appear, and give the first snippet with each."""
     content = snippets["content"]
