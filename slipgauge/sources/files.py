@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Iterator
@@ -29,6 +30,11 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def describe(self, file: str) -> str:
+        """A file's place, size and time of writing."""
+        status = self._system.getFileStatus(self._path(file))
+        return f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}"
+
     def parquet_columns(self, table: DataFrame) -> list[str]:
         """The columns that the first file of a Parquet table really has, without a Spark job."""
         files = table._jdf.inputFiles()
@@ -88,6 +94,9 @@ def working_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A text that changes when a file under the paths is added, removed or rewritten."""
+    files = Files(spark, paths[0])
+    if all(map(files.is_file, paths)):
+        return hashlib.sha256(repr([*map(files.describe, paths)]).encode()).hexdigest()[:16]
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     count, checksum = listing.agg(F.count("*"), F.hex(digest)).first()
