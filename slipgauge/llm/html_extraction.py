@@ -19,6 +19,11 @@ from slipgauge.llm.markup import Element, Line, text_lines
 # How much more a stretch counts under a headline, and again inside an article or main element.
 _EMPHASIS = 4
 
+# A box beside the main one, under the same headline, continues it if it has this share of its text.
+_LEAST_SEQUEL_SHARE = 0.25
+
+_WHOLE_PAGE = ("html", "body")
+
 
 def extract_articles(
     pages: DataFrame, html_col: str = "html", window: int = 3, surge: int = 80
@@ -37,7 +42,7 @@ def extract_articles(
     return derive(pages, text_of(html_col), extract, "text string")
 
 
-@dataclass
+@dataclass(eq=False)
 class Stretch:
     """The lines from the foot of a rise in the window sums to the next dive."""
 
@@ -53,28 +58,23 @@ class Stretch:
         return any(line.is_headline for line in self.lines)
 
     @property
-    def weight(self) -> tuple[bool, int]:
-        marked = bool(self.zone.article or self.zone.in_main)
-        mass = sum(line.length for line in self.lines) * _EMPHASIS ** (marked + self.has_headline)
-        return self.has_headline and self.zone.article is not None, mass
+    def mass(self) -> int:
+        """The length of the running text."""
+        return sum(line.length for line in self.lines if not line.is_headline)
 
 
 def article_text(page: str, window: int = 3, surge: int = 80) -> str:
     """The weightiest stretch that surges, with those that continue it beyond a figure or advert."""
-    found = stretches(text_lines(page), window)
+    everything = text_lines(page)
+    found = stretches(everything, window)
     if not found:
         return ""
-    level = min(surge, max(stretch.peak for stretch in found))
-    surging = (stretch for stretch in found if stretch.peak >= level or stretch.has_headline)
-    home = max(surging, key=lambda stretch: stretch.weight).zone
-    kept = [
-        place
-        for place, stretch in enumerate(found)
-        if home.holds(stretch.zone) or _is_sequel(home, stretch.zone)
-    ]
-    lines = [line for place in kept for line in found[place].lines]
-    if kept[0] and not any(line.is_headline for line in lines):
-        lines = _heading(found[kept[0] - 1], home) + lines
+    core = _core(found, surge)
+    kept = _with_continuations(found, core)
+    lines = [line for stretch in kept for line in stretch.lines if line.length or not line.is_bare]
+    opens_with_menu = not everything[0].length and core.zone.holds(everything[0].zone)
+    if not core.zone.article and (opens_with_menu or core.zone.name in _WHOLE_PAGE):
+        lines = _without_margins(lines, core.zone)
     return "\n".join(line.text for line in lines)
 
 
@@ -94,17 +94,54 @@ def stretches(lines: list[Line], window: int) -> list[Stretch]:
     return found
 
 
-def _is_sequel(home: Element, zone: Element) -> bool:
-    """Whether two boxes are parts of one text: sections side by side, or siblings of one class."""
-    alike = (zone.parent, zone.name, zone.look) == (home.parent, home.name, home.look)
-    return alike and not home.article and (home.name == "section" or bool(home.look))
+def _core(found: list[Stretch], surge: int) -> Stretch:
+    """Of the stretches that surge, the one marked as the article, or else the weightiest."""
 
+    def weight(stretch: Stretch) -> tuple[bool, int]:
+        under_title = stretch.mass >= surge and any(line.repeats_title for line in stretch.lines)
+        marked = bool(stretch.zone.article or stretch.zone.in_main)
+        emphasis = _EMPHASIS ** (marked + stretch.has_headline)
+        certain = under_title or bool(stretch.zone.article and stretch.has_headline)
+        return certain, stretch.mass * emphasis
 
-def _heading(before: Stretch, home: Element) -> list[Line]:
-    """The lines from a headline on, if it is just above the text and not in a box of the site."""
-    frame = home.parent or home
-    if before.zone is frame or (frame.holds(before.zone) and frame.name != "body"):
-        for place, line in enumerate(before.lines):
-            if line.is_headline:
-                return before.lines[place:]
-    return []
+    level = min(surge, max(stretch.peak for stretch in found))
+    return max((each for each in found if each.peak >= level or each.has_headline), key=weight)
+
+
+def _with_continuations(found: list[Stretch], core: Stretch) -> list[Stretch]:
+    """The stretches in the core's box, those in boxes that belong with it, and a headline above."""
+    home, frame = core.zone, core.zone.parent or core.zone
+    above = found[: found.index(core)]
+    heading = None if core.has_headline else _heading(above, frame)
+
+    def is_sequel(stretch: Stretch) -> bool:
+        zone = stretch.zone
+        if home.article or (zone.parent, zone.name) != (home.parent, home.name):
+            return False
+        if zone.look == home.look and (home.name == "section" or home.look):
+            return True
+        framed = heading and frame.name not in _WHOLE_PAGE and zone.number > heading.zone.number
+        return bool(framed) and stretch.mass >= _LEAST_SEQUEL_SHARE * core.mass
+
+    kept = [stretch for stretch in found if home.holds(stretch.zone) or is_sequel(stretch)]
+    return [heading, *kept] if heading and not any(each.has_headline for each in kept) else kept
+
+
+def _heading(above: list[Stretch], frame: Element) -> Stretch | None:
+    """The lines from the nearest headline on, unless it stands in a box of the site."""
+    for stretch in reversed(above):
+        zone = stretch.zone
+        nearby = zone is frame or (frame.holds(zone) and frame.name not in _WHOLE_PAGE)
+        for place, line in enumerate(stretch.lines):
+            if line.repeats_title or (line.is_headline and nearby):
+                return Stretch(stretch.lines[place:], stretch.peak)
+    return None
+
+
+def _without_margins(lines: list[Line], page: Element) -> list[Line]:
+    """Where the article has no box of its own, drop the boxes before and after its paragraphs."""
+    own = [place for place, line in enumerate(lines) if line.zone is page and not line.is_bare]
+    bare = sum(line.length for line in lines if line.zone is page and line.is_bare)
+    if sum(lines[place].length for place in own) <= bare:
+        return lines
+    return lines[own[0] : own[-1] + 1]

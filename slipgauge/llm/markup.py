@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import chain
 
@@ -12,7 +13,8 @@ from itertools import chain
 # by the end of the page, so no attempt to match is ever repeated.
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-    | (?P<raw>script|style|textarea|title)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
+    | (?P<raw>script|style|textarea|title)(?=[\s/>])[^>]*+>?
+      (?P<content>.*?)(?:</(?P=raw)\s*>|\Z)
     | (?P<closing>/?)(?P<name>[a-z][^\s/>]*+)
       (?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
     | [!?/][^>]*+(?:>|\Z) )""",
@@ -84,12 +86,26 @@ class Element:
 
 @dataclass(slots=True)
 class Line:
-    """The text of one block, its ``length`` without links, and its box in the layout."""
+    """The text of one block, and its ``length`` without links."""
 
     text: str
     length: int
-    zone: Element
-    is_headline: bool
+    block: Element
+    repeats_title: bool
+
+    @property
+    def zone(self) -> Element:
+        """The box of the layout that the line is in."""
+        return self.block.zone
+
+    @property
+    def is_headline(self) -> bool:
+        return self.repeats_title or self.block.name == "h1"
+
+    @property
+    def is_bare(self) -> bool:
+        """Whether the text lies directly in a box, not in a paragraph, heading or item."""
+        return self.block.name in _LAYOUT
 
 
 def text_lines(page: str) -> list[Line]:
@@ -102,6 +118,8 @@ def text_lines(page: str) -> list[Line]:
             reader.close(found["name"].lower())
         elif found["name"]:
             reader.open(found["name"].lower(), found["attributes"])
+        elif (found["raw"] or "").lower() == "title":
+            reader.title = reader.title or _plain([found["content"]])
     reader.add_text(page[position:])
     return reader.lines()
 
@@ -112,6 +130,7 @@ class _Reader:
     def __init__(self):
         self._current = root = Element("html", 0)
         root.block = root.zone = root
+        self.title = ""
         self._elements = [root]
         self._open_names = Counter()
         self._blocks: list[list[tuple[str, Element]]] = [[]]
@@ -152,7 +171,7 @@ class _Reader:
             element.is_furniture |= parent.is_furniture
             is_box = element.name in _LAYOUT and (element.has_blocks or parent.name == "body")
             element.zone = element.article or (element if is_box else parent.zone)
-        return [line for fragments in self._blocks if (line := _line(fragments))]
+        return [line for fragments in self._blocks if (line := _line(fragments, self.title))]
 
     def _end_line(self) -> None:
         if self._blocks[-1]:
@@ -185,8 +204,12 @@ def _describe(element: Element, attributes: str) -> None:
     """Note what the name and the attributes of a new element say about its content."""
     name, parent = element.name, element.parent
     given = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
-    signs = {name} & _FURNITURE
-    for label in " ".join(given.get(key, "") for key in ("class", "id", "role")).split():
+    # An article within an article is a comment or a teaser.
+    signs = {name} if name in _FURNITURE or (name == "article" and parent.article) else set()
+    # The id of a heading repeats its words, and classes within code only give it colour.
+    keys = ("class", "role") if name in _HEADINGS else ("class", "id", "role")
+    labels = "" if parent.block.name == "pre" else " ".join(given.get(key, "") for key in keys)
+    for label in labels.split():
         words = [word.lower() for word in _NAME_PART.findall(label)]
         if _STATE_WORDS.isdisjoint(words[:1]):
             signs.update(_FURNITURE_WORDS.intersection(words))
@@ -199,22 +222,23 @@ def _describe(element: Element, attributes: str) -> None:
     element.look = given.get("class", "")
     if name in _BLOCKS:
         element.block = element
-    if name == "article" or given.get("itemprop") == "articleBody":
-        element.article = parent.article or element
+    if name == "article" or (given.get("itemprop") == "articleBody" and not parent.article):
+        element.article = element
+
+
+def _plain(pieces: Iterable[str]) -> str:
+    decoded = (html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", piece)) for piece in pieces)
+    return " ".join("".join(decoded).split())
 
 
-def _line(fragments: list[tuple[str, Element]]) -> Line | None:
-    shown = [
-        (html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", raw)), element)
-        for raw, element in fragments
-        if not element.is_furniture
-    ]
-    text = " ".join("".join(piece for piece, _ in shown).split())
+def _line(fragments: list[tuple[str, Element]], title: str) -> Line | None:
+    shown = [(piece, element) for piece, element in fragments if not element.is_furniture]
+    text = _plain(piece for piece, _ in shown)
     if not text:
         return None
-    block = shown[0][1].block
-    length = len(text)
+    block, length = shown[0][1].block, len(text)
     if block.name not in _HEADINGS and any(element.is_link for _, element in shown):
-        unlinked = "".join(piece for piece, element in shown if not element.is_link)
+        unlinked = _plain(piece for piece, element in shown if not element.is_link)
         length = sum(map(str.isalnum, unlinked))
-    return Line(text, length, block.zone, block.name == "h1")
+    repeats_title = block.name in _HEADINGS and len(title) < 2 * len(text) and text in title
+    return Line(text, length, block, repeats_title)

@@ -23,6 +23,13 @@ LAYOUTS = {
     f"<div><h3>More</h3><p>{ASIDE}</p></div><div><div><p>{LONG}</p></div></div></div>",
     "misleading names": f"<form><div class=content-sidebar-wrap><div>{BODY}</div>"
     f"<div class=sidebar><p>{LONG}</div></div></form>",
+    "no box": f"<div>{ASIDE}</div>{BODY}<div><p>{ASIDE}</div><div>Small print</div>",
+    "one box": f"<div>{LINKS}<div>{ASIDE}</div>{BODY}<div>Small print</div></div>",
+    "headline apart": f"<div><h2>Title</h2></div><div><p>{ONE}<p>Yes.<p>{TWO}<p>End.</div>",
+    "split in two": f"<div><h1>Title</h1><div class=a><p>{ONE}<p>Yes.</div>"
+    f"<div class=b><p>Buy</div><div class=c><p>{TWO}<p>End.</div></div><div><p>{ASIDE}</div>",
+    "long comment": f"<div>{BODY}</div><div><p>{LONG * 9}</div>",
+    "nested comment": f"<article>{BODY}<div><a href=/>Buy</a></div><article>{LONG}</article>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td><p>{ASIDE}<tr><td>Small print</table>",
     "links around": f"<div>{LINKS}{BODY}{LINKS}</div>",
     "interrupted": f"<div><h1>Title</h1><p>{ONE}<div class=ad>{LONG}</div><div><p>Yes.</div>"
@@ -38,7 +45,7 @@ LAYOUTS = {
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_any_layout(layout):
-    head = "<head><title>Tab</title><style>p>a{}</style><script>a='</p><p>x'</script></head>"
+    head = "<head><title>Title</title><style>p>a{}</style><script>a='</p><p>x'</script></head>"
     page = f"<!DOCTYPE html><html>{head}<body class=sidebar>\n{LAYOUTS[layout]}<!-- <p>x -->"
     assert article_text(page) == f"Title\n{ONE}\nYes.\n{TWO}\nEnd."
 
@@ -61,6 +68,11 @@ def test_broken_markup_of_any_length_is_survived(noise):
     assert article_text(page) == "Title"
 
 
+def test_words_in_anchors_and_in_code_mark_no_furniture():
+    page = "<article><h2 id=related-work>Related</h2><pre>x <i class=comment># y</i></pre>"
+    assert article_text(page) == "Related\nx # y"
+
+
 def test_of_equal_candidates_the_first_wins():
     assert article_text("<div><p>first</p></div><div><p>other</p></div>") == "first"
 
