@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from collections.abc import Iterable
 from contextlib import contextmanager
@@ -24,6 +25,21 @@ from slipgauge.schemas import Table
 
 SOURCES = (*schemas.INPUTS, schemas.REVISIONS, schemas.DELIVERIES, schemas.SCORING_BANDS)
 
+# The SQL definition of each stored table and view.
+DEFINITIONS = {
+    "DimProjects": "dim_projects",
+    "DimTasks": "dim_tasks",
+    "DimDelayReasons": "dim_delay_reasons",
+    "FactProjectMetrics": "fact_project_metrics",
+    "FactTaskProgress": "fact_task_progress",
+    "FactIssues": "fact_issues",
+    "FactWeatherImpact": "fact_weather_impact",
+    "vw_ProjectRiskSummary": "project_risk_summary",
+    "vw_ContractorPerformance": "contractor_performance",
+    "vw_LocationRisk": "location_risk",
+    "vw_CriticalPathRisk": "critical_path_risk",
+}
+
 
 def arrow_table(table: Table, rows: Iterable[dict]) -> pa.Table:
     """Rows given by some of their columns; dates may be ISO text and decimals plain numbers."""
@@ -65,6 +81,21 @@ def read_rows(data_dir: str, table: Table, *columns: str) -> list[dict]:
     return pq.read_table(path, columns=list(columns) or None).to_pylist()
 
 
+def deliver(data_dir, *files):
+    """Have these files, each an input, a day of April and a text, and no others."""
+    numbered = ((n, table, date(2025, 4, day), text) for n, (table, day, text) in enumerate(files))
+    columns = "file_id source_table received_date csv_text"
+    write_table(data_dir, schemas.DELIVERIES, records(columns, *numbered))
+
+
+def exported_records(folder: Path) -> list[dict]:
+    found = []
+    for file in sorted(folder.glob("*.csv")):
+        with file.open(encoding="utf-8", newline="") as text:
+            found += csv.DictReader(text)
+    return found
+
+
 def query(data_dir: str, sql: str) -> pa.Table:
     """The answer of DuckDB, with each source table as a view."""
     with duckdb.connect() as connection:

@@ -23,6 +23,7 @@ from tests.support import (
     assert_as_defined,
     assert_rows,
     defined,
+    deliver,
     read_rows,
     records,
     stopped_before_publishing,
@@ -130,13 +131,6 @@ def test_refresh_follows_a_report_that_moves_to_another_task_and_project(spark,
     assert_rows(scores, [(1, 7, 7), (2, 35.5, 7), (3, 7, 35.5), (4, None, 35.5)])
 
 
-def deliver(data_dir, *files):
-    """Have these files, each an input, a day of April and a text, and no others."""
-    numbered = ((n, table, date(2025, 4, day), text) for n, (table, day, text) in enumerate(files))
-    columns = "file_id source_table received_date csv_text"
-    write_table(data_dir, DELIVERIES, records(columns, *numbered))
-
-
 @pytest.mark.parametrize(
     "table, header, record",
     [

@@ -1,6 +1,5 @@
 """From CSV inputs to stored tables, views and exports. Bad inputs are made up for the tests."""
 
-import csv
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -14,21 +13,15 @@ from slipgauge.plans import merges, rollups, scores, star
 from slipgauge.schemas import DEPENDENCIES, UPDATES, WEATHER
 from slipgauge.sources.csv_folders import check_export, csv_export, csv_ingest
 from tests.messy import AWKWARD_TEXTS
-from tests.support import assert_as_defined, assert_rows, defined, frame, stopped_before_publishing
-
-DEFINITIONS = {
-    "DimProjects": "dim_projects",
-    "DimTasks": "dim_tasks",
-    "DimDelayReasons": "dim_delay_reasons",
-    "FactProjectMetrics": "fact_project_metrics",
-    "FactTaskProgress": "fact_task_progress",
-    "FactIssues": "fact_issues",
-    "FactWeatherImpact": "fact_weather_impact",
-    "vw_ProjectRiskSummary": "project_risk_summary",
-    "vw_ContractorPerformance": "contractor_performance",
-    "vw_LocationRisk": "location_risk",
-    "vw_CriticalPathRisk": "critical_path_risk",
-}
+from tests.support import (
+    DEFINITIONS,
+    assert_as_defined,
+    assert_rows,
+    defined,
+    exported_records,
+    frame,
+    stopped_before_publishing,
+)
 
 
 @pytest.fixture(scope="module")
@@ -46,14 +39,6 @@ def header_only_inputs(folder: Path) -> str:
     return str(folder)
 
 
-def exported_records(folder: Path) -> list[dict]:
-    found = []
-    for file in sorted(folder.glob("*.csv")):
-        with file.open(encoding="utf-8", newline="") as text:
-            found += csv.DictReader(text)
-    return found
-
-
 def test_tables_views_and_exports_hold_the_defined_rows(spark, messy_dir, warehouse):
     star.export_star_csv(spark, messy_dir, warehouse.root)
     exports = Path(warehouse.location(publishing.EXPORTS))

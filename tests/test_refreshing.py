@@ -12,16 +12,17 @@ from slipgauge.risk_model import MODEL_V2, RiskModel
 from tests.brute_force import corrected_inputs
 from tests.messy import messy_tables
 from tests.support import (
+    DEFINITIONS,
     assert_as_defined,
     assert_rows,
     defined,
+    deliver,
+    exported_records,
     records,
     stopped_before_publishing,
     write_folder,
     write_table,
 )
-from tests.test_merges import deliver
-from tests.test_publishing import DEFINITIONS, exported_records
 
 PROJECT_REPORTS = (
     "project_risk_summary top_risk_projects risk_scorecard contractor_performance location_risk "
