@@ -124,7 +124,7 @@ def fact_issues(issues: DataFrame) -> DataFrame:
 
 def fact_weather_impact(weather: DataFrame) -> DataFrame:
     """One described row per weather reading."""
-    return describe_weather(weather.distinct())
+    return describe_weather(_distinct_by_month(weather, schemas.FACT_WEATHER_IMPACT))
 
 
 def site_measures(portfolio: Portfolio) -> DataFrame:

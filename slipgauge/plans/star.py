@@ -67,7 +67,7 @@ def fact_issues(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def fact_weather_impact(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store every weather reading once, with flags for stopped work and for extreme weather."""
+    """Store every weather reading once, by month, with flags for stoppages and extremes."""
     return _build(schemas.FACT_WEATHER_IMPACT, spark, data_dir, output_dir)
 
 

@@ -312,6 +312,7 @@ FACT_WEATHER_IMPACT = Table(
         "extreme_temp_flag": FLAG,
     },
     key="weather_id",
+    month_column="weather_date",
 )
 
 STAR_TABLES = (

@@ -31,6 +31,8 @@ def merge_into(warehouse: Warehouse, table: Table, changes: DataFrame, basis: di
     stored, changes = warehouse.current(table.name), conform_schema(changes, table)
     notes = {"label": stored.label, "basis": stored.basis | basis}
     count, lowest, highest = changes.agg(F.count("*"), F.min(table.key), F.max(table.key)).first()
+    if not count:
+        return warehouse.extend_basis(table.name, basis)
     keys = broadcast_if_few(changes.select(table.key), at_most=count)
     if not table.month_column:
         staying = warehouse.read(table.name).join(keys, table.key, "left_anti")
@@ -45,6 +47,8 @@ def merge_into(warehouse: Warehouse, table: Table, changes: DataFrame, basis: di
     month = month_number(table.month_column)
     both = old_rows(parts_of(old_rows(), month)).unionByName(changes)
     touched = parts_of(both.groupBy(*table.columns).count().where("count = 1"), month)
+    if not touched:
+        return warehouse.extend_basis(table.name, basis)
     staying = warehouse.read(table.name, touched).join(keys, table.key, "left_anti")
     arriving = grouped_by_part(changes.where(month.isin(touched)), month)
     merged = staying.unionByName(arriving).select(*table.columns)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -129,6 +129,12 @@ class Warehouse:
         conformed = conform_schema(rows, table)
         return self.write(table.name, conformed, key=table.key, part=part, label=label, basis=basis)
 
+    def extend_basis(self, name: str, basis: dict) -> DataFrame:
+        """Publish the same rows again, noting changes that turned out to alter none of them."""
+        version = self._require(name)
+        self.publish(name, replace(version, folder=self.draft(name), basis=version.basis | basis))
+        return self._rows(name, version)
+
     def superseded(self, name: str, keep: int = 1) -> list[str]:
         """The folders of older versions that none of the newest ``keep`` versions reads from."""
         needed: set[str] = set()

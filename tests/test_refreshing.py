@@ -128,6 +128,18 @@ def test_refreshed_scores_reach_the_views_of_a_build(spark, small_dir, warehouse
     assert_rows(summary, [(1, 7), (2, 35.5)])
 
 
+def test_a_refresh_rewrites_no_detail_table_that_it_does_not_change(spark, small_dir, warehouse):
+    def files() -> dict:
+        return {name: rows.inputFiles() for name, rows in publishing.read_star(warehouse).items()}
+
+    star.build_star_schema(spark, small_dir, warehouse.root)
+    before = files()
+    deliver(small_dir, ("issues_ncr_rfi", 1, "issue_id,project_id,issue_status\n5,1,Open"))
+    merges.refresh_warehouse(spark, small_dir, warehouse.root)
+    unchanged = {name for name, now in files().items() if now == before[name]}
+    assert unchanged == {"DimProjects", "DimTasks", "FactTaskProgress", "FactWeatherImpact"}
+
+
 def test_a_new_session_answers_all_reports_from_the_build_alone(spark, messy_dir, warehouse):
     star.build_star_schema(spark, messy_dir, warehouse.root)
     built, session = versions(warehouse), spark.newSession()
