@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slipgauge.graph import walks
+from slipgauge.operators.ordered import surrogate_keys
 from slipgauge.operators.skew import broadcast_if_few, heavy_keys, salted_join
 from slipgauge.operators.tables import stack
 from slipgauge.session import checkpoint
@@ -43,7 +44,6 @@ def in_blocks(links: DataFrame, along_links: bool = True) -> Iterator[DataFrame]
     """
     links, size = checkpoint(links), block_links(links.sparkSession)
     # What stays together is a whole region or, in one that is too large, a single link.
-    pieces = links.withColumn("piece", F.lit(0))
     if too_large := heavy_keys(links, "region", size):
         whole, cut = too_large.split(links)
         order = ["dst", "src"]
@@ -51,11 +51,14 @@ def in_blocks(links: DataFrame, along_links: bool = True) -> Iterator[DataFrame]
             cut = checkpoint(salted_join(cut, _layout(cut).toDF("dst", "path"), "dst", "src"))
             order.insert(0, "path")
         pieces = stack([whole, cut.withColumn("piece", F.struct(*order))])
-    blocks = (
-        pieces.orderBy("region", "piece")
-        .withColumn("place", F.monotonically_increasing_id())
-        .withColumn("first_place", F.min("place").over(Window.partitionBy("region", "piece")))
-        .selectExpr(*links.columns, f"first_place div {size} AS block")
+        # Each cut through a region costs passes, so blocks must not also end with the partitions.
+        placed = surrogate_keys(pieces, ["region", "piece"], "place")
+    else:
+        numbering = {"piece": F.lit(0), "place": F.monotonically_increasing_id()}
+        placed = links.orderBy("region").withColumns(numbering)
+    first_place = F.min("place").over(Window.partitionBy("region", "piece"))
+    blocks = placed.withColumn("first_place", first_place).selectExpr(
+        *links.columns, f"first_place div {size} AS block"
     )
     with working_table(links.sparkSession, blocks.drop("region")) as stored:
         yield stored

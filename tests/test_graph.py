@@ -15,8 +15,8 @@ from tests.brute_force import critical_path
 from tests.support import assert_as_defined, assert_rows, read_rows, records, write_folder
 
 DEFINED = ["blocked_downstream_tasks", "blocker_impact", "dependency_cycles", "dependency_networks"]
-# Eight partitions make at most nine blocks here, and a chain may cross each cut about four times.
-PASSES_PER_SWEEP = 32
+# The long chain makes two blocks, and may cross between them twice for each level of its layout.
+PASSES_PER_SWEEP = 8
 LINK = "predecessor_task_id successor_task_id lag_days"
 
 
