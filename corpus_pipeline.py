@@ -19,13 +19,12 @@ from slipgauge.llm.passage_dedup import remove_repeated_passages
 from slipgauge.sources.files import fingerprint
 from slipgauge.sources.warehouse import Warehouse
 
-# The score of a main language includes its share, so it is held against that: mixtures of known
-# languages stay, while unknown scripts and texts too short to tell do not reach this.
-LEAST_LANGUAGE_CONFIDENCE = 0.4
+# Low enough for an even mixture of two known languages, too high for an unknown script or a jumble.
+LEAST_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters, and those in no language that the labels teach.
+    """Drop the documents without letters, and those in which no known language dominates.
 
     If no document has a label, nothing can be judged and all stay.
     """
@@ -33,8 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not model.languages:
         return docs
     identified = identify_languages(docs.select("text", F.struct("*").alias("document")), model)
-    confidence = F.col("score") / F.array_max(F.map_values("lang_shares"))
-    return identified.where(confidence >= LEAST_LANGUAGE_CONFIDENCE).select("document.*")
+    return identified.where(F.col("score") >= LEAST_LANGUAGE_SCORE).select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
