@@ -76,13 +76,14 @@ def test_planted_cases_go_at_their_stage(spark, sample_texts, tmp_path, shipped,
     assert in_order(resumed) == in_order(pieces)
 
 
-def test_a_mixture_of_known_languages_stays_and_an_unknown_script_goes(spark, sample_dir):
+def test_two_languages_stay_but_a_jumble_and_an_unknown_script_go(spark, sample_dir):
     sample = read_table(spark, sample_dir, "documents").select("doc_id", "text", "lang")
     openings = sample.where("n_chars > 900").groupBy("lang").agg(F.max(F.substring("text", 1, 900)))
-    rows = [(-1, " ".join(text for _, text in openings.collect())), (-2, "Совсем другой язык")]
+    texts = [text for _, text in openings.collect()]
+    rows = [(-1, " ".join(texts[:2])), (-2, " ".join(texts)), (-3, "Совсем другой язык")]
     docs = sample.unionByName(documents(spark, rows), allowMissingColumns=True)
     kept = corpus_pipeline.keep_known_languages(spark, docs, sample_dir)
-    assert in_order(docs.exceptAll(kept).select("doc_id")) == [(-2,)]
+    assert in_order(docs.exceptAll(kept).select("doc_id")) == [(-2,), (-3,)]
 
 
 def test_documents_without_repeats_pass_unchanged(spark):
