@@ -9,7 +9,12 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import (
+    FeatureHasher,
+    SQLTransformer,
+    VarianceThresholdSelector,
+    VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -72,10 +77,11 @@ class Predictor:
 
         slots = self.slots_per_category * max(sum(distinct), 1)
         settings = {"regParam": self.ridge / examples, "standardization": False, "tol": 1e-4}
-        regression = LogisticRegression() if self.binary else LinearRegression(solver="l-bfgs")
+        regression = LogisticRegression() if self.binary else LinearRegression()
         stages = [
             FeatureHasher(inputCols=categories, outputCol="hashed", numFeatures=slots),
-            VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features"),
+            VarianceThresholdSelector(featuresCol="hashed", outputCol="used_slots"),
+            VectorAssembler(inputCols=[*numbers, "used_slots"], outputCol="features"),
             regression.setParams(weightCol="weight", **settings),
         ]
         return Pipeline(stages=stages).fit(training)
