@@ -25,8 +25,9 @@ from slipgauge.llm.ragged import Ragged
 from slipgauge.operators.skew import salted_join
 from slipgauge.session import checkpoint
 
-# Keys have this many bits more than it takes to number the vectors of the largest label.
-_SPARE_KEY_BITS = 3
+# Keys have this many bits more than it takes to number the vectors of the largest label, so
+# that few vectors are shuffled for meeting another by chance.
+_SPARE_KEY_BITS = 6
 _MOST_KEY_BITS = 32
 
 _ROUNDING_MARGIN = 1e-9
@@ -62,17 +63,26 @@ def find_similar_vectors(
         & F.forall(vector, lambda x: F.abs(x) < float("inf"))
         & F.exists(vector, lambda x: x != 0)
     )
-    point = F.when(usable, F.struct(label.alias("label"), vector.alias("vector")))
-    rows = embeddings.select(F.col(id_col).cast("long").alias("vec_id"), point.alias("point"))
-    totals = F.min("vec_id").alias("id"), F.count("*").alias("copies")
-    points = checkpoint(rows.groupBy("point").agg(*totals).where("point IS NOT NULL"))
+    halves = (F.hex(F.xxhash64(F.lit(seed), label, vector)) for seed in (0, 1))
+    rows = embeddings.select(
+        F.col(id_col).cast("long"), label, vector, F.when(usable, F.concat_ws(" ", *halves))
+    ).toDF("vec_id", "label", "vector", "digest")
+    points = checkpoint(
+        rows.where("digest IS NOT NULL")
+        .groupBy("digest", "label", "vector")
+        .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+    )
 
     found = _neighbours(points, _fit(points, threshold, recall, sample_rows), threshold, block_rows)
     degrees = found.groupBy("id").agg(F.sum("links").alias("links"))
     forest = found.where("id != root").selectExpr("id AS src", "root AS dst").distinct()
-    verdicts = points.join(degrees, "id", "left").join(smallest_reachable(forest), "id", "left")
+    verdicts = (
+        points.select("digest", "id", "copies")
+        .join(degrees, "id", "left")
+        .join(smallest_reachable(forest), "id", "left")
+    )
     component = F.coalesce("component_id", "id", "vec_id")
-    return salted_join(rows, verdicts, "point", spread_by="vec_id", how="left").select(
+    return salted_join(rows, verdicts, "digest", spread_by="vec_id", how="left").select(
         "vec_id",
         F.expr("coalesce(links, 0) + coalesce(copies - 1, 0)").alias("n_links"),
         component.alias("component_id"),
@@ -81,13 +91,13 @@ def find_similar_vectors(
 
 
 def _fit(points: DataFrame, threshold: float, recall: float, sample_rows: int) -> Quantiser:
-    labels = points.groupBy("point.label").count()
+    labels = points.groupBy("label").count()
     largest, total = labels.agg(F.max("count"), F.sum("count")).first()
     if not largest:
         return fit_quantiser(np.ones((1, 1)), threshold, recall, key_bits=0)
     # Thinning first keeps each partition from offering a whole sample of its own.
     thinned = points.where(F.pmod(F.xxhash64("id"), F.lit(total)) < 2 * sample_rows + 100)
-    chosen = thinned.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("point.vector")
+    chosen = thinned.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector")
     vectors = chosen.toArrow()["vector"].combine_chunks()
     sample = resized(_matrix(vectors), int(np.median(vectors.value_lengths())))
     key_bits = min(largest.bit_length() + _SPARE_KEY_BITS, _MOST_KEY_BITS)
@@ -103,8 +113,7 @@ def _neighbours(
         keys = quantiser.keys(_matrix(vectors)).view(np.int32)
         return [Ragged(keys.ravel(), np.arange(len(keys) + 1) * quantiser.tables).to_lists()]
 
-    flat = points.select("id", "copies", "point.*")
-    coded = checkpoint(derive(flat, F.col("vector"), encode, "keys array<int>"))
+    coded = checkpoint(derive(points.drop("digest"), F.col("vector"), encode, "keys array<int>"))
     entries = coded.select(
         "id", F.xxhash64("label", F.size("vector")).alias("scope"), F.posexplode("keys")
     ).select("id", F.col("pos").alias("table"), F.xxhash64("scope", "pos", "col").alias("bucket"))
