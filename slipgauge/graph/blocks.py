@@ -81,12 +81,14 @@ def contraction(links: DataFrame, walk: Callable, *columns: str) -> list[DataFra
                 blocks.groupBy("block")
                 .applyInArrow(walk, schema)
                 .withColumn("chosen", F.min(choice).over(Window.partitionBy("node")))
-                .withColumn("parent", F.col("chosen.root"))
-                .withColumn("anchor", F.min("chosen").over(Window.partitionBy("block", "root")))
             )
-        levels.insert(0, members.where("block = chosen.block").select("node", "parent", *columns))
-        crossing = members.where("parent != anchor.root")
-        links = crossing.selectExpr("anchor.root AS src", "parent AS dst", "0 AS region").distinct()
+        own = members.where("block = chosen.block")
+        levels.insert(0, own.select("node", F.col("chosen.root").alias("parent"), *columns))
+        anchor = F.min("parent").over(Window.partitionBy("block", "root"))
+        met = members.select("block", "root", F.col("chosen").dropFields("block").alias("parent"))
+        crossing = met.distinct().withColumn("anchor", anchor).where("parent != anchor")
+        ends = ("anchor.root AS src", "parent.root AS dst", "0 AS region")
+        links = crossing.selectExpr(*ends).distinct()
     return levels
 
 
