@@ -78,7 +78,7 @@ def test_a_fit_sees_nothing_but_its_examples(spark, days):
 
 
 def test_thousands_of_categories_stay_apart(spark):
-    cases = spark.range(8000).selectExpr(
+    cases = spark.range(10_000).selectExpr(
         "false AS held_out",
         "string(id div 2) AS firm",
         "double(id % 2) AS size",
