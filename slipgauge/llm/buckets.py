@@ -78,7 +78,8 @@ class Buckets:
 
     def _in_mixed_buckets(self, spokes: DataFrame) -> DataFrame:
         """The members of buckets with several families; all but the largest are ``loose``."""
-        families = self.members.join(spokes.toDF("id", "family"), "id", "left")
+        joined = spokes.toDF("id", "family").dropDuplicates(["id"])
+        families = self.members.join(joined, "id", "left")
         families = checkpoint(families.withColumn("family", F.coalesce("family", "id")))
         mixed = checkpoint(
             families.groupBy("bucket", "family")

@@ -37,7 +37,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
 
 
 def jaccard(left: np.ndarray, right: np.ndarray) -> float:
-    """The similarity of two non-empty sets, each without repeats."""
+    """The similarity of two sets, each without repeats; 0 if both are empty."""
     both = np.sort(np.concatenate([left, right]))
     common = np.count_nonzero(both[1:] == both[:-1])
-    return common / (len(both) - common)
+    return common / max(len(both) - common, 1)

@@ -81,6 +81,12 @@ def test_odd_vectors_link_with_nothing(spark):
     assert in_order(find_similar_vectors(embeddings(spark, rows))) == in_order(alone + linked)
 
 
+def test_different_vectors_under_one_id_share_a_component(spark):
+    slopes = [(1, 0.0), (1, 0.01), (2, 0.02), (2, 0.03), (3, 0.04), (4, 0.3)]
+    found = find_similar_vectors(embeddings(spark, [(n, [1.0, slope], 0) for n, slope in slopes]))
+    assert in_order(found.select("vec_id", "component_id")) == [(n, 1) for n, _ in slopes]
+
+
 def test_the_sample_matches_all_pairs(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/embeddings.parquet").sort_by("vec_id").to_pydict()
     degrees, _ = by_all_pairs(np.array(table["embedding"]), np.array(table["label"]))
