@@ -14,8 +14,9 @@ import pyarrow.compute as pc
 from tokenizers import normalizers
 
 from slipgauge.errors import InputError
-from slipgauge.llm.ragged import Ragged
-from slipgauge.llm.words import Words, bare_words, character_classes, spaced_words
+from slipgauge.llm.batches import BATCH_BYTES
+from slipgauge.llm.ragged import Ragged, slabs
+from slipgauge.llm.words import Words, bare_words, character_classes, in_parts, spaced_words
 
 NO_MERGE = np.iinfo(np.int32).max
 
@@ -58,6 +59,8 @@ _NEEDS_CARE = (
 # A task remembers the ids of so many words. Further words are encoded whenever they occur.
 _REMEMBERED_WORDS = 500_000
 
+_NO_IDS = Ragged(np.zeros(0, np.int32), np.zeros(1, np.int64))
+
 
 def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
@@ -171,20 +174,27 @@ class Vocabulary:
 
 
 class TextEncoder:
-    """Turns batches of texts into ids, giving only the words new to this task to ``merge``."""
+    """Turns batches of texts into ids, giving only the words new to this task to ``merge``.
+
+    Working arrays are made for about ``slab_bytes`` of text at a time, however long a text is.
+    """
 
-    def __init__(self, vocabulary: Vocabulary, merge: Callable[[Ragged], Ragged]):
-        self._vocabulary, self._merge = vocabulary, merge
+    def __init__(
+        self,
+        vocabulary: Vocabulary,
+        merge: Callable[[Ragged], Ragged],
+        slab_bytes: int = BATCH_BYTES,
+    ):
+        self._vocabulary, self._merge, self._slab_bytes = vocabulary, merge, slab_bytes
         longest_first = sorted(vocabulary.specials, key=len, reverse=True)
         self._special = "|".join(map(re.escape, longest_first)) or r"[^\s\S]"
         self._known = pa.array([], pa.large_binary())
-        self._known_ids = Ragged(np.zeros(0, np.int32), np.zeros(1, np.int64))
+        self._known_ids = _NO_IDS
 
     def __call__(self, texts: pa.Array) -> Ragged:
         stretches = pc.split_pattern_regex(texts, self._special)
-        words = self._vocabulary.words(stretches.flatten())
-        ids = self._word_ids(words.distinct).take(words.uses.values)
-        bounds = ids.offsets[words.uses.offsets]
+        ids = self._ordinary_ids(stretches.flatten())
+        bounds = ids.offsets
 
         # A special token stood before each stretch that is not the first of its text.
         begins = Ragged(bounds[:-1], stretches.offsets.to_numpy())
@@ -197,6 +207,16 @@ class TextEncoder:
         values = np.insert(ids.values, gaps.values, specials) if specials else ids.values
         return Ragged(values, bounds[begins.offsets] + gaps.offsets)
 
+    def _ordinary_ids(self, texts: pa.Array) -> Ragged:
+        parts, by_text = in_parts(texts, self._slab_bytes // 4)
+        found = [_NO_IDS]
+        for slab in slabs(pc.binary_length(parts).to_numpy(), self._slab_bytes):
+            words = self._vocabulary.words(parts[slab])
+            ids = self._word_ids(words.distinct).take(words.uses.values)
+            found.append(Ragged(ids.values, ids.offsets[words.uses.offsets]))
+        by_part = Ragged.concat(found)
+        return Ragged(by_part.values, by_part.offsets[by_text])
+
     def _word_ids(self, words: pa.Array) -> Ragged:
         places = pc.index_in(words, self._known).fill_null(-1).to_numpy().copy()
         unknown = places < 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import cache
 
@@ -9,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Regex, normalizers
 
-from slipgauge.llm.ragged import Ragged, changes, run_offsets
+from slipgauge.llm.ragged import Ragged, changes, offsets_of, run_offsets
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 _CLASS_PATTERNS = {LETTER: r"\p{L}", NUMBER: r"\p{N}", SPACE: r"\s"}
@@ -20,6 +21,10 @@ _CLASSIFIED_CODE_POINTS = 0x40000
 # The endings that the split patterns of both tokenizer families keep with an apostrophe.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
+# No word reaches across a space or line break after a visible ASCII character, a character of two
+# bytes from U+00C0 on, or an ideographic full stop. Nor does normalisation.
+_SAFE_CUT = re.compile(rb"(?:[!-~]|[\xC3-\xDF][\x80-\xBF]|\xE3\x80\x82)(?=[ \r\n])")
+
 
 @dataclass(frozen=True)
 class Words:
@@ -41,6 +46,21 @@ def character_classes() -> np.ndarray:
     return classes
 
 
+def in_parts(texts: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut between words about every ``size`` bytes, and the offsets of their parts."""
+    whole = Ragged.from_binary(texts)
+    cuts, owners = [], []
+    for row in np.flatnonzero(whole.lengths > size):
+        place, end = whole.offsets[row : row + 2]
+        while found := _SAFE_CUT.search(whole.values.data, place + size, end):
+            cuts.append(place := found.end())
+            owners.append(row)
+    owners = np.array(owners, int)
+    parts = Ragged(whole.values, np.insert(whole.offsets, owners + 1, cuts))
+    counts = np.bincount(owners, minlength=len(whole)) + 1
+    return parts.to_binary().view(pa.large_string()), offsets_of(counts)
+
+
 def letter_runs(texts: Ragged, table: np.ndarray) -> Words:
     """The runs of letters; everything else is dropped."""
     classes = _byte_classes(texts.values, table)
