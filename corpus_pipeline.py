@@ -90,5 +90,6 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
 
 def _only_kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    kept = verdicts.where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    kept = verdicts.where("kept").selectExpr("doc_id AS kept_id")
+    staying = docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+    return staying.dropDuplicates(["doc_id"])

@@ -29,7 +29,8 @@ for function in pickle.load(sys.stdin.buffer):
 def write_documents(folder, rows: list[tuple]) -> None:
     """Rows of id, text and language, with the other columns of a corpus and some more."""
     columns = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string()}
-    columns |= {"n_chars": pa.int64(), **dict.fromkeys(["source", *CLASHING_NAMES], pa.string())}
+    others = dict.fromkeys(["source", "meta.url", "kept_id", *CLASHING_NAMES], pa.string())
+    columns |= {"n_chars": pa.int64(), **others}
     records = [dict(zip(columns, (*row, len(row[1] or "")))) for row in rows]
     pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / "documents.parquet")
 
