@@ -44,9 +44,13 @@ class Buckets:
         company = members.groupBy("id").agg(F.sum("size").alias("company"))
         return cls(members, checkpoint(items.join(company, "id")))
 
-    def with_centres(self) -> DataFrame:
-        """Each item beside the one in its buckets with the most company, as ``centre_<column>``."""
-        ranked = self.members.join(self.candidates.select("id", "company"), "id")
+    def with_centres(self, least_company: int = 0) -> DataFrame:
+        """Each item beside the one in its buckets with the most company, as ``centre_<column>``.
+
+        Items with less than ``least_company`` are left out, and so stay families of their own.
+        """
+        crowded = self.candidates.where(F.col("company") >= least_company)
+        ranked = self.members.join(crowded.select("id", "company"), "id")
         leaders = ranked.groupBy("bucket").agg(F.max(F.struct("company", "id")).alias("leader"))
         pairs = checkpoint(
             salted_join(self.members, checkpoint(leaders), "bucket", spread_by="id")
@@ -54,7 +58,7 @@ class Buckets:
             .agg(F.max("leader")["id"].alias("centre_id"))
             .where("id != centre_id")
         )
-        items = self.candidates.drop("company")
+        items = crowded.drop("company")
         centres = items.toDF(*(f"centre_{name}" for name in items.columns))
         return salted_join(pairs.join(items, "id"), centres, "centre_id", "id", like=pairs)
 

@@ -30,6 +30,9 @@ from slipgauge.session import checkpoint
 _SPARE_KEY_BITS = 6
 _MOST_KEY_BITS = 32
 
+# A vector whose buckets hold fewer than this in all is compared directly, without a centre.
+_CROWDED_COMPANY = 16
+
 _ROUNDING_MARGIN = 1e-9
 
 
@@ -110,17 +113,21 @@ def _neighbours(
     """Rows of an ``id``, a part of its number of ``links``, and a ``root`` connected to it."""
 
     def encode(vectors: pa.Array) -> list[pa.Array]:
-        keys = quantiser.keys(_matrix(vectors)).view(np.int32)
+        keys = quantiser.keys(_matrix(vectors)).astype(np.int64)
         return [Ragged(keys.ravel(), np.arange(len(keys) + 1) * quantiser.tables).to_lists()]
 
-    coded = checkpoint(derive(points.drop("digest"), F.col("vector"), encode, "keys array<int>"))
-    entries = coded.select(
-        "id", F.xxhash64("label", F.size("vector")).alias("scope"), F.posexplode("keys")
-    ).select("id", F.col("pos").alias("table"), F.xxhash64("scope", "pos", "col").alias("bucket"))
-    buckets = Buckets.of(coded.drop("label"), entries)
+    # Keys outweigh the vectors that they come from, so they are never stored or sent along.
+    coded = derive(points, F.col("vector"), encode, "keys array<long>")
+    scope = F.xxhash64("label", F.size("vector")).alias("scope")
+    # Unlike a hash of its three parts, such a bucket number compresses well in a shuffle.
+    entries = coded.select("id", scope, F.posexplode("keys").alias("table", "key")).selectExpr(
+        "id", "table", "scope ^ shiftleft(bigint(table), 32) ^ key AS bucket"
+    )
+    buckets = Buckets.of(points.select("id", "vector", "copies"), entries)
     gather = partial(_close_to_centre, threshold=threshold)
-    spokes = checkpoint(map_batches(buckets.with_centres(), gather, "id long, root long"))
-    rerank = partial(_rerank, radius=quantiser.radius, threshold=threshold)
+    beside_centres = buckets.with_centres(least_company=_CROWDED_COMPANY)
+    spokes = checkpoint(map_batches(beside_centres, gather, "id long, root long"))
+    rerank = partial(_rerank, quantiser=quantiser, threshold=threshold)
     across = buckets.compare_families(spokes, block_rows, rerank, "id long, links long, root long")
     return checkpoint(across.unionByName(_within_families(buckets.candidates, spokes)))
 
@@ -140,19 +147,18 @@ def _within_families(candidates: DataFrame, spokes: DataFrame) -> DataFrame:
 
 
 def _rerank(
-    tiles: pa.RecordBatch, pairs: Iterator[Pairs], radius: float, threshold: float
+    tiles: pa.RecordBatch, pairs: Iterator[Pairs], quantiser: Quantiser, threshold: float
 ) -> list:
-    keys = tiles["keys"].flatten().to_numpy().view(np.uint32).reshape(tiles.num_rows, -1)
     table, copies = tiles["table"].to_numpy(), tiles["copies"].to_numpy()
     vectors = _matrix(tiles["vector"])
-    norms = np.linalg.norm(vectors, axis=1)
+    keys, norms = quantiser.keys(vectors), np.linalg.norm(vectors, axis=1)
     ids, nodes = np.unique(tiles["id"].to_numpy(), return_inverse=True)
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for left, right in pairs:
         differences = keys[left] ^ keys[right]
         # A pair that agrees in several tables is counted in the first of them.
         here = np.flatnonzero((differences == 0).argmax(axis=1) == table[left])
-        near = here[np.bitwise_count(differences[here]).sum(axis=1) <= radius]
+        near = here[np.bitwise_count(differences[here]).sum(axis=1) <= quantiser.radius]
         left, right = left[near], right[near]
         products = np.einsum("ij,ij->i", vectors[left], vectors[right])
         linked = products / (norms[left] * norms[right]) >= threshold

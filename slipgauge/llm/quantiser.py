@@ -14,6 +14,10 @@ _ITERATIONS = 20
 _MOST_COMPONENTS = 128
 _MOST_TABLES = 256
 
+# Components are rounded to so many steps per unit, and so many vectors are projected at a time.
+_GRID = 1 << 20
+_PROJECTED_ROWS = 512
+
 # How many standard deviations beyond the mean distance of barely linked vectors the radius lies.
 _RADIUS_DEVIATIONS = 6
 
@@ -28,11 +32,20 @@ class Quantiser:
     radius: float
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
-        """The key of each vector in each table."""
-        bits = (resized(unit(vectors), len(self.centre)) - self.centre) @ self.planes > 0
-        key_bits = self.planes.shape[1] // self.tables
+        """The key of each vector in each table.
+
+        The projections are sums of whole numbers, which doubles add exactly in any order. A vector
+        on a plane therefore falls to the same side in every batch and on every machine.
+        """
+        centred = np.rint((unit(resized(vectors, len(self.centre))) - self.centre) * _GRID)
+        planes, key_bits = np.rint(self.planes * _GRID), self.planes.shape[1] // self.tables
         weights = 1 << np.arange(key_bits, dtype=np.uint32)
-        return bits.reshape(len(vectors), self.tables, key_bits) @ weights
+        keys = np.empty((len(vectors), self.tables), np.uint32)
+        for begin in range(0, len(vectors), _PROJECTED_ROWS):
+            rows = slice(begin, begin + _PROJECTED_ROWS)
+            bits = centred[rows] @ planes > 0
+            keys[rows] = bits.reshape(len(bits), self.tables, key_bits) @ weights
+        return keys
 
 
 def fit_quantiser(sample: np.ndarray, threshold: float, recall: float, key_bits: int) -> Quantiser:

@@ -47,6 +47,18 @@ def test_codes_recall_unseen_pairs_at_the_threshold(dimensions, shift):
     assert ((differences == 0).any(axis=1) & near).mean() > 0.97
 
 
+def test_a_vector_on_a_plane_has_the_same_keys_in_any_batch():
+    chance = np.random.default_rng(3)
+    half = chance.standard_normal((300, 32))
+    quantiser = fit_quantiser(np.vstack([half, -half]), 0.93, recall=0.99, key_bits=12)
+    normals, _ = np.linalg.qr(quantiser.planes[:, :8])
+    vectors = chance.standard_normal((1100, 32))
+    vectors -= vectors @ normals @ normals.T
+    padded = np.pad(vectors, ((0, 0), (0, 5)))
+    one_by_one = np.vstack([quantiser.keys(vector[None]) for vector in padded])
+    assert (quantiser.keys(vectors) == one_by_one).all()
+
+
 def test_links_match_all_pairs_with_a_dense_family(spark, split_everything):
     chance = np.random.default_rng(2)
     base = chance.standard_normal((400, 32))
