@@ -46,6 +46,18 @@ def decode(rows: DataFrame, tokenizer_file: str, ids_col: str = "ids") -> DataFr
     return derive(rows, F.col(ids_col), texts, "decoded string")
 
 
+def round_trip(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> DataFrame:
+    """Add ``ids`` and ``decoded`` as ``encode`` and ``decode`` do, but in one Python worker."""
+    vocabulary = load_vocabulary(tokenizer_file)
+    encoder = TextEncoder(vocabulary, Speculator(vocabulary))
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = encoder(texts)
+        return [ids.to_lists(), vocabulary.decode(ids)]
+
+    return derive(docs, text_of(text_col), there_and_back, "ids array<int>, decoded string")
+
+
 class Speculator:
     """Encodes words, given as single bytes, with a trie of the tokens that encode as themselves."""
 

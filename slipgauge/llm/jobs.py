@@ -168,8 +168,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode each document and decode it again, and give digests of the ids and of that text."""
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer)
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
