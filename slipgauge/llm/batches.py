@@ -38,7 +38,7 @@ def derive(
     declared = to_arrow_schema(fields)
 
     def derived(values: pa.Array) -> pa.Array:
-        return pa.record_batch(list(compute(values)), schema=declared).to_struct_array()
+        return _finished(compute(values), declared).to_struct_array()
 
     # Marked so that the optimiser does not repeat the work for each use of the result.
     function = F.arrow_udf(derived, fields).asNondeterministic()
@@ -56,7 +56,7 @@ def map_partitions(
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
-            yield pa.record_batch(list(columns), schema=declared)
+            yield _finished(columns, declared)
 
     return rows.mapInArrow(mapped, schema)
 
@@ -74,7 +74,8 @@ def map_groups(
     declared = to_arrow_schema(StructType.fromDDL(schema))
 
     def result(keys: tuple, *tables: pa.Table) -> pa.Table:
-        return pa.table(list(compute(keys[0].as_py(), *map(as_batch, tables))), schema=declared)
+        columns = compute(keys[0].as_py(), *map(as_batch, tables))
+        return pa.Table.from_batches([_finished(columns, declared)])
 
     # Fresh aliases keep the two sides apart where one was derived from the other.
     first, *second = (side.toDF(*side.columns).groupBy(key) for side in sides)
@@ -87,6 +88,12 @@ def as_batch(table: pa.Table) -> pa.RecordBatch:
     return pa.record_batch([column.combine_chunks() for column in table.columns], table.schema)
 
 
+def _finished(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:
+    """The columns as a batch. Memory that Arrow has freed goes back, as NumPy cannot reuse it."""
+    pa.default_memory_pool().release_unused()
+    return pa.record_batch(list(columns), schema=schema)
+
+
 def _limit_batches(spark: SparkSession) -> None:
     """Have Spark send small batches to Python, unless the session has chosen a size itself."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
