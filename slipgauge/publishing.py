@@ -145,8 +145,9 @@ def export_all(
 
         def export(name: str) -> None:
             target = warehouse.path(EXPORTS, f"{folder}/{name.lower()}")
-            csv_export(frames[name], target)
-            check_export(frames[name], target)
+            row_count = frames[name].count()
+            csv_export(frames[name], target, row_count)
+            check_export(frames[name], target, row_count)
 
         map_concurrently(warehouse.spark, export, frames)
         warehouse.publish(EXPORTS, Version(folder, label))

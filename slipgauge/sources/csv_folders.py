@@ -22,6 +22,10 @@ _DIALECT = {
 # A file with quoted line breaks cannot be split between readers, so exports keep files moderate.
 _RECORDS_PER_FILE = 1_000_000
 
+# Session setting: a table with more rows, too long for a spreadsheet anyway, is exported gzipped.
+PLAIN_CSV_ROWS = "spark.slipgauge.plainCsvRows"
+_DEFAULT_PLAIN_CSV_ROWS = "1048575"
+
 
 def find_csv(spark: SparkSession, input_dir: str, table: Table) -> str:
     """The folder ``<table name>`` or the file ``<table name>.csv`` in an input folder."""
@@ -49,9 +53,11 @@ def csv_ingest(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 
 def _is_splittable(spark: SparkSession, path: str) -> bool:
-    """Whether no file at the path has quoted line breaks, so that many tasks can share each."""
-    quotes = F.regexp_count("value", F.lit('"'))
-    return spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    """Whether many tasks can share each file, which gzip and quoted line breaks rule out."""
+    lines, quotes = spark.read.text(path), F.regexp_count("value", F.lit('"'))
+    if all(file.endswith(".gz") for file in lines.inputFiles()):
+        return False
+    return lines.where(quotes % 2 == 1).isEmpty()
 
 
 def _typed(table: Table, name: str) -> Column:
@@ -63,15 +69,18 @@ def _typed(table: Table, name: str) -> Column:
     return F.when(~is_blank(field), F.coalesce(parse(field, kind), F.raise_error(complaint)))
 
 
-def csv_export(rows: DataFrame, path: str) -> None:
-    """Write the rows to a new CSV folder."""
+def csv_export(rows: DataFrame, path: str, row_count: int | None = None) -> None:
+    """Write the rows to a new CSV folder; as ``.csv.gz`` if a large ``row_count`` is given."""
+    limit = int(rows.sparkSession.conf.get(PLAIN_CSV_ROWS, _DEFAULT_PLAIN_CSV_ROWS))
+    compression = "gzip" if row_count and row_count > limit else None
     writer = rows.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
-    writer.csv(path, nullValue=NULL_TEXT, emptyValue="")
+    writer.csv(path, nullValue=NULL_TEXT, emptyValue="", compression=compression)
 
 
-def check_export(rows: DataFrame, path: str) -> None:
+def check_export(rows: DataFrame, path: str, row_count: int | None = None) -> None:
     """Raise ``AuditError`` unless the CSV folder holds as many records as there are rows."""
     reader = rows.sparkSession.read.options(**_DIALECT, multiLine=True)
-    found, expected = reader.schema(rows.schema).csv(path).count(), rows.count()
+    found = reader.schema(rows.schema).csv(path).count()
+    expected = rows.count() if row_count is None else row_count
     if found != expected:
         raise AuditError(f"{path} holds {found} records instead of {expected}.")

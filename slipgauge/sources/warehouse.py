@@ -25,6 +25,7 @@ from slipgauge.sources.files import Files
 
 _MARKER = "_PUBLISHED"
 _PART = "part"
+_CODEC = "zstd"
 
 
 @dataclass(frozen=True)
@@ -155,9 +156,9 @@ class Warehouse:
     ) -> dict[str, str]:
         target = self.path(name, folder)
         if isinstance(part, int):
-            rows.write.parquet(target)
+            rows.write.parquet(target, compression=_CODEC)
             return {str(part): folder}
-        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(target)
+        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(target, compression=_CODEC)
         children = (child for child in self._files.names(target) if child.startswith(f"{_PART}="))
         return {child.split("=")[1]: f"{folder}/{child}" for child in children}
 

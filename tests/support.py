@@ -156,3 +156,13 @@ def stopped_before_publishing(name: str, times_allowed: int = 0):
     with mock.patch.object(Warehouse, "publish", publish_or_stop):
         with pytest.raises(Exception, match="stopped for the test"):
             yield
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value):
+    """Give a setting that the session leaves at its default another value during a block."""
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)

@@ -1,5 +1,7 @@
 """From CSV inputs to stored tables, views and exports. Bad inputs are made up for the tests."""
 
+import csv
+import gzip
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -11,7 +13,7 @@ from slipgauge.errors import AuditError, InputError
 from slipgauge.operators import facts
 from slipgauge.plans import merges, rollups, scores, star
 from slipgauge.schemas import DEPENDENCIES, UPDATES, WEATHER
-from slipgauge.sources.csv_folders import check_export, csv_export, csv_ingest
+from slipgauge.sources.csv_folders import PLAIN_CSV_ROWS, check_export, csv_export, csv_ingest
 from tests.messy import AWKWARD_TEXTS
 from tests.support import (
     DEFINITIONS,
@@ -20,6 +22,7 @@ from tests.support import (
     defined,
     exported_records,
     frame,
+    session_setting,
     stopped_before_publishing,
 )
 
@@ -82,6 +85,24 @@ def test_a_stopped_csv_run_resumes_at_the_first_unfinished_stage(
         assert written_twice == (table is schemas.FACT_ISSUES)
 
 
+def test_long_tables_are_compressed_and_keep_their_records(spark, messy_dir, warehouse, tmp_path):
+    portfolio, inputs = Portfolio.from_parquet(spark, messy_dir), tmp_path / "in"
+    with session_setting(spark, PLAIN_CSV_ROWS, portfolio.projects.count()):
+        for table in schemas.INPUTS:
+            csv_export(portfolio[table], str(inputs / table.name), portfolio[table].count())
+        publishing.run_from_csv(spark, str(inputs), warehouse.root)
+
+    exports, exported = Path(warehouse.location(publishing.EXPORTS)), []
+    for file in exports.glob("facttaskprogress/*.csv.gz"):
+        with gzip.open(file, "rt", encoding="utf-8", newline="") as text:
+            exported += csv.DictReader(text)
+    expected = defined(messy_dir, "fact_task_progress")
+    assert_rows(exported, [["NULL" if v is None else str(v) for v in r.values()] for r in expected])
+    assert {file.suffix for file in inputs.glob(f"{UPDATES.name}/part-*")} == {".gz"}
+    assert {file.suffix for file in exports.glob("dimprojects/part-*")} == {".csv"}
+    assert all(".zstd." in file for file in warehouse.read("FactTaskProgress").inputFiles())
+
+
 def test_changed_inputs_are_imported_again(spark, warehouse, tmp_path):
     inputs = header_only_inputs(tmp_path / "in")
     assert publishing.run_from_csv(spark, inputs, warehouse.root).isEmpty()
