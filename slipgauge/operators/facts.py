@@ -127,7 +127,7 @@ def fact_weather_impact(weather: DataFrame) -> DataFrame:
     return describe_weather(_distinct_by_month(weather, schemas.FACT_WEATHER_IMPACT))
 
 
-def site_measures(portfolio: Portfolio) -> DataFrame:
+def site_measures(portfolio: Portfolio, has_copies: bool = True) -> DataFrame:
     """The project dimension with the unrounded rollups of tasks, progress, issues and weather.
 
     The rollups are all partitioned by project, so joining them shuffles none of them again.
@@ -136,22 +136,27 @@ def site_measures(portfolio: Portfolio) -> DataFrame:
     for rollup in (
         rollups.task_counts(portfolio.tasks),
         rollups.task_progress_summary(portfolio.updates),
-        rollups.delay_reason_counts(portfolio.updates),
-        rollups.issue_counts(portfolio.issues),
-        rollups.weather_counts(portfolio.weather),
+        rollups.delay_reason_counts(portfolio.updates, has_copies),
+        rollups.issue_counts(portfolio.issues, has_copies),
+        rollups.weather_counts(portfolio.weather, has_copies),
     ):
         joined = joined.join(rollup, "project_id", "left")
     return joined
 
 
-def fact_project_metrics(portfolio: Portfolio, model: RiskModel = MODEL_V2) -> DataFrame:
-    """One row per project with its 22 measures, 0 where nothing was recorded, and its score."""
+def fact_project_metrics(
+    portfolio: Portfolio, model: RiskModel = MODEL_V2, has_copies: bool = True
+) -> DataFrame:
+    """One row per project with its 22 measures, 0 where nothing was recorded, and its score.
+
+    Turn off ``has_copies`` only if the three logs are known to hold each id once.
+    """
     as_published = {
         name: F.expr(f"try_cast(coalesce({name}, 0) AS {kind.simpleString()})")
         for name, kind in schemas.PROJECT_MEASURES.items()
     }
     measured = (
-        site_measures(portfolio)
+        site_measures(portfolio, has_copies)
         .join(rollups.dependency_counts(portfolio.dependencies), "project_id", "left")
         .withColumn("velocity", scoring.velocity())
         .withColumnsRenamed(_PUBLISHED_NAMES)

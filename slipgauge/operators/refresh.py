@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slipgauge.operators.rollups import REPORT_ORDER, RISK_COUNTS, risk_counts
 from slipgauge.operators.scoring import measure_projects, score
-from slipgauge.operators.skew import broadcast_if_few
+from slipgauge.operators.skew import are_few, broadcast_if_few, id_set
 from slipgauge.operators.tables import join_null_safe, stack, upsert
 from slipgauge.schemas import ISSUES, PROJECTS, TASKS, UPDATES, WEATHER, Table
 from slipgauge.session import checkpoint
@@ -76,13 +76,18 @@ def reports_on_tasks(updates: DataFrame, named: DataFrame) -> DataFrame:
 def only_projects(portfolio: Portfolio, projects: DataFrame) -> Portfolio:
     """As much of a portfolio as it takes to measure the projects with these ids.
 
-    A task's state depends on all its reports, so those that name other projects come along.
+    A task's state depends on all its reports, so those that name other projects come along. If
+    the tasks are too many to broadcast, all reports do: picking theirs would shuffle the whole log,
+    whereas measuring reduces it first.
     """
-    projects = broadcast_if_few(projects)
+    wanted = id_set(projects, "project_id")
 
     def open_table(table: Table) -> DataFrame:
-        own = portfolio[table].join(projects, "project_id", "left_semi")
-        return reports_on_tasks(portfolio.updates, own) if table is UPDATES else own
+        own = wanted.keep(portfolio[table])
+        if table is not UPDATES:
+            return own
+        tasks = checkpoint(own.select("task_id").distinct())
+        return reports_on_tasks(portfolio.updates, tasks) if are_few(tasks) else portfolio.updates
 
     return Portfolio(open_table)
 

@@ -1,7 +1,8 @@
 """Per-project summaries of the plan and the logs.
 
 Each input is reduced to one row per project before anything is joined, so that no join multiplies
-rows or sees a skewed key. Null and unknown project ids are groups like any other.
+rows or sees a skewed key. Null and unknown project ids are groups like any other. Dropping a log's
+copies takes a shuffle of its rows; ``has_copies=False`` spares a key-checked fact that.
 """
 
 from __future__ import annotations
@@ -114,7 +115,7 @@ def task_progress_summary(updates: DataFrame) -> DataFrame:
     )
 
 
-def delay_reason_counts(updates: DataFrame) -> DataFrame:
+def delay_reason_counts(updates: DataFrame, has_copies: bool = True) -> DataFrame:
     """How many reports in the whole log give each of the four main delay reasons."""
     # Reports that count nowhere lose their id, so they collapse before the shuffle.
     counted = F.col("delay_reason_code").isin(*_COUNTED_REASONS.values())
@@ -123,39 +124,36 @@ def delay_reason_counts(updates: DataFrame) -> DataFrame:
         count_code("delay_reason_code", reason).alias(name)
         for name, reason in _COUNTED_REASONS.items()
     )
-    once = without_copies(reports, "update_id", "project_id", "delay_reason_code")
-    return once.groupBy("project_id").agg(*counts)
+    if has_copies:
+        reports = without_copies(reports, "update_id", "project_id", "delay_reason_code")
+    return reports.groupBy("project_id").agg(*counts)
 
 
-def issue_counts(issues: DataFrame) -> DataFrame:
+def issue_counts(issues: DataFrame, has_copies: bool = True) -> DataFrame:
     """Issues by severity, status and type, and the mean wait for approval."""
     facets = ("severity", "issue_status", "issue_type", "approval_delay_days")
-    return (
-        without_copies(issues, "issue_id", "project_id", *facets)
-        .groupBy("project_id")
-        .agg(
-            F.count("*").alias("total_issues"),
-            count_code("severity", codes.HIGH).alias("high_severity_issues"),
-            count_code("issue_status", codes.OPEN).alias("open_issues"),
-            exact_mean("approval_delay_days").alias("avg_approval_delay"),
-            count_code("issue_type", codes.NCR).alias("ncr_count"),
-            count_code("issue_type", codes.RFI).alias("rfi_count"),
-            count_code("issue_type", codes.SAFETY).alias("safety_count"),
-        )
+    if has_copies:
+        issues = without_copies(issues, "issue_id", "project_id", *facets)
+    return issues.groupBy("project_id").agg(
+        F.count("*").alias("total_issues"),
+        count_code("severity", codes.HIGH).alias("high_severity_issues"),
+        count_code("issue_status", codes.OPEN).alias("open_issues"),
+        exact_mean("approval_delay_days").alias("avg_approval_delay"),
+        count_code("issue_type", codes.NCR).alias("ncr_count"),
+        count_code("issue_type", codes.RFI).alias("rfi_count"),
+        count_code("issue_type", codes.SAFETY).alias("safety_count"),
     )
 
 
-def weather_counts(weather: DataFrame) -> DataFrame:
+def weather_counts(weather: DataFrame, has_copies: bool = True) -> DataFrame:
     """Readings with stopped work and with severe weather, and the mean rainfall."""
     facets = ("work_stop_flag", "weather_severity", "rainfall_mm")
-    return (
-        without_copies(weather, "weather_id", "project_id", *facets)
-        .groupBy("project_id")
-        .agg(
-            count_code("work_stop_flag", codes.YES).alias("work_stop_days"),
-            count_code("weather_severity", codes.SEVERE).alias("severe_weather_days"),
-            exact_mean("rainfall_mm").alias("avg_rainfall"),
-        )
+    if has_copies:
+        weather = without_copies(weather, "weather_id", "project_id", *facets)
+    return weather.groupBy("project_id").agg(
+        count_code("work_stop_flag", codes.YES).alias("work_stop_days"),
+        count_code("weather_severity", codes.SEVERE).alias("severe_weather_days"),
+        exact_mean("rainfall_mm").alias("avg_rainfall"),
     )
 
 

@@ -19,6 +19,10 @@ _SIGHTINGS_AT_LIMIT = 200
 # The greatest number of rows, of a few numbers each, that is broadcast.
 _MOST_BROADCAST_ROWS = 1_000_000
 
+# Packed ids: a mask covers 2 ** 6 neighbouring ids, and a row of masks 2 ** 8.
+_MASK_BITS = 6
+_RUN_BITS = 8
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -104,5 +108,43 @@ def broadcast_if_few(ids: DataFrame, at_most: int | None = None) -> DataFrame:
 
     The rows are counted, unless the caller knows that there are ``at_most`` so many.
     """
-    size = ids.count() if at_most is None else at_most
-    return F.broadcast(ids) if size <= _MOST_BROADCAST_ROWS else ids
+    return F.broadcast(ids) if are_few(ids, at_most) else ids
+
+
+def are_few(ids: DataFrame, at_most: int | None = None) -> bool:
+    """Whether ``broadcast_if_few`` would broadcast these rows."""
+    return (ids.count() if at_most is None else at_most) <= _MOST_BROADCAST_ROWS
+
+
+@dataclass(frozen=True)
+class IdSet:
+    """Ids by which to filter the rows of a table; see ``id_set``."""
+
+    members: DataFrame
+    match: Column | str
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.members, self.match, "left_semi")
+
+    def remove(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.members, self.match, "left_anti")
+
+
+def id_set(rows: DataFrame, key: str, at_most: int | None = None) -> IdSet:
+    """The whole numbers in ``key``, in a form that filters a large table without shuffling it.
+
+    Ids that are too many to broadcast are packed into bit masks, which is exact. Only if they are
+    so scattered that the masks are too many as well does filtering take a shuffle.
+    """
+    ids = rows.select(key)
+    if are_few(ids, at_most):
+        return IdSet(F.broadcast(ids), key)
+    run, width = F.shiftright(key, _RUN_BITS), 1 << (_RUN_BITS - _MASK_BITS)
+    place = F.pmod(F.shiftright(key, _MASK_BITS), width).cast("int")
+    bit = F.expr(f"shiftleft(1L, int({key} & 63))")
+    masks = F.array(*(F.bit_or(F.when(place == n, bit).otherwise(0)) for n in range(width)))
+    packed = checkpoint(ids.groupBy(run.alias("_run")).agg(masks.alias("_masks")))
+    if not are_few(packed):
+        return IdSet(ids, key)
+    is_set = F.get("_masks", place).bitwiseAND(bit) != 0
+    return IdSet(F.broadcast(packed), (run == F.col("_run")) & is_set)

@@ -172,7 +172,7 @@ def refresh_warehouse(
     """
     portfolio, warehouse = _open(spark, data_dir, output_dir)
     star = refreshing.refresh_star(portfolio, warehouse)
-    views = publishing.publish_views(warehouse)
+    views = publishing.views_for_export(warehouse)
     versions = " ".join(warehouse.current(name).folder for name in star)
     publishing.export_all(warehouse, star | views, label=versions)
 

@@ -17,7 +17,7 @@ from slipgauge.operators import dimensions, facts, reports, scoring
 from slipgauge.operators.tables import stack, table_row_counts
 from slipgauge.risk_model import RiskModel
 from slipgauge.schemas import FACT_PROJECT_METRICS, Table
-from slipgauge.session import map_concurrently
+from slipgauge.session import checkpoint, map_concurrently
 from slipgauge.sources.csv_folders import check_export, csv_export, csv_ingest, find_csv
 from slipgauge.sources.files import fingerprint
 from slipgauge.sources.portfolio import Portfolio
@@ -127,6 +127,12 @@ def publish_views(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {name: warehouse.spark.table(name) for name in views}
 
 
+def views_for_export(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """``publish_views``, with the report that reads the progress fact computed once for reuse."""
+    views = publish_views(warehouse)
+    return views | {"vw_CriticalPathRisk": checkpoint(views["vw_CriticalPathRisk"])}
+
+
 def serve_reports(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Open a stored build without its inputs, and give every row of its four reports by name."""
     views = publish_views(Warehouse(spark, warehouse_dir))

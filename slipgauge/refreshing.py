@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from slipgauge import publishing, schemas
 from slipgauge.operators import dimensions, facts, refresh, scoring
-from slipgauge.operators.skew import broadcast_if_few
+from slipgauge.operators.skew import id_set
 from slipgauge.operators.tables import stack, upsert
 from slipgauge.schemas import DEPENDENCIES, FACT_PROJECT_METRICS, UPDATES, Table
 from slipgauge.session import checkpoint, map_concurrently, run_concurrently
@@ -125,15 +125,16 @@ def _remeasured(portfolio: Portfolio, warehouse: Warehouse, before: dict, after:
         if since < until:
             versions[source] = ledger.rows(source, since, until)
             if source.key:
-                keys = broadcast_if_few(versions[source].select(source.key))
                 known = stack([portfolio[source], ledger.rows(source)])
-                versions[source] = known.join(keys, source.key, "left_semi")
+                versions[source] = id_set(versions[source], source.key).keep(known)
 
     shared = [name for name in current.projects.columns if name in stored.columns]
     touched = [current.projects.select(shared).subtract(stored.select(shared)), *versions.values()]
     if UPDATES in versions:
         # Another report of the task may now be its latest, and that may name any project.
-        touched.append(refresh.reports_on_tasks(current.updates, versions[UPDATES]))
+        named = current.updates.select("task_id", "project_id").distinct()
+        touched.append(refresh.reports_on_tasks(named, versions[UPDATES]))
     affected = checkpoint(stack(rows.select("project_id") for rows in touched).distinct())
-    measured = facts.fact_project_metrics(refresh.only_projects(current, affected))
+    needed = refresh.only_projects(current, affected)
+    measured = facts.fact_project_metrics(needed, has_copies=False)
     return scoring.rescore(upsert(stored, checkpoint(measured), ["project_id"]))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slipgauge.functions.dates import month_number
-from slipgauge.operators.skew import broadcast_if_few
+from slipgauge.operators.skew import id_set
 from slipgauge.operators.tables import conform_schema
 from slipgauge.schemas import Table
 from slipgauge.sources.warehouse import Warehouse
@@ -33,15 +33,14 @@ def merge_into(warehouse: Warehouse, table: Table, changes: DataFrame, basis: di
     count, lowest, highest = changes.agg(F.count("*"), F.min(table.key), F.max(table.key)).first()
     if not count:
         return warehouse.extend_basis(table.name, basis)
-    keys = broadcast_if_few(changes.select(table.key), at_most=count)
+    keys = id_set(changes, table.key, at_most=count)
     if not table.month_column:
-        staying = warehouse.read(table.name).join(keys, table.key, "left_anti")
+        staying = keys.remove(warehouse.read(table.name))
         return warehouse.store(table, staying.unionByName(changes), **notes)
 
     def old_rows(months: list[int] | None = None) -> DataFrame:
         rows = warehouse.read(table.name, months)
-        in_range = rows.where(F.col(table.key).between(lowest, highest))
-        return in_range.join(keys, table.key, "left_semi")
+        return keys.keep(rows.where(F.col(table.key).between(lowest, highest)))
 
     # Finding their months reads two columns, and only of the files whose keys are in that range.
     month = month_number(table.month_column)
@@ -49,7 +48,7 @@ def merge_into(warehouse: Warehouse, table: Table, changes: DataFrame, basis: di
     touched = parts_of(both.groupBy(*table.columns).count().where("count = 1"), month)
     if not touched:
         return warehouse.extend_basis(table.name, basis)
-    staying = warehouse.read(table.name, touched).join(keys, table.key, "left_anti")
+    staying = keys.remove(warehouse.read(table.name, touched))
     arriving = grouped_by_part(changes.where(month.isin(touched)), month)
     merged = staying.unionByName(arriving).select(*table.columns)
     return warehouse.write(

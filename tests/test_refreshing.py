@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from slipgauge import publishing, schemas
+from slipgauge import Portfolio, publishing, schemas
 from slipgauge.jobs import JOBS
+from slipgauge.operators import refresh, skew
 from slipgauge.plans import merges, star
 from slipgauge.risk_model import MODEL_V2, RiskModel
 from tests.brute_force import corrected_inputs
@@ -61,6 +62,21 @@ def test_a_refresh_equals_a_full_rebuild(spark, data_dir, tmp_path):
     assert_rows(merges.refresh_warehouse(spark, data_dir), expected_report(corrected))
 
 
+def test_a_delivery_too_large_to_broadcast_equals_a_full_rebuild(
+    spark, messy_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(skew, "_MOST_BROADCAST_ROWS", 10)
+    corrected = write_folder(tmp_path, **corrected_inputs(messy_dir))
+    assert_rows(merges.refresh_warehouse(spark, messy_dir), expected_report(corrected))
+
+
+def test_the_log_is_not_shuffled_to_pick_many_tasks(spark, messy_dir, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "_MOST_BROADCAST_ROWS", 10)
+    portfolio = Portfolio.from_parquet(spark, messy_dir)
+    refresh.only_projects(portfolio, portfolio.projects.select("project_id")).updates.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_files_in_any_order_and_a_stop_give_the_same_model(spark, warehouse, tmp_path):
     tables = messy_tables(seed=3)
     data_dir = write_folder(tmp_path / "data", **tables)

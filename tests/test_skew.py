@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from slipgauge.operators import ordered
+from slipgauge.operators import ordered, skew
 from slipgauge.operators.quantiles import exact_quantiles
 from slipgauge.operators.skew import heavy_keys, salted_join
-from tests.support import assert_rows
+from tests.support import assert_rows, session_setting
 
 
 @pytest.fixture
@@ -83,6 +83,25 @@ def test_surrogate_keys_run_on_across_partitions(spark):
     assert in_order["number"].to_pylist() == list(range(1, 200_001))
 
 
+@pytest.mark.parametrize("limit, is_broadcast", [(1000, True), (20, True), (2, False)])
+def test_many_ids_filter_exactly_and_without_a_shuffle(
+    spark, monkeypatch, capsys, limit, is_broadcast
+):
+    monkeypatch.setattr(skew, "_MOST_BROADCAST_ROWS", limit)
+    wanted = [*range(-900, 900, 3), 2**63 - 1, -(2**63)]
+    others = [*(n for n in range(-1200, 1200) if n not in wanted), 2**63 - 2, None]
+
+    def as_rows(ids):
+        return spark.createDataFrame([(number,) for number in ids], "id long")
+
+    ids, rows = skew.id_set(as_rows([*wanted, 0, None]), "id"), as_rows([*wanted, *others, 0])
+    assert_rows(ids.keep(rows), [(number,) for number in [*wanted, 0]])
+    assert_rows(ids.remove(rows), [(number,) for number in others])
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        ids.remove(rows).explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+
+
 def test_exact_quantiles_equal_numpy(spark):
     values = spark.range(3000).selectExpr(
         "least(floor(log2(id + 1)), 7) AS key",
