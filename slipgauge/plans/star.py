@@ -121,7 +121,7 @@ def export_star_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Export the star tables and reports as CSV, and return the largest export as read back."""
     warehouse = Warehouse(spark, output_dir)
     star = refreshing.current_star(_inputs(spark, data_dir), warehouse)
-    folder = publishing.export_all(warehouse, star | publishing.publish_views(warehouse))
+    folder = publishing.export_all(warehouse, star | publishing.views_for_export(warehouse))
     largest = schemas.FACT_TASK_PROGRESS
     return csv_ingest(spark, f"{folder}/{largest.name.lower()}", largest)
 

@@ -17,7 +17,7 @@ from slipgauge.operators import dimensions, facts, reports, scoring
 from slipgauge.operators.tables import stack, table_row_counts
 from slipgauge.risk_model import RiskModel
 from slipgauge.schemas import FACT_PROJECT_METRICS, Table
-from slipgauge.session import checkpoint, map_concurrently
+from slipgauge.session import checkpoint, map_concurrently, small_splits
 from slipgauge.sources.csv_folders import check_export, csv_export, csv_ingest, find_csv
 from slipgauge.sources.files import fingerprint
 from slipgauge.sources.portfolio import Portfolio
@@ -79,8 +79,28 @@ def build_star(
 ) -> dict[str, DataFrame]:
     """Publish the three dimensions and four facts, or only those that ``stored_table`` would."""
     build = partial(stored_table if keep_stored else build_table, portfolio, warehouse)
-    built = map_concurrently(warehouse.spark, build, schemas.STAR_TABLES)
-    return {table.name: rows for table, rows in zip(schemas.STAR_TABLES, built)}
+    label = _extract_behind(portfolio, FACT_PROJECT_METRICS)
+    with small_splits(warehouse.spark):
+        map_concurrently(warehouse.spark, build, _BUILDERS)
+        if not (keep_stored and warehouse.is_labelled(FACT_PROJECT_METRICS.name, label)):
+            warehouse.store(FACT_PROJECT_METRICS, _project_fact(portfolio, warehouse), label)
+    return read_star(warehouse)
+
+
+def _project_fact(portfolio: Portfolio, warehouse: Warehouse) -> DataFrame:
+    """The project fact of the inputs, once their detail facts are stored.
+
+    Until corrections are merged into them, those facts are the logs without their copies, so
+    measuring them spares each log a second shuffle.
+    """
+    logs = {source: table.name for table, (source, _) in _BUILDERS.items() if table.month_column}
+    if any(map(warehouse.basis, logs.values())):
+        return facts.fact_project_metrics(portfolio)
+
+    def open_table(table: Table) -> DataFrame:
+        return warehouse.read(logs[table]) if table in logs else portfolio[table]
+
+    return facts.fact_project_metrics(Portfolio(open_table), has_copies=False)
 
 
 def read_star(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -130,7 +150,8 @@ def publish_views(warehouse: Warehouse) -> dict[str, DataFrame]:
 def views_for_export(warehouse: Warehouse) -> dict[str, DataFrame]:
     """``publish_views``, with the report that reads the progress fact computed once for reuse."""
     views = publish_views(warehouse)
-    return views | {"vw_CriticalPathRisk": checkpoint(views["vw_CriticalPathRisk"])}
+    with small_splits(warehouse.spark):
+        return views | {"vw_CriticalPathRisk": checkpoint(views["vw_CriticalPathRisk"])}
 
 
 def serve_reports(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -186,6 +207,7 @@ def run_from_csv(spark: SparkSession, input_dir: str, output_dir: str | None = N
     if not warehouse.is_labelled(INPUT_ROW_COUNTS, label):
         warehouse.write(INPUT_ROW_COUNTS, table_row_counts(inputs), label=label)
     star = build_star(Portfolio.from_frames(inputs, label), warehouse, keep_stored=True)
-    views = publish_views(warehouse)
+    is_exported = warehouse.is_labelled(EXPORTS, label)
+    views = publish_views(warehouse) if is_exported else views_for_export(warehouse)
     export_all(warehouse, star | views, label)
     return views["vw_ProjectRiskSummary"]

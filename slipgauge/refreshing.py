@@ -16,7 +16,7 @@ from slipgauge.operators import dimensions, facts, refresh, scoring
 from slipgauge.operators.skew import id_set
 from slipgauge.operators.tables import stack, upsert
 from slipgauge.schemas import DEPENDENCIES, FACT_PROJECT_METRICS, UPDATES, Table
-from slipgauge.session import checkpoint, map_concurrently, run_concurrently
+from slipgauge.session import checkpoint, map_concurrently, run_concurrently, small_splits
 from slipgauge.sources.ledger import Ledger
 from slipgauge.sources.merging import merge_into
 from slipgauge.sources.portfolio import Portfolio
@@ -107,7 +107,8 @@ def _catch_up(portfolio: Portfolio, warehouse: Warehouse, link_loads: int) -> di
             metrics = _remeasured(portfolio, warehouse, stored.basis, basis)
             warehouse.store(FACT_PROJECT_METRICS, metrics, stored.label, basis)
 
-    run_concurrently(warehouse.spark, update_reasons, update_calendar, update_metrics)
+    with small_splits(warehouse.spark):
+        run_concurrently(warehouse.spark, update_reasons, update_calendar, update_metrics)
     return publishing.read_star(warehouse)
 
 

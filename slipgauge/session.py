@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -57,6 +59,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Read files 24 MB at a time during a block, unless the session has chosen a size itself.
+
+    A log's rows are over ten times larger in memory than in Parquet, so a task that sorts Spark's
+    usual 128 MB of them has to spill them to disk.
+    """
+    if spark.conf.get(SPLIT_BYTES, None):
+        yield
+        return
+    spark.conf.set(SPLIT_BYTES, "24m")
+    try:
+        yield
+    finally:
+        spark.conf.unset(SPLIT_BYTES)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

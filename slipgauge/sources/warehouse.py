@@ -20,7 +20,7 @@ from slipgauge.errors import AuditError, InputError
 from slipgauge.functions.dates import month_number
 from slipgauge.operators.tables import conform_schema, is_unique_id, key_violations
 from slipgauge.schemas import Table
-from slipgauge.session import new_shared_path
+from slipgauge.session import new_shared_path, small_splits
 from slipgauge.sources.files import Files
 
 _MARKER = "_PUBLISHED"
@@ -127,8 +127,9 @@ class Warehouse:
     ) -> DataFrame:
         """Publish a declared table with its declared types, key and layout."""
         part = month_number(table.month_column) if table.month_column else 0
-        conformed = conform_schema(rows, table)
-        return self.write(table.name, conformed, key=table.key, part=part, label=label, basis=basis)
+        typed = conform_schema(rows, table)
+        with small_splits(self.spark):
+            return self.write(table.name, typed, key=table.key, part=part, label=label, basis=basis)
 
     def extend_basis(self, name: str, basis: dict) -> DataFrame:
         """Publish the same rows again, noting changes that turned out to alter none of them."""

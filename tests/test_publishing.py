@@ -13,6 +13,7 @@ from slipgauge.errors import AuditError, InputError
 from slipgauge.operators import facts
 from slipgauge.plans import merges, rollups, scores, star
 from slipgauge.schemas import DEPENDENCIES, UPDATES, WEATHER
+from slipgauge.session import SPLIT_BYTES, small_splits
 from slipgauge.sources.csv_folders import PLAIN_CSV_ROWS, check_export, csv_export, csv_ingest
 from tests.messy import AWKWARD_TEXTS
 from tests.support import (
@@ -56,6 +57,26 @@ def test_tables_views_and_exports_hold_the_defined_rows(spark, messy_dir, wareho
         assert list(exported[0]) == list(spelled[0])
 
 
+def test_a_build_drops_the_copies_of_each_log_only_once(spark, messy_dir, warehouse, monkeypatch):
+    monkeypatch.delattr("slipgauge.operators.rollups.without_copies")
+    built = publishing.build_star(Portfolio.from_parquet(spark, messy_dir), warehouse)
+    assert_as_defined(built["FactProjectMetrics"], messy_dir, "fact_project_metrics")
+
+    board = publishing.views_for_export(warehouse)["vw_CriticalPathRisk"]
+    assert_as_defined(board, messy_dir, "critical_path_risk")
+    assert not board.inputFiles()
+
+
+def test_small_splits_leave_the_session_as_it_was(spark):
+    with small_splits(spark):
+        assert spark.conf.get(SPLIT_BYTES) == "24m"
+    assert spark.conf.get(SPLIT_BYTES, None) is None
+    with session_setting(spark, SPLIT_BYTES, "1g"):
+        with small_splits(spark):
+            assert spark.conf.get(SPLIT_BYTES) == "1g"
+        assert spark.conf.get(SPLIT_BYTES) == "1g"
+
+
 def test_a_rerun_replaces_tables_views_and_exports(spark, messy_dir, empty_dir, warehouse):
     star.export_star_csv(spark, messy_dir, warehouse.root)
     assert star.export_star_csv(spark, empty_dir, warehouse.root).isEmpty()
