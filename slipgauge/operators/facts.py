@@ -7,6 +7,7 @@ corrections. The ``fact_*`` functions first drop the copies in a log.
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from slipgauge.functions.dates import month_number
 from slipgauge.functions.numbers import rounded
 from slipgauge.operators import rollups, scoring
 from slipgauge.operators.dimensions import dim_projects
-from slipgauge.operators.skew import heavy_keys, shuffle_partitions
+from slipgauge.operators.skew import heavy_keys
 from slipgauge.operators.tables import clean_dates, conform_schema
 from slipgauge.risk_model import MODEL_V2, RiskModel
 from slipgauge.schemas import Table
@@ -38,8 +39,14 @@ _PUBLISHED_NAMES = {
     "avg_approval_delay": "avg_approval_delay_days",
 }
 
-# A month has one lane per four shuffle partitions; runs of 2 ** 10 ids stay in the same lane.
-_PARTITIONS_PER_LANE = 4
+# Session setting: about the most rows in a lane, the share of a log that one Spark task sorts.
+LANE_ROWS = "spark.slipgauge.laneRows"
+_DEFAULT_LANE_ROWS = "500000"
+
+# To keep all cores busy, a short log gets lanes of down to this share of that size.
+_SMALLEST_LANE = 0.1
+
+# Runs of 2 ** 10 ids stay in the same lane.
 _ID_RUN_BITS = 10
 
 
@@ -88,24 +95,49 @@ def describe_weather(weather: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_by_month(log: DataFrame, fact: Table) -> DataFrame:
+def _lanes(log: DataFrame) -> tuple[int, Column]:
+    """How many lanes a log needs, and the lane of a row given its ``_month`` and ``_spread``.
+
+    A busy month gets lanes of its own in proportion to its rows; quiet months share the first ones.
+    """
+    spark, sizes = log.sparkSession, dict(log.groupBy("_month").count().collect())
+    limit = int(spark.conf.get(LANE_ROWS, _DEFAULT_LANE_ROWS))
+    per_core = sum(sizes.values()) / spark.sparkContext.defaultParallelism
+    capacity = min(limit, max(per_core, limit * _SMALLEST_LANE))
+    busy = {month: size for month, size in sorted(sizes.items()) if size > capacity / 2}
+    shared = max(1, math.ceil((sum(sizes.values()) - sum(busy.values())) / capacity))
+    quiet = F.pmod("_month", shared)
+    if not busy:
+        return shared, quiet
+    widths = [math.ceil(size / capacity) for size in busy.values()]
+    *firsts, count = accumulate(widths, initial=shared)
+    place = F.array_position(F.lit(list(busy)), F.col("_month")).cast("int") - 1
+    own = F.get(F.lit(firsts), place) + F.pmod(F.hash("_spread"), F.get(F.lit(widths), place))
+    return count, F.coalesce(own, quiet)
+
+
+def _distinct_by_month(log: DataFrame, fact: Table, together: str | None = None) -> DataFrame:
     """Drop copies and group the rows by month for storing, both in the same shuffle.
 
-    A month is spread over lanes, so a busy one cannot swamp a task. Spark merges small partitions,
-    so the number of files follows the data. Rows repeated very often are collapsed beforehand.
+    The number of lanes follows the rows, so a longer log takes more tasks rather than larger ones.
+    A month's rows that agree in ``together`` share a lane, and so a file, unless their value is
+    heavy. Rows repeated very often are collapsed beforehand.
     """
     if heavy := heavy_keys(log, fact.key):
         ordinary, flood = heavy.split(log)
         log = ordinary.union(flood.distinct())
-    lanes = math.ceil(shuffle_partitions(log.sparkSession) / _PARTITIONS_PER_LANE)
-    places = {
-        "_month": month_number(fact.month_column),
-        "_lane": F.pmod(F.hash(F.shiftright(fact.key, _ID_RUN_BITS)), lanes),
-    }
-    copies = Window.partitionBy(fact.key, *places).orderBy(fact.key)
+    id_run = F.shiftright(fact.key, _ID_RUN_BITS)
+    rows, spread = log, F.col(together) if together else id_run
+    if together and (heavy := heavy_keys(log, together)):
+        rows = heavy.with_pieces(log)
+        spread = F.when(F.col("_pieces") > 1, id_run).otherwise(spread)
+    rows = rows.withColumns({"_month": month_number(fact.month_column), "_spread": spread})
+    count, lane = _lanes(rows)
+    copies = Window.partitionBy(fact.key, "_month", "_lane").orderBy(fact.key)
     return (
-        log.withColumns(places)
-        .repartition(*places)
+        rows.select(*log.columns, lane.alias("_lane"))
+        .repartitionById(count, "_lane")
+        .withColumn("_month", month_number(fact.month_column))
         .withColumn("_copy", F.row_number().over(copies))
         .where("_copy = 1")
         .select(*log.columns)
@@ -113,8 +145,11 @@ def _distinct_by_month(log: DataFrame, fact: Table) -> DataFrame:
 
 
 def fact_task_progress(updates: DataFrame) -> DataFrame:
-    """One described row per progress report."""
-    return describe_progress(_distinct_by_month(updates, schemas.FACT_TASK_PROGRESS))
+    """One described row per progress report.
+
+    A task's reports of a month stay together, so finding its latest shuffles only one of them.
+    """
+    return describe_progress(_distinct_by_month(updates, schemas.FACT_TASK_PROGRESS, "task_id"))
 
 
 def fact_issues(issues: DataFrame) -> DataFrame:

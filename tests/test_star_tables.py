@@ -4,13 +4,14 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from slipgauge import Portfolio
 from slipgauge.errors import InputError
 from slipgauge.operators import dimensions, facts
 from slipgauge.operators.tables import clean_dates, conform_schema, preview
 from slipgauge.schemas import PROJECTS, TASKS, UPDATES, WEATHER
-from tests.support import assert_rows, frame, records, write_folder
+from tests.support import assert_rows, frame, records, session_setting, write_folder
 
 
 def test_delay_columns(spark):
@@ -71,6 +72,31 @@ def test_weather_flags_at_their_limits(spark):
     assert flags == [(0, 3, 0, 0), (1, 2, 1, 1), (0, 1, 0, 0), (0, 1, 0, 1)]
 
 
+@pytest.mark.parametrize("readings, days", [(40_000, 1), (160_000, 1), (160_000, 1500)])
+def test_a_longer_log_takes_more_tasks_and_not_larger_ones(spark, readings, days):
+    blank = frame(spark, WEATHER, "project_id", (1,)).drop("weather_id", "weather_date")
+    dated = spark.range(readings).selectExpr(
+        "id AS weather_id", f"date_add(DATE '2024-01-01', int(id % {days})) AS weather_date"
+    )
+    log = dated.union(dated.where("weather_id % 100 = 0")).crossJoin(blank)
+    with session_setting(spark, facts.LANE_ROWS, 10_000):
+        fact = facts.fact_weather_impact(log)
+    sizes = [size for _, size in fact.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == readings and max(sizes) <= 20_000
+
+
+def test_the_reports_of_a_task_stay_together_unless_it_is_heavy(spark):
+    blank = frame(spark, UPDATES, "project_id", (1,)).drop("update_id", "task_id")
+    reports = spark.range(300_000).selectExpr(
+        "id AS update_id", "if(id % 2 = 0, NULL, id % 1000) AS task_id"
+    )
+    with session_setting(spark, facts.LANE_ROWS, 50_000):
+        fact = facts.fact_task_progress(reports.crossJoin(blank))
+    placed = fact.select("task_id", F.spark_partition_id()).distinct()
+    spread = dict(placed.groupBy("task_id").count().where("count > 1").collect())
+    assert list(spread) == [None] and spread[None] >= 6
+
+
 def test_means_round_half_away_from_zero_and_overflow_to_null(spark, tmp_path):
     data_dir = write_folder(
         tmp_path,
